@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import finite, ratio_or_zero
+from holdfast.functions.numbers import ratio_or_zero
 from holdfast.functions.tails import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
+from holdfast.operators.features import COUNT, POPULATION_STD, ROWS, feature_statistics
 from holdfast.operators.joins import Lookup
 from holdfast.operators.mean_shift import DRIFT_SHARE_THRESHOLD, drifted_features
 from holdfast.operators.ordered import accumulate
-from holdfast.operators.scaling import COUNT, POPULATION_STD, feature_statistics
 from holdfast.schema import FEATURES, require_columns
 from holdfast.session import concurrently, materialize, materialize_and_measure
 
@@ -135,7 +135,7 @@ def wasserstein(histograms: Histograms) -> DataFrame:
 
 def proportion_test(baseline: DataFrame, log: DataFrame, features: Sequence[str]) -> DataFrame:
     """The pooled two-sided z-test on the share of values equal to 1."""
-    ones = "count_if({0} = 1)"
+    ones = "count_if(value = 1)"
     expected = feature_statistics(baseline, features, baseline_count=COUNT, baseline_ones=ones)
     observed = feature_statistics(log, features, ["log_date"], current_count=COUNT, current_ones=ones)
     n, m = F.col("baseline_count"), F.col("current_count")
@@ -193,9 +193,7 @@ def summarise_report(report: DataFrame) -> DataFrame:
 
 def _value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
     """Unusable values are counted under null, so that a day which has no others is not lost."""
-    cells = rows.unpivot(list(by), list(features), "feature_name", "cell")
-    value = finite(F.col("cell").cast("double"))
-    return cells.groupBy(*by, "feature_name", value.alias("value")).agg(F.count("*").alias(name))
+    return feature_statistics(rows, features, [*by, "value"], **{name: ROWS}).drop("feature_no")
 
 
 def _compare_shares(histograms: Histograms) -> DataFrame:

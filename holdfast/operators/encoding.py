@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import category_text
+from holdfast.operators.features import feature_name
 from holdfast.operators.joins import Lookup
 from holdfast.operators.ordered import with_rank
 from holdfast.schema import CATEGORIES, quoted
@@ -20,11 +21,11 @@ MAX_INLINE_TEXT_BYTES = 8_192
 
 def fit_dictionary(rows: DataFrame, columns: Sequence[str] = CATEGORIES, scope: Sequence[str] = ()) -> DataFrame:
     """The code and row count of each text in each column, in one scan; separately per ``scope``."""
-    cells = rows.unpivot(list(scope), list(columns), "feature_name", "text")
-    counts = cells.groupBy(*scope, "feature_name", category_text(F.col("text")).alias("category_text")).count()
-    return with_rank(counts, [*scope, "feature_name"], ["category_text"], "rank").select(
+    cells = rows.select(*scope, F.posexplode(F.array(*columns)).alias("feature_no", "text"))
+    counts = cells.groupBy(*scope, "feature_no", category_text(F.col("text")).alias("category_text")).count()
+    return with_rank(counts, [*scope, "feature_no"], ["category_text"], "rank").select(
         *scope,
-        "feature_name",
+        feature_name(columns),
         "category_text",
         F.col("rank").cast("int").alias("category_code"),
         F.col("count").alias("row_count"),

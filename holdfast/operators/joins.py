@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from holdfast.schema import quoted
 from holdfast.session import materialize_and_measure
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 200
 SALTS = 512
 
 _FIELD_BYTES = 16
+# Hot keys are spotted in a sample, which affects the balance of the join but never its result.
+_SAMPLED_SHARE = 0.01
 
 
 class Lookup:
@@ -32,8 +34,8 @@ class Lookup:
         if self._fits_in_memory:
             return rows.join(F.broadcast(self._table), self._key, how)
         fingerprint = F.xxhash64(*self._key)
-        frequent = rows.groupBy(fingerprint.alias("fingerprint")).count().orderBy(F.desc("count"))
-        is_hot = fingerprint.isin([row.fingerprint for row in frequent.take(HOT_KEYS)])
+        sampled = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
+        is_hot = fingerprint.isin([row.fingerprint for row in sampled.orderBy(F.desc("count")).take(HOT_KEYS)])
         # Salting by content sends a row to the same task again when a lost task is repeated.
         content = F.xxhash64(*[quoted(name) for name in rows.columns])
         dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(content, F.lit(SALTS))).otherwise(0).cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdfast.functions.numbers import parse_number, reported
-from holdfast.operators.scaling import COUNT, MEAN, SAMPLE_STD, feature_statistics
+from holdfast.operators.features import COUNT, MEAN, ROWS, SAMPLE_STD, feature_statistics
 from holdfast.operators.splitting import seeded_sample
 from holdfast.schema import FEATURES, NUMERIC, require_columns
 
@@ -23,13 +23,14 @@ STAND_IN_TENURE_FACTOR = 1.5
 
 def baseline_moments(baseline: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per numeric feature of the baseline, with its count, mean and sample deviation."""
-    statistics = {"baseline_count": COUNT, "baseline_mean": MEAN, "baseline_std": SAMPLE_STD}
-    return feature_statistics(baseline, _numeric(baseline, features, "the baseline"), **statistics).drop("feature_no")
+    numeric = _numeric(baseline, features, "the baseline")
+    moments = feature_statistics(baseline, numeric, baseline_count=COUNT, baseline_mean=MEAN, baseline_std=SAMPLE_STD)
+    return moments.drop("feature_no")
 
 
 def current_means(current: DataFrame, by: str = "log_date", features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per group and numeric feature, with its count and mean. Works on a stream too."""
-    statistics = {"row_count": "count(*)", "current_count": COUNT, "current_mean": MEAN}
+    statistics = {"row_count": ROWS, "current_count": COUNT, "current_mean": MEAN}
     return feature_statistics(current, _numeric(current, features, "the data to check"), [by], **statistics)
 
 

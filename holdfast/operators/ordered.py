@@ -1,9 +1,9 @@
 """Running totals, ranks and exact quantiles for groups of any size.
 
 A plain window gives each group to one task, which fails once a run, upload or feature holds a
-large part of the table. Here the rows, sorted by group and order, are cut into slices of about
-equal size. Windows run inside the slices, and only the few groups that a cut passes through need
-a correction, so the correction table has at most two rows per slice.
+large part of the table. Here a group that is too large is cut, along its order, into slices of
+about equal size. Windows run inside the slices, and each slice is then corrected by what the others
+contribute. Cuts and corrections have one entry per slice, so their size is bounded by ``MAX_SLICES``.
 """
 
 import math
@@ -11,13 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from holdfast.session import materialize_and_measure
 
-SLICE_ROWS = 50_000
-MAX_SLICES = 8_192
-_SAMPLES_PER_SLICE = 20
+# Slices have about this many rows, or more where there would otherwise be too many of them.
+SLICE_ROWS = 250_000
+MAX_SLICES = 65_536
+
+_SAMPLES_PER_SLICE = 32
 
 
 def accumulate(
@@ -30,24 +31,20 @@ def accumulate(
     largest earlier value or null. No two rows may agree in both ``keys`` and ``order``.
     """
     rows, row_count = materialize_and_measure(df, F.count("*"))
-    slices = min(math.ceil(row_count / SLICE_ROWS), MAX_SLICES)
-    # The constant field gives a table without keys a group too.
-    rows = rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
-    if slices <= 1:
-        return _accumulate_within(rows, keys or ["_group"], order, sums, peaks).drop("_group")
-
-    position = F.struct("_group", *order)
-    cuts = _cut_points(rows, position, row_count, slices)
-    rows = rows.withColumn("_slice", _count_below(cuts, position, most=2 * slices))
-    carried = _carried_over_cuts(rows, cuts, sums, peaks)
-    local = _accumulate_within(rows.drop("_group"), ["_slice", *keys], order, sums, peaks)
-    local = local.withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
+    slice_rows = max(SLICE_ROWS, math.ceil(row_count / MAX_SLICES))
+    cuts, most_cuts = _cut_points(rows, keys, order, slice_rows) if row_count > slice_rows else (None, None)
+    if not most_cuts:
+        return _accumulate_within(rows, keys or [_group(keys)], order, sums, peaks)
+
+    sliced = _with_slice(rows.withColumn("_group", _group(keys)), cuts, order, most_cuts)
+    carried = _from_other_slices(sliced.where(F.isnotnull("_cuts")), sums, peaks)
+    local = _accumulate_within(sliced.drop("_group", "_cuts"), [*keys, "_slice"], order, sums, peaks)
 
     corrected = {f"{name}_before": F.greatest(f"{name}_before", f"_carried.{name}_before") for name in peaks}
     for column in (f"{name}_{part}" for name in sums for part in ("before", "total")):
         corrected[column] = F.col(column) + F.coalesce(f"_carried.{column}", F.lit(0))
-    joined = local.join(F.broadcast(carried), ["_slice", "_group"], "left")
-    return joined.withColumns(corrected).drop("_slice", "_group", "_carried")
+    joined = local.withColumn("_group", _group(keys)).join(F.broadcast(carried), ["_group", "_slice"], "left")
+    return joined.withColumns(corrected).drop("_group", "_slice", "_carried")
 
 
 def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -81,8 +78,13 @@ def describe(df: DataFrame, keys: Sequence[str], value: Column, share: float) ->
     return groups.withColumn("quantile", quantile).drop("lower", "upper")
 
 
+def _group(keys: Sequence[str]) -> Column:
+    """The keys as one value that joins even where they are null, or where there are none."""
+    return F.struct(F.lit(0).alias("_all"), *keys)
+
+
 def _accumulate_within(
-    rows: DataFrame, partition: Sequence[str], order: Sequence[str], sums: Sequence[str], peaks: Sequence[str]
+    rows: DataFrame, partition: Sequence[Column | str], order: Sequence[str], sums: Sequence[str], peaks: Sequence[str]
 ) -> DataFrame:
     window = Window.partitionBy(*partition).orderBy(*order)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -95,38 +97,46 @@ def _accumulate_within(
     )
 
 
-def _cut_points(rows: DataFrame, position: Column, row_count: int, slices: int) -> Column:
-    """A sorted constant array of positions from a sample. They affect balance, never results."""
-    positions = rows.select(position.alias("position"))
-    sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0)
-    in_order = F.sort_array(F.collect_list("position"))
-    evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    cuts = sample.agg(F.to_json(F.slice(evenly_spaced, 1, 2 * slices))).first()[0]
-    return F.sort_array(F.from_json(F.lit(cuts), ArrayType(positions.schema[0].dataType)))
+def _cut_points(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+) -> tuple[DataFrame, int | None]:
+    """The sorted ``_cuts`` of the groups that need any, and the most that one group has.
 
-
-def _count_below(cuts: Column, position: Column, most: int) -> Column:
-    """How many of at most ``most`` sorted cuts lie below the position, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(most.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < position, below + step).otherwise(below),
+    They come from a sample, which affects the balance of the slices but never a result.
+    """
+    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    sample = rows.sample(per_slice / slice_rows, seed=0)
+    positions = sample.select(_group(keys).alias("_group"), F.struct(*order).alias("position"))
+    cuts = (
+        positions.withColumn("number", F.row_number().over(Window.partitionBy("_group").orderBy("position")))
+        .where(F.col("number") % per_slice == 0)
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
     )
+    return materialize_and_measure(cuts, F.max(F.size("_cuts")))
 
 
-def _carried_over_cuts(rows: DataFrame, cuts: Column, sums: Sequence[str], peaks: Sequence[str]) -> DataFrame:
-    """For the groups at either end of a slice, what their rows in other slices contribute."""
-    lower_cut, upper_cut = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-    at_an_end = F.col("_group").isin(lower_cut["_group"], upper_cut["_group"])
-    parts = (
-        rows.where(at_an_end)
-        .groupBy("_group", "_slice")
-        .agg(*[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in peaks])
+def _with_slice(rows: DataFrame, cuts: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Add ``_slice``: how many of its group's cuts lie below the row.
+
+    The binary search is spelled out step by step, since Spark generates no code for lambda functions.
+    """
+    below = F.col("_slice")
+    sliced = rows.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        passed = F.get("_cuts", below + (step - 1)) < F.struct(*order)
+        sliced = sliced.withColumn("_slice", below + F.when(passed, step).otherwise(0))
+    return sliced
+
+
+def _from_other_slices(sliced: DataFrame, sums: Sequence[str], peaks: Sequence[str]) -> DataFrame:
+    """One row per slice with what the other slices of its group add to each running aggregate."""
+    parts = sliced.groupBy("_group", "_slice").agg(
+        *[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in peaks]
     )
     carried = F.struct(
         *[f"{name}_before" for name in (*sums, *peaks)],
         *[(F.col(f"{name}_total") - F.col(name)).alias(f"{name}_total") for name in sums],
     )
     across = _accumulate_within(parts, ["_group"], ["_slice"], sums, peaks)
-    return across.select("_slice", "_group", carried.alias("_carried"))
+    return across.select("_group", "_slice", carried.alias("_carried"))

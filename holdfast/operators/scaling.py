@@ -1,4 +1,4 @@
-"""Per-feature moments, and the standard scaler built on them."""
+"""The standard scaler."""
 
 import json
 from collections.abc import Sequence
@@ -8,31 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
-from holdfast.schema import FEATURES, quoted
-
-# Aggregates for ``feature_statistics``. Merging partial sums can leave a constant column with a
-# tiny deviation, which must not be divided by, so constants are recognised by their range.
-COUNT = "count({0})"
-MEAN = "avg({0})"
-POPULATION_STD = "if(min({0}) = max({0}), 0D, stddev_pop({0}))"
-SAMPLE_STD = "if(min({0}) = max({0}) and count({0}) > 1, 0D, stddev_samp({0}))"
-
-
-def feature_statistics(
-    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), **statistics: str
-) -> DataFrame:
-    """One row per group and feature with the named statistics of its finite values.
-
-    All features are aggregated side by side in one pass, and only the result is turned into rows.
-    """
-    columns = [quoted(name) for name in features]
-    usable = [f"if(abs(double({column})) < double('inf'), double({column}), null) as {column}" for column in columns]
-    summaries = []
-    for number, (name, column) in enumerate(zip(features, columns)):
-        fields = [f"{aggregate.format(column)} as {label}" for label, aggregate in statistics.items()]
-        summaries.append(f"struct('{name}' as feature_name, {number} as feature_no, {', '.join(fields)})")
-    wide = rows.selectExpr(*by, *usable).groupBy(*by).agg(F.expr(f"array({', '.join(summaries)}) as summaries"))
-    return wide.select(*by, F.inline("summaries"))
+from holdfast.operators.features import COUNT, MEAN, POPULATION_STD, feature_statistics
+from holdfast.schema import FEATURES
 
 
 def scaler_table(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -87,7 +87,7 @@ def labelled_predictions(log: DataFrame, outcomes: Lookup) -> DataFrame:
         F.coalesce("served_model", F.lit(UNKNOWN_MODEL)).alias("served_model"),
         PROBABILITY,
     )
-    return outcomes.attach(usable.distinct(), "inner").drop("customer_id")
+    return outcomes.attach(usable, "inner").drop("customer_id").distinct()
 
 
 def training_rows(log: DataFrame, outcomes: Lookup) -> DataFrame:

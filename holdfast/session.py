@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
-_MAX_CONCURRENT_ACTIONS = 4
+_MAX_CONCURRENT_ACTIONS = 8
 
 _SETTINGS = {
     "spark.ui.enabled": "false",

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from holdfast.operators.learners import BOOSTED, FOREST, Model, Settings
 from holdfast.operators.scaling import Scaler
 from holdfast.operators.scoring import Scorer
 from holdfast.schema import TABLES, ddl
+from holdfast.session import concurrently
 from holdfast.sources import files
 from holdfast.sources.versioned import VersionedTable, Versions, is_versioned
 
@@ -34,18 +36,26 @@ def save_model(
     """Save classifier, scaler, feature order, metrics and any preparation, and return their folder."""
     versions = Versions(spark, path)
     folder = versions.new_folder()
-    model.classifier.save(f"{folder}/{CLASSIFIER}")
+    saves = [partial(part.save, f"{folder}/{CLASSIFIER}/{index:02d}") for index, part in enumerate(model.classifiers)]
+    concurrently(spark, *saves)
     files.write_json(spark, f"{folder}/{SETTINGS}", asdict(model.settings))
     files.write_json(spark, f"{folder}/{SCALER}", {"mean": model.scaler.mean, "scale": model.scaler.scale})
     files.write_json(spark, f"{folder}/{FEATURE_ORDER}", model.feature_names)
     files.write_json(spark, f"{folder}/{METRICS}", dict(metrics))
     if preparation:
-        preparation.dictionary.write.parquet(f"{folder}/{DICTIONARY}")
-        files.write_json(spark, f"{folder}/{FILL_VALUES}", {"total_charges": preparation.median_charges})
+        _write_preparation(spark, folder, preparation)
     versions.commit([folder])
     return folder
 
 
+def save_preparation(spark: SparkSession, path: str, preparation: Preparation) -> None:
+    """Save category codes and fill value on their own, for a model that is yet to be trained."""
+    versions = Versions(spark, path)
+    folder = versions.new_folder()
+    _write_preparation(spark, folder, preparation)
+    versions.commit([folder])
+
+
 def model_folder(spark: SparkSession, path: str) -> str:
     """The folder with the pieces: the latest save under ``path``, or ``path`` if it is a published copy."""
     saves = Versions(spark, path).folders
@@ -56,12 +66,17 @@ def load_model(spark: SparkSession, path: str) -> Model:
     """The model saved at ``path``. Fails, naming them, if pieces are missing."""
     folder = _complete_folder(spark, path, CLASSIFIER, SETTINGS, SCALER, FEATURE_ORDER, METRICS)
     settings = Settings(**files.read_json(spark, f"{folder}/{SETTINGS}"))
-    scaler = Scaler(files.read_json(spark, f"{folder}/{FEATURE_ORDER}"), **files.read_json(spark, f"{folder}/{SCALER}"))
-    return Model(_CLASSIFIERS[settings.learner].load(f"{folder}/{CLASSIFIER}"), scaler, settings)
+    feature_names = files.read_json(spark, f"{folder}/{FEATURE_ORDER}")
+    scaler = Scaler(feature_names, **files.read_json(spark, f"{folder}/{SCALER}"))
+    parts = [f"{folder}/{CLASSIFIER}/{name}" for name in files.children(spark, f"{folder}/{CLASSIFIER}")]
+    classifiers = concurrently(spark, *[partial(_CLASSIFIERS[settings.learner].load, part) for part in parts])
+    if sum(classifier.getNumTrees for classifier in classifiers) != settings.trees:
+        raise FileNotFoundError(f"the model at {path} lacks some of its {settings.trees} trees")
+    return Model(classifiers, scaler, settings)
 
 
 def load_preparation(spark: SparkSession, path: str) -> Preparation:
-    """The category codes and fill value that were saved with the model at ``path``."""
+    """The category codes and fill value that were saved at ``path``, alone or with a model."""
     folder = _complete_folder(spark, path, DICTIONARY, FILL_VALUES)
     fill_values = files.read_json(spark, f"{folder}/{FILL_VALUES}")
     return Preparation(spark.read.parquet(f"{folder}/{DICTIONARY}"), fill_values["total_charges"])
@@ -88,7 +103,7 @@ def as_bundle(spark: SparkSession, path: str, bundle_id: int) -> DataFrame:
     # ML's margin is half the log-odds.
     bound = F.get("nodeData.split.leftCategoriesOrThreshold", 0)
     threshold = F.reflect(F.lit("java.lang.Math"), F.lit("nextUp"), bound).cast("double")
-    weight = F.lit(list(model.classifier.treeWeights))[F.col("treeID")]
+    weight = F.lit(list(model.classifiers[0].treeWeights))[F.col("treeID")]
     node = F.struct(
         F.col("treeID").alias("tree_no"),
         F.col("nodeData.id").alias("node_no"),
@@ -98,7 +113,7 @@ def as_bundle(spark: SparkSession, path: str, bundle_id: int) -> DataFrame:
         F.when(is_split, F.col("nodeData.rightChild")).alias("no_node"),
         F.when(~is_split, 2 * weight * F.col("nodeData.prediction")).alias("leaf_value"),
     )
-    nodes = spark.read.parquet(f"{model_folder(spark, path)}/{CLASSIFIER}/data").select(node.alias("node"))
+    nodes = spark.read.parquet(f"{model_folder(spark, path)}/{CLASSIFIER}/00/data").select(node.alias("node"))
     return nodes.agg(F.sort_array(F.collect_list("node")).alias("nodes")).select(
         F.lit(bundle_id).cast("bigint").alias("bundle_id"),
         utc_now().alias("saved_at"),
@@ -110,6 +125,11 @@ def as_bundle(spark: SparkSession, path: str, bundle_id: int) -> DataFrame:
     )
 
 
+def _write_preparation(spark: SparkSession, folder: str, preparation: Preparation) -> None:
+    preparation.dictionary.write.parquet(f"{folder}/{DICTIONARY}")
+    files.write_json(spark, f"{folder}/{FILL_VALUES}", {"total_charges": preparation.median_charges})
+
+
 def _complete_folder(spark: SparkSession, path: str, *pieces: str) -> str:
     folder = model_folder(spark, path)
     present = files.children(spark, folder)
