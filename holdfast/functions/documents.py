@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
 
-_NUMBER_TYPE = r"(BIGINT|DOUBLE|DECIMAL\([0-9,]+\))"
+_NUMBER_TYPE = r"^(BIGINT|DOUBLE|DECIMAL\([0-9,]+\))$"
+# How Spark prints an array of numbers. One that overflows a double comes out as Infinity.
+_PRINTED_NUMBERS = r"\A\[(?:[-+.,0-9E]++|Infinity)*+\]\z"
 
 
 def parse_json(spark: SparkSession, text: Column) -> Column:
@@ -45,7 +47,7 @@ def elements(document: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """A finite JSON number as a double; null for anything else, numeric text included."""
-    is_number = F.schema_of_variant(value).rlike(f"^{_NUMBER_TYPE}$")
+    is_number = F.schema_of_variant(value).rlike(_NUMBER_TYPE)
     return F.when(is_number, finite(value.try_cast("double")))
 
 
@@ -55,7 +57,8 @@ def json_integer(value: Column) -> Column:
 
 
 def json_numbers(value: Column) -> Column:
-    """An array of nothing but JSON numbers, possibly empty, as doubles; null for anything else."""
-    numbers = F.try_variant_get(value, "$", "array<double>")
-    well_typed = F.schema_of_variant(value).rlike(f"^ARRAY<({_NUMBER_TYPE}|VOID)>$")
-    return F.when(well_typed & F.forall(numbers, F.isnotnull), numbers)
+    """An array of nothing but JSON numbers, possibly empty, as doubles; null for anything else.
+
+    Checking the printed array is several times faster than asking each element for its type.
+    """
+    return F.from_json(F.regexp_extract(F.to_json(value), _PRINTED_NUMBERS, 0), "array<double>")

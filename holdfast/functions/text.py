@@ -1,4 +1,4 @@
-"""How raw text is read: white space, categories and churn labels."""
+"""How raw text is read: white space, paths, categories and churn labels."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def unescape_path(uri: Column) -> Column:
+    """A file's path as Spark reports it, without the percent escapes. A plus sign stays one."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def category_text(text: Column) -> Column:
     """The category that a cell stands for. Null and empty cells share a category of their own."""
     return F.when(text != "", text).otherwise(MISSING_CATEGORY)

@@ -17,11 +17,15 @@ from holdfast.sources.text_files import write_text_files
 REPORT_NAME = "evaluation.json"
 
 
+def assess_model(spark: SparkSession, model_path: str, test_path: str) -> DataFrame:
+    """One row with the confusion counts and metrics of a saved model on labelled rows. Nothing is stored."""
+    model = load_scorer(spark, model_path)
+    return evaluation_report(model.score(read_input(spark, test_path, LABELLED, optional=["row_id"])))
+
+
 def evaluate_model(spark: SparkSession, model_path: str, test_path: str, output_path: str) -> DataFrame:
     """Score the labelled rows, write the report that the promotion gate reads, and print its metrics."""
-    model = load_scorer(spark, model_path)
-    labelled = read_input(spark, test_path, LABELLED, optional=["row_id"])
-    report = materialize(evaluation_report(model.score(labelled)))
+    report = materialize(assess_model(spark, model_path, test_path))
     document = json.loads(report.select(report_document()).first()[0])
     files.write_json(spark, f"{output_path}/{REPORT_NAME}", document)
     for name in REPORT_METRICS:

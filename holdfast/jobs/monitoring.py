@@ -16,9 +16,9 @@ from holdfast.sources.folders import by_folder, folder_writer
 from holdfast.sources.stores import MonitoringStore
 
 
-def load_rules(spark: SparkSession, path: str) -> list[Rule]:
-    """Alarm rules from a JSON file that holds a list of objects with the fields of ``Rule``."""
-    return [Rule(**fields) for fields in files.read_json(spark, path)]
+def load_rules(spark: SparkSession, path: str | None) -> Sequence[Rule]:
+    """The rules in a JSON file, a list of objects with the fields of ``Rule``; without a file, the standard ones."""
+    return [Rule(**fields) for fields in files.read_json(spark, path)] if path else STANDARD_RULES
 
 
 def run_alarms(points: DataFrame, store: MonitoringStore, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:

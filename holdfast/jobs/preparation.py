@@ -13,6 +13,7 @@ from holdfast.operators.scaling import Scaler, scaler_table
 from holdfast.operators.splitting import TRAIN, in_split, train_validation_test
 from holdfast.schema import FEATURES, LABEL, TABLES
 from holdfast.sources import files
+from holdfast.sources.models import save_preparation
 from holdfast.sources.tables import read_input, read_numbered
 from holdfast.sources.versioned import VersionedTable, Versions
 
@@ -21,12 +22,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Processed:
-    """The stored processed table, how it was made, and its summary."""
+    """The stored processed table and its summary."""
 
     table: DataFrame
-    preparation: Preparation
     row_count: int
-    churn_rate: float | None
+    churners: int
+
+    @property
+    def churn_rate(self) -> float | None:
+        """The share of churners, if there are any rows."""
+        return self.churners / self.row_count if self.row_count else None
 
 
 def load_export(spark: SparkSession, export_path: str, output_path: str) -> DataFrame:
@@ -35,16 +40,24 @@ def load_export(spark: SparkSession, export_path: str, output_path: str) -> Data
     return profile_export(VersionedTable(spark, output_path).replace(typed).read())
 
 
-def preprocess(spark: SparkSession, export_path: str, output_path: str) -> Processed:
-    """Clean and encode the raw export, and replace the processed table with the result."""
+def preprocess(
+    spark: SparkSession, export_path: str, output_path: str, preparation_path: str | None = None
+) -> Processed:
+    """Clean and encode the raw export, and replace the processed table with the result.
+
+    Codes and median are kept at ``preparation_path``, from where training can save them with its model.
+    """
     export = read_numbered(spark, export_path, TABLES["subscribers"])
     preparation = Preparation.fit(export)
     summary = Observation()
     processed = preparation.for_training(export).observe(
-        summary, F.count("*").alias("row_count"), F.avg(LABEL).alias("churn_rate")
+        summary, F.count("*").alias("row_count"), F.count_if(F.col(LABEL) == 1).alias("churners")
     )
-    result = Processed(VersionedTable(spark, output_path).replace(processed).read(), preparation, **summary.get)
-    log.info("processed %d rows, %d columns, churn rate %s", result.row_count, len(processed.columns), result.churn_rate)
+    table = VersionedTable(spark, output_path).replace(processed).read()
+    if preparation_path:
+        save_preparation(spark, preparation_path, preparation)
+    result = Processed(table, **summary.get)
+    log.info("processed %d rows, %d columns, churn rate %s", result.row_count, len(table.columns), result.churn_rate)
     return result
 
 

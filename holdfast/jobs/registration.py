@@ -9,7 +9,7 @@ from holdfast.operators import registry, tracking
 from holdfast.operators.metrics import PROMOTION_GATE
 from holdfast.session import concurrently, materialize
 from holdfast.sources.stores import Registry, RunStore
-from holdfast.sources.text_files import write_text_files
+from holdfast.sources.text_files import read_run_folders, write_text_files
 from holdfast.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -48,6 +48,14 @@ def register_promoted(
     return added.select("model_name", "version_no", "run_id", "accuracy", "approval_status")
 
 
+def import_runs(spark: SparkSession, folders_path: str, run_store_path: str) -> DataFrame:
+    """Merge a run store that is kept as plain files into the run store's tables, and return its runs."""
+    runs, run_files = read_run_folders(spark, folders_path)
+    store = RunStore(spark, run_store_path)
+    store.files.upsert(run_files)
+    return store.runs.upsert(runs).read()
+
+
 def load_metric_history(run_files: DataFrame, run_store_path: str) -> DataFrame:
     """Merge the metric files' points into the history table, and set unreadable lines aside."""
     spark = run_files.sparkSession

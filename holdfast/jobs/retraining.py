@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import reported_metric
-from holdfast.jobs.evaluation import REPORT_NAME, evaluate_model
+from holdfast.jobs.evaluation import REPORT_NAME, assess_model, evaluate_model
 from holdfast.jobs.preparation import preprocess
 from holdfast.jobs.registration import latest_pointers
 from holdfast.jobs.training import train
@@ -85,6 +85,11 @@ class Refresh:
         """The table that the refresh trains on."""
         return f"{self.work_path}/processed"
 
+    @property
+    def preparation_path(self) -> str:
+        """The codes and median behind that table, if it was made from a raw export."""
+        return f"{self.work_path}/preparation"
+
     @property
     def model_path(self) -> str:
         """The model that it keeps."""
@@ -112,8 +117,8 @@ class Refresh:
         """Write the processed table; gives its ``dataset_size`` and ``positives``."""
 
         def work() -> dict[str, int]:
-            processed = preprocess(self.spark, export_path, self.processed_path)
-            return {"dataset_size": processed.row_count, "positives": processed.table.where(F.col(LABEL) == 1).count()}
+            processed = preprocess(self.spark, export_path, self.processed_path, self.preparation_path)
+            return {"dataset_size": processed.row_count, "positives": processed.churners}
 
         return self.step("preprocess", work)
 
@@ -122,7 +127,8 @@ class Refresh:
 
         def work() -> dict[str, Any]:
             paths = self.processed_path, self.model_path, self.run_store_path
-            run = train(self.spark, *paths, self.settings, self.model_name, self.run_id)
+            preparation_path = self.preparation_path if files.exists(self.spark, self.preparation_path) else None
+            run = train(self.spark, *paths, self.settings, self.model_name, self.run_id, preparation_path)
             return {"row_count": run.test_rows, "accuracy": run.metrics["accuracy"], "passed": run.passed}
 
         return self.step("train", work)
@@ -174,6 +180,9 @@ def retrain_and_promote(
         metrics = refresh.evaluate()["metrics"]
         summary |= metrics["confusion_matrix"] | {name: metrics[name]["value"] for name in ("accuracy", "roc_auc")}
         summary["promoted"] = summary["accuracy"] >= refresh.threshold
+    else:
+        # No report is written for such a model, but the summary still says how far off it is.
+        summary |= assess_model(refresh.spark, refresh.model_path, refresh.processed_path).first().asDict()
     if not summary["promoted"]:
         log.error("the refresh failed at the %s gate: %s", "promotion" if trained["passed"] else "training", summary)
     else:
@@ -200,7 +209,7 @@ def retrain_for_approval(refresh: Refresh, export_path: str) -> DataFrame:
     else:
         done["train"]["step_status"] = FAILED
     steps = [
-        {"step_no": number, "step_name": name, "step_status": SUCCEEDED if name in done else SKIPPED, **done.get(name, {})}
+        {"step_no": number, "step_name": name, "step_status": SUCCEEDED} | done.get(name, {"step_status": SKIPPED})
         for number, name in enumerate(_APPROVAL_STEPS, start=1)
     ]
     return literal_table(refresh.spark, steps, _STEP_SUMMARY)

@@ -14,7 +14,7 @@ from holdfast.operators.cleaning import Preparation
 from holdfast.operators.scoring import RESULTS, Scorer, cohort_summary
 from holdfast.session import concurrently, materialize
 from holdfast.sources import files
-from holdfast.sources.csv_files import read_uploads, write_csv, write_lines
+from holdfast.sources.csv_files import UploadedFiles, write_lines
 from holdfast.sources.folders import DayFolders
 from holdfast.sources.models import load_preparation, load_scorer
 from holdfast.sources.tables import as_columnar
@@ -34,13 +34,14 @@ def score_raw_files(
     """
     model = load_scorer(spark, model_path)
     preparation = load_preparation(spark, model_path) if frozen else None
-    scored = materialize(scoring.score_uploads(as_columnar(read_uploads(spark, uploads_path)), model, preparation))
+    uploads = UploadedFiles.read(spark, uploads_path)
+    scored = as_columnar(scoring.score_uploads(as_columnar(uploads.rows), model, preparation))
     concurrently(
         spark,
-        lambda: write_csv(scored, f"{output_path}/scored", folder_per="upload_id", order="row_no"),
+        lambda: uploads.write_extended(scored, RESULTS, f"{output_path}/scored"),
         lambda: _store_summary(scored, "upload_id", output_path),
     )
-    return scored
+    return scored.drop("header_no")
 
 
 def score_rows(uploads: DataFrame, model: Scorer, preparation: Preparation, output_path: str) -> DataFrame:
@@ -68,11 +69,16 @@ def score_numeric_files(lines: DataFrame, model: Scorer, output_path: str) -> Da
 
 
 def score_typed_entries(lines: DataFrame, model: Scorer, output_path: str) -> DataFrame:
-    """Score hand-typed vectors, and set those that are invalid or of the wrong width aside."""
-    judged = materialize(scoring.score_typed_entries(lines.where("input_mode = 'typed'"), model))
-    set_aside = VersionedTable(lines.sparkSession, f"{output_path}/set_aside", ["submission_id", "line_no"])
-    set_aside.upsert(judged.where("outcome != 'scored'").drop("input_mode", *RESULTS))
-    return judged.drop("input_mode", "line_text")
+    """Store the scores of hand-typed vectors, and set those that are invalid or of the wrong width aside."""
+    spark, key = lines.sparkSession, ["submission_id", "line_no"]
+    judged = materialize(scoring.score_typed_entries(lines.where("input_mode = 'typed'"), model).drop("input_mode"))
+    scored, set_aside = judged.where("outcome = 'scored'"), judged.where("outcome != 'scored'")
+    concurrently(
+        spark,
+        lambda: VersionedTable(spark, f"{output_path}/scored", key).upsert(scored.select(*key, *RESULTS)),
+        lambda: VersionedTable(spark, f"{output_path}/set_aside", key).upsert(set_aside.drop(*RESULTS)),
+    )
+    return judged.drop("line_text")
 
 
 def rescore_log(traffic: DataFrame, bundle: Bundle, output_path: str) -> DataFrame:

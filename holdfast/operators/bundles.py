@@ -1,9 +1,11 @@
 """Saved boosted-tree models in table form: one row holds the trees, the scaler and the feature order."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from graphlib import TopologicalSorter
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from holdfast.functions.vectors import aligned_vector
 from holdfast.operators.metrics import evaluate
 from holdfast.operators.tree_walk import Tree, leaf_sum, running_leaf_sums
 from holdfast.schema import FEATURES, LABEL, PROBABILITY
+from holdfast.session import materialize_and_measure
 
-MAX_COMPARED_BUNDLES = 64
+BUNDLES_PER_SCAN = 16
 
 
 @dataclass(frozen=True)
@@ -78,10 +81,17 @@ def learning_curve(bundle: Bundle, labelled: DataFrame) -> DataFrame:
 
 
 def compare_bundles(bundles: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Score the rows with every bundle in one scan, and select the most accurate, the oldest of equals."""
-    saved = [Bundle.from_row(row) for row in bundles.take(MAX_COMPARED_BUNDLES + 1)]
-    if not 0 < len(saved) <= MAX_COMPARED_BUNDLES:
-        raise ValueError(f"compare 1 to {MAX_COMPARED_BUNDLES} bundles at a time")
+    """Score the rows with every bundle, many per scan, and select the most accurate, the oldest of equals."""
+    groups = batched(map(Bundle.from_row, bundles.toLocalIterator()), BUNDLES_PER_SCAN)
+    scans = [_accuracies(group, labelled) for group in groups]
+    if not scans:
+        raise LookupError("there is no saved model bundle")
+    best = F.expr("min_by(bundle_id, struct(-correct_rows, bundle_id))")
+    compared, best_id = materialize_and_measure(reduce(DataFrame.unionByName, scans), best)
+    return compared.withColumn("selected", F.col("bundle_id") == best_id)
+
+
+def _accuracies(saved: Sequence[Bundle], labelled: DataFrame) -> DataFrame:
     predictions = [predicted_churn(bundle.probability(aligned_vector(bundle.feature_names))) for bundle in saved]
     results = [
         F.struct(
@@ -94,10 +104,8 @@ def compare_bundles(bundles: DataFrame, labelled: DataFrame) -> DataFrame:
         )
         for index, bundle in enumerate(saved)
     ]
-    totals = labelled.select(LABEL, F.array(*predictions).alias("predictions")).agg(F.array(*results).alias("results"))
-    best = F.expr("array_min(transform(results, result -> struct(-result.correct_rows, result.bundle_id))).bundle_id")
-    compared = totals.select(F.inline("results"), best.alias("best"))
-    return compared.withColumn("selected", F.col("bundle_id") == F.col("best")).drop("best")
+    predicted = labelled.select(LABEL, F.array(*predictions).alias("predictions"))
+    return predicted.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _arrange(nodes: Mapping[int, Row]) -> Tree:

@@ -109,12 +109,10 @@ def estimate_ranking(
     return good.unionByName(evaluate(remaining, keys).select(*columns))
 
 
-def class_report(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall, F1 and support of each class that occurs, then accuracy and two averages."""
+def class_report(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """From confusion counts: precision, recall, F1 and support of each class, then accuracy and two averages."""
     tn, fp, fn, tp = map(F.col, CONFUSION)
-    classes = confusion(scored, keys).select(
-        *keys, "accuracy", "dataset_size", _class_scores(tn, fn, fp).alias("stay"), _class_scores(tp, fp, fn).alias("go")
-    )
+    classes = counts.withColumns({"stay": _class_scores(tn, fn, fp), "go": _class_scores(tp, fp, fn)})
     stay, go, size = F.col("stay"), F.col("go"), F.col("dataset_size")
     names = ("precision_score", "recall_score", "f1_score")
 
@@ -126,7 +124,7 @@ def class_report(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     lines = F.array(
         F.when(stay.occurs, line("0", [stay[name] for name in names], stay.support)),
         F.when(go.occurs, line("1", [go[name] for name in names], go.support)),
-        line("accuracy", [F.lit(None), F.lit(None), F.col("accuracy")], size),
+        line("accuracy", [F.lit(None), F.lit(None), (tn + tp) / size], size),
         line("macro avg", [(stay[name] + go[name]) / class_count for name in names], size),
         line("weighted avg", [(stay[name] * stay.support + go[name] * go.support) / size for name in names], size),
     )

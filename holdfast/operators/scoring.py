@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.risk import is_probability, risk_tier, verdict
@@ -12,11 +12,16 @@ from holdfast.functions.vectors import all_finite, leading_cells, typed_numbers
 from holdfast.operators.cleaning import Preparation, prepare_each_upload
 from holdfast.operators.joins import Lookup
 from holdfast.operators.metrics import CONFUSION, confusion
+from holdfast.operators.splitting import SEED
 from holdfast.schema import FEATURES, LABEL, PROBABILITY, quoted
 from holdfast.session import materialize
 
 RESULTS = ("predicted_churn", PROBABILITY, "risk_tier")
 
+# Synthetic features are normal with this mean and deviation, and never negative.
+SYNTHETIC_MEAN = 0.5
+SYNTHETIC_DEVIATION = 0.2
+
 
 class Scorer(Protocol):
     """What scoring needs of a model. Saved bundles and freshly fitted models both qualify."""
@@ -44,6 +49,18 @@ def score_uploads(uploads: DataFrame, model: Scorer, preparation: Preparation |
     return with_verdict(prepared, model).select("_raw.*", *RESULTS)
 
 
+def encoding_impact(uploads: DataFrame, model: Scorer, preparation: Preparation) -> DataFrame:
+    """Per upload, how far results from its own codes and median stray from those of the frozen ones."""
+    frozen = score_uploads(uploads.select("upload_id", *FEATURES), model, preparation)
+    both = score_uploads(frozen.withColumn("frozen", F.struct(*RESULTS)), model)
+    return both.groupBy("upload_id").agg(
+        F.count("*").alias("row_count"),
+        F.expr("count_if(predicted_churn != frozen.predicted_churn) as changed_decisions"),
+        F.expr("count_if(risk_tier != frozen.risk_tier) as changed_tiers"),
+        F.expr(f"avg(abs({PROBABILITY} - frozen.{PROBABILITY})) as mean_probability_gap"),
+    )
+
+
 def backtest_uploads(uploads: DataFrame, model: Scorer) -> DataFrame:
     """Confusion counts and accuracy of every upload that carries at least one outcome."""
     scored = model.score(prepare_each_upload(uploads)).withColumn(LABEL, lenient_label(F.col(LABEL)))
@@ -90,6 +107,14 @@ def score_typed_entries(entries: DataFrame, model: Scorer) -> DataFrame:
     return scored.select(*entries.columns, outcome.alias("outcome"), width, *RESULTS)
 
 
+def score_synthetic(spark: SparkSession, model: Scorer, rows: int, seed: int = SEED) -> DataFrame:
+    """Random ``features`` of the model's width with their results, to try a model out without customer data."""
+    draws = [F.randn(hash((seed, place))) for place in range(len(model.feature_names))]
+    features = F.array(*[F.greatest(SYNTHETIC_MEAN + SYNTHETIC_DEVIATION * draw, F.lit(0.0)) for draw in draws])
+    vectors = spark.range(rows).select(F.col("id").alias("row_no"), features.alias("features"))
+    return with_verdict(vectors, model, F.col("features")).select(*vectors.columns, *RESULTS)
+
+
 def rescore(log: DataFrame, model: Scorer) -> DataFrame:
     """Each logged prediction once, with the model's score and whether its risk tier would change."""
     logged = F.col(PROBABILITY)

@@ -41,9 +41,11 @@ def train_validation_test(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return exact_split(rows, {TEST: HOLDOUT_SHARE, VALIDATION: HOLDOUT_SHARE}, seed=seed)
 
 
-def stratified_holdout(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``is_test``, true for exactly ``share`` of each class."""
-    split = exact_split(rows, {TEST: share}, seed=seed)
+def exact_holdout(
+    rows: DataFrame, share: float = HOLDOUT_SHARE, *, stratify: bool = True, seed: int = SEED
+) -> DataFrame:
+    """Add ``is_test``, true for exactly ``share`` of each class or, if not stratified, of all rows."""
+    split = exact_split(rows, {TEST: share}, stratify=stratify, seed=seed)
     return split.withColumn("is_test", in_split(TEST)).drop("split_name")
 
 

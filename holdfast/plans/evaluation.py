@@ -35,7 +35,14 @@ def approx_ranking_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def per_class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The classification report of each run's final model."""
-    return metrics.class_report(_scores(spark, sf_dir).where("candidate_no = 0"), ["run_id"])
+    counts = metrics.confusion(_scores(spark, sf_dir).where("candidate_no = 0"), ["run_id"])
+    return metrics.class_report(counts, ["run_id"])
+
+
+def saved_model_class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The classification report of the newest bundle on the labelled table."""
+    bundle = bundles.Bundle.newest(read_table(spark, sf_dir, "model_bundles"))
+    return metrics.class_report(metrics.confusion(bundle.score(read_table(spark, sf_dir, "training_features"))))
 
 
 def pick_best_candidate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,8 +26,7 @@ ROC_AUC = f"select run_id, candidate_no, positives, negatives, roc_auc from {_SC
 
 AVERAGE_PRECISION = f"select run_id, candidate_no, dataset_size as row_count, positives, pr_auc from {_SCORE_SETS}"
 
-CLASS_REPORTS = f"""
-with tests as (select run_id, churn, (probability > 0.5)::int as predicted from {_USABLE} where candidate_no = 0),
+_CLASS_LINES = f"""
 classes as (
     select run_id, class, count(*) filter (churn = class) as support,
            count(*) filter (predicted = class) as claimed, count(*) filter (churn = predicted) as hits,
@@ -43,6 +42,16 @@ union all
 select run_id, 'weighted avg', {each("sum({0} * support) / sum(support)", _CLASS_SCORES)}, sum(support)::bigint
 from classes group by run_id"""
 
+CLASS_REPORTS = f"""
+with tests as (select run_id, churn, (probability > 0.5)::int as predicted from {_USABLE} where candidate_no = 0),
+{_CLASS_LINES}"""
+
+NEWEST_BUNDLE_CLASS_REPORT = f"""
+select * exclude (run_id) from (
+    with recursive {scored(_LABELLED_VECTORS)},
+    tests as (select bundle_id as run_id, churn, (probability > 0.5)::int as predicted from scored),
+    {_CLASS_LINES})"""
+
 BEST_CANDIDATES = f"""
 select run_id, (count(*) over (partition by run_id))::int as candidate_count, candidate_no as best_candidate,
        accuracy as best_accuracy, dataset_size as validation_rows

@@ -72,7 +72,13 @@ def split_and_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stratified_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exactly a fifth of each class held out, by a digest that an auditor can recompute."""
-    return splitting.stratified_holdout(read_table(spark, sf_dir, "training_features").select("row_id", LABEL))
+    return splitting.exact_holdout(read_table(spark, sf_dir, "training_features").select("row_id", LABEL))
+
+
+def unstratified_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exactly a fifth of all rows held out, whatever their class."""
+    rows = read_table(spark, sf_dir, "training_features").select("row_id", LABEL)
+    return splitting.exact_holdout(rows, stratify=False)
 
 
 def random_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:

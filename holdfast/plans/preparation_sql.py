@@ -52,6 +52,11 @@ select row_id, churn,
            <= floor(0.2 * count(*) over (partition by churn) + 0.5) as is_test
 from training_features"""
 
+UNSTRATIFIED_TEST_ROWS = """
+select row_id, churn,
+       row_number() over (order by md5(row_id || '|42'), row_id) <= floor(0.2 * count(*) over () + 0.5) as is_test
+from training_features"""
+
 STABLE_TEST_ROWS = """
 select row_id, churn, ('0x' || left(md5(row_id || '|42'), 12))::bigint / pow(16, 12) < 0.2 as is_test
 from training_features"""

@@ -39,6 +39,12 @@ def publish_model_artifacts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return registration.publish_artifacts(_runs(spark, sf_dir), _files(spark, sf_dir), scratch_folder(spark, "published"))
 
 
+def latest_model_pointers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each experiment, the promoted run that its latest pointer should name, without publishing anything."""
+    promoted = registry.promoted_runs(_runs(spark, sf_dir), _files(spark, sf_dir))
+    return registry.latest_releases(registry.release_folders(promoted))
+
+
 def register_latest_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The registry after each experiment's latest run has been given a version."""
     return registration.register_latest(_runs(spark, sf_dir), _working_registry(spark, sf_dir))

@@ -73,6 +73,11 @@ from (select *, row_number() over (partition by experiment_name order by end_ms
       from {_PROMOTED_RUNS})
 join run_files using (run_id) where starts_with(file_path, 'artifacts/')"""
 
+LATEST_POINTERS = f"""
+select experiment_name, run_id, experiment_name || '/models/' || stamp || '_' || run_id as path, stamp as timestamp
+from (select *, strftime(epoch_ms(end_ms), '%Y%m%d_%H%M%S') as stamp from {_PROMOTED_RUNS})
+qualify row_number() over (partition by experiment_name order by end_ms desc, run_id) = 1"""
+
 REGISTRY_WITH_LATEST_RUNS = f"""
 select model_name, version_no, run_id, false as is_new from model_versions
 union all

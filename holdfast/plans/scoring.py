@@ -6,6 +6,7 @@ from holdfast.jobs import scoring as jobs
 from holdfast.jobs import serving
 from holdfast.operators import scoring, traffic
 from holdfast.operators.bundles import Bundle
+from holdfast.operators.cleaning import Preparation
 from holdfast.session import scratch_folder
 from holdfast.sources.tables import read_table
 
@@ -38,6 +39,12 @@ def backtest_labelled_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoring.backtest_uploads(read_table(spark, sf_dir, "cohort_rows"), served_bundle(spark, sf_dir))
 
 
+def encoding_skew_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per upload, the decisions and tiers that change when it is encoded on its own instead of as trained."""
+    preparation = Preparation.fit(read_table(spark, sf_dir, "subscribers"))
+    return scoring.encoding_impact(read_table(spark, sf_dir, "cohort_rows"), served_bundle(spark, sf_dir), preparation)
+
+
 def rescore_prediction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All logged traffic scored anew, marking where the risk tier would change."""
     log = read_table(spark, sf_dir, "prediction_log")

@@ -7,15 +7,18 @@ hold for payloads without any. That case has a test of its own.
 from holdfast.plans.shared_sql import (
     BLANKS,
     DECISION,
+    EXPORT_MEDIAN,
     IS_PROBABILITY,
     LATEST_PREDICTIONS,
     TIER,
+    UPLOAD_FROZEN_CODES,
     UPLOADS_PREPARED_ALONE,
     VECTOR,
     VERDICT,
     all_json_numbers,
     evaluated,
     number,
+    prepared_uploads,
     scored,
     strict_json,
     tier,
@@ -106,6 +109,19 @@ select upload_id, count(*) as rows_scored, count(*) filter (probability > 0.5) a
        avg(round(probability, 4)) as average_risk
 from scored group by upload_id"""
 
+UPLOADS_SCORED_AS_TRAINED = f"""
+with recursive {scored(prepared_uploads(UPLOAD_FROZEN_CODES, EXPORT_MEDIAN))}
+select upload_id, row_no, {VERDICT}, {TIER} from scored"""
+
+ENCODING_IMPACT = f"""
+select upload_id, count(*) as row_count,
+       count(*) filter (own.predicted_churn != frozen.predicted_churn) as changed_decisions,
+       count(*) filter (own.risk_tier != frozen.risk_tier) as changed_tiers,
+       avg(abs(own.churn_probability - frozen.churn_probability)) as mean_probability_gap
+from (with recursive {scored(UPLOADS_PREPARED_ALONE)} select upload_id, row_no, {VERDICT}, {TIER} from scored) as own
+join ({UPLOADS_SCORED_AS_TRAINED}) as frozen using (upload_id, row_no)
+group by upload_id"""
+
 UPLOAD_BACKTESTS = f"""
 with recursive {scored(UPLOADS_PREPARED_ALONE)},
 labelled as (

@@ -5,15 +5,10 @@ from holdfast.plans.scoring_sql import SCORED_REQUESTS
 from holdfast.plans.shared_sql import (
     ACCURACY_COLUMNS,
     DECISION,
-    EXPORT_MEDIAN,
     LABELLED_PREDICTIONS,
     LATEST_PREDICTIONS,
-    TIER,
-    UPLOAD_FROZEN_CODES,
     VERDICT,
     each,
-    prepared_uploads,
-    scored,
 )
 from holdfast.schema import FEATURES
 
@@ -21,10 +16,6 @@ _ON_TIME = "(select * from metric_points where ingested_at <= measured_at + inte
 
 REQUEST_PREDICTIONS = f"with recursive {SCORED_REQUESTS} select request_id, instance_no, {VERDICT}, {DECISION} from scored"
 
-UPLOADS_SCORED_AS_TRAINED = f"""
-with recursive {scored(prepared_uploads(UPLOAD_FROZEN_CODES, EXPORT_MEDIAN))}
-select upload_id, row_no, {VERDICT}, {TIER} from scored"""
-
 STORED_DAYS = f"""
 select scored_at::date as scored_day, count(*) as stored_rows, count(*) filter (log_date > scored_at::date) as late_rows,
        count(*) filter (({each("isfinite({0})", FEATURES, " and ")}) is not true) as incomplete_rows,

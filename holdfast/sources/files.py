@@ -49,6 +49,17 @@ def first_file(spark: SparkSession, path: str, suffixes: tuple[str, ...]) -> str
     return None
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, or nothing if it is empty."""
+    system, location = _resolve(spark, path)
+    io = spark._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(system.open(location), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of one small JSON file."""
     system, location = _resolve(spark, path)

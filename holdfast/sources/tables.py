@@ -1,9 +1,10 @@
 """Reading the declared tables, from a folder of tables or from wherever a job is pointed."""
 
 import json
+import re
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,11 @@ from holdfast.schema import FEATURES, TABLES, Layout, ddl, require_columns
 from holdfast.session import concurrently, scratch_folder
 from holdfast.sources import files
 from holdfast.sources.csv_files import read_csv
-from holdfast.sources.folders import DayFolders
+from holdfast.sources.folders import DayFolders, empty_table
 from holdfast.sources.versioned import VersionedTable, is_versioned
 
+_DAY_NAME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
 
 def table_path(tables_dir: str, table: str) -> str:
     """Where a table lies in a folder of tables."""
@@ -52,6 +55,12 @@ def read_numbered(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return as_columnar(rows) if _holds_csv(spark, path) else rows
 
 
+def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """An input that has the layout of one of the declared tables."""
+    layout = TABLES[table]
+    return read_numbered(spark, path, layout) if "row_id" in layout else read_input(spark, path, layout)
+
+
 def as_columnar(rows: DataFrame) -> DataFrame:
     """A scratch Parquet copy, for wide rows of which later passes need only a few columns."""
     folder = scratch_folder(rows.sparkSession, "rows")
@@ -62,9 +71,20 @@ def as_columnar(rows: DataFrame) -> DataFrame:
 def read_logged_features(spark: SparkSession, path: str, first: date | None, last: date | None) -> DataFrame:
     """``log_date`` and the features of the production log for a range of days.
 
-    Of a log in day folders only the wanted folders are opened, and each must have every feature.
+    The log is a table with a ``log_date``, or has a folder per day: ``log_date=yyyy-MM-dd`` with
+    Parquet files, or ``yyyy-MM-dd`` with CSV files. Only the wanted folders are opened, and each
+    must have every feature.
     """
-    layout = {"log_date": "date", **dict.fromkeys(FEATURES, "double")}
+    features = dict.fromkeys(FEATURES, "double")
+    layout = {"log_date": "date", **features}
+
+    def read_day(day: date) -> DataFrame:
+        return read_csv(spark, f"{path}/{day}", features).select(F.lit(day).alias("log_date"), "*")
+
+    if plain := [date.fromisoformat(name) for name in files.children(spark, path) if _DAY_NAME.fullmatch(name)]:
+        wanted = [day for day in plain if (first or day) <= day <= (last or day)]
+        reads = [partial(read_day, day) for day in wanted if files.first_file(spark, f"{path}/{day}", (".csv",))]
+        return reduce(DataFrame.unionByName, concurrently(spark, *reads), empty_table(spark, layout))
     log = DayFolders(spark, path)
     if log.days() or files.first_file(spark, path, (".csv", ".parquet")) is None:
         days = log.days(first, last)

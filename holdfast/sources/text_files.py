@@ -8,6 +8,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.text import unescape_path
 from holdfast.operators.joins import Lookup
 from holdfast.sources import files
 
@@ -21,7 +22,8 @@ def write_text_files(rows: DataFrame, root: str) -> int:
     A file that already has its text is left alone, so repeating a task or the whole job is harmless.
     Paths come from data, so ``..`` and ``%`` in them are escaped: nothing can land outside the root.
     """
-    root_uri = files.absolute(rows.sparkSession, root)
+    # Hadoop and Arrow name the same object store differently.
+    root_uri = files.absolute(rows.sparkSession, root).replace("s3a://", "s3://", 1)
 
     def write_missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = pyarrow.fs.FileSystem.from_uri(root_uri)
@@ -53,7 +55,7 @@ def read_run_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
     depth = len([step for step in urlsplit(files.absolute(spark, root)).path.split("/") if step])
     relative = F.regexp_replace("_metadata.file_path", f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    steps = F.split(F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))), "/", 3)
+    steps = F.split(unescape_path(relative), "/", 3)
     entries = texts.select(
         *[F.get(steps, index).alias(name) for index, name in enumerate(("experiment_id", "run_id", "file_path"))],
         F.col("value").alias("file_text"),
@@ -64,7 +66,8 @@ def read_run_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
 
     of_runs = entries.where(F.col("run_id").rlike("^[0-9a-f]{32}$") & F.isnotnull("file_path"))
     experiments = entries.where("run_id = 'meta.yaml'").select("experiment_id", field("name").alias("experiment_name"))
-    runs = Lookup(experiments, ["experiment_id"]).attach(of_runs.where("file_path = 'meta.yaml'")).select(
+    described = Lookup(experiments, ["experiment_id"]).attach(of_runs.where("file_path = 'meta.yaml'"))
+    runs = described.select(
         "run_id",
         F.coalesce("experiment_name", "experiment_id").alias("experiment_name"),
         field("run_name").alias("run_name"),

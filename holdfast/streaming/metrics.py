@@ -5,15 +5,16 @@ which files are read makes no difference. Since any period can then still change
 in tables and revised there, rather than in streaming state that could never be let go.
 """
 
-import math
+import operator
 from collections.abc import Mapping, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import is_finite
-from holdfast.functions.periods import DAY, FIVE_MINUTES, period_start
+from holdfast.functions.periods import FIVE_MINUTES, epoch_seconds, period_start
 from holdfast.operators import alarms
 from holdfast.operators.alarms import LATENCY_RULE, STANDARD_RULES, Rule
 from holdfast.schema import SERIES
@@ -28,6 +29,7 @@ ALLOWED_DELAY = "1 hour"
 SKETCH_SIZE = 2_048
 
 _PERIOD = [*SERIES, "period_start"]
+_EPOCH = datetime(1970, 1, 1)
 
 
 def aggregate_periods(
@@ -76,33 +78,34 @@ def track_alarms(
     """Keep the table of all changes of alarm state, and return it.
 
     A change depends only on its own period and the few before it. Each batch therefore judges again
-    from the first day that it touches, or from the day the clock stood at, which is how a silent
+    from the first period that it touches, or from the one the clock stood at, which is how a silent
     series returns to OK. A change that further points undo is withdrawn.
     """
     spark = points.sparkSession
     changes = VersionedTable(spark, f"{output_path}/state_changes", _PERIOD)
     kept = DayFolders(spark, f"{output_path}/points", "period_day")
-    lookback = timedelta(days=math.ceil(max(rule.periods * rule.period_seconds for rule in rules) / DAY))
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         if changes.has_batch(batch_id):
             return
         on_time = alarms.watched_points(batch, rules).where(~_is_late()).drop("ingested_at")
         on_time = on_time.withColumn("period_day", F.col("measured_at").cast("date"))
-        _, first_day, batch_clock = concurrently(
+        _, earliest, latest = concurrently(
             spark,
             lambda: kept.append_batch(on_time, batch_id),
-            lambda: on_time.agg(F.min("period_day")).first()[0],
+            lambda: on_time.agg(epoch_seconds(F.min("measured_at"))).first()[0],
             lambda: alarms.latest_second(batch),
         )
-        last_clock = changes.notes.get("clock")
-        clock = max((second for second in (last_clock, batch_clock) if second is not None), default=None)
-        since = min(filter(None, [first_day, _day_of(last_clock)]), default=date.max)
+        seconds = [second for second in (changes.notes.get("clock"), earliest, latest) if second is not None]
+        since, clock = min(seconds, default=0), max(seconds, default=None)
 
-        recent = kept.read(dict(on_time.dtypes), kept.days(first=since - lookback))
-        found = alarms.state_changes(alarms.alarm_states(alarms.rule_statistics(recent, rules), rules), clock, rules)
-        revised = F.col("period_start") >= F.lit(since).cast("timestamp_ntz")
-        changes.upsert(found.where(revised).drop("statistic_value"), replacing=revised, batch_id=batch_id, clock=clock)
+        first_day = min(_period_before(since, rule, rule.periods) for rule in rules).date()
+        needed = _from(F.col("measured_at"), {rule: _period_before(since, rule, rule.periods) for rule in rules})
+        revised = _from(F.col("period_start"), {rule: _period_before(since, rule, 0) for rule in rules})
+        recent = kept.read(dict(on_time.dtypes), kept.days(first=first_day)).where(needed)
+        states = alarms.alarm_states(alarms.rule_statistics(recent, rules), rules)
+        found = alarms.state_changes(states, clock, rules).where(revised).drop("statistic_value")
+        changes.upsert(found, replacing=revised, batch_id=batch_id, clock=clock)
 
     run_stream(points, judge, output_path, every)
     return changes.read()
@@ -112,8 +115,18 @@ def _is_late() -> Column:
     return F.col("ingested_at") > F.col("measured_at") + F.expr(f"interval {ALLOWED_DELAY}")
 
 
-def _day_of(second: int | None) -> date | None:
-    return None if second is None else datetime.fromtimestamp(second, UTC).date()
+def _period_before(second: int, rule: Rule, periods: int) -> datetime:
+    """The start of the rule's period that lies this many periods before the one holding ``second``."""
+    return _EPOCH + timedelta(seconds=(second // rule.period_seconds - periods) * rule.period_seconds)
+
+
+def _from(time: Column, starts: Mapping[Rule, datetime]) -> Column:
+    """Whether a row's time has reached the start given for its metric, in a form that Parquet scans can use."""
+    reached = [
+        (F.col("metric_name") == rule.metric_name) & (time >= F.lit(start.isoformat()).cast("timestamp_ntz"))
+        for rule, start in starts.items()
+    ]
+    return reduce(operator.or_, reached)
 
 
 def _by_period(points: DataFrame, seconds: int) -> GroupedData:
