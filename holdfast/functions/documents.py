@@ -1,13 +1,15 @@
 """Strict JSON on top of Spark's variant type, which keeps numbers, text and null apart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
 
 _NUMBER_TYPE = r"^(BIGINT|DOUBLE|DECIMAL\([0-9,]+\))$"
-# How Spark prints an array of numbers. One that overflows a double comes out as Infinity.
-_PRINTED_NUMBERS = r"\A\[(?:[-+.,0-9E]++|Infinity)*+\]\z"
+# How Spark prints an array of numbers. One that overflows a double comes out as the text Infinity.
+_PRINTED_NUMBERS = r'\A\[(?:[-+.,0-9E]++|"-?Infinity")*+\]\z'
 
 
 def parse_json(spark: SparkSession, text: Column) -> Column:
@@ -26,8 +28,7 @@ def parse_json(spark: SparkSession, text: Column) -> Column:
         intact = F.try_variant_get(parsed, "$[1]", "string") == seal
         return F.when(intact, member(parsed, "$[0]"))
 
-    # Passing the parsed value through a one-element array keeps it from being parsed twice.
-    return F.transform(F.array(sealed), unseal)[0]
+    return _once(sealed, unseal)
 
 
 def member(document: Column, path: str) -> Column:
@@ -61,4 +62,14 @@ def json_numbers(value: Column) -> Column:
 
     Checking the printed array is several times faster than asking each element for its type.
     """
-    return F.from_json(F.regexp_extract(F.to_json(value), _PRINTED_NUMBERS, 0), "array<double>")
+
+    def read(printed: Column) -> Column:
+        no_text = ~printed.contains('"') | (F.schema_of_variant(value) == "ARRAY<DOUBLE>")
+        return F.when(no_text, F.from_json(printed, "array<double>"))
+
+    return _once(F.regexp_extract(F.to_json(value), _PRINTED_NUMBERS, 0), read)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a costly value through a one-element array keeps it from being computed at every mention."""
+    return F.transform(F.array(value), use)[0]

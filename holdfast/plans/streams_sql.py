@@ -34,5 +34,12 @@ select {SERIES}, time_bucket(interval 5 minutes, measured_at) as period_start, c
        max(metric_value) as max_value, avg(metric_value) as mean_value
 from {_ON_TIME} group by all"""
 
+LATE_POINTS = "select * from metric_points where ingested_at > measured_at + interval 1 hour and isfinite(metric_value)"
+
+SORTED_LATENCIES = """
+select metric_namespace, dimension, time_bucket(interval 5 minutes, measured_at) as period_start,
+       list(metric_value order by metric_value) as latencies
+from metric_points where metric_name = 'PredictLatencyP99' and isfinite(metric_value) group by all"""
+
 STATE_CHANGES = f"""
 select {SERIES}, period_start, alarm_state as new_state from {alarm_history(_ON_TIME)} where state_changed"""

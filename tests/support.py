@@ -2,16 +2,20 @@
 
 import math
 import os
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.schema import TABLES, ddl
+from holdfast.schema import FEATURES, TABLES, ddl
+
+NAN, INF = math.nan, math.inf
 
 
 def sample_tables(scale: str) -> str:
@@ -25,30 +29,80 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Rows of a declared table."""
     return spark.createDataFrame(arrow_table(table, rows), ddl(TABLES[table]))
 
 
+def tuples(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of any schema."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def apply(spark: SparkSession, expression: Column, sql_type: str, values: Iterable) -> list:
+    """The expression for each value of the column ``x``, in order."""
+    results = tuples(spark, f"x {sql_type}", [(value,) for value in values]).select(expression)
+    return results.toArrow().column(0).to_pylist()
+
+
 def write_parquet(path: Path, table: str, rows: list[dict]) -> str:
+    """Store rows of a declared table as one file."""
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(table, rows), path)
     return str(path)
 
 
+def write_text(path: Path, text: str) -> None:
+    """Store a text file, making its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, newline="")
+
+
+def tenure_bundle(bundle_id: int = 1, months: float = 12.0) -> dict:
+    """A bundle of one stump: the margin is 2 (probability 0.8808) below a tenure, else -2 (0.1192)."""
+    root = {"feature_no": FEATURES.index("tenure"), "threshold": months, "yes_node": 1, "no_node": 2}
+    nodes = [root, {"leaf_value": 2.0}, {"leaf_value": -2.0}]
+    return {
+        "bundle_id": bundle_id,
+        "saved_at": datetime(2025, 1, 1),
+        "feature_names": list(FEATURES),
+        "scaler_mean": [0.0] * len(FEATURES),
+        "scaler_scale": [1.0] * len(FEATURES),
+        "base_margin": 0.0,
+        "nodes": [{"tree_no": 0, "node_no": number, **node} for number, node in enumerate(nodes)],
+    }
+
+
+def by_key(df: DataFrame, key: str | Sequence[str], *columns: str) -> dict:
+    """The given columns under each key. A single key or column is not wrapped in a tuple."""
+
+    def pick(row: dict, names: Sequence[str]):
+        return row[names[0]] if len(names) == 1 else tuple(row[name] for name in names)
+
+    rows = df.toArrow().to_pylist()
+    found = {pick(row, [key] if isinstance(key, str) else key): pick(row, columns) for row in rows}
+    assert len(found) == len(rows), "a key is repeated"
+    return found
+
+
 def records(df: DataFrame) -> list[dict]:
     """The rows as dictionaries, in a fixed order."""
     return sorted(df.toArrow().to_pylist(), key=_sort_key)
 
 
 def run_sql(tables_dir: str, sql: str) -> pa.Table:
+    """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
         for table in TABLES:
             path = Path(tables_dir) / f"{table}.parquet"
             if path.exists():
-                connection.execute(f"create view {table} as from '{path / '*.parquet' if path.is_dir() else path}'")
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, tables_dir: str, sql: str) -> None:
+    """The same columns and rows as the DuckDB statement gives."""
     expected = run_sql(tables_dir, sql)
     assert result.columns == expected.column_names
     assert_same_rows(records(result), expected.to_pylist())
