@@ -8,14 +8,14 @@ from dataclasses import fields
 from datetime import date
 from typing import Any, get_args
 
-from holdfast.cli import model, monitoring, runs, scoring, streams
+from holdfast.cli import model, monitoring, runs, scoring, streams, tables
 from holdfast.cli.model import GateError
 from holdfast.operators.learners import Settings
 from holdfast.session import build_session
 
 log = logging.getLogger(__name__)
 
-COMMANDS = (*model.COMMANDS, *scoring.COMMANDS, *monitoring.COMMANDS, *runs.COMMANDS, *streams.COMMANDS)
+COMMANDS = [command for group in (model, scoring, monitoring, runs, streams, tables) for command in group.COMMANDS]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -38,10 +38,13 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
 
 
 def reported(value: Column) -> Column:
-    """A probability or share at the precision of exports and responses."""
-    return F.round(value, REPORTED_DECIMALS)
+    """A probability or share at the precision of exports and responses.
+
+    Spark's own rounding goes through decimal text, which costs as much per row as scoring it.
+    """
+    return F.rint(value * 10**REPORTED_DECIMALS) / 10**REPORTED_DECIMALS
 
 
 def reported_metric(value: Column) -> Column:
-    """Like ``reported``, but an exact half still goes up when summing left it a hair short."""
-    return reported(F.round(value, 13))
+    """A metric at that precision. An exact half goes up, even when summing left it a hair short."""
+    return F.round(F.round(value, 13), REPORTED_DECIMALS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.operators import alarms, distributions, mean_shift, sketches
 from holdfast.operators.alarms import DRIFT_RULE
 from holdfast.operators.mean_shift import DRIFT_SHARE_THRESHOLD
-from holdfast.schema import CONTINUOUS, LABEL, LABELLED, SERIES
+from holdfast.schema import CONTINUOUS, LABEL, LABELLED
 from holdfast.session import concurrently, materialize, materialize_and_measure
 from holdfast.sources.folders import DayFolders, by_folder, folder_writer
 from holdfast.sources.stores import MonitoringStore
@@ -36,11 +36,12 @@ def check_drift(
     baseline = read_input(spark, baseline_path, LABELLED, optional=["row_id", LABEL])
     shifts = mean_shift.mean_shifts(baseline, read_logged_features(spark, log_path, first_day, last_day))
     days, covered = _with_days(mean_shift.summarise_shifts(shifts, threshold=threshold))
+    alerts = mean_shift.alert_messages(days.where("drift_detected"))
     concurrently(
         spark,
         lambda: _write_daily_json(days, f"{store.path}/drift_results"),
         lambda: store.publish(days, DRIFT_RULE.metric_name, at="log_date", value="drift_share"),
-        lambda: _replace_alerts(store, "drift_alerts", mean_shift.alert_messages(days.where("drift_detected")), covered),
+        lambda: _replace_alerts(store, "drift_alerts", alerts, covered),
     )
     return mean_shift.with_missing_days(days, first_day, last_day)
 
@@ -88,7 +89,8 @@ def stand_in_for(baseline: DataFrame, day: date | None = None) -> DataFrame:
 def record_alerts(baseline: DataFrame, traffic: DataFrame, store: MonitoringStore) -> DataFrame:
     """Store and return the alert of every day whose means have drifted."""
     days = mean_shift.summarise_shifts(mean_shift.mean_shifts(baseline, traffic))
-    return store.table("drift_alerts", "log_date").upsert(mean_shift.alert_messages(days.where("drift_detected"))).read()
+    alerts = mean_shift.alert_messages(days.where("drift_detected"))
+    return store.table("drift_alerts", "log_date").upsert(alerts).read()
 
 
 def trace_alarm_episodes(baseline: DataFrame, traffic: DataFrame, store: MonitoringStore) -> DataFrame:
@@ -97,7 +99,7 @@ def trace_alarm_episodes(baseline: DataFrame, traffic: DataFrame, store: Monitor
     points = store.publish(days, DRIFT_RULE.metric_name, at="log_date", value="drift_share")
     rules, clock = [DRIFT_RULE], alarms.latest_second(points)
     states = alarms.alarm_states(alarms.rule_statistics(points, rules), rules)
-    store.table("notifications", *SERIES, "period_start").insert_new(alarms.notifications(states, clock, rules))
+    store.notify(alarms.notifications(states, clock, rules))
     return alarms.episodes(states, clock, rules).selectExpr(
         "date(first_period) as first_day",
         "date(last_period) as last_day",

@@ -31,10 +31,10 @@ def run_alarms(points: DataFrame, store: MonitoringStore, rules: Sequence[Rule]
     )
     sent, _ = concurrently(
         spark,
-        lambda: store.table("notifications", *SERIES, "period_start").insert_new(alarms.notifications(states, clock, rules)),
+        lambda: store.notify(alarms.notifications(states, clock, rules)),
         lambda: store.table("alarm_states", *SERIES).upsert(alarms.current_states(states, clock, rules)),
     )
-    return sent.read()
+    return sent
 
 
 def refresh_dashboard(

@@ -76,7 +76,8 @@ def save_matrices(processed: DataFrame, output_path: str) -> DataFrame:
     spark = processed.sparkSession
     split = train_validation_test(processed)
     scaler = Scaler.fit(split.where(in_split(TRAIN)))
-    scaled = split.select("row_id", LABEL, "split_name", scaler.standardise(aligned_vector(FEATURES)).alias("features"))
+    vectors = split.select("row_id", LABEL, "split_name", aligned_vector(FEATURES).alias("features"))
+    scaled = vectors.withColumn("features", F.array(*scaler.standardise(F.col("features"))))
 
     versions = Versions(spark, output_path)
     folder = versions.new_folder()

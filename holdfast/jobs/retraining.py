@@ -27,7 +27,6 @@ from holdfast.operators.registry import PENDING_APPROVAL, latest_releases, relea
 from holdfast.operators.splitting import TEST, in_split, train_validation_test
 from holdfast.operators.tracking import REPORT_FILE
 from holdfast.operators.traffic import known_outcomes, training_rows
-from holdfast.schema import LABEL
 from holdfast.sources import files
 from holdfast.sources.models import as_bundle, model_folder
 from holdfast.sources.stores import DEFAULT_MODEL_NAME, Registry, RunStore, now_ms

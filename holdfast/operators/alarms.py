@@ -95,8 +95,8 @@ def latest_second(points: DataFrame) -> int | None:
 def all_statistics(points: DataFrame, period_seconds: int = HOUR) -> DataFrame:
     """Count, extremes, sum, mean and exact 99th percentile for every series and period with points."""
     check_period(period_seconds)
-    value = F.col("metric_value")
-    numbered = points.where(is_finite(value)).withColumn("period_no", period_number(F.col("measured_at"), period_seconds))
+    value, number = F.col("metric_value"), period_number(F.col("measured_at"), period_seconds)
+    numbered = points.where(is_finite(value)).withColumn("period_no", number)
     return describe(numbered, [*SERIES, "period_no"], value, 0.99).select(
         *SERIES,
         from_epoch_seconds(F.col("period_no") * period_seconds).alias("period_start"),

@@ -31,6 +31,8 @@ class Bundle:
     base_margin: float
     trees: list[Tree]
 
+    missing_number = 0.0
+
     @classmethod
     def from_row(cls, row: Row | None) -> "Bundle":
         """Load a bundle, failing at once if there is none or its trees are broken."""

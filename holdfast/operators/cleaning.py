@@ -74,10 +74,10 @@ class Preparation:
         """The processed table: ``row_id``, numeric features and the label."""
         return self._encoder.encode(clean_export(export, self.median_charges).drop("charges_filled"))
 
-    def for_scoring(self, uploads: DataFrame) -> DataFrame:
-        """Uploaded rows with numeric features. No row's values depend on another uploaded row."""
+    def for_scoring(self, uploads: DataFrame, missing: float | None = 0.0) -> DataFrame:
+        """Uploaded rows with numeric features, unusable numbers as ``missing``. No row depends on another."""
         encoded = self._encoder.encode(_with_all_features(uploads))
-        return encoded.withColumns(_numeric_features(F.lit(self.median_charges)))
+        return encoded.withColumns(_numeric_features(F.lit(self.median_charges), missing))
 
 
 def prepare_each_upload(uploads: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def prepare_each_upload(uploads: DataFrame) -> DataFrame:
     )
     medians = charges.select(*scope, F.col("quantile").alias("_median"))
     encoded = Encoder(dictionary, scope=scope, per_scope=medians).encode(uploads)
-    return encoded.withColumns(_numeric_features(F.col("_median"))).drop("_median")
+    return encoded.withColumns(_numeric_features(F.col("_median"), 0.0)).drop("_median")
 
 
 def preview(uploads: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -108,6 +108,7 @@ def _with_all_features(uploads: DataFrame) -> DataFrame:
     return uploads.withColumns({name: F.lit(None).cast("string") for name in FEATURES if name not in uploads.columns})
 
 
-def _numeric_features(median: Column) -> dict[str, Column]:
-    zero = F.lit(0.0)
-    return {name: F.coalesce(parse_number(F.col(name)), median if name == CHARGES else zero, zero) for name in NUMERIC}
+def _numeric_features(median: Column, missing: float | None) -> dict[str, Column]:
+    numbers = {name: parse_number(F.col(name)) for name in NUMERIC}
+    numbers[CHARGES] = F.coalesce(numbers[CHARGES], median)
+    return {name: F.coalesce(number, F.lit(missing)) for name, number in numbers.items()}

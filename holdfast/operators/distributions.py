@@ -89,7 +89,8 @@ def kolmogorov_smirnov(histograms: Histograms) -> DataFrame:
     """
     n, m = F.col("baseline_total"), F.col("current_rows_total")
     before, through = F.col("current_rows_before"), F.col("current_rows_before") + F.col("current_rows")
-    gap = F.greatest(F.abs(F.col("baseline_below") / n - before / m), F.abs(F.col("baseline_through") / n - through / m))
+    gap_before, gap_at = F.col("baseline_below") / n - before / m, F.col("baseline_through") / n - through / m
+    gap = F.greatest(F.abs(gap_before), F.abs(gap_at))
     steps = _steps(histograms, "baseline_below")
     gaps = steps.groupBy(*DAY_AND_FEATURE).agg(F.max(gap).alias("ks_statistic"))
     tested = histograms.sizes.join(gaps, DAY_AND_FEATURE, "left").select(*SIZES, "ks_statistic")
@@ -220,9 +221,10 @@ def _compare_shares(histograms: Histograms) -> DataFrame:
     known = histograms.baseline.groupBy("feature_name").agg(F.count("*").alias("known_values"))
     joined = histograms.sizes.join(sums, DAY_AND_FEATURE, "left").join(F.broadcast(known), "feature_name", "left")
     absent_share = (n - F.col("matched_rows")) / n
+    divergence = F.abs(F.col("entropy") + absent_share * math.log(2)) / 2
     return joined.select(
         *SIZES,
-        F.sqrt(F.abs(F.col("entropy") + absent_share * math.log(2)) / 2).alias("jensen_shannon"),
+        F.sqrt(F.when(divergence > math.log(2), math.log(2)).otherwise(divergence)).alias("jensen_shannon"),
         (F.col("deviance") + absent_share * m).alias("chi_square"),
         (F.col("known_values") + F.col("new_values") - 1).cast("int").alias("freedom"),
     )

@@ -14,7 +14,7 @@ from holdfast.session import materialize_and_measure
 
 UNSEEN = -1
 
-# A vocabulary within both limits is searched as an array. A larger one is joined instead.
+# A vocabulary is searched as an array up to these limits. Entries beyond them are joined instead.
 MAX_INLINE_TEXTS = 128
 MAX_INLINE_TEXT_BYTES = 8_192
 
@@ -35,9 +35,9 @@ def fit_dictionary(rows: DataFrame, columns: Sequence[str] = CATEGORIES, scope:
 class Encoder:
     """Applies a dictionary, replacing texts by codes and unknown texts by ``UNSEEN``.
 
-    All short vocabularies are applied together: as constants in the plan or, for a dictionary with
-    a ``scope``, through one join that also brings along the columns of ``per_scope``. Only a column
-    with a long vocabulary costs a join of its own.
+    All vocabularies are applied together: as constants in the plan or, for a dictionary with a
+    ``scope``, through one join that also brings along the columns of ``per_scope``. Only a column
+    whose vocabulary overflows the limits costs a join of its own, and only with the overflow.
     """
 
     def __init__(
@@ -51,10 +51,13 @@ class Encoder:
             F.octet_length("category_text") > MAX_INLINE_TEXT_BYTES
         )
         dictionary, long = materialize_and_measure(dictionary, F.collect_set(F.when(oversized, F.col("feature_name"))))
-        self._joined = {name: _column_lookup(dictionary, name, scope) for name in columns if name in long}
-        self._inline = [name for name in columns if name not in long]
+        self._columns, self._scope = list(columns), list(scope)
+        self._overflow = {name: _column_lookup(dictionary.where(oversized), name, scope) for name in sorted(long)}
 
-        packed = dictionary.groupBy(*scope).agg(_vocabularies(self._inline).alias("_vocabularies"))
+        # A text that is too long leaves a gap, so that the texts after it keep their places.
+        inline = dictionary.where(F.col("category_code") < MAX_INLINE_TEXTS)
+        inline = inline.withColumn("category_text", F.when(~oversized, F.col("category_text")))
+        packed = inline.groupBy(*scope).agg(_vocabularies(columns).alias("_vocabularies"))
         if scope:
             packed = packed if per_scope is None else packed.join(per_scope, list(scope), "left")
             self._with_vocabularies = Lookup(packed, scope).attach
@@ -65,14 +68,17 @@ class Encoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the codes in place of the texts."""
+        texts = {name: category_text(F.col(name)) for name in self._columns}
         codes = {
-            name: (F.array_position(F.col("_vocabularies")[index], category_text(F.col(name))) - 1).cast("int")
-            for index, name in enumerate(self._inline)
+            name: (F.array_position(F.col("_vocabularies")[index], text) - 1).cast("int")
+            for index, (name, text) in enumerate(texts.items())
         }
-        encoded = self._with_vocabularies(rows).withColumns(codes).drop("_vocabularies")
-        for name, lookup in self._joined.items():
-            matched = lookup.attach(encoded.withColumn("_text", category_text(F.col(name))))
-            encoded = matched.withColumn(name, F.coalesce("_code", F.lit(UNSEEN))).drop("_text", "_code")
+        kept_texts = {f"_text_{name}": texts[name] for name in self._overflow}
+        encoded = self._with_vocabularies(rows).withColumns(kept_texts).withColumns(codes).drop("_vocabularies")
+        for name, lookup in self._overflow.items():
+            keys = rows.select(*self._scope, texts[name].alias("_text"))
+            matched = lookup.attach(encoded.withColumnRenamed(f"_text_{name}", "_text"), keys=keys)
+            encoded = matched.withColumn(name, F.coalesce("_code", name)).drop("_text", "_code")
         added = [name for name in encoded.columns if name not in rows.columns]
         return encoded.selectExpr(*map(quoted, [*rows.columns, *added]))
 

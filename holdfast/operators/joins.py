@@ -25,17 +25,19 @@ class Lookup:
         self._table, size = materialize_and_measure(table, F.sum(_row_bytes(table)))
         self._fits_in_memory = (size or 0) <= BROADCAST_BYTES
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, rows: DataFrame, how: str = "left", keys: DataFrame | None = None) -> DataFrame:
         """Join the table's columns to ``rows`` with a left or an inner join.
 
         A small table is broadcast. Otherwise both sides are shuffled, and the rows of the most
         frequent keys are dealt out over many tasks, each of which gets a copy of their match.
+        Those keys are looked for in ``keys``, if that is a cheaper way to the same keys than ``rows``.
         """
         if self._fits_in_memory:
             return rows.join(F.broadcast(self._table), self._key, how)
         fingerprint = F.xxhash64(*self._key)
-        sampled = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
-        is_hot = fingerprint.isin([row.fingerprint for row in sampled.orderBy(F.desc("count")).take(HOT_KEYS)])
+        sample = (rows if keys is None else keys).sample(_SAMPLED_SHARE, seed=0)
+        frequent = sample.groupBy(fingerprint.alias("fingerprint")).count().orderBy(F.desc("count"))
+        is_hot = fingerprint.isin([row.fingerprint for row in frequent.take(HOT_KEYS)])
         # Salting by content sends a row to the same task again when a lost task is repeated.
         content = F.xxhash64(*[quoted(name) for name in rows.columns])
         dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(content, F.lit(SALTS))).otherwise(0).cast("int"))

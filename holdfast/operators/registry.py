@@ -48,7 +48,8 @@ def release_folders(promoted: DataFrame) -> DataFrame:
 def latest_releases(releases: DataFrame) -> DataFrame:
     """Per experiment, the release that ended last; of equals, the lowest run id."""
     newest = F.min(F.struct(F.bitwise_not("end_ms").alias("age"), "run_id", "path", "timestamp"))
-    return releases.groupBy("experiment_name").agg(newest.alias("newest")).select("experiment_name", "newest.*").drop("age")
+    experiments = releases.groupBy("experiment_name").agg(newest.alias("newest"))
+    return experiments.select("experiment_name", "newest.*").drop("age")
 
 
 def release_files(releases: DataFrame, run_files: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The standard scaler."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,7 +36,7 @@ class Scaler:
         rows = sorted(table.collect(), key=lambda row: row.feature_no)
         return cls(*([row[column] for row in rows] for column in ("feature_name", "mean_value", "scale_value")))
 
-    def standardise(self, vector: Column) -> Column:
-        """The scaled vector, null where the input is missing or the feature had no values to fit."""
-        mean, scale = (F.from_json(F.lit(json.dumps(values)), "array<double>") for values in (self.mean, self.scale))
-        return F.transform(vector, lambda value, index: (finite(value) - mean[index]) / scale[index])
+    def standardise(self, vector: Column) -> list[Column]:
+        """The scaled elements, null where the input is missing or the feature had no values to fit."""
+        pairs = enumerate(zip(self.mean, self.scale))
+        return [(finite(vector[index]) - F.lit(mean)) / scale for index, (mean, scale) in pairs]

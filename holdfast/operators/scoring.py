@@ -27,6 +27,8 @@ class Scorer(Protocol):
     """What scoring needs of a model. Saved bundles and freshly fitted models both qualify."""
 
     feature_names: Sequence[str]
+    # What a frozen preparation hands the model in place of a number that it cannot read.
+    missing_number: float | None
 
     def score(self, rows: DataFrame, vector: Column | None = None, output: str = PROBABILITY) -> DataFrame:
         """Add the exact probability of ``vector`` or of the feature columns; null for a null vector."""
@@ -45,7 +47,7 @@ def score_uploads(uploads: DataFrame, model: Scorer, preparation: Preparation |
     kept = [quoted(name) for name in uploads.columns if name not in RESULTS]
     features = [name for name in FEATURES if name in uploads.columns]
     rows = uploads.select("upload_id", *features, F.struct(*kept).alias("_raw"))
-    prepared = preparation.for_scoring(rows) if preparation else prepare_each_upload(rows)
+    prepared = preparation.for_scoring(rows, model.missing_number) if preparation else prepare_each_upload(rows)
     return with_verdict(prepared, model).select("_raw.*", *RESULTS)
 
 

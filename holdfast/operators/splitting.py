@@ -75,7 +75,8 @@ def _last_members(ticketed: DataFrame, shares: list[float]) -> list[Row]:
     Digests are uniform, so a histogram of their leading digits has even buckets. It tells in which
     bucket each set ends, and only those buckets are ranked.
     """
-    tickets = ticketed.select("_stratum", "_digest", "row_id", F.substring("_digest", 1, _BUCKET_DIGITS).alias("bucket"))
+    bucket = F.substring("_digest", 1, _BUCKET_DIGITS).alias("bucket")
+    tickets = ticketed.select("_stratum", "_digest", "row_id", bucket)
     by_stratum = Window.partitionBy("_stratum")
     histogram = tickets.groupBy("_stratum", "bucket").count()
     histogram = histogram.withColumns(

@@ -13,7 +13,7 @@ from holdfast.operators.metrics import PROMOTION_GATE
 from holdfast.operators.ordered import with_rank
 
 # Where things lie among a run's files.
-PARAMS, METRICS, TAGS, ARTIFACTS = "params/", "metrics/", "tags/", "artifacts/"
+PARAMS, METRICS, ARTIFACTS = "params/", "metrics/", "artifacts/"
 REPORT_FILE = "artifacts/evaluation.json"
 FEATURES_FILE = "artifacts/feature_names.json"
 MODEL_FILE = "artifacts/model.hex"

@@ -57,14 +57,20 @@ def tier_rollup(log: DataFrame) -> DataFrame:
     """Volume, customers, churners and average risk by day and tier, by day, and overall."""
     probability = F.col(PROBABILITY)
     predictions = log.where(is_probability(probability)).select("prediction_id", "log_date", "customer_id", probability)
-    levels = predictions.distinct().withColumn("tier", risk_tier(probability)).rollup("log_date", "tier")
+    # A blank row, which no measure counts, gives a log without usable predictions its grand total too.
+    blank = log.sparkSession.range(1, numPartitions=1).select()
+    padded = predictions.distinct().unionByName(blank, allowMissingColumns=True)
+    tiered = padded.withColumn("tier", risk_tier(probability))
     measures = {
-        "rows_scored": F.count("*"),
+        "rows_scored": F.count(probability),
         "customer_count": F.count_distinct("customer_id"),
-        "predicted_churners": F.sum(predicted_churn(probability)),
+        "predicted_churners": F.count_if(predicted_churn(probability) == 1),
         "average_risk": F.avg(probability),
     }
-    return levels.agg(*[measure.alias(name) for name, measure in measures.items()]).select(
+    levels = tiered.rollup("log_date", "tier").agg(
+        F.grouping("log_date").alias("overall"), *[measure.alias(name) for name, measure in measures.items()]
+    )
+    return levels.where("rows_scored > 0 or overall = 1").select(
         F.coalesce(F.col("log_date").cast("string"), F.lit(TOTAL)).alias("log_day"),
         F.coalesce("tier", F.lit(TOTAL)).alias("risk_tier"),
         *measures,
@@ -95,7 +101,8 @@ def training_rows(log: DataFrame, outcomes: Lookup) -> DataFrame:
 
     One row per customer keeps a busy account from dominating, and from being on both sides of a split.
     """
-    latest = F.max_by(F.struct(F.col("prediction_id").alias("row_id"), *FEATURES), F.struct("scored_at", "prediction_id"))
+    row = F.struct(F.col("prediction_id").alias("row_id"), *FEATURES)
+    latest = F.max_by(row, F.struct("scored_at", "prediction_id"))
     customers = log.groupBy("customer_id").agg(latest.alias("latest"))
     return outcomes.attach(customers, "inner").select("latest.*", LABEL)
 

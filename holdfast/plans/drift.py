@@ -79,7 +79,8 @@ def drift_fallback_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cohort_drift_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw uploads screened against the raw export for shifted numbers, such as wrong units."""
-    screened = mean_shift.screen_uploads(read_table(spark, sf_dir, "subscribers"), read_table(spark, sf_dir, "cohort_rows"))
+    export, uploads = read_table(spark, sf_dir, "subscribers"), read_table(spark, sf_dir, "cohort_rows")
+    screened = mean_shift.screen_uploads(export, uploads)
     return screened.select("upload_id", "row_count", "drifted_columns", "drift_share", "drift_detected")
 
 

@@ -56,7 +56,8 @@ def _compared(features: Sequence[str]) -> str:
         where value is not null group by all),
     shares as (
         select *, a / baseline_count as p, b / current_count as q,
-               (a + b) * baseline_count / (baseline_count + current_count) as expected_a, a + b - expected_a as expected_b,
+               (a + b) * baseline_count / (baseline_count + current_count) as expected_a,
+               a + b - expected_a as expected_b,
                abs(sum(a) over upwards / baseline_count - sum(b) over upwards / current_count) as gap,
                coalesce(lead(value) over upwards - value, 0) as width
         from cells join sizes using (log_date, feature_name) where baseline_count > 0 and current_count > 0
@@ -71,7 +72,8 @@ def _compared(features: Sequence[str]) -> str:
     select *, distance / greatest(deviation, 0.001) as wasserstein,
            {_chi_square_tail("chi_square", "freedom")} as chi_square_tail,
            ks_statistic * sqrt(baseline_count * current_count / (baseline_count + current_count)) as t,
-           if(t < 0.05, 1, 2 * list_sum(list_transform(range(1, 200), lambda k: pow(-1, k - 1) * exp(-2 * k * k * t * t))))
+           if(t < 0.05, 1,
+              2 * list_sum(list_transform(range(1, 200), lambda k: pow(-1, k - 1) * exp(-2 * k * k * t * t))))
                as ks_tail
     from sizes left join measures using (log_date, feature_name))"""
 
@@ -95,7 +97,8 @@ PROPORTION_TESTS = f"""
 with tested as (
     select *, (baseline_share * baseline_count + current_share * current_count) / (baseline_count + current_count) as p,
            if(p in (0, 1), 0,
-              (current_share - baseline_share) / sqrt(p * (1 - p) * (1 / baseline_count + 1 / current_count))) as z_score
+              (current_share - baseline_share) / sqrt(p * (1 - p) * (1 / baseline_count + 1 / current_count)))
+               as z_score
     from (select log_date, feature_name, count(value) as current_count, avg((value = 1)::int) as current_share
           from {feature_cells("prediction_log", TWO_VALUED, "log_date")} group by all)
     join (select feature_name, count(value) as baseline_count, avg((value = 1)::int) as baseline_share
@@ -127,7 +130,8 @@ select log_date, string_agg(feature_name, ',' order by feature_name) as drifted_
 from ({MEAN_SHIFTS}) where drifted group by log_date having count(*) / 19 > 0.2"""
 
 ALARM_EPISODES = f"""
-select min(log_date) as first_day, max(log_date) as last_day, count(*)::int as day_count, max(drift_share) as peak_share,
+select min(log_date) as first_day, max(log_date) as last_day, count(*)::int as day_count,
+       max(drift_share) as peak_share,
        if(max(log_date) < (select max(log_date) from prediction_log), max(log_date) + 1, null) as cleared_on
 from (select *, log_date - (row_number() over (order by log_date))::int as episode
       from ({DAILY_DRIFT_SHARES}) where drift_share > 0.2)
@@ -139,7 +143,8 @@ from ({DAILY_DRIFT_SHARES})
 left join (select log_date, {ACCURACY_COLUMNS} from {LABELLED_PREDICTIONS} group by log_date) using (log_date)"""
 
 STAND_IN_ROWS = """
-select * replace (tenure * 1.5::double as tenure) from training_features order by md5(row_id || '|42'), row_id limit 500"""
+select * replace (tenure * 1.5::double as tenure) from training_features
+order by md5(row_id || '|42'), row_id limit 500"""
 
 _EXPORT_NUMBERS = f"(select * replace ({number('total_charges')} as total_charges) from subscribers)"
 _UPLOAD_NUMBERS = f"(select upload_id, {each(number('{0}') + ' as {0}', NUMERIC)} from cohort_rows)"

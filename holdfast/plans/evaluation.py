@@ -7,6 +7,7 @@ from holdfast.jobs.evaluation import evaluate_runs
 from holdfast.operators import bundles, metrics, traffic
 from holdfast.operators.metrics import CONFUSION, PROMOTION_GATE
 from holdfast.session import scratch_folder
+from holdfast.sources.models import served_bundle
 from holdfast.sources.tables import read_table, spread
 
 SCORE_SET = ["run_id", "candidate_no"]
@@ -41,7 +42,7 @@ def per_class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def saved_model_class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The classification report of the newest bundle on the labelled table."""
-    bundle = bundles.Bundle.newest(read_table(spark, sf_dir, "model_bundles"))
+    bundle = served_bundle(spark, sf_dir)
     return metrics.class_report(metrics.confusion(bundle.score(read_table(spark, sf_dir, "training_features"))))
 
 
@@ -59,7 +60,7 @@ def evaluate_pending_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def boosting_round_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """ROC-AUC and accuracy of the newest bundle after each of its trees, to see how many it needs."""
-    bundle = bundles.Bundle.newest(read_table(spark, sf_dir, "model_bundles"))
+    bundle = served_bundle(spark, sf_dir)
     return bundles.learning_curve(bundle, spread(read_table(spark, sf_dir, "training_features")))
 
 
@@ -74,7 +75,8 @@ def live_model_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     outcomes = traffic.known_outcomes(read_table(spark, sf_dir, "subscribers"))
     labelled = traffic.labelled_predictions(read_table(spark, sf_dir, "prediction_log"), outcomes)
     passed = (F.col("accuracy") >= PROMOTION_GATE).alias("gate_passed")
-    return metrics.evaluate(labelled, ["served_model"]).select("served_model", *CONFUSION, "accuracy", "roc_auc", passed)
+    evaluated = metrics.evaluate(labelled, ["served_model"])
+    return evaluated.select("served_model", *CONFUSION, "accuracy", "roc_auc", passed)
 
 
 def _scores(spark: SparkSession, sf_dir: str) -> DataFrame:

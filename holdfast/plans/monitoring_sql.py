@@ -7,7 +7,8 @@ SERIES = "metric_namespace, metric_name, dimension"
 _RULES = """(values
     ('DriftShare', 86400, 'Maximum', 1, 0.2::double),
     ('ModelAccuracy', 3600, 'Average', 3, 0.8::double),
-    ('PredictLatencyP99', 300, 'p99', 3, null)) as rules(metric_name, period_seconds, statistic_name, needed, guide_line)"""
+    ('PredictLatencyP99', 300, 'p99', 3, null))
+    as rules(metric_name, period_seconds, statistic_name, needed, guide_line)"""
 
 
 def _periods(points: str) -> str:
@@ -38,7 +39,8 @@ def alarm_history(points: str = "metric_points") -> str:
         from calendar left join periods using ({SERIES}, needed, period_start)),
     states as (
         select *, if(breach_run >= needed, 'ALARM', 'OK') as alarm_state from (
-            select *, (period_no - max(if(breaching, 0, period_no)) over (partition by {SERIES} order by period_no))::int
+            select *,
+                   (period_no - max(if(breaching, 0, period_no)) over (partition by {SERIES} order by period_no))::int
                       as breach_run
             from judged))
     select *, alarm_state != lag(alarm_state, 1, 'OK') over (partition by {SERIES} order by period_no) as state_changed
@@ -59,7 +61,8 @@ where state_changed and (alarm_state = 'ALARM' or metric_name = 'DriftShare')"""
 
 CURRENT_ALARM_STATES = f"""
 select {SERIES}, alarm_state, statistic_value,
-       if(alarm_state = 'ALARM', max(period_start) filter (state_changed) over (partition by {SERIES}), null) as alarm_since
+       if(alarm_state = 'ALARM', max(period_start) filter (state_changed) over (partition by {SERIES}), null)
+           as alarm_since
 from {alarm_history()} qualify period_no = max(period_no) over (partition by {SERIES})"""
 
 DAILY_DRIFT_STATES = f"""
@@ -79,4 +82,5 @@ from {alarm_history()} where metric_name = 'PredictLatencyP99' and point_count >
 LIVE_ACCURACY_STATES = f"""
 select *, if(sum(breaching::int) over (order by hour_start range interval 2 hours preceding) = 3, 'ALARM', 'OK')
           as alarm_state
-from (select hour_start, {ACCURACY_COLUMNS}, accuracy < 0.8 as breaching from {LABELLED_PREDICTIONS} group by hour_start)"""
+from (select hour_start, {ACCURACY_COLUMNS}, accuracy < 0.8 as breaching
+      from {LABELLED_PREDICTIONS} group by hour_start)"""

@@ -32,7 +32,8 @@ group by all"""
 
 VECTORS_FOR_OLDEST_BUNDLE = f"""
 select upload_id, row_no,
-       list_transform(feature_names, lambda name: coalesce(vector[list_position({list(FEATURES)}, name)], 0)) as features
+       list_transform(feature_names, lambda name: coalesce(vector[list_position({list(FEATURES)}, name)], 0))
+           as features
 from ({UPLOADS_PREPARED_ALONE}), (select feature_names from model_bundles order by bundle_id limit 1)"""
 
 UPLOAD_PREVIEWS = """
@@ -43,7 +44,8 @@ from cohort_rows qualify preview_no <= 8"""
 
 FEATURE_SCALER = f"""
 select feature_name, list_position({list(FEATURES)}, feature_name) - 1 as feature_no, count(value) as value_count,
-       avg(value) as mean_value, stddev_pop(value) as std_value, if(min(value) < max(value), std_value, 1) as scale_value
+       avg(value) as mean_value, stddev_pop(value) as std_value,
+       if(min(value) < max(value), std_value, 1) as scale_value
 from {feature_cells("training_features", FEATURES)} group by feature_name"""
 
 STRATIFIED_TEST_ROWS = """

@@ -36,7 +36,8 @@ def run_comparison_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_model_artifacts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The artifacts of all promoted runs, and where each has been published."""
-    return registration.publish_artifacts(_runs(spark, sf_dir), _files(spark, sf_dir), scratch_folder(spark, "published"))
+    folder = scratch_folder(spark, "published")
+    return registration.publish_artifacts(_runs(spark, sf_dir), _files(spark, sf_dir), folder)
 
 
 def latest_model_pointers(spark: SparkSession, sf_dir: str) -> DataFrame:

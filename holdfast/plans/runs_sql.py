@@ -22,7 +22,8 @@ select run_id,
           json_extract(report, '$.metrics.accuracy.value'), null)::double as accuracy,
        if(json_type(report, '$.dataset_size') in ('BIGINT', 'UBIGINT'),
           json_extract(report, '$.dataset_size'), null)::bigint as dataset_size,
-       case when accuracy is null then 'unreadable' when accuracy >= 0.8 then 'promoted' else 'rejected' end as gate_result
+       case when accuracy is null then 'unreadable' when accuracy >= 0.8 then 'promoted' else 'rejected' end
+           as gate_result
 from {_REPORTS}"""
 
 _PROMOTED_RUNS = f"""(
@@ -31,7 +32,8 @@ _PROMOTED_RUNS = f"""(
 
 REPORTED_METRICS = f"""
 select run_id, metric_key, json_extract(entry, '$.value')::double as metric_value from (
-    select run_id, unnest(json_keys(report, '$.metrics')) as metric_key, unnest(json_extract(report, '$.metrics.*')) as entry
+    select run_id, unnest(json_keys(report, '$.metrics')) as metric_key,
+           unnest(json_extract(report, '$.metrics.*')) as entry
     from {_REPORTS})
 where json_type(entry, '$.value') in {_NUMBER_KINDS}"""
 
@@ -44,7 +46,8 @@ where file_path = 'logs/stdout.txt' and matched_text != ''"""
 METRIC_HISTORY = f"""
 select run_id, file_path[9:] as metric_key, fields[1]::bigint as logged_ms, fields[3]::bigint as metric_step,
        {number("fields[2]")} as metric_value, count(*)::int as times_written
-from (select *, string_split(trim(line, {BLANKS}), ' ') as fields from {_LINES} where starts_with(file_path, 'metrics/'))
+from (select *, string_split(trim(line, {BLANKS}), ' ') as fields
+      from {_LINES} where starts_with(file_path, 'metrics/'))
 where regexp_full_match(fields[1], '[0-9]{{1,18}}') and regexp_full_match(fields[3], '[0-9]{{1,18}}')
       and metric_value is not null
 group by all"""
@@ -87,9 +90,11 @@ from (select experiment_name as model_name, run_id from training_runs where life
 anti join model_versions using (model_name, run_id) left join {_HIGHEST_VERSIONS} using (model_name)"""
 
 PENDING_VERSIONS = f"""
-select model_name, coalesce(highest, 0) + row_number() over (partition by model_name order by end_ms, run_id) as version_no,
+select model_name,
+       coalesce(highest, 0) + row_number() over (partition by model_name order by end_ms, run_id) as version_no,
        run_id, accuracy, 'PendingManualApproval' as approval_status
-from {_PROMOTED_RUNS} anti join model_versions using (model_name, run_id) left join {_HIGHEST_VERSIONS} using (model_name)"""
+from {_PROMOTED_RUNS} anti join model_versions using (model_name, run_id)
+left join {_HIGHEST_VERSIONS} using (model_name)"""
 
 MODEL_HEALTH = f"""
 select model_name, version_no, run_id, approval_status,

@@ -5,17 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.jobs import scoring as jobs
 from holdfast.jobs import serving
 from holdfast.operators import scoring, traffic
-from holdfast.operators.bundles import Bundle
 from holdfast.operators.cleaning import Preparation
 from holdfast.session import scratch_folder
+from holdfast.sources.models import served_bundle
 from holdfast.sources.tables import read_table
 
 
-def served_bundle(spark: SparkSession, sf_dir: str) -> Bundle:
-    """The newest bundle in a folder of tables."""
-    return Bundle.newest(read_table(spark, sf_dir, "model_bundles"))
-
-
 def score_numeric_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line of the uploaded numeric files, scored unless its file has a bad line."""
     lines = read_table(spark, sf_dir, "vector_lines")

@@ -99,7 +99,8 @@ _TYPED_ENTRIES = f"""
 SCORED_TYPED_ENTRIES = f"""
 with recursive {scored(_TYPED_ENTRIES)}
 select submission_id, line_no,
-       case when vector_width is null then 'invalid' when vector is null then 'wrong_width' else 'scored' end as outcome,
+       case when vector_width is null then 'invalid' when vector is null then 'wrong_width' else 'scored' end
+           as outcome,
        vector_width, {VERDICT}, {TIER}
 from scored"""
 
@@ -125,12 +126,15 @@ group by upload_id"""
 UPLOAD_BACKTESTS = f"""
 with recursive {scored(UPLOADS_PREPARED_ALONE)},
 labelled as (
-    select upload_id, probability, coalesce(regexp_full_match(trim(churn, {BLANKS}), '[Yy][Ee][Ss]'), false)::int as churn
+    select upload_id, probability,
+           coalesce(regexp_full_match(trim(churn, {BLANKS}), '[Yy][Ee][Ss]'), false)::int as churn
     from scored where upload_id in (select upload_id from cohort_rows where churn is not null))
 select upload_id, tn, fp, fn, tp, accuracy from {evaluated("labelled", "upload_id")}"""
 
+_LOGGED_VECTORS = f"select distinct prediction_id, log_date, churn_probability, {VECTOR} as vector from prediction_log"
+
 RESCORED_PREDICTIONS = f"""
-with recursive {scored(f"select distinct prediction_id, log_date, churn_probability, {VECTOR} as vector from prediction_log")}
+with recursive {scored(_LOGGED_VECTORS)}
 select prediction_id, log_date, round(probability, 4) as new_probability, (probability > 0.5)::int as predicted_churn,
        {tier("new_probability")} as new_tier,
        if({IS_PROBABILITY}, {tier("churn_probability")}, null) as logged_tier,
@@ -142,7 +146,8 @@ select customer_id, prediction_id, scored_at, churn_probability, {DECISION}, ris
 from {LATEST_PREDICTIONS} join (values
     ('HIGH', 'retention_offer', 'escalate_within_24h'),
     ('MEDIUM', 'support_outreach', 'annual_contract_offer'),
-    ('LOW', 'monitor_sentiment', 'loyalty_stream')) as actions(risk_tier, first_action, second_action) using (risk_tier)"""
+    ('LOW', 'monitor_sentiment', 'loyalty_stream')) as actions(risk_tier, first_action, second_action)
+using (risk_tier)"""
 
 VOLUME_BY_DAY_AND_TIER = f"""
 select coalesce(log_date::text, 'ALL') as log_day, coalesce(tier, 'ALL') as risk_tier, count(*) as rows_scored,

@@ -52,7 +52,8 @@ def category_cells(table: str, keys: str) -> str:
 
 def feature_cells(table: str, features: Sequence[str], keys: str = "1 as everything") -> str:
     """One row per table row and feature, with its ``value`` if that is finite."""
-    cell = f"select {keys}, '{{0}}' as feature_name, if(isfinite({{0}}::double), {{0}}::double, null) as value from {table}"
+    value = "if(isfinite({0}::double), {0}::double, null)"
+    cell = f"select {keys}, '{{0}}' as feature_name, {value} as value from {table}"
     return f"({each(cell, features, ' union all ')})"
 
 
@@ -114,7 +115,8 @@ def evaluated(scores: str, keys: str) -> str:
 VECTOR = f"[{each('{0}::double', FEATURES)}]"
 VERDICT = "(probability > 0.5)::int as predicted_churn, round(probability, 4) as churn_probability"
 TIER = f"{tier('round(probability, 4)')} as risk_tier"
-DECISION = "case when probability > 0.5 then 'Will Churn' when probability <= 0.5 then 'Will Stay' end as decision_label"
+DECISION = """
+    case when probability > 0.5 then 'Will Churn' when probability <= 0.5 then 'Will Stay' end as decision_label"""
 ROUNDED_METRICS = each(
     "round({0}::decimal(18, 13), 4)::double as {0}",
     ("accuracy", "balanced_accuracy", "roc_auc", "pr_auc", "f1_score", "precision_score", "recall_score"),
@@ -132,7 +134,8 @@ UPLOAD_CELLS = category_cells("cohort_rows", "upload_id, row_no")
 UPLOAD_OWN_CODES = f"""(
     select *, dense_rank() over (partition by upload_id, feature_name order by category_text) - 1 as category_code
     from {UPLOAD_CELLS})"""
-UPLOAD_FROZEN_CODES = f"(select * from {UPLOAD_CELLS} left join {EXPORT_DICTIONARY} using (feature_name, category_text))"
+UPLOAD_FROZEN_CODES = f"""(
+    select * from {UPLOAD_CELLS} left join {EXPORT_DICTIONARY} using (feature_name, category_text))"""
 
 
 def prepared_uploads(codes: str, median: str) -> str:
@@ -140,7 +143,8 @@ def prepared_uploads(codes: str, median: str) -> str:
     values = {name: f"codes.{name}" for name in CATEGORIES} | {name: number(f"raw.{name}") for name in NUMERIC}
     values["total_charges"] += f", {median}"
     return f"""
-    select upload_id, row_no, customer_id, churn, [{", ".join(f"coalesce({values[name]}, 0)" for name in FEATURES)}] as vector
+    select upload_id, row_no, customer_id, churn,
+           [{", ".join(f"coalesce({values[name]}, 0)" for name in FEATURES)}] as vector
     from cohort_rows as raw
     join (select upload_id, row_no, {CODE_COLUMNS} from {codes} group by all) as codes using (upload_id, row_no)"""
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.cleaning import Preparation
-from holdfast.plans.scoring import served_bundle
 from holdfast.session import scratch_folder
+from holdfast.sources.models import served_bundle
 from holdfast.sources.tables import read_table, table_path
 from holdfast.streaming import metrics, scoring, traffic
 from holdfast.streaming.runner import arriving

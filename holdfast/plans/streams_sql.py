@@ -14,10 +14,13 @@ from holdfast.schema import FEATURES
 
 _ON_TIME = "(select * from metric_points where ingested_at <= measured_at + interval 1 hour and isfinite(metric_value))"
 
-REQUEST_PREDICTIONS = f"with recursive {SCORED_REQUESTS} select request_id, instance_no, {VERDICT}, {DECISION} from scored"
+REQUEST_PREDICTIONS = f"""
+with recursive {SCORED_REQUESTS}
+select request_id, instance_no, {VERDICT}, {DECISION} from scored"""
 
 STORED_DAYS = f"""
-select scored_at::date as scored_day, count(*) as stored_rows, count(*) filter (log_date > scored_at::date) as late_rows,
+select scored_at::date as scored_day, count(*) as stored_rows,
+       count(*) filter (log_date > scored_at::date) as late_rows,
        count(*) filter (({each("isfinite({0})", FEATURES, " and ")}) is not true) as incomplete_rows,
        min(scored_at) as first_scored_at, max(scored_at) as last_scored_at
 from (select distinct * from prediction_log) group by all"""

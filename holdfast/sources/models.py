@@ -14,10 +14,10 @@ from holdfast.operators.cleaning import Preparation
 from holdfast.operators.learners import BOOSTED, FOREST, Model, Settings
 from holdfast.operators.scaling import Scaler
 from holdfast.operators.scoring import Scorer
-from holdfast.schema import TABLES, ddl
 from holdfast.session import concurrently
 from holdfast.sources import files
-from holdfast.sources.versioned import VersionedTable, Versions, is_versioned
+from holdfast.sources.tables import read_declared, read_table
+from holdfast.sources.versioned import Versions
 
 CLASSIFIER = "classifier"
 SETTINGS = "settings.json"
@@ -88,9 +88,12 @@ def load_scorer(spark: SparkSession, path: str) -> Scorer:
         raise FileNotFoundError(f"there is no model at {path}")
     if {CLASSIFIER, SETTINGS} & set(files.children(spark, model_folder(spark, path))):
         return load_model(spark, path)
-    if is_versioned(spark, path):
-        return Bundle.newest(VersionedTable(spark, path).read())
-    return Bundle.newest(spark.read.schema(ddl(TABLES["model_bundles"])).parquet(path))
+    return Bundle.newest(read_declared(spark, path, "model_bundles"))
+
+
+def served_bundle(spark: SparkSession, tables_dir: str) -> Bundle:
+    """The newest bundle in a folder of tables."""
+    return Bundle.newest(read_table(spark, tables_dir, "model_bundles"))
 
 
 def as_bundle(spark: SparkSession, path: str, bundle_id: int) -> DataFrame:

@@ -57,9 +57,10 @@ class RunStore:
         documents: Mapping[str, Any] | None = None,
     ) -> None:
         """Add parameters, metrics, and JSON documents by their path, to a run's files."""
+        defined = {name: value for name, value in (metrics or {}).items() if value is not None}
         texts = {
             **{PARAMS + name: str(value) for name, value in (params or {}).items()},
-            **{METRICS + name: f"{now_ms()} {value} 0\n" for name, value in (metrics or {}).items() if value is not None},
+            **{METRICS + name: f"{now_ms()} {value} 0\n" for name, value in defined.items()},
             **{path: json.dumps(document) for path, document in (documents or {}).items()},
         }
         rows = [{"run_id": run_id, "file_path": path, "file_text": text} for path, text in texts.items()]
@@ -107,6 +108,10 @@ class MonitoringStore:
         """One of the store's tables."""
         return VersionedTable(self._spark, f"{self.path}/{name}", key)
 
+    def notify(self, changes: DataFrame) -> DataFrame:
+        """Record the changes of alarm state that nobody has been told about yet, and return all so far."""
+        return self.table("notifications", *SERIES, "period_start").insert_new(changes).read()
+
     def publish(self, rows: DataFrame, metric_name: str, at: str, value: str, model: Column | None = None) -> DataFrame:
         """Store each row as a metric point, replacing an earlier one for the same time.
 

@@ -41,6 +41,7 @@ def aggregate_periods(
     late_points = BatchFolders(spark, f"{output_path}/late_points")
     value = F.col("metric_value")
     merge = {"point_count": F.sum("point_count"), "max_value": F.max("max_value"), "sum_value": F.sum("sum_value")}
+    derived = {"mean_value": F.col("sum_value") / F.col("point_count")}
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
         parts = _by_period(batch.where(~_is_late()), period_seconds).agg(
@@ -48,28 +49,31 @@ def aggregate_periods(
         )
         concurrently(
             spark,
-            lambda: _fold_into(periods, parts, batch_id, merge),
+            lambda: _fold_into(periods, parts, batch_id, merge, derived),
             lambda: late_points.append(batch.where(_is_late()), batch_id),
         )
 
     run_stream(points.where(is_finite(value)), sort_out, output_path, every)
-    return periods.read().withColumn("mean_value", F.col("sum_value") / F.col("point_count")).drop("sum_value")
+    return periods.read().drop("sum_value")
 
 
-def track_latency(points: DataFrame, output_path: str, every: str | None = None, rule: Rule = LATENCY_RULE) -> DataFrame:
-    """Keep a mergeable sketch of each endpoint's latencies per period, and return their 99th percentiles."""
+def track_latency(
+    points: DataFrame, output_path: str, every: str | None = None, rule: Rule = LATENCY_RULE
+) -> DataFrame:
+    """Keep each endpoint's 99th percentile per period, beside a sketch into which later points are merged."""
     periods = VersionedTable(points.sparkSession, f"{output_path}/latency", _PERIOD)
     merge = {"point_count": F.sum("point_count"), "sketch": F.kll_merge_agg_double("sketch", SKETCH_SIZE)}
+    percentile = F.kll_sketch_get_quantile_double("sketch", F.lit(0.99))
+    derived = {"p99_latency": percentile, "breaching": rule.breached_by(percentile)}
 
     def sketch(batch: DataFrame, batch_id: int) -> None:
         parts = _by_period(batch, rule.period_seconds).agg(
             F.count("*").alias("point_count"), F.kll_sketch_agg_double("metric_value", SKETCH_SIZE).alias("sketch")
         )
-        _fold_into(periods, parts, batch_id, merge)
+        _fold_into(periods, parts, batch_id, merge, derived)
 
     run_stream(alarms.watched_points(points, [rule]), sketch, output_path, every)
-    latency = periods.read().withColumn("p99_latency", F.kll_sketch_get_quantile_double("sketch", F.lit(0.99)))
-    return latency.withColumn("breaching", rule.breached_by(F.col("p99_latency"))).drop("metric_name", "sketch")
+    return periods.read().drop("metric_name", "sketch")
 
 
 def track_alarms(
@@ -133,13 +137,15 @@ def _by_period(points: DataFrame, seconds: int) -> GroupedData:
     return points.groupBy(*SERIES, period_start(F.col("measured_at"), seconds).alias("period_start"))
 
 
-def _fold_into(table: VersionedTable, parts: DataFrame, batch_id: int, merge: Mapping[str, Column]) -> None:
+def _fold_into(
+    table: VersionedTable, parts: DataFrame, batch_id: int, merge: Mapping[str, Column], derived: dict[str, Column]
+) -> None:
     """Merge a batch's partial aggregates into the stored periods, unless the batch is already in them."""
     if table.has_batch(batch_id):
         return
     if table.exists:
         parts, earliest = materialize_and_measure(parts, F.min("period_start").cast("string"))
         recent = table.read().where(F.col("period_start") >= F.lit(earliest).cast("timestamp_ntz"))
-        both = parts.unionByName(recent.join(parts, _PERIOD, "left_semi"))
+        both = parts.unionByName(recent.drop(*derived).join(parts, _PERIOD, "left_semi"))
         parts = both.groupBy(*_PERIOD).agg(*[aggregate.alias(name) for name, aggregate in merge.items()])
-    table.upsert(parts, batch_id=batch_id)
+    table.upsert(parts.withColumns(derived), batch_id=batch_id)

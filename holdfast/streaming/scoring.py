@@ -35,7 +35,8 @@ def score_requests(requests: DataFrame, model: Scorer, output_path: str, every:
     is no limit to how late a copy may come and no state that grows with the stream.
     """
     spark = requests.sparkSession
-    predictions, quarantine = DayFolders(spark, f"{output_path}/predictions"), DayFolders(spark, f"{output_path}/refused")
+    predictions = DayFolders(spark, f"{output_path}/predictions")
+    quarantine = DayFolders(spark, f"{output_path}/refused")
 
     def answer(batch: DataFrame, _: int) -> None:
         dispatched = materialize(calls.dispatch(batch, len(model.feature_names)))
@@ -57,7 +58,8 @@ def score_customer_rows(
     scored = BatchFolders(rows.sparkSession, f"{output_path}/scored")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        scored.append(with_verdict(preparation.for_scoring(batch), model).select(*SCORED_ROWS), batch_id)
+        prepared = preparation.for_scoring(batch, model.missing_number)
+        scored.append(with_verdict(prepared, model).select(*SCORED_ROWS), batch_id)
 
     run_stream(rows, score, output_path, every)
     return scored.read(SCORED_ROWS)

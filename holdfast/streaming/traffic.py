@@ -1,9 +1,12 @@
 """Streams over the prediction log: landing it, and keeping risk, drift and accuracy current."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.vectors import aligned_vector, all_finite
+from holdfast.functions.numbers import is_finite
 from holdfast.operators import mean_shift, traffic
 from holdfast.operators.alarms import ACCURACY_RULE
 from holdfast.schema import FEATURES
@@ -19,13 +22,14 @@ def ingest_log(log: DataFrame, output_path: str, every: str | None = None) -> Da
     dated = _with_scored_day(log)
     stored = DayFolders(log.sparkSession, f"{output_path}/log", "scored_day")
     run_stream(dated, lambda batch, _: stored.append_new(batch.distinct(), ["prediction_id"]), output_path, every)
+    complete = reduce(operator.and_, [is_finite(F.col(name)) for name in FEATURES])
     return (
         stored.read(dict(dated.dtypes))
         .groupBy("scored_day")
         .agg(
             F.count("*").alias("stored_rows"),
             F.count_if(F.col("log_date") > F.col("scored_day")).alias("late_rows"),
-            F.count_if(~all_finite(aligned_vector(FEATURES))).alias("incomplete_rows"),
+            F.count_if(~complete.eqNullSafe(True)).alias("incomplete_rows"),
             F.min("scored_at").alias("first_scored_at"),
             F.max("scored_at").alias("last_scored_at"),
         )

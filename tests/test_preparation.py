@@ -71,7 +71,8 @@ def test_codes_follow_code_points(spark):
 @pytest.mark.usefixtures("either_size")
 def test_a_long_vocabulary_is_encoded_like_a_short_one(spark):
     columns = ["gender", "contract"]
-    known = [(number, "ab"[number % 2], f"plan {number:04d}") for number in range(2 * encoding.MAX_INLINE_TEXTS)]
+    genders = ["a" * (encoding.MAX_INLINE_TEXT_BYTES + 1), "b"]
+    known = [(number, genders[number % 2], f"plan {number:04d}") for number in range(2 * encoding.MAX_INLINE_TEXTS)]
     rows = tuples(spark, "number int, gender string, contract string", [*known, (-1, "other", "other")])
     encoded = encoding.Encoder(encoding.fit_dictionary(rows.where("number >= 0"), columns), columns).encode(rows)
     expected = {number: (number % 2, number) for number, _, _ in known} | {-1: (encoding.UNSEEN, encoding.UNSEEN)}
@@ -135,8 +136,8 @@ def test_the_scaler_uses_the_population_deviation_and_leaves_constants_alone(spa
         "flat": (4, pytest.approx(0.1), 0.0, 1.0),
         "empty": (0, None, None, 1.0),
     }
-    scaled = apply(spark, Scaler.from_table(table).standardise(F.col("x")), "array<double>", [[5.0, NAN, 1.0]])
-    assert scaled == [[3.0, None, None]]
+    scaled = F.array(*Scaler.from_table(table).standardise(F.col("x")))
+    assert apply(spark, scaled, "array<double>", [[5.0, NAN, 1.0]]) == [[3.0, None, None]]
 
 
 def test_matrices_are_standardised_by_the_train_rows_alone(spark, tmp_path):

@@ -93,7 +93,8 @@ def test_promoted_runs_are_numbered_in_the_order_in_which_they_ended(spark, tmp_
 
 
 def test_publishing_copies_artifacts_and_points_at_the_latest(spark, tmp_path):
-    runs = frame(spark, "training_runs", [run("a", 1_999), run("b", 61_000), run("failed", 99_000, run_status="FAILED")])
+    rows = [run("a", 1_999), run("b", 61_000), run("failed", 99_000, run_status="FAILED")]
+    runs = frame(spark, "training_runs", rows)
     reports = [(run_id, tracking.REPORT_FILE, report(0.9)) for run_id in ("a", "b", "failed")]
     files = run_files(spark, [*reports, ("b", "artifacts/deep/model.hex", "c0ffee"), ("b", "params/depth", "3")])
 
@@ -112,8 +113,8 @@ def test_runs_kept_as_plain_files_are_imported(spark, tmp_path):
     write_text(root / "7" / run_id / "metrics" / "test" / "accuracy", "12 0.8 0\n")
     write_text(root / "models" / "some-model" / "meta.yaml", "name: some-model\n")
 
-    runs = registration.import_runs(spark, str(root), f"{tmp_path}/store")
+    (imported,) = registration.import_runs(spark, str(root), f"{tmp_path}/store").collect()
 
-    assert [tuple(row) for row in runs.collect()] == [(run_id, "churn trial", "first try", 12, None, "RUNNING", "active")]
+    assert tuple(imported) == (run_id, "churn trial", "first try", 12, None, "RUNNING", "active")
     files = RunStore(spark, f"{tmp_path}/store").files.read()
     assert by_key(files, "file_path", "file_text") == {"metrics/test/accuracy": "12 0.8 0\n"}

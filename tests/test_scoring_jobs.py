@@ -62,7 +62,8 @@ def test_one_bad_line_rejects_its_numeric_file(spark, tmp_path, bundle):
     judged = jobs.score_numeric_files(read_data_lines(spark, str(tmp_path / "in")), bundle, str(tmp_path))
 
     assert judged.where("outcome = 'rejected' and churn_probability is null").count() == 4
-    assert written_cells(tmp_path / "scored" / "submission_id=fine") == [[*good, "extra", *CHURNS], [" 50 "] * 19 + STAYS]
+    written = written_cells(tmp_path / "scored" / "submission_id=fine")
+    assert written == [[*good, "extra", *CHURNS], [" 50 "] * 19 + STAYS]
     reasons = VersionedTable(spark, f"{tmp_path}/rejected_files").read()
     expected = {"narrow": (2, "too_narrow"), "wordy": (1, "not_numeric")}
     assert by_key(reasons, "submission_id", "first_bad_line", "reason") == expected

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.operators.cleaning import Preparation
 from holdfast.plans import drift_sql, scoring_sql, streams_sql
-from holdfast.plans.scoring import served_bundle
+from holdfast.sources.models import served_bundle
 from holdfast.sources.tables import read_table, table_path
 from holdfast.streaming import metrics, scoring, traffic
 from holdfast.streaming.runner import arriving
