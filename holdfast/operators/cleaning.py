@@ -1,7 +1,7 @@
 """From raw customer rows to the numbers that the model takes."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from holdfast.session import concurrently
 CHARGES = "total_charges"
 PREVIEW_ROWS = 8
 
+_NO_CATEGORIES = ("customer_id", *NUMERIC, LABEL)
+
 # The approximate median's rank is off by at most the row count divided by this.
 _MEDIAN_ACCURACY = 10_000
 
@@ -58,17 +60,20 @@ def profile_export(export: DataFrame) -> DataFrame:
 class Preparation:
     """What preprocessing learns from the training export, frozen so that scoring can repeat it."""
 
+    categories: list[str]
     dictionary: DataFrame
     median_charges: float | None
 
     @classmethod
     def fit(cls, export: DataFrame) -> "Preparation":
-        """Learn the category codes and the median of the total charges."""
-        return cls(*concurrently(export.sparkSession, lambda: fit_dictionary(export), lambda: median_charges(export)))
+        """Learn the median of the total charges, and codes for the export's other text features."""
+        texts = [name for name, sql_type in export.dtypes if sql_type == "string" and name not in _NO_CATEGORIES]
+        fits = partial(fit_dictionary, export, texts), partial(median_charges, export)
+        return cls(texts, *concurrently(export.sparkSession, *fits))
 
     @cached_property
     def _encoder(self) -> Encoder:
-        return Encoder(self.dictionary)
+        return Encoder(self.dictionary, self.categories)
 
     def for_training(self, export: DataFrame) -> DataFrame:
         """The processed table: ``row_id``, numeric features and the label."""

@@ -6,15 +6,15 @@ or maximum over the day's values alone, so the baseline is never repeated for ea
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import ratio_or_zero
 from holdfast.functions.tails import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
-from holdfast.operators.features import COUNT, POPULATION_STD, ROWS, feature_statistics
-from holdfast.operators.joins import Lookup
+from holdfast.operators.features import COUNT, ROWS, feature_statistics
 from holdfast.operators.mean_shift import DRIFT_SHARE_THRESHOLD, drifted_features
 from holdfast.operators.ordered import accumulate
 from holdfast.schema import FEATURES, require_columns
@@ -38,35 +38,47 @@ SIZES = [*DAY_AND_FEATURE, "baseline_count", "current_count"]
 
 @dataclass(frozen=True)
 class Histograms:
-    """Rows per distinct finite value on both sides, and the sizes of every day's comparison."""
+    """Rows per distinct finite value on both sides, and the sizes of every day's comparison.
+
+    ``baseline_sizes`` has each feature's ``baseline_count`` and number of ``baseline_values``. No
+    day of a feature has more than ``day_entries`` values, and no feature more than ``entries`` in all.
+    """
 
     baseline: DataFrame
     current: DataFrame
     sizes: DataFrame
+    baseline_sizes: list[Row]
+    day_entries: int
+    entries: int
 
     @classmethod
     def of(cls, baseline: DataFrame, log: DataFrame, features: Sequence[str]) -> "Histograms":
-        """Count the values of the given features, reading the log once."""
+        """Count the values of the given features, reading each side once."""
         require_columns(baseline.columns, features, "the baseline")
         require_columns(log.columns, features, "the log")
-        moments = feature_statistics(baseline, features, baseline_count=COUNT, baseline_std=POPULATION_STD)
-        baseline_counts, current_counts, moments = concurrently(
-            baseline.sparkSession,
-            lambda: materialize(_value_counts(baseline, features, [], "baseline_rows")),
-            lambda: materialize(_value_counts(log, features, ["log_date"], "current_rows")),
-            lambda: materialize(moments.drop("feature_no")),
-        )
         usable = F.isnotnull("value")
-        day_sizes = current_counts.groupBy(*DAY_AND_FEATURE).agg(
-            F.sum(F.when(usable, F.col("current_rows")).otherwise(0)).alias("current_count")
+        expected = feature_statistics(baseline, features, ["value"], baseline_rows=ROWS).where(usable)
+        # Unusable values are counted under null for now, so that a day which has no others is not lost.
+        observed = feature_statistics(log, features, ["log_date", "value"], current_rows=ROWS)
+        expected, observed = concurrently(
+            log.sparkSession, *[partial(materialize, side.drop("feature_no")) for side in (expected, observed)]
+        )
+        day_sizes = observed.groupBy(*DAY_AND_FEATURE).agg(
+            F.sum(F.when(usable, F.col("current_rows"))).alias("current_count"), F.count("*").alias("day_entries")
         )
-        sizes = day_sizes.join(F.broadcast(moments), "feature_name")
-        return cls(baseline_counts.where(usable), current_counts.where(usable), sizes)
+        sizes = day_sizes.join(F.broadcast(_summarise_baseline(expected)), "feature_name", "left").fillna(0)
+        extent = F.expr(
+            "struct(collect_set(struct(feature_name, baseline_count, baseline_values)),"
+            " coalesce(max(day_entries), 0), coalesce(sum(day_entries) + max(baseline_values), 0))"
+        )
+        sizes, measured = materialize_and_measure(sizes, extent)
+        return cls(expected, observed.where(usable), sizes, *measured)
 
     def only(self, features: Sequence[str]) -> "Histograms":
         """The same counts for fewer features."""
         wanted = F.col("feature_name").isin(list(features))
-        return Histograms(self.baseline.where(wanted), self.current.where(wanted), self.sizes.where(wanted))
+        baseline, current, sizes = (table.where(wanted) for table in (self.baseline, self.current, self.sizes))
+        return replace(self, baseline=baseline, current=current, sizes=sizes)
 
 
 def jensen_shannon(histograms: Histograms) -> DataFrame:
@@ -122,7 +134,7 @@ def wasserstein(histograms: Histograms) -> DataFrame:
     steps = materialize(steps.select(*DAY_AND_FEATURE, n, area.alias("area"), crossings.alias("crossings")))
 
     ranks = steps.select(*DAY_AND_FEATURE, n, F.explode("crossings").alias("rank"))
-    corrections = _with_lowest_mass(ranks, histograms.baseline).withColumn("area", 2 * F.col("lowest_mass") / n)
+    corrections = _with_lowest_mass(ranks, histograms).withColumn("area", 2 * F.col("lowest_mass") / n)
     areas = steps.select(*DAY_AND_FEATURE, "area").unionByName(corrections.select(*DAY_AND_FEATURE, "area"))
     total = F.sum("area")
     # Equal distributions leave nothing but the rounding error of the terms that cancelled.
@@ -157,17 +169,20 @@ def drift_report(
 ) -> DataFrame:
     """Per day and feature, the comparison that suits its size and values, with the day's verdict."""
     histograms = Histograms.of(baseline, log, features)
+    sizes = histograms.baseline_sizes
+    narrow = [size.feature_name for size in sizes if size.baseline_values <= MAX_CATEGORICAL_VALUES]
+    large = [size.feature_name for size in sizes if size.baseline_count > MAX_TESTED_BASELINE]
+    small = [size.feature_name for size in sizes if 0 < size.baseline_count <= MAX_TESTED_BASELINE]
+
     method = F.col("drift_method")
-    report, in_use = materialize_and_measure(
-        _compare_shares(histograms).withColumn("drift_method", _fitting_method()),
-        F.collect_set(F.concat_ws(":", method, "feature_name")),
-    )
+    report = _compare_shares(histograms, narrow).withColumn("drift_method", _fitting_method())
     # For two values the pooled z-test and the chi-square test have the same p-value.
     score = F.when(method == "jensen_shannon", F.col("jensen_shannon")).when(
         method.isin("z", "chi_square"), chi_square_tail(F.col("chi_square"), F.col("freedom"))
     )
-    for name, compare, result in (("wasserstein", wasserstein, "drift_score"), ("ks", kolmogorov_smirnov, "p_value")):
-        if concerned := [feature for feature in features if f"{name}:{feature}" in in_use]:
+    ordered_methods = [("wasserstein", large, wasserstein, "drift_score"), ("ks", small, kolmogorov_smirnov, "p_value")]
+    for name, concerned, compare, result in ordered_methods:
+        if concerned:
             scores = compare(histograms.only(concerned)).select(*DAY_AND_FEATURE, F.col(result).alias(name))
             report = report.join(scores, DAY_AND_FEATURE, "left")
             score = score.when(method == name, F.col(name))
@@ -192,24 +207,36 @@ def summarise_report(report: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
-    """Unusable values are counted under null, so that a day which has no others is not lost."""
-    return feature_statistics(rows, features, [*by, "value"], **{name: ROWS}).drop("feature_no")
+def _summarise_baseline(counts: DataFrame) -> DataFrame:
+    """Each feature's number of rows and of distinct values, and its population deviation."""
+    rows, value = F.col("baseline_rows"), F.col("value")
+    means = counts.groupBy("feature_name").agg((F.sum(rows * value) / F.sum(rows)).alias("mean"))
+    variance = F.sum(rows * F.pow(value - F.col("mean"), 2)) / F.sum(rows)
+    features = counts.join(F.broadcast(means), "feature_name").groupBy("feature_name")
+    return features.agg(
+        F.sum(rows).alias("baseline_count"),
+        F.count("*").alias("baseline_values"),
+        F.sqrt(variance).alias("baseline_std"),
+    )
 
 
-def _compare_shares(histograms: Histograms) -> DataFrame:
+def _compare_shares(histograms: Histograms, features: Sequence[str] | None = None) -> DataFrame:
     """``jensen_shannon``, ``chi_square`` and ``freedom``, treating each number as a category.
 
     Values that a day lacks contribute in proportion to their baseline rows, so they enter as one term.
+    If ``features`` are named, the results of all others are null.
     """
+    compared = histograms if features is None else histograms.only(features)
     n, m = (F.nullif(F.col(name), F.lit(0)).cast("double") for name in ("baseline_count", "current_count"))
     a, b = F.coalesce("baseline_rows", F.lit(0)), F.col("current_rows")
     p, q = a / n, b / m
     entropy = F.when(a > 0, p * F.log(2 * p / (p + q))).otherwise(0.0) + q * F.log(2 * q / (p + q))
-    cells = histograms.current.join(histograms.baseline, ["feature_name", "value"], "left")
+    totals = compared.sizes.select("feature_name", "baseline_count").distinct()
+    cells = compared.current.join(compared.baseline, ["feature_name", "value"], "left")
     sums = (
-        Lookup(histograms.sizes.select(*SIZES), DAY_AND_FEATURE)
-        .attach(cells)
+        accumulate(cells, DAY_AND_FEATURE, ["value"], sums=["current_rows"], largest_group=histograms.day_entries)
+        .withColumnRenamed("current_rows_total", "current_count")
+        .join(F.broadcast(totals), "feature_name")
         .groupBy(*DAY_AND_FEATURE)
         .agg(
             F.sum(entropy).alias("entropy"),
@@ -218,15 +245,14 @@ def _compare_shares(histograms: Histograms) -> DataFrame:
             F.count_if(a == 0).alias("new_values"),
         )
     )
-    known = histograms.baseline.groupBy("feature_name").agg(F.count("*").alias("known_values"))
-    joined = histograms.sizes.join(sums, DAY_AND_FEATURE, "left").join(F.broadcast(known), "feature_name", "left")
+    joined = histograms.sizes.join(sums, DAY_AND_FEATURE, "left")
     absent_share = (n - F.col("matched_rows")) / n
     divergence = F.abs(F.col("entropy") + absent_share * math.log(2)) / 2
     return joined.select(
         *SIZES,
         F.sqrt(F.when(divergence > math.log(2), math.log(2)).otherwise(divergence)).alias("jensen_shannon"),
         (F.col("deviance") + absent_share * m).alias("chi_square"),
-        (F.col("known_values") + F.col("new_values") - 1).cast("int").alias("freedom"),
+        (F.col("baseline_values") + F.col("new_values") - 1).cast("int").alias("freedom"),
     )
 
 
@@ -240,7 +266,8 @@ def _steps(histograms: Histograms, *extra: str, peaks: Sequence[str] = ()) -> Da
     probes = histograms.current.select(*key, F.lit(0).alias("baseline_rows"))
     grid = histograms.baseline.unionByName(probes).groupBy(*key).agg(F.sum("baseline_rows").alias("rows"))
     grid = grid.withColumn("mass", F.col("rows") * F.col("value"))
-    positions = accumulate(grid, ["feature_name"], ["value"], sums=["rows", "mass"]).selectExpr(
+    running = accumulate(grid, ["feature_name"], ["value"], sums=["rows", "mass"], largest_group=histograms.entries)
+    positions = running.selectExpr(
         *key,
         "rows_before as baseline_below",
         "rows_before + rows as baseline_through",
@@ -250,27 +277,29 @@ def _steps(histograms: Histograms, *extra: str, peaks: Sequence[str] = ()) -> Da
     )
     positions = positions.where("baseline_total > 0").select(*key, "baseline_through", "baseline_total", *extra)
     placed = histograms.current.join(positions, key)
-    return accumulate(placed, DAY_AND_FEATURE, ["value"], sums=["current_rows"], peaks=peaks)
+    return accumulate(placed, DAY_AND_FEATURE, ["value"], ["current_rows"], peaks, largest_group=histograms.day_entries)
 
 
-def _with_lowest_mass(ranks: DataFrame, baseline: DataFrame) -> DataFrame:
+def _with_lowest_mass(ranks: DataFrame, histograms: Histograms) -> DataFrame:
     """Add ``lowest_mass``: the sum of the lowest ``rank`` baseline values, where rank may be fractional.
 
     The ranks are sorted in among the baseline's values, and each takes up the last one before it.
     """
-    weighed = baseline.withColumn("mass", F.col("baseline_rows") * F.col("value"))
-    starts = accumulate(weighed, ["feature_name"], ["value"], sums=["baseline_rows", "mass"]).selectExpr(
+    by_feature = partial(accumulate, keys=["feature_name"], largest_group=histograms.entries)
+    weighed = histograms.baseline.withColumn("mass", F.col("baseline_rows") * F.col("value"))
+    starts = by_feature(weighed, order=["value"], sums=["baseline_rows", "mass"]).selectExpr(
         "feature_name",
         "double(baseline_rows_before) as rank",
         "struct(baseline_rows_before as rank, value, mass_before as mass) as start",
     )
     merged = starts.unionByName(ranks, allowMissingColumns=True)
-    found = accumulate(merged, ["feature_name"], ["rank", "log_date"], peaks=["start"])
+    found = by_feature(merged, order=["rank", "log_date"], peaks=["start"])
     mass = F.expr("start_before.mass + (rank - start_before.rank) * start_before.value")
     return found.where(F.isnull("start")).select(*ranks.columns, mass.alias("lowest_mass"))
 
 
 def _fitting_method() -> Column:
+    """A feature whose values were not counted has too many of them to be categorical."""
     values = F.col("freedom") + 1
     categorical = values <= MAX_CATEGORICAL_VALUES
     distance = F.when(categorical, "jensen_shannon").otherwise("wasserstein")

@@ -22,17 +22,26 @@ _SAMPLES_PER_SLICE = 32
 
 
 def accumulate(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str] = (), peaks: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Sequence[str] = (),
+    peaks: Sequence[str] = (),
+    largest_group: float = math.inf,
 ) -> DataFrame:
     """Add aggregates over each row's predecessors in its group, in ascending ``order``.
 
     Each column in ``sums`` gains ``<name>_before``, its sum over the earlier rows, and
     ``<name>_total``, its sum over the group. Each column in ``peaks`` gains ``<name>_before``, its
     largest earlier value or null. No two rows may agree in both ``keys`` and ``order``.
+
+    The rows are stored and sampled to find oversized groups, unless ``largest_group`` rules them out.
     """
-    rows, row_count = materialize_and_measure(df, F.count("*"))
-    slice_rows = max(SLICE_ROWS, math.ceil(row_count / MAX_SLICES))
-    cuts, most_cuts = _cut_points(rows, keys, order, slice_rows) if row_count > slice_rows else (None, None)
+    rows, cuts, most_cuts = df, None, None
+    if largest_group > SLICE_ROWS:
+        rows, row_count = materialize_and_measure(df, F.count("*"))
+        if row_count > SLICE_ROWS:
+            cuts, most_cuts = _cut_points(rows, keys, order, max(SLICE_ROWS, math.ceil(row_count / MAX_SLICES)))
     if not most_cuts:
         return _accumulate_within(rows, keys or [_group(keys)], order, sums, peaks)
 

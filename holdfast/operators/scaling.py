@@ -36,7 +36,11 @@ class Scaler:
         rows = sorted(table.collect(), key=lambda row: row.feature_no)
         return cls(*([row[column] for row in rows] for column in ("feature_name", "mean_value", "scale_value")))
 
-    def standardise(self, vector: Column) -> list[Column]:
-        """The scaled elements, null where the input is missing or the feature had no values to fit."""
-        pairs = enumerate(zip(self.mean, self.scale))
-        return [(finite(vector[index]) - F.lit(mean)) / scale for index, (mean, scale) in pairs]
+    def standardise(self, vector: Column, ceiling: float | None = None) -> Column:
+        """The scaled vector, null where the input is missing or the feature had no values to fit.
+
+        With a ``ceiling``, such elements take it instead, and no other exceeds it. This is a lambda
+        because one expression per feature would generate a method too large for the JVM to compile.
+        """
+        mean, scale, top = F.lit(self.mean), F.lit(self.scale), F.lit(ceiling)
+        return F.transform(vector, lambda value, index: F.least((finite(value) - mean[index]) / scale[index], top))

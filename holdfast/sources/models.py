@@ -25,7 +25,7 @@ SCALER = "scaler.json"
 FEATURE_ORDER = "feature_names.json"
 METRICS = "metrics.json"
 DICTIONARY = "dictionary"
-FILL_VALUES = "fill_values.json"
+PREPARATION = "preparation.json"
 
 _CLASSIFIERS = {BOOSTED: GBTClassificationModel, FOREST: RandomForestClassificationModel}
 
@@ -77,9 +77,9 @@ def load_model(spark: SparkSession, path: str) -> Model:
 
 def load_preparation(spark: SparkSession, path: str) -> Preparation:
     """The category codes and fill value that were saved at ``path``, alone or with a model."""
-    folder = _complete_folder(spark, path, DICTIONARY, FILL_VALUES)
-    fill_values = files.read_json(spark, f"{folder}/{FILL_VALUES}")
-    return Preparation(spark.read.parquet(f"{folder}/{DICTIONARY}"), fill_values["total_charges"])
+    folder = _complete_folder(spark, path, DICTIONARY, PREPARATION)
+    details = files.read_json(spark, f"{folder}/{PREPARATION}")
+    return Preparation(dictionary=spark.read.parquet(f"{folder}/{DICTIONARY}"), **details)
 
 
 def load_scorer(spark: SparkSession, path: str) -> Scorer:
@@ -130,7 +130,8 @@ def as_bundle(spark: SparkSession, path: str, bundle_id: int) -> DataFrame:
 
 def _write_preparation(spark: SparkSession, folder: str, preparation: Preparation) -> None:
     preparation.dictionary.write.parquet(f"{folder}/{DICTIONARY}")
-    files.write_json(spark, f"{folder}/{FILL_VALUES}", {"total_charges": preparation.median_charges})
+    details = {"categories": preparation.categories, "median_charges": preparation.median_charges}
+    files.write_json(spark, f"{folder}/{PREPARATION}", details)
 
 
 def _complete_folder(spark: SparkSession, path: str, *pieces: str) -> str:

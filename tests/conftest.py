@@ -1,10 +1,14 @@
 """Fixtures that all tests share."""
 
+from dataclasses import replace
+
 import pytest
 
 from holdfast.operators import joins, ordered
 from holdfast.operators.bundles import Bundle
+from holdfast.operators.learners import Settings
 from holdfast.session import build_session
+from tests.rough_tables import roughen
 from tests.support import frame, sample_tables, tenure_bundle
 
 
@@ -12,6 +16,8 @@ from tests.support import frame, sample_tables, tenure_bundle
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # No generated class lives long enough here to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
@@ -28,12 +34,28 @@ def tables():
     return sample_tables("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def rough_tables(spark, tables, tmp_path_factory):
+    """The same tables with awkward values strewn in."""
+    return roughen(tables, tmp_path_factory.mktemp("rough"))
+
+
 @pytest.fixture(scope="session")
 def bundle(spark):
     """A model that expects customers to churn in their first year."""
     return Bundle.newest(frame(spark, "model_bundles", [tenure_bundle()]))
 
 
+@pytest.fixture
+def quick_candidates(monkeypatch):
+    """Two small candidates, of which the first cannot split, in place of the three large ones."""
+
+    def candidates(base):
+        return [replace(base, trees=1, min_leaf_rows=1_000), replace(base, trees=min(base.trees, 10), depth=2)]
+
+    monkeypatch.setattr(Settings, "candidates", candidates)
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Lower the size limits, so that a few hundred rows are sliced and salted like a very large table."""

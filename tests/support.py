@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -74,6 +75,24 @@ def tenure_bundle(bundle_id: int = 1, months: float = 12.0) -> dict:
     }
 
 
+def customers(noise: float = 0.05, count: int = 400) -> list[dict]:
+    """Made-up processed rows, full of missing values, of customers who churn while they are new."""
+    generator = random.Random(8)
+    rows = []
+    for number in range(count):
+        tenure = generator.randrange(72)
+        churn = generator.randrange(2) if generator.random() < noise else int(tenure < 24)
+        charges = generator.choice([None, NAN, generator.uniform(20, 120)])
+        rows.append({"row_id": number, "tenure": tenure, "monthly_charges": charges, "churn": churn})
+    return rows
+
+
+def raw_export(rows: list[dict]) -> list[dict]:
+    """Those customers as rows of the raw export."""
+    raw = {"contract": "One year", "total_charges": "10"}
+    return [row | raw | {"customer_id": f"C{row['row_id']}", "churn": ("No", "Yes")[row["churn"]]} for row in rows]
+
+
 def by_key(df: DataFrame, key: str | Sequence[str], *columns: str) -> dict:
     """The given columns under each key. A single key or column is not wrapped in a tuple."""
 

@@ -105,6 +105,13 @@ def test_a_frozen_preparation_uses_the_exports_codes_and_median(spark, export):
     assert by_key(prepared, ["upload_id", "row_no"], "contract", "total_charges") == expected
 
 
+def test_whatever_text_columns_an_export_has_are_encoded(export):
+    other = export.selectExpr("row_id", "customer_id", "contract as region", "total_charges", "churn")
+    processed = Preparation.fit(other).for_training(other)
+    assert processed.columns == ["row_id", "region", "total_charges", "churn"]
+    assert by_key(processed, "row_id", "region") == CONTRACT_CODES
+
+
 def test_the_export_is_profiled_and_preprocessed_from_csv(spark, export, tmp_path):
     source, output, codes = (str(tmp_path / name) for name in ("export", "processed", "codes"))
     write_csv(export, source)
@@ -136,7 +143,7 @@ def test_the_scaler_uses_the_population_deviation_and_leaves_constants_alone(spa
         "flat": (4, pytest.approx(0.1), 0.0, 1.0),
         "empty": (0, None, None, 1.0),
     }
-    scaled = F.array(*Scaler.from_table(table).standardise(F.col("x")))
+    scaled = Scaler.from_table(table).standardise(F.col("x"))
     assert apply(spark, scaled, "array<double>", [[5.0, NAN, 1.0]]) == [[3.0, None, None]]
 
 

@@ -18,7 +18,7 @@ from holdfast.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_parquet
 
 STATEMENTS = {
     preparation.clean_subscribers: preparation_sql.CLEANED_SUBSCRIBERS,
@@ -95,8 +95,13 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_a_query_returns_what_its_statement_says(spark, tables, query):
-    assert_matches_sql(query(spark, tables), tables, STATEMENTS[query])
+def test_a_query_returns_what_its_statement_says(spark, rough_tables, query):
+    assert_matches_sql(query(spark, rough_tables), rough_tables, STATEMENTS[query])
+
+
+def test_an_empty_log_still_has_a_grand_total(spark, tmp_path):
+    write_parquet(tmp_path / "prediction_log.parquet", "prediction_log", [])
+    assert tuple(scoring.risk_tier_rollup(spark, str(tmp_path)).first()) == ("ALL", "ALL", 0, 0, 0, None)
 
 
 @pytest.mark.parametrize(
