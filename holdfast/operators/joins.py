@@ -25,6 +25,13 @@ class Lookup:
         self._table, size = materialize_and_measure(table, F.sum(_row_bytes(table)))
         self._fits_in_memory = (size or 0) <= BROADCAST_BYTES
 
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """A lookup that serves ``rows`` as well. For a few rows, a large table is scanned but not shuffled."""
+        if self._fits_in_memory:
+            return self
+        wanted = Lookup(rows.select(*self._key).distinct(), self._key)
+        return Lookup(wanted.attach(self._table, "inner"), self._key) if wanted._fits_in_memory else self
+
     def attach(self, rows: DataFrame, how: str = "left", keys: DataFrame | None = None) -> DataFrame:
         """Join the table's columns to ``rows`` with a left or an inner join.
 

@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job or a stream's batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # State with a row per customer does not fit on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes at or below a path."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same on every machine."""
     system, location = _resolve(spark, path)

@@ -19,7 +19,7 @@ _MANIFESTS = "_manifests"
 _WRITE = "write_id"
 _WITHDRAWN = "_withdrawn"
 
-# Upserts are kept as separate folders until there are this many, and are then merged into one.
+# Upserts are kept as separate folders until there are this many. The newer ones are then merged.
 MAX_LIVE_FOLDERS = 16
 
 
@@ -83,15 +83,10 @@ class VersionedTable:
         """The current rows. Filters on key columns reach the Parquet scan."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self._versions.path}")
-        schema = StructType.fromJson(self._versions.manifest["schema"])
-        reader, folders = self._versions.spark.read, self._versions.folders
+        folders = self._versions.folders
         if len(folders) == 1:
-            return reader.schema(schema).parquet(*folders)
-        stored = StructType(list(schema)).add(_WITHDRAWN, "boolean").add(_WRITE, "string")
-        writes = reader.schema(stored).option("basePath", self._versions.path).parquet(*folders)
-        values = F.struct(*[name for name in schema.names if name not in self.key], _WITHDRAWN)
-        newest = writes.groupBy(*self.key).agg(F.max_by(values, _WRITE).alias("newest"))
-        return newest.select(*self.key, "newest.*").where(F.isnull(_WITHDRAWN)).select(*schema.names)
+            return self._versions.spark.read.schema(self._schema).parquet(*folders)
+        return self._newest_per_key(folders).where(F.isnull(_WITHDRAWN)).select(*self._schema.names)
 
     def replace(self, rows: DataFrame) -> "VersionedTable":
         """Make ``rows`` the whole table."""
@@ -106,7 +101,7 @@ class VersionedTable:
         if not self.key:
             raise ValueError(f"the table at {self._versions.path} has no key to upsert by")
         if len(self._versions.folders) >= MAX_LIVE_FOLDERS:
-            self.replace(self.read())
+            self._merge_newer_folders()
         changes = rows
         if replacing is not None and self.exists:
             stale = self.read().where(replacing).select(*self.key).join(rows, self.key, "left_anti")
@@ -119,6 +114,26 @@ class VersionedTable:
             rows = rows.join(self.read(), self.key, "left_anti").select(*rows.columns)
         return self.upsert(rows)
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._versions.manifest["schema"])
+
+    def _newest_per_key(self, folders: Sequence[str]) -> DataFrame:
+        stored = self._schema.add(_WITHDRAWN, "boolean").add(_WRITE, "string")
+        writes = self._versions.spark.read.schema(stored).option("basePath", self._versions.path).parquet(*folders)
+        values = F.struct(*[name for name in self._schema.names if name not in self.key], _WITHDRAWN)
+        return writes.groupBy(*self.key).agg(F.max_by(values, _WRITE).alias("newest")).select(*self.key, "newest.*")
+
+    def _merge_newer_folders(self) -> None:
+        """An older folder is taken in only once the newer ones have outgrown it, so rows are rarely rewritten."""
+        folders = self._versions.folders
+        sizes = [files.size(self._versions.spark, folder) for folder in folders]
+        kept = len(folders) // 2
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        merged = self._newest_per_key(folders[kept:]) if kept else self.read()
+        self._commit(merged, self._schema, keep=folders[:kept], notes={})
+
     def _commit(self, changes: DataFrame, schema: StructType, keep: Sequence[str], notes: dict) -> "VersionedTable":
         folder = self._versions.new_folder()
         changes.write.parquet(folder)

@@ -89,7 +89,7 @@ def track_alarms(
     changes = VersionedTable(spark, f"{output_path}/state_changes", _PERIOD)
     kept = DayFolders(spark, f"{output_path}/points", "period_day")
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def revise(batch: DataFrame, batch_id: int) -> None:
         if changes.has_batch(batch_id):
             return
         on_time = alarms.watched_points(batch, rules).where(~_is_late()).drop("ingested_at")
@@ -111,7 +111,7 @@ def track_alarms(
         found = alarms.state_changes(states, clock, rules).where(revised).drop("statistic_value")
         changes.upsert(found, replacing=revised, batch_id=batch_id, clock=clock)
 
-    run_stream(points, judge, output_path, every)
+    run_stream(points, revise, output_path, every)
     return changes.read()
 
 

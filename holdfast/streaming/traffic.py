@@ -48,11 +48,11 @@ def track_daily_drift(log: DataFrame, baseline: DataFrame, output_path: str, eve
     moments = materialize(mean_shift.baseline_moments(baseline))
     table = VersionedTable(log.sparkSession, f"{output_path}/daily_drift", ["log_date"])
 
-    def judge(means: DataFrame, _: int) -> None:
+    def revise(means: DataFrame, _: int) -> None:
         days = mean_shift.summarise_shifts(mean_shift.compare_means(moments, means))
         table.upsert(days.select("log_date", "row_count", "drifted_columns", "drift_share", "drift_detected"))
 
-    run_stream(mean_shift.current_means(log), judge, output_path, every, "update")
+    run_stream(mean_shift.current_means(log), revise, output_path, every, "update")
     return table.read()
 
 
@@ -69,7 +69,7 @@ def track_live_accuracy(log: DataFrame, export: DataFrame, output_path: str, eve
     table = store.table("hourly_accuracy", "served_model", "hour_start")
 
     def revise(batch: DataFrame, _: int) -> None:
-        labelled = _with_scored_day(traffic.labelled_predictions(batch, outcomes))
+        labelled = _with_scored_day(traffic.labelled_predictions(batch, outcomes.narrowed_to(batch)))
         days = ledger.append_new(labelled, ["prediction_id"])
         hours = materialize(traffic.hourly_accuracy(ledger.read(dict(labelled.dtypes), days), ["served_model"]))
         concurrently(

@@ -16,9 +16,10 @@ from tests.support import frame, sample_tables, tenure_bundle
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # No generated class lives long enough here to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:MetaspaceSize=512m",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",

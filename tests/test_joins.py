@@ -2,6 +2,7 @@
 
 import pytest
 
+from holdfast.operators import joins
 from holdfast.operators.joins import Lookup
 from tests.support import by_key, tuples
 
@@ -31,3 +32,15 @@ def test_a_large_table_is_shuffled_with_salt(spark, capsys):
     attached(spark, "left").explain()
     plan = capsys.readouterr().out
     assert "Broadcast" not in plan and "_salt" in plan
+
+
+def test_a_large_table_is_narrowed_to_the_keys_of_a_small_batch(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    lookup = Lookup(tuples(spark, "key int, square int", [(number, number**2) for number in range(500)]), ["key"])
+    batch = tuples(spark, "number int, key int", enumerate([3, 3, -1, None]))
+
+    joined = lookup.narrowed_to(batch).attach(batch)
+
+    assert by_key(joined, "number", "square") == {0: 9, 1: 9, 2: None, 3: None}
+    joined.explain()
+    assert "_salt" not in capsys.readouterr().out

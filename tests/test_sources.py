@@ -66,6 +66,20 @@ def test_upserts_replace_withdraw_and_survive_merging(spark, tmp_path, monkeypat
     assert table.has_batch(4) and not table.has_batch(5)
 
 
+def test_small_upserts_leave_a_large_folder_alone_and_keep_their_withdrawals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LIVE_FOLDERS", 3)
+    many = {number: str(number) for number in range(5_000)}
+    table = VersionedTable(spark, str(tmp_path), ["row_id"]).upsert(notes(spark, many))
+    large_files = set(table.read().inputFiles())
+
+    for number in range(3):
+        table.upsert(notes(spark, {number: "new"}), replacing=F.col("row_id") == 10 + number)
+
+    assert large_files < set(table.read().inputFiles())
+    remaining = {number: note for number, note in many.items() if number not in (10, 11, 12)}
+    assert stored_notes(spark, tmp_path) == remaining | dict.fromkeys(range(3), "new")
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path)).replace(notes(spark, {1: "kept"}))
     with pytest.raises(Exception, match="stopped"):
