@@ -46,6 +46,7 @@ class Lookup:
         frequent = sample.groupBy(fingerprint.alias("fingerprint")).count().orderBy(F.desc("count"))
         is_hot = fingerprint.isin([row.fingerprint for row in frequent.take(HOT_KEYS)])
         # Salting by content sends a row to the same task again when a lost task is repeated.
+        # Exact copies stay together, so callers drop them first.
         content = F.xxhash64(*[quoted(name) for name in rows.columns])
         dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(content, F.lit(SALTS))).otherwise(0).cast("int"))
         copies = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))

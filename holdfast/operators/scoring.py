@@ -53,7 +53,7 @@ def score_uploads(uploads: DataFrame, model: Scorer, preparation: Preparation |
 
 def encoding_impact(uploads: DataFrame, model: Scorer, preparation: Preparation) -> DataFrame:
     """Per upload, how far results from its own codes and median stray from those of the frozen ones."""
-    frozen = score_uploads(uploads.select("upload_id", *FEATURES), model, preparation)
+    frozen = score_uploads(uploads.select("upload_id", "row_no", *FEATURES), model, preparation)
     both = score_uploads(frozen.withColumn("frozen", F.struct(*RESULTS)), model)
     return both.groupBy("upload_id").agg(
         F.count("*").alias("row_count"),

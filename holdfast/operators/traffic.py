@@ -93,7 +93,7 @@ def labelled_predictions(log: DataFrame, outcomes: Lookup) -> DataFrame:
         F.coalesce("served_model", F.lit(UNKNOWN_MODEL)).alias("served_model"),
         PROBABILITY,
     )
-    return outcomes.attach(usable, "inner").drop("customer_id").distinct()
+    return outcomes.attach(usable.distinct(), "inner", keys=usable).drop("customer_id")
 
 
 def training_rows(log: DataFrame, outcomes: Lookup) -> DataFrame:

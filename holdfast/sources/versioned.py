@@ -77,7 +77,7 @@ class VersionedTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the stream that feeds the table has noted this ``batch_id`` or a later one."""
-        return batch_id <= self.notes.get("batch_id", -1)
+        return "batch_id" in self.notes and batch_id <= self.notes["batch_id"]
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the Parquet scan."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schema import TABLES, ddl
 from holdfast.sources import files
+from holdfast.sources.folders import empty_table
 
 
 def arriving(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,12 +31,16 @@ def run_stream(
     """Work off what has arrived and return, or keep running ``every`` interval, such as '1 minute'.
 
     Progress is kept beside the output. After a stop the unfinished batch is handled again, so
-    handlers must not mind seeing a batch twice.
+    handlers must not mind seeing a batch twice. If nothing has ever arrived, they get an empty
+    batch numbered -1, so that their tables exist all the same.
     """
+    spark, progress = stream.sparkSession, f"{output_path}/progress"
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{output_path}/progress").start()
+    query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.children(spark, f"{progress}/commits"):
+        handle_batch(empty_table(spark, dict(stream.dtypes)), -1)

@@ -1,6 +1,7 @@
 """Every stream is fed in three batches, stopped after writing the second, and started again."""
 
 import math
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,6 +89,15 @@ def test_alarm_changes_do_not_depend_on_the_batches(tables, interrupted):
     assert_matches_sql(interrupted("metric_points", metrics.track_alarms), tables, streams_sql.STATE_CHANGES)
 
 
+def test_a_stream_may_start_before_anything_has_arrived(spark, tables, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    points, output = arriving(spark, str(tmp_path / "inbox"), "metric_points"), str(tmp_path / "output")
+    assert metrics.track_alarms(points, output).count() == 0
+
+    shutil.copy(table_path(tables, "metric_points"), tmp_path / "inbox")
+    assert_matches_sql(metrics.track_alarms(points, output), tables, streams_sql.STATE_CHANGES)
+
+
 def test_merged_latency_sketches_stay_within_half_a_percent_in_rank(tables, interrupted):
     key = ["metric_namespace", "dimension", "period_start"]
     found = by_key(interrupted("metric_points", metrics.track_latency), key, "point_count", "p99_latency", "breaching")
