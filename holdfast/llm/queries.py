@@ -1,10 +1,21 @@
 """Ready-made queries over a folder with the tables of a corpus, each with its production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import jaccard_join, substring_dedup, token_counts
+from holdfast.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    secret_scan,
+    sentence_pieces,
+    substring_dedup,
+    token_counts,
+)
 from holdfast.llm.corpus import read_corpus, read_spread
+from holdfast.llm.learning import is_held_out
+from holdfast.llm.quality import QualityModel
+from holdfast.llm.toxicity import ToxicityModel
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -12,12 +23,66 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_join.jaccard_groups(read_corpus(spark, sf_dir))
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extraction.extract_main_text(read_corpus(spark, sf_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it holds a passage of the benchmark."""
+    return decontamination.flag_contaminated(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, by a model that has not seen the labels of the held-out ones."""
+    scored = quality_model(spark, sf_dir).score(read_spread(spark, sf_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, how many words lie in repeated passages, and a digest of the words that stay."""
     cut = substring_dedup.remove_repeats(read_corpus(spark, sf_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, its secrets by pattern, a digest of where they are, and all spans as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return secret_scan.find_secrets(read_spread(spark, sf_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of every document in bytes and in tokens, and whether it exceeds the context length."""
     return token_counts.count_tokens(read_spread(spark, sf_dir))
+
+
+def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct SentencePiece encodings of every document, each with its scores and checked by decoding."""
+    return sentence_pieces.encode_samples(read_spread(spark, sf_dir))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity and offending spans of every document, by a model that has not seen the held-out labels."""
+    model = ToxicityModel.fit(read_corpus(spark, sf_dir), _training_labels(spark, sf_dir))
+    scored = model.score(read_spread(spark, sf_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "spans")
+
+
+def quality_model(spark: SparkSession, sf_dir: str) -> QualityModel:
+    """The corpus's quality model. Language and source are kept from it, so that it judges no text by its origin."""
+    return QualityModel.fit(read_corpus(spark, sf_dir), _training_labels(spark, sf_dir), metadata=["n_chars"])
+
+
+def _training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_corpus(spark, sf_dir, "labels").where(~is_held_out())
