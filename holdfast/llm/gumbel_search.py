@@ -12,6 +12,7 @@ end of the text. That descent is an ordinary random path, and is taken from draw
 import heapq
 import math
 from collections.abc import Sequence
+from itertools import count
 from random import Random
 from typing import NamedTuple
 
@@ -28,88 +29,95 @@ class Sample(NamedTuple):
     log_inclusion: float
 
 
-class _Paths(NamedTuple):
-    """The paths that begin with ``prefix``, which ends at byte ``at`` and has log-probability ``so_far``.
+class _Continuations(NamedTuple):
+    """All paths that begin with some edges."""
 
-    If one of them is sampled already, it is left out: ``taken`` holds its edges, and ``ahead`` the log-probability
-    of its remainder from each step on.
+    prefix: np.ndarray
+    log_mass: float
+
+
+class _Departures(NamedTuple):
+    """All paths that first leave a sampled one at a step from ``start`` up to ``stop``.
+
+    ``costs[i]`` is the negated log-probability of the first ``i`` steps of the sampled path.
     """
 
-    prefix: tuple[int, ...]
-    at: int
-    so_far: float
-    taken: np.ndarray | None = None
-    ahead: np.ndarray | None = None
+    taken: np.ndarray
+    costs: np.ndarray
+    start: int
+    stop: int
+
+    @property
+    def share(self) -> float:
+        """Their share of the paths that follow the sampled one as far as ``start``."""
+        return -math.expm1(self.costs[self.start] - self.costs[self.stop])
 
     @property
     def log_mass(self) -> float:
-        if self.taken is None:
-            return self.so_far
-        others = -math.expm1(self.ahead[len(self.prefix)]) if len(self.prefix) < len(self.taken) else 0.0
-        return self.so_far + math.log(others) if others > 0 else -math.inf
+        return math.log(share) - float(self.costs[self.start]) if (share := self.share) > 0 else -math.inf
 
 
 class PathSearch:
-    """The search for one text of a lattice."""
+    """The search for one text of a lattice. Its agenda holds disjoint sets of paths, best key first."""
 
     def __init__(self, lattice: Lattice, row: int, seed: int):
-        self._lattice, self._random = lattice, Random(seed % 2**64).random
-        start, self._stop = lattice.bounds[row : row + 2].tolist()
-        self._agenda: list[tuple[float, tuple[int, ...], _Paths]] = []
-        self._push(_Paths((), start, 0.0), self._gumbel(0.0))
+        self._lattice, self._random, self._tickets = lattice, Random(seed % 2**64).random, count()
+        self._start, self._stop = lattice.bounds[row : row + 2].tolist()
+        self._agenda: list[tuple[float, int, _Continuations | _Departures]] = []
+        self._push(_Continuations(np.zeros(0, np.int32), 0.0), self._gumbel(0.0))
 
     def best(self, draws: Sequence[np.ndarray]) -> list[Sample]:
         """As many distinct paths as there are draws, best key first, or all if the text has fewer."""
         found = []
         while self._agenda and len(found) < len(draws):
             negated_key, _, paths = heapq.heappop(self._agenda)
-            if paths.taken is None:
-                edges = self._descend(paths, draws[len(found)])
-                ahead = self._lattice.log_probability.take(edges[::-1]).cumsum()[::-1]
-                found.append((edges, float(ahead[0]) if len(edges) else 0.0))
-                self._push_below(paths._replace(taken=edges, ahead=ahead), -negated_key)
-            else:
+            if isinstance(paths, _Departures):
                 self._split(paths, -negated_key)
+                continue
+            edges = self._descend(paths.prefix, draws[len(found)])
+            costs = np.concatenate([[0.0], -self._lattice.log_probability.take(edges).cumsum()])
+            found.append((edges, 0.0 - float(costs[-1])))
+            self._push_below(_Departures(edges, costs, len(paths.prefix), len(edges)), -negated_key)
         threshold = -self._agenda[0][0] if self._agenda else -math.inf
         return [Sample(edges, score, _log_inclusion(score - threshold)) for edges, score in found]
 
-    def _descend(self, paths: _Paths, draw: np.ndarray) -> np.ndarray:
-        """Walk at random until the draw is met, and follow it from there."""
-        lattice, edges, at = self._lattice, list(paths.prefix), paths.at
+    def _descend(self, prefix: np.ndarray, draw: np.ndarray) -> np.ndarray:
+        """Walk on at random until the draw is met, and follow it from there."""
+        lattice, edges = self._lattice, prefix.tolist()
+        at = self._start + int(lattice.length.take(prefix).sum())
         while at < self._stop and draw[at] < 0:
             edges.append(lattice.step(lattice.target[edges[-1]], self._random()))
             at += int(lattice.length[edges[-1]])
         rest = draw[at : self._stop]
         return np.concatenate([np.array(edges, np.int32), rest.compress(rest >= 0)])
 
-    def _split(self, paths: _Paths, key: float) -> None:
-        """Divide paths by their edge at the next node on the sampled path that offers a choice."""
-        lattice, (prefix, at, so_far, taken, ahead) = self._lattice, paths
-        for depth in range(len(prefix), len(taken)):
-            node = lattice.source[taken[depth]]
-            if len(edges := range(lattice.first[node], lattice.first[node + 1])) > 1:
-                break
-            at += int(lattice.length[taken[depth]])
-        prefix, parts = tuple(taken[:depth].tolist()), []
-        for edge in edges:
-            step = (*prefix, edge), at + int(lattice.length[edge]), so_far + float(lattice.log_probability[edge])
-            parts.append(_Paths(*step, taken, ahead) if edge == taken[depth] else _Paths(*step))
-        heir = max(parts, key=lambda part: self._gumbel(part.log_mass))
+    def _split(self, paths: _Departures, key: float) -> None:
+        """Draw the step and the edge at which the best of these paths departs, and queue the others around it."""
+        lattice, (taken, costs, start, stop) = self._lattice, paths
+        cost = min(costs[start] - math.log1p(-self._random() * paths.share), math.nextafter(costs[stop], 0))
+        step = int(costs.searchsorted(cost, "right")) - 1
+        node = lattice.source[taken[step]]
+        branches = [
+            _Continuations(np.concatenate([taken[:step], [edge]]), float(lattice.log_probability[edge] - costs[step]))
+            for edge in range(lattice.first[node], lattice.first[node + 1])
+            if edge != taken[step]
+        ]
+        heir = max(branches, key=lambda branch: self._gumbel(branch.log_mass))
         self._push(heir, key)
-        for part in parts:
+        for part in (*branches, _Departures(taken, costs, start, step), _Departures(taken, costs, step + 1, stop)):
             if part is not heir:
                 self._push_below(part, key)
 
     def _gumbel(self, location: float) -> float:
         return location - math.log(-math.log(self._random() or 0.5))
 
-    def _push_below(self, paths: _Paths, bound: float) -> None:
+    def _push_below(self, paths: _Continuations | _Departures, bound: float) -> None:
         if (log_mass := paths.log_mass) > -math.inf:
             free = self._gumbel(log_mass)
             self._push(paths, min(free, bound) - math.log1p(math.exp(-abs(free - bound))))
 
-    def _push(self, paths: _Paths, key: float) -> None:
-        heapq.heappush(self._agenda, (-key, paths.prefix, paths))
+    def _push(self, paths: _Continuations | _Departures, key: float) -> None:
+        heapq.heappush(self._agenda, (-key, next(self._tickets), paths))
 
 
 def _log_inclusion(lead: float) -> float:

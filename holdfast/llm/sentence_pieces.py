@@ -20,6 +20,8 @@ MODEL = "piece_bpe_32k.model"
 SAMPLES = 3
 ALPHA = 1.0
 
+# A lattice takes about a hundred times the memory of its text.
+_LATTICE_BYTES = 2**20
 _RESULT = (
     "doc_id long, sample_no long, ids array<int>, n_tokens long, "
     "log_probability double, log_inclusion double, round_trip boolean"
@@ -75,7 +77,7 @@ def _encode(
     content: bytes, vocabulary: Vocabulary, samples: int, alpha: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=content)
-    for batch in balanced(batches):
+    for batch in balanced(batches, _LATTICE_BYTES):
         texts, seeds = batch["text"].fill_null(""), batch["seed"].to_numpy()
         normalised = [processor.normalize(text).replace(SPACE_SIGN, " ") for text in texts.to_pylist()]
         lattice = Lattice(vocabulary, pa.array(normalised, pa.string()), alpha)
