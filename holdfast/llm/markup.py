@@ -14,6 +14,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SELF_CLOSED = ("/", " /", '"/', "'/")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -97,7 +98,7 @@ class Layout:
 
     def _runs(self, page: str) -> tuple[list[_Run], dict[int, int]]:
         """The page's text, and for each article the furniture element that it stands in."""
-        parts = iter([None, None, None, None, *_MARKUP.split(page.removeprefix("﻿"))])
+        parts = iter([None, None, None, None, *_MARKUP.split(page.removeprefix("\ufeff"))])
         stack, open_tags = [_Element("", 0, 0, 0, False, False, "")], Counter()
         block_depths, runs, wrappers, block = [0], [], {}, 0
 
@@ -115,7 +116,7 @@ class Layout:
                 text = " " + text
             elif closing and open_tags[tag]:
                 close_down_to(next(depth for depth in reversed(range(len(stack))) if stack[depth].tag == tag))
-            elif tag and not closing and tag not in _VOID and (tag in _BLOCK or not attributes.endswith("/")):
+            elif tag and not closing and tag not in _VOID and (tag in _BLOCK or attributes[-2:] not in _SELF_CLOSED):
                 if tag in _BLOCK:
                     while stack[block_depths[-1]].tag in _IMPLIED_ENDS[tag]:
                         close_down_to(block_depths[-1])
