@@ -87,7 +87,9 @@ def jaccard_groups(docs: DataFrame, threshold: float = THRESHOLD, shingle_words:
     )
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """The document with the smallest id of each group, with all its columns. Odd rows fare as in ``jaccard_groups``."""
     groups = jaccard_groups(docs, threshold, shingle_words)
     later = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id", "component_id")

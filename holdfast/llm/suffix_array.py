@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from holdfast.llm.arrays import rows_of, runs
+from holdfast.llm.arrays import runs
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:

@@ -64,7 +64,7 @@ class ToxicityModel:
     def fit_spans(
         cls, docs: DataFrame, annotations: DataFrame, bound: SampleBound = SAMPLE_BOUND, seed: int = 42
     ) -> "ToxicityModel":
-        """Learn from ``doc_id`` and ``spans``, a list of ``start`` and ``end`` in code points that is empty if clean."""
+        """Learn from ``doc_id`` and ``spans``, a list of ``start`` and ``end`` in code points, empty if clean."""
         spans = F.transform("spans", lambda span: F.struct(span["start"], span["end"]))
         sample = labelled_sample(docs, annotations, spans, bound)
         words = Words.folded(sample["text"])
