@@ -18,7 +18,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and texts without words. Each id stays once, null never."""
+    """Keep the smallest id of each group of near duplicates, and all blank texts. An id stays once, null never."""
     return jaccard_join.drop_near_duplicates(docs)
 
 
