@@ -1,35 +1,45 @@
 """The main text of web pages: what is left when a site's boilerplate is gone.
 
 Markup rules out what it labels as furniture. The rest is judged by repetition: the token streams of a host's pages
-are concatenated, and a suffix array finds the long substrings that stand on distinct pages. Covered text goes if it
-is on most of the pages, or if it fills a slot of the layout that holds little else, such as that of a rotating
-advert. Unique runs stay, and so does a passage that some articles merely have in common.
+are concatenated, and a suffix array finds the long substrings that stand on distinct pages. Covered boilerplate is
+removed, and unique runs stay.
 
-A host of more than ``SHARD_BYTES`` is dealt at random into shards with a suffix array each. Both rules go by shares,
-so a shard of some thousand pages judges as its host would, save for text too rare to meet itself there.
+A host too large for one task is dealt into shards. Their suffix arrays nominate repeats, which every shard then counts,
+so each page is judged by the exact counts of its whole host and the result does not depend on the sharding.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import covered, mix, offsets_of, ranges, row_sums, rows_of
-from holdfast.llm.markup import Layout
+from holdfast.llm.arrays import balanced, locate, mix, offsets_of, ranges, rows_of, struct_fields, struct_lists
+from holdfast.llm.boilerplate import own_words
+from holdfast.llm.markup import Page, PageReader
+from holdfast.llm.packs import shuffle_partitions
 from holdfast.llm.suffix_array import owners_of_repeats
 from holdfast.llm.words import Words
 from holdfast.operators.joins import Lookup
 
 MIN_TOKENS = 6
-SHARD_BYTES = 4 * 2**20
+# A substring is a repeat if it stands on two pages or more, and on at least this share of its host's.
+REPEAT_SHARE = 0.02
 
-# Text on this share of a host's pages is site-wide. Inside a marked article it must also be on this many.
-SITE_WIDE_SHARE = 0.6
-SITE_WIDE_ARTICLES = 8
-# A block, or a slot over all pages, counts as repeated if repeats cover this share of it.
-REPEATED_SHARE = 0.5
+# A shard has about this much markup, but no fewer pages than this, which must exceed one over ``REPEAT_SHARE``.
+SHARD_BYTES = 2**20
+SHARD_PAGES = 200
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
+_ABOUT_HOST = ["host", "host_pages", "shards"]
+_PAGE_TYPES = [pa.string(), pa.list_(pa.int32()), pa.list_(pa.string()), pa.bool_()]
+_PARSED = (
+    "host string, host_pages long, shards long, page_id long, url string, "
+    "text string, sizes array<int>, slots array<string>, is_article boolean"
+)
+_COUNTS = "host string, host_pages long, shards long, repeats array<struct<repeat: long, pages: long>>"
+_RESULT = "page_id long, url string, text string"
 
 
 def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
@@ -38,64 +48,124 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFra
     Character references are decoded, and the words of the kept blocks are joined by one space. A repeat counts from
     ``min_tokens`` words, or as a whole shorter block.
 
-    Null or empty markup gives an empty text, and broken markup is read as far as it goes. Pages with equal text count
-    as one, so a repeated row comes back once per copy, unharmed. A page without a host is judged by its markup alone.
-    Ids pass through, null or not. Other columns are ignored, and an empty table gives an empty result.
+    Null or empty markup gives an empty text, and broken markup is read as far as it goes. A repeated row is a reprint
+    and comes back once per copy. A page without a host is judged on its own. Ids pass through, null or not. Other
+    columns are ignored, and an empty table gives an empty result.
     """
-    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+    pages = pages.selectExpr("bigint(page_id) as page_id", "string(url) as url", "string(html) as text")
     pages = pages.withColumn("host", F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")))
-    size = F.octet_length(F.concat_ws("", "page_id", "url", "html")) + 1
-    hosts = pages.groupBy("host").agg(F.ceil(F.sum(size) / SHARD_BYTES).alias("shards"))
+    size = F.sum(F.octet_length(F.concat_ws("", "page_id", "url", "text")) + 1)
+    shards = F.least(F.ceil(size / SHARD_BYTES), F.floor(F.count("*") / SHARD_PAGES))
+    hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"), shards.alias("shards"))
     sized = Lookup(hosts.where(F.col("shards") > 1), ["host"]).attach(pages)
-    dealt = sized.withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.col("shards")))
-    extracted = dealt.groupBy("host", "shard").applyInArrow(
-        lambda shard: _extract(shard, min_tokens), "page_id long, url string, text string"
-    )
+
+    small = _parsed(sized.where(F.isnull("shards"))).groupBy("host", "shard")
+    extracted = small.applyInArrow(lambda rows: _Stream(rows, min_tokens).extract_alone(), _RESULT)
+    extracted = extracted.union(_extract_in_shards(_parsed(sized.where(F.isnotnull("shards"))), min_tokens))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _extract(shard: pa.Table, min_tokens: int) -> pa.Table:
-    layout, numbers, copy_of, facts = Layout(), {}, [], []
-    for page in shard["html"]:
-        blocks = layout.blocks(page.as_py() or "")
-        text = " ".join(" ".join(block.words) for block in blocks)
-        if text not in numbers:
-            facts += [(len(numbers), len(block.words), block.slot, block.in_article) for block in blocks]
-        copy_of.append(numbers.setdefault(text, len(numbers)))
-    texts = pa.array(list(numbers), pa.string())
-    if facts and shard["host"][0].as_py():
-        words = Words.between_spaces(texts)
-        texts = words.joined(~_boilerplate(words, *np.array(facts).T, min_tokens))
-    return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts.take(copy_of)})
-
-
-def _boilerplate(
-    words: Words, pages: np.ndarray, sizes: np.ndarray, slots: np.ndarray, in_article: np.ndarray, min_tokens: int
-) -> np.ndarray:
-    """Which words go. The arrays describe the blocks that the words fill, in order."""
-    # A short block is padded with its slot to the length of a repeat, and each ends in a token of its own.
-    offsets = offsets_of(np.maximum(sizes, min_tokens) + 1)
-    blocks, places = rows_of(offsets), ranges(offsets[:-1], sizes)
-    tokens = mix(slots)[blocks]
-    tokens[places] = words.hashes
-    tokens[offsets[1:] - 1] = mix(-1 - np.arange(len(sizes)))
-    on_pages = owners_of_repeats(tokens, pages[blocks], min_tokens)
-
-    def words_on(least_pages: np.ndarray | int) -> np.ndarray:
-        starts = np.flatnonzero(on_pages >= least_pages)
-        return covered(starts, starts + min_tokens, len(tokens))[places]
-
-    least_pages = np.maximum(SITE_WIDE_SHARE * len(words.counts), np.where(in_article, SITE_WIDE_ARTICLES, 2))
-    site_wide = words_on(least_pages[blocks])
-    repeated_words = row_sums(words_on(2), offsets_of(sizes))
-    is_template = np.bincount(slots, repeated_words) >= REPEATED_SHARE * np.bincount(slots, sizes)
-    rotating = is_template[slots] & (repeated_words >= REPEATED_SHARE * sizes)
-    fixed = row_sums(site_wide, offsets_of(sizes)) >= REPEATED_SHARE * sizes
-
-    # The slot with the most unique text on the host is where its articles stand, however many are reprinted.
-    unique_words = np.bincount(slots, sizes - repeated_words)
-    is_main = slots == np.argmax(unique_words if unique_words.any() else np.bincount(slots, sizes))
-    gone = site_wide | np.repeat((fixed | (rotating & ~is_main)) & (in_article == 0), sizes)
-    # Where not one block of that slot is a page's own, its article is the repeat, not the site's frame.
-    is_reprint = np.bincount(pages, is_main & ~fixed) == 0
-    return gone & ~np.repeat(is_reprint[pages] & (is_main | (in_article == 1)), sizes)
+def _parsed(pages: DataFrame) -> DataFrame:
+    """The pages' blocks, brought together by shard. Markup stays behind, so it is not shuffled."""
+    parsed = pages.select(*_ABOUT_HOST, "page_id", "url", "text").mapInArrow(_parse, _PARSED)
+    dealt = parsed.withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.col("shards")))
+    return dealt.repartition(shuffle_partitions(pages.sparkSession), "host", "shard")
+
+
+def _extract_in_shards(parsed: DataFrame, min_tokens: int) -> DataFrame:
+    shards = parsed.groupBy("host", "shard")
+    sightings = shards.applyInArrow(lambda rows: _Stream(rows, min_tokens).nominate(), _COUNTS)
+    # A shard is silent on what it holds once, so a sum may fall short by one page for each shard.
+    recounts = shards.cogroup(_frequent(sightings, allowance=F.col("shards"))).applyInArrow(
+        lambda rows, nominated: _Stream(rows, min_tokens).recount(nominated), _COUNTS
+    )
+    return shards.cogroup(_frequent(recounts, allowance=F.lit(0))).applyInArrow(
+        lambda rows, counted: _Stream(rows, min_tokens).extract_by(counted), _RESULT
+    )
+
+
+def _frequent(counts: DataFrame, allowance: Column) -> GroupedData:
+    """For every shard, its host's frequent repeats. They are at most some seventy times the tokens of a mean page."""
+    cells = counts.select(*_ABOUT_HOST, F.inline("repeats"))
+    summed = cells.groupBy(*_ABOUT_HOST, "repeat").agg(F.sum("pages").alias("pages"))
+    frequent = summed.where(F.col("pages") + allowance >= F.col("host_pages") * REPEAT_SHARE).groupBy(_ABOUT_HOST)
+    listed = frequent.agg(F.sort_array(F.collect_list(F.struct("repeat", "pages"))).alias("repeats"))
+    return listed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).groupBy("host", "shard")
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in balanced(batches):
+        columns = zip(*map(PageReader().read, batch["text"].fill_null("").to_pylist()))
+        parsed = dict(zip(Page._fields, map(pa.array, columns, _PAGE_TYPES)))
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | parsed)
+
+
+class _Stream:
+    """The concatenated tokens of some pages of one host."""
+
+    def __init__(self, rows: pa.Table, min_tokens: int):
+        self._rows, self._length = rows, min_tokens
+        self._words, blocks = Words.between_spaces(rows["text"].combine_chunks()), rows["sizes"].combine_chunks()
+        # A short block is padded to the length of a repeat, and each ends in a token of its own.
+        sizes = blocks.flatten().to_numpy()
+        offsets = offsets_of(np.maximum(sizes, min_tokens) + 1)
+        self._word_places = ranges(offsets[:-1], sizes)
+        self._starts = ranges(offsets[:-1], np.diff(offsets) - min_tokens)
+        self._pages = blocks.value_parent_indices().to_numpy()[rows_of(offsets)]
+        self._tokens = np.zeros(offsets[-1], np.uint64)
+        self._tokens[self._word_places] = self._words.hashes
+        self._tokens[offsets[1:] - 1] = np.arange(1, len(offsets))
+
+    def extract_alone(self) -> pa.Table:
+        """The main texts of a whole host."""
+        return self._extract(self._on_pages(), len(self._rows))
+
+    def nominate(self) -> pa.Table:
+        """What a shard holds on more than one page."""
+        on_pages = self._on_pages()
+        repeats, firsts = np.unique(self._hashes(self._starts[on_pages > 1]), return_index=True)
+        return self._report(repeats, on_pages[on_pages > 1][firsts])
+
+    def recount(self, nominated: pa.Table) -> pa.Table:
+        """On how many of a shard's pages each of its host's nominated repeats stands."""
+        repeats, _ = _repeats_in(nominated)
+        found, numbers = locate(repeats, self._hashes(self._starts))
+        sightings = np.unique(numbers[found] << 32 | self._pages[self._starts[found]])
+        return self._report(repeats, np.bincount(sightings >> 32, minlength=len(repeats)))
+
+    def extract_by(self, counted: pa.Table) -> pa.Table:
+        """The main texts of a shard, by the counts of its host."""
+        repeats, pages = _repeats_in(counted)
+        found, numbers = locate(repeats, self._hashes(self._starts))
+        on_pages = np.ones(len(self._starts), np.int64)
+        on_pages[found] = pages[numbers[found]]
+        return self._extract(on_pages, sum(self._rows["host_pages"][:1].to_pylist()))
+
+    def _on_pages(self) -> np.ndarray:
+        if not self._rows["host"][0].as_py():
+            return np.ones(len(self._starts), np.int64)
+        return owners_of_repeats(self._tokens, self._pages, self._length)[self._starts]
+
+    def _hashes(self, starts: np.ndarray) -> np.ndarray:
+        factors = mix(np.arange(self._length)) | 1
+        return sum(self._tokens[starts + step] * factor for step, factor in enumerate(factors)).view(np.int64)
+
+    def _report(self, repeats: np.ndarray, pages: np.ndarray) -> pa.Table:
+        host = self._rows.select(_ABOUT_HOST)[:1]
+        counts = struct_lists(np.zeros(len(repeats), np.int64), 1, repeat=repeats, pages=pages)
+        return host.append_column("repeats", counts[: len(host)])
+
+    def _extract(self, on_pages: np.ndarray, host_pages: int) -> pa.Table:
+        """A word is on as many pages as the most frequent repeat that covers it."""
+        is_repeat, most = on_pages >= max(2, REPEAT_SHARE * host_pages), np.ones(len(self._tokens), np.int64)
+        for step in range(self._length):
+            np.maximum.at(most, self._starts[is_repeat] + step, on_pages[is_repeat])
+        by_page = np.split(most[self._word_places], self._words.offsets[1:-1])
+        pages = map(Page._make, zip(*[self._rows[name].to_pylist() for name in Page._fields]))
+        kept = [own_words(page, counts, host_pages) for page, counts in zip(pages, by_page)]
+        texts = self._words.joined(np.concatenate([np.zeros(0, bool), *kept]))
+        return self._rows.select(["page_id", "url"]).append_column("text", texts)
+
+
+def _repeats_in(listed: pa.Table) -> list[np.ndarray]:
+    return struct_fields(listed["repeats"].combine_chunks())[1:]

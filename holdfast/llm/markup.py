@@ -3,6 +3,9 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -48,20 +51,25 @@ _FURNITURE_NAMES = frozenset(
 )
 _LAYOUT_PREFIXES = frozenset("category has no tag with without".split())
 
+# A slot is a place in a page's layout: the block elements that lead to it, each as tag and class.
+SLOT_STEP = "/"
+_LONGEST_SLOT = 1_000
 
-class Block(NamedTuple):
-    """The words of one block. Blocks in the same place of a site's layout have the same ``slot``."""
 
-    words: list[str]
-    slot: int
-    in_article: bool
+class Page(NamedTuple):
+    """The words that may be main text, the size and slot of each block of them, and whether they are an article."""
+
+    text: str
+    sizes: list[int]
+    slots: list[str]
+    is_article: bool
 
 
 class _Element(NamedTuple):
     """An open element. ``furniture`` and ``article`` number the enclosing elements of those kinds, 0 for none."""
 
     tag: str
-    slot: int
+    slot: str
     furniture: int
     article: int
     in_main: bool
@@ -77,29 +85,28 @@ class _Run(NamedTuple):
     inside: _Element
 
 
-class Layout:
-    """Reads the pages of one site, and numbers the places in its layout as it meets them."""
+class PageReader:
+    """Reads pages, remembering what it has found out about their tags."""
 
     def __init__(self):
-        self._slots: dict[tuple[int, str, str], int] = {}
         self._kinds: dict[tuple[str, str], tuple[str, str]] = {}
 
-    def blocks(self, page: str) -> list[Block]:
-        """The blocks that may be main text, in page order."""
-        runs, wrappers = self._runs(page)
-        texts: dict[int, list[_Run]] = {}
-        for run in _without_link_lists(_content(runs, wrappers)):
-            texts.setdefault(run.block, []).append(run)
-        blocks = (
-            Block("".join(run.text for run in parts).split(), parts[0].inside.slot, parts[0].inside.article > 0)
-            for parts in texts.values()
-        )
-        return [block for block in blocks if block.words]
+    def read(self, page: str) -> Page:
+        """The blocks of a page that may be main text, in page order."""
+        content = _without_link_lists(_content(*self._runs(page)))
+        words, sizes, slots = [], [], []
+        for _, block in groupby(content, attrgetter("block")):
+            runs = list(block)
+            if own := "".join(run.text for run in runs).split():
+                words += own
+                sizes.append(len(own))
+                slots.append(runs[0].inside.slot)
+        return Page(" ".join(words), sizes, slots, any(run.inside.article for run in content))
 
     def _runs(self, page: str) -> tuple[list[_Run], dict[int, int]]:
         """The page's text, and for each article the furniture element that it stands in."""
         parts = iter([None, None, None, None, *_MARKUP.split(page.removeprefix("\ufeff"))])
-        stack, open_tags = [_Element("", 0, 0, 0, False, False, "")], Counter()
+        stack, open_tags = [_Element("", "", 0, 0, False, False, "")], Counter()
         block_depths, runs, wrappers, block = [0], [], {}, 0
 
         def close_down_to(depth: int) -> None:
@@ -143,7 +150,7 @@ class Layout:
         elif tag == "h1" and article and parent.tag == "header":
             furniture = -1
         if tag in _BLOCK:
-            slot = self._slots.setdefault((slot, tag, name), len(self._slots) + 1)
+            slot += f"{tag}.{name}{SLOT_STEP}" if len(slot) < _LONGEST_SLOT else ""
             heading = tag if tag in _HEADINGS else ""
         return _Element(tag, slot, furniture, article, in_main, in_link or tag == "a", heading)
 
@@ -177,9 +184,21 @@ def _content(runs: list[_Run], wrappers: dict[int, int]) -> list[_Run]:
             if article in headlined or not wrappers[article]:
                 articles.setdefault(article, []).append(run)
     if articles:
-        return articles[max(articles, key=lambda key: (key in headlined, sum(len(run.text) for run in articles[key])))]
+        return articles[max(articles, key=lambda key: (key in headlined, _length(articles[key])))]
     has_main = any(run.inside.in_main for run in runs)
-    return [run for run in runs if not run.inside.furniture and run.inside.in_main == has_main]
+    harmless = {0, _wrapper_of_page(runs)}
+    return [run for run in runs if run.inside.furniture in harmless and run.inside.in_main == has_main]
+
+
+def _wrapper_of_page(runs: list[_Run]) -> int:
+    """The furniture element, such as a form around everything, that holds the headline and most of the text."""
+    around = next((run.inside.furniture for run in runs if run.inside.heading == "h1"), 0)
+    prose = [run for run in runs if not run.inside.heading and not run.inside.in_link]
+    return around if 2 * _length(run for run in prose if run.inside.furniture == around) > _length(runs) else 0
+
+
+def _length(runs: Iterable[_Run]) -> int:
+    return sum(len(run.text.strip()) for run in runs)
 
 
 def _without_link_lists(runs: list[_Run]) -> list[_Run]:

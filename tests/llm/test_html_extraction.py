@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from holdfast.llm import html_extraction
 from holdfast.llm.html_extraction import extract_main_text
-from holdfast.llm.markup import Layout
+from holdfast.llm.markup import PageReader
 from holdfast.llm.suffix_array import owners_of_repeats, suffix_array
 from tests.llm.support import text, with_clashes
 from tests.support import by_key, tuples
@@ -24,11 +24,12 @@ def extract(spark, site, host="one.example"):
 
 
 def unlabelled(number, paragraphs):
-    """A page whose markup gives nothing away, with a fixed frame and a rotating advert."""
-    body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    """A page whose markup gives nothing away: a long fixed frame, a rotating advert in the article, and a comment."""
+    title, first, *others = paragraphs
+    body = f"<p>{first}</p><div class=b>{text(900 + number % 4, 12)}</div>{''.join(f'<p>{own}' for own in others)}"
     return (
-        f"<div class=a>Daily Example</div><div class=b>{text(900 + number % 4, 12)}</div><div class=c>{body}</div>"
-        f"<div class=d>{text(990, 20)} page {number}</div>"
+        f"<div class=a><h1>Daily Example</h1></div><div><h1>{title}</h1><div class=c>{body}<p>Read on</div></div>"
+        f"<div class=d><p>{text(2_000 + number, 30)}</div><div class=e>{text(990, 300)} page {number}</div>"
     )
 
 
@@ -43,24 +44,39 @@ def unlabelled(number, paragraphs):
         ("<p>out<main><p>in<ul><li><a href=/>Home</a><li><a href=/>About</a></ul></main>", "in"),
         ("<p>out<article><header><h1>Title</h1>By me</header>Body<article>reply</article></article>", "Title Body"),
         ("<article>a long teaser text</article><form><article><h1><a>Title</a></h1>b</article></form>", "Title b"),
+        ("<form><nav>n</nav><h1>Title</h1><p>The whole page</form>", "Title The whole page"),
         ("<div class=comments><article>reply</article></div><table><tr><td>a<td>b<tr><td>c</table>", "a b c"),
         ("<pre><code>x <span class=comment># why</span></code></pre></b></div>cut <a href='", "x # why cut"),
         pytest.param("<div>" * 20_000 + "deep" + "</i>" * 20_000 + "<" * 20_000, "deep" + "<" * 20_000, id="deep"),
     ],
 )
 def test_markup_is_read_like_a_browser_and_furniture_is_left_out(page, expected):
-    assert " ".join(word for block in Layout().blocks(page) for word in block.words) == expected
+    assert PageReader().read(page).text == expected
 
 
-@pytest.mark.parametrize("shard_bytes", [html_extraction.SHARD_BYTES, 60_000])
-def test_repeats_reveal_the_frame_but_shared_passages_and_reprints_stay(spark, monkeypatch, shard_bytes):
-    monkeypatch.setattr(html_extraction, "SHARD_BYTES", shard_bytes)
-    articles = [[text(number, 40), text(500 if number % 10 == 0 else 1_000 + number, 25)] for number in range(200)]
-    articles += [articles[3], articles[3], [*articles[4], "Updated."], [text(700, 50_000)]]
+@pytest.fixture(params=["whole", "sharded"])
+def either_way(request, monkeypatch):
+    """Run a test with a host of 240 pages in one task, and in four."""
+    if request.param == "sharded":
+        monkeypatch.setattr(html_extraction, "SHARD_BYTES", 1)
+        monkeypatch.setattr(html_extraction, "SHARD_PAGES", 60)
+
+
+@pytest.mark.usefixtures("either_way")
+def test_repeats_reveal_the_frame_but_shared_passages_and_reprints_stay(spark):
+    articles = [[text(-n, 5), text(n, 40), text(500 if n % 10 == 0 else 1_000 + n, 25)] for n in range(1, 237)]
+    articles += [articles[3], articles[3], [*articles[4], "Updated."], ["Long", text(700, 50_000)]]
     site = [unlabelled(number, paragraphs) for number, paragraphs in enumerate(articles)]
     assert extract(spark, site) == [" ".join(paragraphs) for paragraphs in articles]
 
 
+@pytest.mark.usefixtures("either_way")
+def test_repeats_are_counted_over_the_whole_host(spark):
+    inserts = [text(500 + number // 5, 9) if number < 120 else text(600 + number // 4, 9) for number in range(240)]
+    site = [f"<div><p>{text(number, 40)}</p><div>{insert}</div></div>" for number, insert in enumerate(inserts)]
+    assert [insert in found for insert, found in zip(inserts, extract(spark, site))] == [False] * 120 + [True] * 120
+
+
 def test_a_site_wide_notice_is_cut_out_of_an_article_but_two_articles_may_agree(spark):
     site = [f"<article><p>{text(n, 30)} end{n} {text(99, 10)} on{n} {text(50 + n, 9)}</article>" for n in range(10)]
     assert extract(spark, site) == [f"{text(n, 30)} end{n} on{n} {text(50 + n, 9)}" for n in range(10)]
