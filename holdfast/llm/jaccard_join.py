@@ -7,7 +7,9 @@
 3. Two documents can only link if their rarest common list is among the first of both. Every list has a *host*,
    the min-hash of its documents, and a class visits the hosts of its first lists. Similar lists have the same
    host, so a profile travels to very few places.
-4. The visitors of a host are cut into bounded tiles, in which DivideSkip finds who reaches the required overlap.
+4. A crowd of near copies is measured against its most central member. Those so close to it that any two must link
+   form a *clique*, whose links are counted without comparing its members.
+5. The visitors of a host are cut into bounded tiles, in which DivideSkip finds who reaches the required overlap.
    A tile returns counts of links and a spanning forest, never pairs.
 
 Shingles are compared by 64-bit hashes.
@@ -40,8 +42,10 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
 # One side of a tile holds about this many classes and this many bytes of lists at most.
-TILE_CLASSES = 256
+TILE_CLASSES = 128
 TILE_BYTES = 4 * 2**20
+# A clique is looked for among this many documents or more.
+CROWD = 32
 # Very frequent shingles are spotted in a sample. That affects the balance of the work, never its result.
 SAMPLED_SHARE = 0.01
 FREQUENT_IN_SAMPLE = 16
@@ -49,7 +53,10 @@ FREQUENT_SHINGLES = 200_000
 
 _POSTINGS = Packing(shingle=np.uint64, doc_id=np.int64)
 _MEMBERSHIPS = Packing(doc_id=np.int64, list_id=np.uint64, host=np.int64, weight=np.int32)
-_PROFILE = "doc_id long, signature binary, size long, shared long, list_ids binary, weights binary, hosts array<long>"
+_PROFILE = (
+    "doc_id long, signature binary, size long, shared long, centrality double, "
+    "list_ids binary, weights binary, hosts array<long>"
+)
 
 
 class _Frequent(NamedTuple):
@@ -121,38 +128,73 @@ def _frequent_shingles(sizes: DataFrame) -> _Frequent:
 
 def _linked_classes(profiles: DataFrame, ratio: Fraction) -> DataFrame:
     """For each class whose documents have links: its ``signature``, their ``component_id`` and ``n_links``."""
-    alike = [F.first(name).alias(name) for name in ("size", "shared", "list_ids", "weights", "hosts")]
-    classes = as_columnar(
-        profiles.groupBy("signature").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *alike)
-    )
+    classes = as_columnar(_classes(profiles, ratio))
     tiles = _tiles(classes).repartition(shuffle_partitions(classes.sparkSession), "tile").groupBy("tile")
-    found = as_columnar(tiles.applyInArrow(lambda tile: _search(tile, ratio), "node long, root long, links long"))
-    roots = smallest_reachable(found.select("node", "root"))
-    outside = found.groupBy("node").agg(F.sum("links").alias("links"))
-    inside = F.when(_similar(F.col("shared"), 2 * F.col("size"), ratio), F.col("copies") - 1).otherwise(0)
-    return (
-        classes.join(outside, "node", "left")
-        .join(roots, "node", "left")
-        .select(
-            "signature",
-            F.coalesce("root", "node").alias("component_id"),
-            (inside + F.coalesce("links", F.lit(0))).alias("n_links"),
-        )
-        .where(F.col("n_links") > 0)
-    )
+    searched = tiles.applyInArrow(lambda tile: _search(tile, ratio), "node long, root long, links long")
+    found = as_columnar(searched.union(_sure_links(classes, ratio)))
+    links = found.groupBy("node").agg(F.sum("links").alias("n_links"))
+    linked = classes.join(links, "node").join(smallest_reachable(found.select("node", "root")), "node", "left")
+    return linked.select("signature", F.coalesce("root", "node").alias("component_id"), "n_links")
+
+
+def _classes(profiles: DataFrame, ratio: Fraction) -> DataFrame:
+    """One row per distinct profile, with its smallest id as ``node``, its ``copies`` and its ``clique``, if any."""
+
+    @F.arrow_udf("long")
+    def overlap(list_ids: pa.Array, weights: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(map(_overlap, list_ids.to_pylist(), weights.to_pylist(), others.to_pylist()), pa.int64())
+
+    home = F.array_min("hosts").alias("home")
+    centre = F.max(F.struct("centrality", "shared", "list_ids")).alias("centre")
+    crowds = profiles.groupBy(home).agg(F.count("*").alias("members"), centre).where(F.col("members") >= CROWD)
+    alike = [F.first(name).alias(name) for name in ("size", "shared", "list_ids", "weights", "hosts")]
+    classes = profiles.groupBy("signature").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *alike)
+    placed = Lookup(crowds, ["home"]).attach(classes.select("*", home))
+    # Two documents share at least what both share with the centre, less all that the centre can share.
+    assured = 2 * overlap("list_ids", "weights", "centre.list_ids") - F.col("centre.shared")
+    clique = F.when(_similar(assured, 2 * F.col("size"), ratio), F.col("home"))
+    return placed.select(*classes.columns, clique.alias("clique"))
+
+
+def _sure_links(classes: DataFrame, ratio: Fraction) -> DataFrame:
+    """The links that need no search: within a clique, or else within a class whose shared shingles suffice."""
+    members = classes.where(F.isnotnull("clique")).groupBy("clique")
+    cliques = Lookup(members.agg(F.min("node").alias("root"), F.sum("copies").alias("members")), ["clique"])
+    cohesive = classes.where(_similar(F.col("shared"), 2 * F.col("size"), ratio)).select("node", "copies", "clique")
+    links = (F.coalesce("members", "copies") - 1).alias("links")
+    return cliques.attach(cohesive).select("node", F.coalesce("root", "node"), links).where(F.col("links") > 0)
 
 
 def _tiles(classes: DataFrame) -> DataFrame:
-    """Send every class to its hosts. A host's visitors are cut into sides, and every two sides make a tile."""
+    """Send every class to its hosts, whose visitors are cut into sides. Two sides make a tile.
+
+    The last sides of a host hold its largest clique, the ``core``. They face the fringe, but not one another.
+    """
     visits = classes.drop("signature", "shared").withColumn("host", F.explode(F.array_distinct("hosts")))
-    load = F.greatest(F.count("*") / TILE_CLASSES, F.sum(F.octet_length("list_ids")) / TILE_BYTES)
-    hosts = visits.groupBy("host").agg(F.count("*").alias("visitors"), F.ceil(load).alias("sides"))
-    met = Lookup(hosts.where(F.col("visitors") > 1).drop("visitors"), ["host"]).attach(visits, "inner")
-    return (
-        met.withColumn("side", F.pmod(F.xxhash64("node"), F.col("sides")))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
-        .withColumn("tile", F.concat_ws(" ", "host", F.least("side", "facing"), F.greatest("side", "facing")))
+    load = F.sum(F.greatest(F.octet_length("list_ids"), F.lit(TILE_BYTES // TILE_CLASSES))).alias("load")
+    parties = visits.groupBy("host", "clique").agg(F.count("*").alias("visitors"), load)
+    core = F.max(F.when(F.isnotnull("clique"), F.struct("load", "clique")))
+    core_load = F.coalesce(core["load"], F.lit(0))
+    hosts = parties.groupBy("host").agg(
+        F.sum("visitors").alias("visitors"),
+        core["clique"].alias("core"),
+        F.ceil(core_load / TILE_BYTES).alias("core_sides"),
+        F.ceil((F.sum("load") - core_load) / TILE_BYTES).alias("fringe_sides"),
     )
+    met = Lookup(hosts.where("visitors > 1 and fringe_sides > 0"), ["host"]).attach(visits, "inner")
+    in_core, lot = F.col("clique") == F.col("core"), F.xxhash64("node")
+    fringe_sides, core_sides = F.col("fringe_sides"), F.col("core_sides")
+    side = F.when(in_core, fringe_sides + F.pmod(lot, core_sides)).otherwise(F.pmod(lot, fringe_sides))
+    faced = F.sequence(F.lit(0), fringe_sides + F.when(in_core, 0).otherwise(core_sides) - 1)
+    dealt = met.select(*visits.columns, side.alias("side"), F.explode(faced).alias("facing"))
+    return dealt.withColumn("tile", F.concat_ws(" ", "host", F.least("side", "facing"), F.greatest("side", "facing")))
+
+
+def _overlap(list_ids: bytes, weights: bytes, others: bytes | None) -> int | None:
+    if others is None:
+        return None
+    is_common, _ = locate(np.frombuffer(others, np.uint64), np.frombuffer(list_ids, np.uint64))
+    return np.frombuffer(weights, np.int32)[is_common].sum()
 
 
 def _similar(overlap, both_sizes, ratio: Fraction):
@@ -248,6 +290,7 @@ def _profile(packed: pa.Table, sized: pa.Table, ratio: Fraction) -> pa.Table:
         "signature": pa.array(signatures, pa.binary()),
         "size": sizes,
         "shared": np.diff(sums[offsets]),
+        "centrality": row_sums(weights * (list_ids >> 56).view(np.int64), offsets) / sizes,
         "list_ids": binaries(list_ids, 8 * offsets),
         "weights": binaries(weights.astype(np.int32), 4 * offsets),
         "hosts": lists(offsets_of(early_counts), hosts[is_early]),
@@ -275,10 +318,12 @@ def _partners(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each asking row of a tile that is sorted by size, with the earlier indexed rows that it links to.
 
-    Two classes may meet at several hosts. Their link belongs to the host of their rarest common list.
+    Two classes may meet at several hosts. Their link belongs to the host of their rarest common list, unless it
+    lies within a clique.
     """
     list_ids = [np.frombuffer(value, np.uint64) for value in tile["list_ids"].to_pylist()]
     sizes, host = tile["size"].to_numpy(), tile["host"][0].as_py()
+    cliques = pc.coalesce(tile["clique"], pa.array(-1 - np.arange(len(tile)))).to_numpy()
     index, indexed_sizes = InvertedIndex([list_ids[row] for row in indexed]), sizes[indexed]
     for asker in askers:
         size = int(sizes[asker])
@@ -289,6 +334,7 @@ def _partners(
         weights = np.frombuffer(tile["weights"][asker].as_py(), np.int32)
         records, overlaps = index.search(list_ids[asker], weights, least, among)
         records = records[_similar(overlaps, size + indexed_sizes[records], ratio)]
+        records = records[cliques[indexed[records]] != cliques[asker]]
         is_ours = tile["hosts"][asker].values.to_numpy() == host
         if len(records) and not is_ours.all():
             records = records[is_ours[index.first_held(list_ids[asker][: len(is_ours)], records)]]

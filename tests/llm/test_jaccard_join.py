@@ -5,6 +5,7 @@ import re
 import string
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -67,13 +68,26 @@ def test_groups_and_links_are_those_of_all_pairs(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_tiles_and_dealt_out_shingles_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(packs, "BUCKET_BYTES", 20_000)
-    limits = {"TILE_CLASSES": 7, "SAMPLED_SHARE": 0.3, "FREQUENT_IN_SAMPLE": 6, "FREQUENT_SHINGLES": 150}
+    limits = {"TILE_CLASSES": 7, "CROWD": 3, "SAMPLED_SHARE": 0.3, "FREQUENT_IN_SAMPLE": 6, "FREQUENT_SHINGLES": 150}
     for name, value in limits.items():
         monkeypatch.setattr(jaccard_join, name, value)
     texts = dict(list(tangled_corpus().items())[:120] + list(tangled_corpus().items())[152:])
     assert groups(spark, texts, 0.8, 3) == all_pairs(texts, Fraction(4, 5), 3)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_being_paired(spark, monkeypatch):
+    generator, texts, tiles = random.Random(1), {}, Mock(wraps=jaccard_join._tiles)
+    for number in range(3_000):
+        words = prose(1, 300)
+        for place in generator.sample(range(300), 2):
+            words[place] = f"own{number}"
+        texts[number] = " ".join(words)
+    monkeypatch.setattr(jaccard_join, "_tiles", tiles)
+
+    assert set(groups(spark, texts).values()) == {(296, 0, 2_999)}
+    assert tiles(*tiles.call_args.args).count() == 0
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     ten, long = prose(1, 10), prose(2, 200_000)
     texts = [None, None, "", " \n", "One two", "one\tTWO ", "É b", "é b", "a b", "a b", "ha " * 9, "ha " * 5]
