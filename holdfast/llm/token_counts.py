@@ -1,8 +1,8 @@
 """Exact token counts, from Arrow functions that hand back lengths and never the tokens.
 
-Texts are cut at *safe boundaries*, which no token can span: before a space that follows anything but white
-space. A text of any length thus becomes short pieces. The distinct pieces of a batch are encoded once, in
-calls of equal size in bytes, and their lengths are added up per text.
+Texts are cut at *safe boundaries*, which no token can span: before a space, and if the tokenizer allows it
+before a line feed, that follows anything but white space. A long text thus becomes short pieces. The distinct pieces
+of a batch are encoded once, in calls of equal size in bytes, and their lengths are added up per text.
 """
 
 import base64
@@ -36,7 +36,9 @@ _RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # Unicode's white space beyond ASCII, and the sign that SentencePiece writes for a space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in _WIDE_SPACES]
-_PROBE = " It's one  of the 12 345 tests , \n\n of a  naïve cut.\t (In the end) 東京 ! "
+# The sets of bytes to cut before, of which the first that leaves the count of a trial text unchanged is used.
+_SEPARATORS = (b" \n", b" ")
+_TRIAL = " It's one  of the 12 345 tests , \n\n of a  naïve\ncut.\nThat;\n\nis\t (in the end)\n東京 ! "
 
 _Lengths = Callable[[list[str]], list[int]]
 
@@ -51,21 +53,22 @@ def count_tokens(docs: DataFrame, tokenizer: str = TOKENIZER, limit: int = TOKEN
     Other columns are ignored, and an empty table gives an empty result.
     """
     kind, content = PurePath(tokenizer).suffix, read_vocabulary(tokenizer)
-    counter = _Counter(kind, content)
-    if counter.count(pa.array([_PROBE])).tolist() != counter.lengths([_PROBE]):
+    counter, trial = _Counter(kind, content), pa.array([_TRIAL])
+    safe = [choice for choice in _SEPARATORS if counter.count(trial, choice).tolist() == counter.lengths([_TRIAL])]
+    if not safe:
         raise ValueError(f"the tokens of {tokenizer} span spaces, so texts cannot be cut safely")
     counts = docs.select(*id_and_text()).mapInArrow(
-        partial(_count, kind, content), "doc_id long, n_bytes long, n_tokens long"
+        partial(_count, kind, content, safe[0]), "doc_id long, n_bytes long, n_tokens long"
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def _count(kind: str, content: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(kind: str, content: bytes, separators: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counter = None
     for batch in balanced(batches, SHARING_BYTES):
         counter = counter or _Counter(kind, content)
-        sizes = byte_lengths(batch["text"]).astype(np.int64)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "n_tokens": counter.count(batch["text"])})
+        sizes, counts = byte_lengths(batch["text"]).astype(np.int64), counter.count(batch["text"], separators)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "n_tokens": counts})
 
 
 class _Counter:
@@ -76,13 +79,13 @@ class _Counter:
         self.lengths = loaders[kind](content)
         self._adds_space = kind == ".model"
 
-    def count(self, texts: pa.Array) -> np.ndarray:
+    def count(self, texts: pa.Array, separators: bytes) -> np.ndarray:
         """The number of tokens in every text."""
         texts = texts.cast(pa.string()).fill_null("")
         if self._adds_space:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
         data, bounds = raw_bytes(texts)
-        cuts = _safe_cuts(data, bounds)
+        cuts = _safe_cuts(data, bounds, separators)
         pieces = binaries(data, cuts).view(pa.string()).dictionary_encode()
         lengths = np.zeros(len(pieces.dictionary), np.int32)
         for call in slices(byte_lengths(pieces.dictionary), CALL_BYTES):
@@ -96,10 +99,11 @@ class _Counter:
         return np.array(self.lengths(["a" + piece for piece in pieces])) - self.lengths(["a"])
 
 
-def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray, separators: bytes) -> np.ndarray:
     """The byte offsets of all safe boundaries, those between texts included."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
+    for separator in separators:
+        is_cut[1:-1] |= (data[1:] == separator) & (data[:-1] > 0x20)
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
