@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import Lookup
-from holdfast.session import materialize
+from holdfast.session import materialize_and_measure
+
+# A graph of links is far smaller than its corpus, and is not worth as many tasks.
+_EDGES_PER_TASK = 500_000
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -26,7 +29,8 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 
 
 def _stored(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("node") != F.col("other")).distinct())
+    edges, count = materialize_and_measure(edges.where(F.col("node") != F.col("other")).distinct(), F.count("*"))
+    return edges.coalesce(count // _EDGES_PER_TASK + 1)
 
 
 def _are_stars(edges: DataFrame) -> bool:
