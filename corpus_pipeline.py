@@ -29,7 +29,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with its secrets replaced and ``n_chars`` counted anew. Both stay null for a null text."""
-    return secret_scan.redact_secrets(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
