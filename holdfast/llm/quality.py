@@ -26,6 +26,8 @@ HASH_BITS = 17
 RANK = 8
 STEPS = 300
 STEP_DOCUMENTS = 64
+# This share of a step's documents shows only its structure, so that text in unknown words is judged sensibly too.
+WORDLESS_SHARE = 0.25
 
 # Classes of bytes whose shares describe a text: capitals, digits, sentence marks, other signs, line ends, non-ASCII.
 _BYTE_CLASSES = np.array(
@@ -115,8 +117,9 @@ class QualityModel:
         for _ in range(STEPS):
             chosen = generator.integers(len(is_good), size=STEP_DOCUMENTS)
             offsets, numbers, values = batch = inputs.take(chosen)
-            margins, sums = self.margins(batch)
             rows = rows_of(offsets)
+            values[(rows < WORDLESS_SHARE * STEP_DOCUMENTS) & (numbers >= _FIRST_HASHED)] = 0
+            margins, sums = self.margins(batch)
             slopes = (_sigmoid(margins) - is_good[chosen])[rows] * values
             factors.step(numbers, slopes[:, None] * (sums[rows] - self.factors[numbers] * values[:, None]))
             weights.step(numbers, slopes)
