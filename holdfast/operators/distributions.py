@@ -1,7 +1,7 @@
 """Exact comparison of each day's feature distributions with the baseline's.
 
-Both sides are first reduced to counts per distinct value. Every statistic is then written as a sum
-or maximum over the day's values alone, so the baseline is never repeated for each day.
+Both sides are first reduced to counts per distinct value. Most statistics are then a sum or maximum
+over the day's values alone. Only the Wasserstein distance sets the baseline's values beside each day's.
 """
 
 import math
@@ -103,7 +103,7 @@ def kolmogorov_smirnov(histograms: Histograms) -> DataFrame:
     before, through = F.col("current_rows_before"), F.col("current_rows_before") + F.col("current_rows")
     gap_before, gap_at = F.col("baseline_below") / n - before / m, F.col("baseline_through") / n - through / m
     gap = F.greatest(F.abs(gap_before), F.abs(gap_at))
-    steps = _steps(histograms, "baseline_below")
+    steps = _steps(histograms)
     gaps = steps.groupBy(*DAY_AND_FEATURE).agg(F.max(gap).alias("ks_statistic"))
     tested = histograms.sizes.join(gaps, DAY_AND_FEATURE, "left").select(*SIZES, "ks_statistic")
     n, m = F.col("baseline_count").cast("double"), F.col("current_count")
@@ -111,39 +111,28 @@ def kolmogorov_smirnov(histograms: Histograms) -> DataFrame:
 
 
 def wasserstein(histograms: Histograms) -> DataFrame:
-    """The area between the baseline's distribution function F and the day's, G.
+    """The area between the baseline's distribution function and the day's.
 
-    Where G stays at a level g, the area is the change of ``sign * (H(x) - g * x)``, with H the
-    integral of F and the sign that of F - g. So each of the day's values closes one level and opens
-    the next. Where F crosses a level on the way, twice the baseline's quantile integral up to g is
-    due as well, and only for those levels is the baseline searched.
+    It is summed from one rectangle per gap between neighbouring values. Heights come from whole counts
+    and no term is negative, so nothing cancels, however far out a value lies.
     """
-    n, m, value = F.col("baseline_total"), F.col("current_rows_total"), F.col("value")
-    before, through = F.col("current_rows_before"), F.col("current_rows_before") + F.col("current_rows")
-    share = F.col("baseline_through") / n
-    closing, opening = _side(share, before / m), _side(share, through / m)
-    integral = value * share - F.col("mass_through") / n
-    area = (closing - opening) * integral + (opening * through - closing * before) * value / m
-    # The top level closes at infinity, where H(x) - x is minus the baseline's mean.
-    area -= F.when(through == m, F.col("mass_total") / n).otherwise(0.0)
-
-    crossed_level_before = _side(F.col("baseline_through_before") / n, before / m) < closing
-    crosses_top_level = (through == m) & (opening < 0)
-    crossings = F.array_compact(F.array(F.when(crossed_level_before, before / m * n), F.when(crosses_top_level, n)))
-    steps = _steps(histograms, "mass_through", "mass_total", peaks=["baseline_through"])
-    steps = materialize(steps.select(*DAY_AND_FEATURE, n, area.alias("area"), crossings.alias("crossings")))
-
-    ranks = steps.select(*DAY_AND_FEATURE, n, F.explode("crossings").alias("rank"))
-    corrections = _with_lowest_mass(ranks, histograms).withColumn("area", 2 * F.col("lowest_mass") / n)
-    areas = steps.select(*DAY_AND_FEATURE, "area").unionByName(corrections.select(*DAY_AND_FEATURE, "area"))
-    total = F.sum("area")
-    # Equal distributions leave nothing but the rounding error of the terms that cancelled.
-    distance = F.when(total > F.sum(F.abs("area")) * 1e-14, total).otherwise(0.0)
-    distances = areas.groupBy(*DAY_AND_FEATURE).agg(distance.alias("distance"))
+    compared = F.broadcast(histograms.sizes.where(_comparable()).select(*SIZES))
+    expected = histograms.baseline.join(compared, "feature_name").withColumn("current_rows", F.lit(0))
+    observed = histograms.current.join(compared, DAY_AND_FEATURE).withColumn("baseline_rows", F.lit(0))
+    # By how much a value moves the functions apart, in units of one over the product of both sizes.
+    counts = "baseline_rows", "current_rows", "baseline_count", "current_count"
+    a, b, n, m = (F.col(name).cast("decimal(18, 0)") for name in counts)
+    jumps = expected.unionByName(observed).select(*DAY_AND_FEATURE, "value", (a * m - b * n).alias("jump"))
+    most_values = histograms.day_entries + max((size.baseline_values for size in histograms.baseline_sizes), default=0)
+    steps = accumulate(jumps, DAY_AND_FEATURE, ["value", "jump"], ["jump"], ["value"], largest_group=most_values)
+    height = F.abs("jump_before").cast("double")
+    area = F.when(height > 0, height * (F.col("value") - F.col("value_before"))).otherwise(0.0)
+    areas = steps.groupBy(*DAY_AND_FEATURE).agg(F.sum(area).alias("area"))
 
     score = F.col("distance") / F.greatest("baseline_std", F.lit(MIN_DEVIATION))
-    compared = histograms.sizes.join(distances, DAY_AND_FEATURE, "left")
-    return compared.select(*SIZES, "distance", score.alias("drift_score"), _far(score).alias("drifted"))
+    distance = F.col("area") / F.col("baseline_count") / F.col("current_count")
+    distances = histograms.sizes.join(areas, DAY_AND_FEATURE, "left").withColumn("distance", distance)
+    return distances.select(*SIZES, "distance", score.alias("drift_score"), _far(score).alias("drifted"))
 
 
 def proportion_test(baseline: DataFrame, log: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -169,20 +158,18 @@ def drift_report(
 ) -> DataFrame:
     """Per day and feature, the comparison that suits its size and values, with the day's verdict."""
     histograms = Histograms.of(baseline, log, features)
-    sizes = histograms.baseline_sizes
-    narrow = [size.feature_name for size in sizes if size.baseline_values <= MAX_CATEGORICAL_VALUES]
-    large = [size.feature_name for size in sizes if size.baseline_count > MAX_TESTED_BASELINE]
-    small = [size.feature_name for size in sizes if 0 < size.baseline_count <= MAX_TESTED_BASELINE]
+    narrow = [size.feature_name for size in histograms.baseline_sizes if size.baseline_values <= MAX_CATEGORICAL_VALUES]
 
+    # Methods are chosen first, so that the costly ones run only for the features that use them.
     method = F.col("drift_method")
     report = _compare_shares(histograms, narrow).withColumn("drift_method", _fitting_method())
+    report, choices = materialize_and_measure(report, F.collect_set(F.struct(method, "feature_name")))
     # For two values the pooled z-test and the chi-square test have the same p-value.
     score = F.when(method == "jensen_shannon", F.col("jensen_shannon")).when(
         method.isin("z", "chi_square"), chi_square_tail(F.col("chi_square"), F.col("freedom"))
     )
-    ordered_methods = [("wasserstein", large, wasserstein, "drift_score"), ("ks", small, kolmogorov_smirnov, "p_value")]
-    for name, concerned, compare, result in ordered_methods:
-        if concerned:
+    for name, compare, result in [("wasserstein", wasserstein, "drift_score"), ("ks", kolmogorov_smirnov, "p_value")]:
+        if concerned := [feature for chosen, feature in choices if chosen == name]:
             scores = compare(histograms.only(concerned)).select(*DAY_AND_FEATURE, F.col(result).alias(name))
             report = report.join(scores, DAY_AND_FEATURE, "left")
             score = score.when(method == name, F.col(name))
@@ -231,12 +218,9 @@ def _compare_shares(histograms: Histograms, features: Sequence[str] | None = Non
     a, b = F.coalesce("baseline_rows", F.lit(0)), F.col("current_rows")
     p, q = a / n, b / m
     entropy = F.when(a > 0, p * F.log(2 * p / (p + q))).otherwise(0.0) + q * F.log(2 * q / (p + q))
-    totals = compared.sizes.select("feature_name", "baseline_count").distinct()
     cells = compared.current.join(compared.baseline, ["feature_name", "value"], "left")
     sums = (
-        accumulate(cells, DAY_AND_FEATURE, ["value"], sums=["current_rows"], largest_group=histograms.day_entries)
-        .withColumnRenamed("current_rows_total", "current_count")
-        .join(F.broadcast(totals), "feature_name")
+        cells.join(F.broadcast(compared.sizes.select(*SIZES)), DAY_AND_FEATURE)
         .groupBy(*DAY_AND_FEATURE)
         .agg(
             F.sum(entropy).alias("entropy"),
@@ -256,46 +240,21 @@ def _compare_shares(histograms: Histograms, features: Sequence[str] | None = Non
     )
 
 
-def _steps(histograms: Histograms, *extra: str, peaks: Sequence[str] = ()) -> DataFrame:
+def _steps(histograms: Histograms) -> DataFrame:
     """The days' values with the running counts of both sides, for features that have a baseline.
 
-    Baseline figures are ``baseline_through`` (rows up to the value) and ``baseline_total``, and on
-    request ``baseline_below`` (rows under it) and the sums of values ``mass_through`` and ``mass_total``.
+    Baseline figures are ``baseline_below`` (rows under the value), ``baseline_through`` (rows up to it)
+    and ``baseline_total``.
     """
     key = ["feature_name", "value"]
     probes = histograms.current.select(*key, F.lit(0).alias("baseline_rows"))
     grid = histograms.baseline.unionByName(probes).groupBy(*key).agg(F.sum("baseline_rows").alias("rows"))
-    grid = grid.withColumn("mass", F.col("rows") * F.col("value"))
-    running = accumulate(grid, ["feature_name"], ["value"], sums=["rows", "mass"], largest_group=histograms.entries)
-    positions = running.selectExpr(
-        *key,
-        "rows_before as baseline_below",
-        "rows_before + rows as baseline_through",
-        "rows_total as baseline_total",
-        "mass_before + mass as mass_through",
-        "mass_total",
+    running = accumulate(grid, ["feature_name"], ["value"], sums=["rows"], largest_group=histograms.entries)
+    positions = running.where("rows_total > 0").selectExpr(
+        *key, "rows_before as baseline_below", "rows_before + rows as baseline_through", "rows_total as baseline_total"
     )
-    positions = positions.where("baseline_total > 0").select(*key, "baseline_through", "baseline_total", *extra)
     placed = histograms.current.join(positions, key)
-    return accumulate(placed, DAY_AND_FEATURE, ["value"], ["current_rows"], peaks, largest_group=histograms.day_entries)
-
-
-def _with_lowest_mass(ranks: DataFrame, histograms: Histograms) -> DataFrame:
-    """Add ``lowest_mass``: the sum of the lowest ``rank`` baseline values, where rank may be fractional.
-
-    The ranks are sorted in among the baseline's values, and each takes up the last one before it.
-    """
-    by_feature = partial(accumulate, keys=["feature_name"], largest_group=histograms.entries)
-    weighed = histograms.baseline.withColumn("mass", F.col("baseline_rows") * F.col("value"))
-    starts = by_feature(weighed, order=["value"], sums=["baseline_rows", "mass"]).selectExpr(
-        "feature_name",
-        "double(baseline_rows_before) as rank",
-        "struct(baseline_rows_before as rank, value, mass_before as mass) as start",
-    )
-    merged = starts.unionByName(ranks, allowMissingColumns=True)
-    found = by_feature(merged, order=["rank", "log_date"], peaks=["start"])
-    mass = F.expr("start_before.mass + (rank - start_before.rank) * start_before.value")
-    return found.where(F.isnull("start")).select(*ranks.columns, mass.alias("lowest_mass"))
+    return accumulate(placed, DAY_AND_FEATURE, ["value"], ["current_rows"], largest_group=histograms.day_entries)
 
 
 def _fitting_method() -> Column:
@@ -307,10 +266,6 @@ def _fitting_method() -> Column:
     return F.when(~_comparable(), "none").when(F.col("baseline_count") > MAX_TESTED_BASELINE, distance).otherwise(test)
 
 
-def _side(baseline_share: Column, level: Column) -> Column:
-    return F.when(baseline_share < level, -1).otherwise(1)
-
-
 def _comparable() -> Column:
     return (F.col("baseline_count") > 0) & (F.col("current_count") > 0)
 

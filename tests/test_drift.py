@@ -1,6 +1,7 @@
 """Drift statistics against their definitions."""
 
 from datetime import date
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -65,6 +66,28 @@ def test_distribution_functions_are_compared_exactly(spark):
         assert (gaps[day], areas[day]) == expected
 
 
+def exact_area(baseline, current):
+    def share(values, bound):
+        return Fraction(int(sum(values <= bound)), len(values))
+
+    grid = sorted({*baseline, *current})
+    gaps = [share(baseline, bound) - share(current, bound) for bound in grid]
+    return float(sum(abs(gap) * (Fraction(high) - Fraction(low)) for gap, low, high in zip(gaps, grid, grid[1:])))
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_sentinel_on_both_sides_does_not_disturb_the_area(spark):
+    generator, sentinels = np.random.default_rng(1), {"low": -1e18, "high": 1e18, "huge": 1e30}
+    baseline, current = (np.vstack([generator.normal(mean, 9, (99, 3)), list(sentinels.values())]) for mean in (50, 53))
+    schema = ", ".join(f"{name} double" for name in sentinels)
+    log = tuples(spark, f"log_date date, {schema}", [(date(2025, 3, 1), *row) for row in current.tolist()])
+
+    areas = distributions.wasserstein(Histograms.of(tuples(spark, schema, baseline.tolist()), log, list(sentinels)))
+
+    expected = dict(zip(sentinels, map(exact_area, baseline.T, current.T)))
+    assert by_key(areas, "feature_name", "distance") == pytest.approx(expected, rel=1e-12)
+
+
 @pytest.mark.usefixtures("either_size")
 def test_value_shares_are_compared_over_the_values_of_both_sides(spark):
     baseline, days = samples(200)
