@@ -7,9 +7,8 @@ from holdfast.jobs.retraining import FAILED, RECENT_DAYS, Refresh
 from holdfast.operators.learners import Settings
 from holdfast.operators.metrics import PROMOTION_GATE, class_report, confusion
 from holdfast.operators.splitting import TEST, in_split
-from holdfast.schema import LABELLED
 from holdfast.sources.stores import DEFAULT_MODEL_NAME, Registry
-from holdfast.sources.tables import read_declared, read_numbered
+from holdfast.sources.tables import read_declared, read_export, read_processed
 from holdfast.sources.versioned import VersionedTable
 
 
@@ -17,22 +16,27 @@ class GateError(RuntimeError):
     """A model was not good enough for the command to count as a success."""
 
 
-def load_export(spark: SparkSession, export: str, output: str) -> DataFrame:
-    """Store the raw CSV export as a typed table, and show its size and health."""
-    return preparation.load_export(spark, export, output)
+def load_export(spark: SparkSession, export: str, output: str, single_line: bool = False) -> DataFrame:
+    """Store the raw CSV export as a typed table, and show its size and health.
+
+    With --single-line you declare that no value holds a line break, which lets tasks share a large file.
+    """
+    return preparation.load_export(spark, export, output, single_line=single_line)
 
 
-def preprocess(spark: SparkSession, export: str, output: str, codes: str | None = None) -> None:
-    """Clean and encode the raw export into the processed table.
+def preprocess(
+    spark: SparkSession, export: str, output: str, codes: str | None = None, single_line: bool = False
+) -> None:
+    """Clean and encode the raw export, with whatever features it has, into the processed table.
 
     With --codes, the category codes and the median are kept there for the train command.
     """
-    preparation.preprocess(spark, export, output, codes)
+    preparation.preprocess(spark, export, output, codes, single_line=single_line)
 
 
 def split(spark: SparkSession, processed: str, output: str) -> DataFrame:
     """Store standardised train, validation and test matrices with their scaler."""
-    return preparation.save_matrices(read_numbered(spark, processed, LABELLED), output).groupBy("split_name").count()
+    return preparation.save_matrices(read_processed(spark, processed), output).groupBy("split_name").count()
 
 
 def train(
@@ -54,6 +58,18 @@ def train(
     return class_report(confusion(run.scored.where(in_split(TEST))))
 
 
+def train_on_export(
+    spark: SparkSession,
+    export: str,
+    work: str,
+    settings: Settings,
+    experiment: str = DEFAULT_MODEL_NAME,
+    single_line: bool = False,
+) -> DataFrame:
+    """Preprocess, train and evaluate in one go, on an export with fewer, further or reordered features."""
+    return training.train_on_export(read_export(spark, export, single_line=single_line), work, settings, experiment)
+
+
 def evaluate(spark: SparkSession, model: str, test: str, output: str) -> DataFrame:
     """Write the evaluation report of a saved model on labelled rows."""
     return class_report(evaluation.evaluate_model(spark, model, test, output))
@@ -71,12 +87,13 @@ def retrain(
     model_name: str = DEFAULT_MODEL_NAME,
     skip_publish: bool = False,
     skip_register: bool = False,
+    single_line: bool = False,
 ) -> DataFrame:
     """The daily refresh: preprocess, train, evaluate, gate, publish and register. Fails at a gate.
 
     Starting again with the same --work folder carries on after the last finished step.
     """
-    refresh = Refresh(spark, work, run_store, Registry(spark, registry), settings, threshold, model_name)
+    refresh = Refresh(spark, work, run_store, Registry(spark, registry), settings, threshold, model_name, single_line)
     summary = retraining.retrain_and_promote(
         refresh, export, releases, skip_publish=skip_publish, skip_register=skip_register
     )
@@ -94,12 +111,13 @@ def retrain_for_approval(
     settings: Settings,
     threshold: float = PROMOTION_GATE,
     model_name: str = DEFAULT_MODEL_NAME,
+    single_line: bool = False,
 ) -> DataFrame:
     """The refresh that registers a passing model for manual approval.
 
     Missing --threshold is no failure, but missing the training gate is.
     """
-    refresh = Refresh(spark, work, run_store, Registry(spark, registry), settings, threshold, model_name)
+    refresh = Refresh(spark, work, run_store, Registry(spark, registry), settings, threshold, model_name, single_line)
     steps = retraining.retrain_for_approval(refresh, export)
     if not steps.where(steps.step_status == FAILED).isEmpty():
         raise GateError("the new model missed the training gate")
@@ -119,22 +137,36 @@ def retrain_on_drift(
     threshold: float = PROMOTION_GATE,
     recent_days: int = RECENT_DAYS,
     first_bundles: str | None = None,
+    first_baseline: str | None = None,
 ) -> DataFrame:
     """If recent traffic has drifted, train on it and add the model to --bundles if it is better.
 
-    A bundle table that does not exist yet starts as a copy of --first-bundles.
+    Its training rows then replace --baseline. Tables that do not exist yet start as copies of
+    --first-bundles and --first-baseline.
     """
-    served = VersionedTable(spark, bundles, ["bundle_id"])
+    served, known = VersionedTable(spark, bundles, ["bundle_id"]), VersionedTable(spark, baseline)
+    if first_baseline and not known.exists:
+        known.replace(read_processed(spark, first_baseline))
     if first_bundles and not served.exists:
         served.replace(read_declared(spark, first_bundles, "model_bundles"))
     return retraining.retrain_on_drift(
         Refresh(spark, work, run_store, Registry(spark, registry), settings, threshold),
         read_declared(spark, log, "prediction_log"),
         read_declared(spark, export, "subscribers"),
-        read_numbered(spark, baseline, LABELLED),
+        known,
         served,
         recent_days,
     )
 
 
-COMMANDS = (load_export, preprocess, split, train, evaluate, retrain, retrain_for_approval, retrain_on_drift)
+COMMANDS = (
+    load_export,
+    preprocess,
+    split,
+    train,
+    train_on_export,
+    evaluate,
+    retrain,
+    retrain_for_approval,
+    retrain_on_drift,
+)

@@ -5,14 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.jobs import evaluation, registration
 from holdfast.operators import tracking
 from holdfast.operators.metrics import PROMOTION_GATE
-from holdfast.operators.registry import audit_versions, model_health
+from holdfast.operators.registry import DECISIONS, audit_versions, model_health
 from holdfast.sources.stores import Registry, RunStore
-from holdfast.sources.tables import read_declared
+from holdfast.sources.tables import read_declared, read_input
+from holdfast.sources.text_files import read_text_files
 
 
-def import_runs(spark: SparkSession, folders: str, run_store: str) -> DataFrame:
-    """Take over runs that are kept as plain files, in a folder per experiment and run."""
-    return registration.import_runs(spark, folders, run_store)
+def import_runs(spark: SparkSession, folders: str, run_store: str, from_table: bool = False) -> DataFrame:
+    """Take over runs that are kept as plain files, in a folder per experiment and run.
+
+    With --from-table, --folders names a table of the files' paths and texts instead.
+    """
+    return registration.import_runs(_store_files(spark, folders, from_table), run_store)
+
+
+def import_registry(
+    spark: SparkSession, folders: str, registry: str, output: str, from_table: bool = False
+) -> DataFrame:
+    """Take over the model versions of such a store with their numbers. Refused ones are listed in --output."""
+    return registration.import_versions(_store_files(spark, folders, from_table), Registry(spark, registry), output)
 
 
 def compare_runs(spark: SparkSession, run_store: str) -> DataFrame:
@@ -52,6 +63,25 @@ def register_promoted(
     return registration.register_promoted(store.runs.read(), store.files.read(), Registry(spark, registry), threshold)
 
 
+def decide_versions(
+    spark: SparkSession,
+    run_store: str,
+    registry: str,
+    output: str,
+    decisions: str | None = None,
+    threshold: float = PROMOTION_GATE,
+) -> DataFrame:
+    """Approve or reject pending versions, and show those that were decided or are to be deployed.
+
+    --decisions is a table or CSV file of model_name, version_no and decision (approve or reject). They go
+    before the audit; refused ones are listed in --output.
+    """
+    store, versions = RunStore(spark, run_store), Registry(spark, registry)
+    by_hand = read_input(spark, decisions, DECISIONS) if decisions else None
+    decided = registration.decide_pending(store.runs.read(), store.files.read(), versions, output, by_hand, threshold)
+    return decided.where("decided or to_deploy")
+
+
 def check_models(spark: SparkSession, run_store: str, registry: str) -> DataFrame:
     """Show each model's latest version, whether its files are there, and its logged quality."""
     return model_health(Registry(spark, registry).versions(), RunStore(spark, run_store).files.read())
@@ -63,14 +93,20 @@ def audit_registry(spark: SparkSession, run_store: str, registry: str, threshold
     return audit_versions(versions, store.runs.read(), store.files.read(), threshold).where("finding != 'ok'")
 
 
+def _store_files(spark: SparkSession, path: str, from_table: bool) -> DataFrame:
+    return read_declared(spark, path, "store_files") if from_table else read_text_files(spark, path)
+
+
 COMMANDS = (
     import_runs,
+    import_registry,
     compare_runs,
     evaluate_runs,
     load_metric_history,
     publish,
     register_latest,
     register_promoted,
+    decide_versions,
     check_models,
     audit_registry,
 )

@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs import scoring as jobs
 from holdfast.jobs import serving
+from holdfast.jobs.training import measure
 from holdfast.operators import scoring, traffic
 from holdfast.operators.bundles import Bundle
 from holdfast.operators.splitting import SEED
 from holdfast.sources.csv_files import read_data_lines
-from holdfast.sources.models import load_scorer
-from holdfast.sources.tables import read_declared
+from holdfast.sources.models import load_metrics, load_scorer
+from holdfast.sources.tables import read_declared, read_processed
 from holdfast.sources.versioned import VersionedTable
 
 
-def score_uploads(spark: SparkSession, uploads: str, model: str, output: str, frozen: bool = False) -> DataFrame:
+def score_uploads(
+    spark: SparkSession, uploads: str, model: str, output: str, frozen: bool = False, single_line: bool = False
+) -> DataFrame:
     """Score a folder of raw customer CSV files, and show a summary of each upload.
 
     With --frozen, they are encoded with the codes saved with the model instead of each with its own.
+    With --single-line you declare that no value holds a line break, which lets tasks share a large file.
     """
-    return scoring.cohort_summary(jobs.score_raw_files(spark, uploads, model, output, frozen=frozen), "upload_id")
+    scored = jobs.score_raw_files(spark, uploads, model, output, frozen=frozen, single_line=single_line)
+    return scoring.cohort_summary(scored, "upload_id")
 
 
 def score_numeric_files(spark: SparkSession, files: str, model: str, output: str) -> DataFrame:
@@ -38,7 +43,7 @@ def score_synthetic(spark: SparkSession, model: str, rows: int = 100, seed: int
 
 
 def rescore_log(spark: SparkSession, log: str, bundles: str, output: str) -> DataFrame:
-    """Score the prediction log anew with the newest bundle. A restart redoes only unfinished days."""
+    """Score the prediction log anew with the newest bundle. A rerun redoes only unfinished and changed days."""
     bundle = Bundle.newest(read_declared(spark, bundles, "model_bundles"))
     return jobs.rescore_log(read_declared(spark, log, "prediction_log"), bundle, output)
 
@@ -49,6 +54,18 @@ def answer_requests(spark: SparkSession, requests: str, model: str, output: str)
     return serving.answer_requests(read_declared(spark, requests, "serving_requests"), scorer, output)
 
 
+def answer_typed_requests(
+    spark: SparkSession, requests: str, model: str, output: str, test: str | None = None
+) -> DataFrame:
+    """Write a JSON response for every stored call of the typed interface.
+
+    Health answers carry the metrics saved with the model or, with --test, its metrics on those labelled rows.
+    """
+    scorer = load_scorer(spark, model)
+    metrics = measure(scorer.score(read_processed(spark, test)))[1] if test else load_metrics(spark, model)
+    return serving.answer_typed_requests(read_declared(spark, requests, "serving_requests"), scorer, metrics, output)
+
+
 def validate_requests(spark: SparkSession, requests: str, output: str) -> DataFrame:
     """Sort stored calls into those that the typed interface accepts and those that it refuses."""
     judged = serving.validate_requests(read_declared(spark, requests, "serving_requests"), output)
@@ -74,6 +91,7 @@ COMMANDS = (
     score_synthetic,
     rescore_log,
     answer_requests,
+    answer_typed_requests,
     validate_requests,
     build_daily_log,
     list_actions,

@@ -7,9 +7,8 @@ Starting again with the same ``output`` resumes where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.monitoring import load_rules
-from holdfast.schema import LABEL, LABELLED
 from holdfast.sources.models import load_preparation, load_scorer
-from holdfast.sources.tables import read_declared, read_input
+from holdfast.sources.tables import read_baseline, read_declared
 from holdfast.streaming import metrics, scoring, traffic
 from holdfast.streaming.runner import arriving
 
@@ -40,7 +39,7 @@ def stream_risk(spark: SparkSession, log: str, output: str, every: str | None =
 
 def stream_drift(spark: SparkSession, log: str, baseline: str, output: str, every: str | None = None) -> DataFrame:
     """Keep each day's drift share up to date."""
-    baseline_rows = read_input(spark, baseline, LABELLED, optional=["row_id", LABEL])
+    baseline_rows = read_baseline(spark, baseline)
     return traffic.track_daily_drift(arriving(spark, log, "prediction_log"), baseline_rows, output, every)
 
 

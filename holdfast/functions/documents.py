@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
@@ -12,15 +12,14 @@ _NUMBER_TYPE = r"^(BIGINT|DOUBLE|DECIMAL\([0-9,]+\))$"
 _PRINTED_NUMBERS = r'\A\[(?:[-+.,0-9E]++|"-?Infinity")*+\]\z'
 
 
-def parse_json(spark: SparkSession, text: Column) -> Column:
+def parse_json(text: Column) -> Column:
     """The document, or null unless the whole text is exactly one JSON value.
 
     Spark stops reading after the first value, so ``{} junk`` would pass. The text is therefore
     parsed inside an array that ends with its own digest, which the parser reaches only if nothing
-    else follows the value. Of repeated member names the last counts; Spark offers that only as a
-    session setting, which is switched on here.
+    else follows the value. An object that repeats a member name is valid only in a session that
+    went through ``session.allow_repeated_json_members``.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
 

@@ -17,6 +17,11 @@ def unescape_path(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def confined_path(path: Column) -> Column:
+    """A relative path that cannot lead upwards: a name ``..`` becomes ``%2E%2E``, and all else stays."""
+    return F.regexp_replace(path, r"(?<![^/])\.\.(?![^/])", "%2E%2E")
+
+
 def category_text(text: Column) -> Column:
     """The category that a cell stands for. Null and empty cells share a category of their own."""
     return F.when(text != "", text).otherwise(MISSING_CATEGORY)

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.documents import json_numbers, parse_json
@@ -27,12 +27,12 @@ def leading_cells(line: Column, width: int) -> Column:
     return F.transform(F.slice(F.split(line, ",", width + 1), 1, width), parse_number)
 
 
-def typed_numbers(spark: SparkSession, text: Column) -> Column:
+def typed_numbers(text: Column) -> Column:
     """The numbers of a hand-typed JSON list or comma list; blanks between commas are skipped.
 
     The entry is valid only if the result passes ``all_finite``.
     """
     entry = strip(text)
     pieces = F.filter(F.split(entry, ","), lambda piece: strip(piece) != "")
-    from_json_list = json_numbers(parse_json(spark, entry))
+    from_json_list = json_numbers(parse_json(entry))
     return F.when(entry.startswith("["), from_json_list).when(entry != "", F.transform(pieces, parse_number))

@@ -1,4 +1,7 @@
-"""The daily drift jobs. Running one again replaces what it stored for the days that it covers."""
+"""The daily drift jobs, which compare the log with a baseline on the baseline's own features.
+
+Running one again replaces what it stored for the days that it covers.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -10,11 +13,11 @@ from pyspark.sql import functions as F
 from holdfast.operators import alarms, distributions, mean_shift, sketches
 from holdfast.operators.alarms import DRIFT_RULE
 from holdfast.operators.mean_shift import DRIFT_SHARE_THRESHOLD
-from holdfast.schema import CONTINUOUS, LABEL, LABELLED
+from holdfast.schema import CONTINUOUS, features_of
 from holdfast.session import concurrently, materialize, materialize_and_measure
 from holdfast.sources.folders import DayFolders, by_folder, folder_writer
 from holdfast.sources.stores import MonitoringStore
-from holdfast.sources.tables import read_input, read_logged_features, read_numbered
+from holdfast.sources.tables import read_baseline, read_logged_features, read_processed
 from holdfast.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -33,9 +36,10 @@ def check_drift(
 
     Returns one row per calendar day. A day without a log is reported as such and is no failure.
     """
-    baseline = read_input(spark, baseline_path, LABELLED, optional=["row_id", LABEL])
-    shifts = mean_shift.mean_shifts(baseline, read_logged_features(spark, log_path, first_day, last_day))
-    days, covered = _with_days(mean_shift.summarise_shifts(shifts, threshold=threshold))
+    baseline = read_baseline(spark, baseline_path)
+    current = read_logged_features(spark, log_path, first_day, last_day, baseline.columns)
+    shifts = mean_shift.mean_shifts(baseline, current, features=baseline.columns)
+    days, covered = _with_days(mean_shift.summarise_shifts(shifts, "log_date", threshold, len(baseline.columns)))
     alerts = mean_shift.alert_messages(days.where("drift_detected"))
     concurrently(
         spark,
@@ -61,11 +65,12 @@ def report_drift(
 
     With ``stand_in``, a range without any log is reported on stand-in data, dated ``last_day``.
     """
-    baseline = read_numbered(spark, baseline_path, LABELLED)
-    current = read_logged_features(spark, log_path, first_day, last_day)
+    baseline = read_processed(spark, baseline_path)
+    features = features_of(baseline.columns)
+    current = read_logged_features(spark, log_path, first_day, last_day, features)
     if stand_in and last_day and current.isEmpty():
         current = stand_in_for(baseline, last_day).withColumn("log_date", F.lit(last_day))
-    report, covered = _with_days(distributions.drift_report(baseline, current, threshold=threshold))
+    report, covered = _with_days(distributions.drift_report(baseline, current, features, threshold))
 
     folders = DayFolders(spark, f"{store.path}/drift_reports")
     location = F.concat(F.lit(f"{folders.path}/log_date="), F.col("log_date").cast("string"))

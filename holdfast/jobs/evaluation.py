@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.metrics import REPORT_METRICS, TRAINING_GATE, evaluation_report, report_document, usable_scores
-from holdfast.schema import LABELLED
+from holdfast.schema import LABEL
 from holdfast.session import concurrently, materialize
 from holdfast.sources import files
 from holdfast.sources.models import load_scorer
@@ -17,15 +17,12 @@ from holdfast.sources.text_files import write_text_files
 REPORT_NAME = "evaluation.json"
 
 
-def assess_model(spark: SparkSession, model_path: str, test_path: str) -> DataFrame:
-    """One row with the confusion counts and metrics of a saved model on labelled rows. Nothing is stored."""
-    model = load_scorer(spark, model_path)
-    return evaluation_report(model.score(read_input(spark, test_path, LABELLED, optional=["row_id"])))
-
-
 def evaluate_model(spark: SparkSession, model_path: str, test_path: str, output_path: str) -> DataFrame:
-    """Score the labelled rows, write the report that the promotion gate reads, and print its metrics."""
-    report = materialize(assess_model(spark, model_path, test_path))
+    """Score labelled rows on the model's own features, write the report for the promotion gate, and print it."""
+    model = load_scorer(spark, model_path)
+    features = dict.fromkeys(model.feature_names, "double")
+    rows = read_input(spark, test_path, {**features, LABEL: "int"}, optional=features)
+    report = materialize(evaluation_report(model.score(rows)))
     document = json.loads(report.select(report_document()).first()[0])
     files.write_json(spark, f"{output_path}/{REPORT_NAME}", document)
     for name in REPORT_METRICS:

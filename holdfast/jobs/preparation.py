@@ -11,10 +11,10 @@ from holdfast.operators.cleaning import Preparation, profile_export
 from holdfast.operators.encoding import fit_dictionary
 from holdfast.operators.scaling import Scaler, scaler_table
 from holdfast.operators.splitting import TRAIN, in_split, train_validation_test
-from holdfast.schema import FEATURES, LABEL, TABLES
+from holdfast.schema import LABEL, TABLES, column_names, features_of
 from holdfast.sources import files
 from holdfast.sources.models import save_preparation
-from holdfast.sources.tables import read_input, read_numbered
+from holdfast.sources.tables import input_types, read_export, read_input
 from holdfast.sources.versioned import VersionedTable, Versions
 
 log = logging.getLogger(__name__)
@@ -34,20 +34,36 @@ class Processed:
         return self.churners / self.row_count if self.row_count else None
 
 
-def load_export(spark: SparkSession, export_path: str, output_path: str) -> DataFrame:
-    """Store the CSV export as a typed table, with total charges still text, and return its profile."""
-    typed = read_input(spark, export_path, TABLES["subscribers"], optional=["row_id"])
+def load_export(spark: SparkSession, export_path: str, output_path: str, *, single_line: bool = False) -> DataFrame:
+    """Store the standard CSV export as a typed table, with total charges still text, and return its profile.
+
+    Fails unless the header has exactly the declared columns, with or without ``row_id``.
+    """
+    layout = TABLES["subscribers"]
+    if further := [name for name in column_names(input_types(spark, export_path), layout) if name not in layout]:
+        raise ValueError(f"{export_path} has the undeclared column(s) {', '.join(further)}")
+    typed = read_input(spark, export_path, layout, optional=["row_id"], single_line=single_line)
     return profile_export(VersionedTable(spark, output_path).replace(typed).read())
 
 
 def preprocess(
-    spark: SparkSession, export_path: str, output_path: str, preparation_path: str | None = None
+    spark: SparkSession,
+    export_path: str,
+    output_path: str,
+    preparation_path: str | None = None,
+    *,
+    single_line: bool = False,
 ) -> Processed:
+    """Run ``preprocess_rows`` on an export with whatever feature columns it has."""
+    return preprocess_rows(read_export(spark, export_path, single_line=single_line), output_path, preparation_path)
+
+
+def preprocess_rows(export: DataFrame, output_path: str, preparation_path: str | None = None) -> Processed:
     """Clean and encode the raw export, and replace the processed table with the result.
 
     Codes and median are kept at ``preparation_path``, from where training can save them with its model.
     """
-    export = read_numbered(spark, export_path, TABLES["subscribers"])
+    spark = export.sparkSession
     preparation = Preparation.fit(export)
     summary = Observation()
     processed = preparation.for_training(export).observe(
@@ -74,9 +90,10 @@ def save_scaler(processed: DataFrame, output_path: str) -> DataFrame:
 def save_matrices(processed: DataFrame, output_path: str) -> DataFrame:
     """Store train, validation and test vectors in a folder each, beside the scaler of the train rows."""
     spark = processed.sparkSession
-    split = train_validation_test(processed)
-    scaler = Scaler.fit(split.where(in_split(TRAIN)))
-    scaled = split.select("row_id", LABEL, "split_name", scaler.standardise(aligned_vector(FEATURES)).alias("features"))
+    split, features = train_validation_test(processed), features_of(processed.columns)
+    scaler = Scaler.fit(split.where(in_split(TRAIN)), features)
+    vector = scaler.standardise(aligned_vector(features, features))
+    scaled = split.select("row_id", LABEL, "split_name", vector.alias("features"))
 
     versions = Versions(spark, output_path)
     folder = versions.new_folder()

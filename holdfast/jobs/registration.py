@@ -1,15 +1,17 @@
-"""Housekeeping over the run store: publishing artifacts, registering versions, loading metric files."""
+"""Housekeeping over the run store: publishing artifacts, registering and deciding versions, importing files."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import registry, tracking
+from holdfast.operators import file_store, registry, tracking
+from holdfast.operators.joins import Lookup
 from holdfast.operators.metrics import PROMOTION_GATE
-from holdfast.session import concurrently, materialize
+from holdfast.session import concurrently, materialize, materialize_and_measure
+from holdfast.sources.folders import empty_table
 from holdfast.sources.stores import Registry, RunStore
-from holdfast.sources.text_files import read_run_folders, write_text_files
+from holdfast.sources.text_files import write_text_files
 from holdfast.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -25,7 +27,7 @@ def publish_artifacts(
 ) -> DataFrame:
     """Copy the artifacts of promoted runs into versioned folders, and only then move the pointers."""
     releases = materialize(registry.release_folders(registry.promoted_runs(runs, run_files, threshold)))
-    artifacts = registry.release_files(releases, run_files)
+    artifacts = materialize(registry.release_files(releases, run_files))
     log.info("published %d new files", write_text_files(artifacts, publish_path))
     latest_pointers(runs.sparkSession, publish_path).upsert(registry.latest_releases(releases))
     return artifacts.drop("file_text")
@@ -48,12 +50,70 @@ def register_promoted(
     return added.select("model_name", "version_no", "run_id", "accuracy", "approval_status")
 
 
-def import_runs(spark: SparkSession, folders_path: str, run_store_path: str) -> DataFrame:
-    """Merge a run store that is kept as plain files into the run store's tables, and return its runs."""
-    runs, run_files = read_run_folders(spark, folders_path)
-    store = RunStore(spark, run_store_path)
-    store.files.upsert(run_files)
-    return store.runs.upsert(runs).read()
+def decide_pending(
+    runs: DataFrame,
+    run_files: DataFrame,
+    store: Registry,
+    output_path: str,
+    decisions: DataFrame | None = None,
+    threshold: float = PROMOTION_GATE,
+) -> DataFrame:
+    """Approve or reject pending versions, and return the registry with what changed and what to deploy.
+
+    Manual ``decisions`` (model, version, 'approve' or 'reject') go before the audit, which approves what
+    passed the gate and rejects what missed it. Refused ones are listed under ``refused_decisions``.
+    A decided version is no longer pending, so running again cannot decide it twice.
+    """
+    spark, versions = runs.sparkSession, store.versions()
+    decisions = empty_table(spark, registry.DECISIONS) if decisions is None else decisions
+    screened, refusals = materialize_and_measure(registry.screen_decisions(decisions, versions), F.count("reason"))
+    VersionedTable(spark, f"{output_path}/refused_decisions").replace(screened.where(F.isnotnull("reason")))
+    if refusals:
+        log.warning("refused the decisions on %d version(s); see %s/refused_decisions", refusals, output_path)
+
+    pending = versions.where(F.col("approval_status") == registry.PENDING_APPROVAL)
+    findings = registry.audit_versions(pending, runs, run_files, threshold)
+    changed = ~F.col("approval_status").eqNullSafe(F.col("previous_status"))
+    decided = materialize(registry.decide_versions(versions, findings, screened).withColumn("decided", changed))
+    store.record_decisions(decided.where("decided"))
+    return registry.mark_deployments(decided).drop("created_ms")
+
+
+def import_runs(store_files: DataFrame, run_store_path: str) -> DataFrame:
+    """Merge the run folders of a store of plain files into the run store, and return its runs with their sizes.
+
+    A folder that does not describe its run is listed under ``refused_runs``, and its files stay out.
+    """
+    spark = store_files.sparkSession
+    store, folders = RunStore(spark, run_store_path), materialize(file_store.run_folders(store_files))
+    refused = folders.where(F.isnotnull("reason")).select("run_id", "reason")
+    run_files = Lookup(refused, ["run_id"]).attach(file_store.run_files(store_files)).where(F.isnull("reason"))
+    concurrently(
+        spark,
+        lambda: store.files.upsert(run_files.drop("reason")),
+        lambda: VersionedTable(spark, f"{run_store_path}/refused_runs").replace(refused),
+    )
+    runs = store.runs.upsert(folders.where(F.isnull("reason")).drop("reason")).read()
+    measures = F.count("*").alias("file_count"), F.sum(F.octet_length("file_text")).alias("byte_count")
+    sizes = store.files.read().groupBy("run_id").agg(*measures)
+    return runs.join(sizes, "run_id", "left").fillna(0, ["file_count", "byte_count"])
+
+
+def import_versions(store_files: DataFrame, store: Registry, output_path: str) -> DataFrame:
+    """Take over the registry of a store of plain files with its numbers, and return the versions with their lineage.
+
+    A version without a time of creation is listed under ``refused_versions``.
+    """
+    spark, found = store_files.sparkSession, materialize(file_store.versions(store_files))
+    refused = found.where(F.isnotnull("reason")).select(*registry.VERSION, "reason")
+    versions = found.where(F.isnull("reason")).drop("reason")
+    runs = file_store.run_folders(store_files).where(F.isnull("reason")).select("run_id", "experiment_name")
+    concurrently(
+        spark,
+        lambda: store.take_over(versions.withColumn("approval_status", F.lit(None).cast("string"))),
+        lambda: VersionedTable(spark, f"{output_path}/refused_versions").replace(refused),
+    )
+    return Lookup(runs, ["run_id"]).attach(versions).select(*versions.columns, "experiment_name")
 
 
 def load_metric_history(run_files: DataFrame, run_store_path: str) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import reported_metric
-from holdfast.jobs.evaluation import REPORT_NAME, assess_model, evaluate_model
+from holdfast.jobs.evaluation import REPORT_NAME, evaluate_model
 from holdfast.jobs.preparation import preprocess
 from holdfast.jobs.registration import latest_pointers
 from holdfast.jobs.training import train
 from holdfast.operators.bundles import Bundle
 from holdfast.operators.distributions import drift_report
-from holdfast.operators.learners import Settings
+from holdfast.operators.learners import BOOSTED, Settings
 from holdfast.operators.metrics import CONFUSION, PROMOTION_GATE, confusion
 from holdfast.operators.registry import PENDING_APPROVAL, latest_releases, release_folders
 from holdfast.operators.splitting import TEST, in_split, train_validation_test
@@ -78,6 +78,7 @@ class Refresh:
     settings: Settings = Settings()
     threshold: float = PROMOTION_GATE
     model_name: str = DEFAULT_MODEL_NAME
+    single_line: bool = False
 
     @property
     def processed_path(self) -> str:
@@ -116,7 +117,8 @@ class Refresh:
         """Write the processed table; gives its ``dataset_size`` and ``positives``."""
 
         def work() -> dict[str, int]:
-            processed = preprocess(self.spark, export_path, self.processed_path, self.preparation_path)
+            paths = export_path, self.processed_path, self.preparation_path
+            processed = preprocess(self.spark, *paths, single_line=self.single_line)
             return {"dataset_size": processed.row_count, "positives": processed.churners}
 
         return self.step("preprocess", work)
@@ -179,9 +181,6 @@ def retrain_and_promote(
         metrics = refresh.evaluate()["metrics"]
         summary |= metrics["confusion_matrix"] | {name: metrics[name]["value"] for name in ("accuracy", "roc_auc")}
         summary["promoted"] = summary["accuracy"] >= refresh.threshold
-    else:
-        # No report is written for such a model, but the summary still says how far off it is.
-        summary |= assess_model(refresh.spark, refresh.model_path, refresh.processed_path).first().asDict()
     if not summary["promoted"]:
         log.error("the refresh failed at the %s gate: %s", "promotion" if trained["passed"] else "training", summary)
     else:
@@ -218,19 +217,22 @@ def retrain_on_drift(
     refresh: Refresh,
     traffic: DataFrame,
     export: DataFrame,
-    baseline: DataFrame,
+    baseline: VersionedTable,
     served: VersionedTable,
     recent_days: int = RECENT_DAYS,
 ) -> DataFrame:
     """If recent traffic has drifted, train on it and put the new model into service if it is better.
 
     Returns one row whose ``outcome`` is no_drift, no_labels, rejected or replaced. The new model
-    must reach the threshold on held-out customers and do no worse on them than the served one; it
-    then becomes the newest bundle in ``served`` and gets a version.
+    must reach the threshold, in its report and on held-out customers, and do no worse on those than
+    the served one. It then becomes the newest bundle in ``served``, its training rows become the
+    ``baseline`` so that the same drift does not trigger again, and last of all it gets a version.
     """
+    if refresh.settings.learner != BOOSTED:
+        raise ValueError("only boosted trees can be served as a bundle")
     spark = refresh.spark
     incumbent_id = refresh.step("incumbent", lambda: Bundle.newest(served.read()).bundle_id)
-    summary = refresh.step("drift", lambda: _recent_drift(traffic, baseline, recent_days))
+    summary = refresh.step("drift", lambda: _recent_drift(traffic, baseline.read(), recent_days))
 
     def conclude(outcome: str, **facts: Any) -> DataFrame:
         row = {"served_bundle_id": incumbent_id, **summary, **facts, "outcome": outcome}
@@ -248,6 +250,7 @@ def retrain_on_drift(
 
     def put_into_service() -> int:
         served.insert_new(as_bundle(spark, refresh.model_path, incumbent_id + 1))
+        baseline.replace(VersionedTable(spark, refresh.processed_path).read())
         return incumbent_id + 1
 
     if not summary["drifting_days"]:
@@ -259,7 +262,10 @@ def retrain_on_drift(
     summary |= {"new_accuracy": trained["accuracy"], "served_accuracy": refresh.step("compare", test_incumbent)}
     if not trained["passed"] or trained["accuracy"] < max(refresh.threshold, summary["served_accuracy"]):
         return conclude("rejected")
-    return conclude("replaced", version_no=refresh.register(), served_bundle_id=refresh.step("serve", put_into_service))
+    if refresh.evaluate()["metrics"]["accuracy"]["value"] < refresh.threshold:
+        return conclude("rejected")
+    served_id = refresh.step("serve", put_into_service)
+    return conclude("replaced", served_bundle_id=served_id, version_no=refresh.register())
 
 
 def _recent_drift(traffic: DataFrame, baseline: DataFrame, days: int) -> dict[str, Any]:

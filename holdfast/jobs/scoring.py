@@ -12,12 +12,14 @@ from holdfast.operators import scoring
 from holdfast.operators.bundles import Bundle
 from holdfast.operators.cleaning import Preparation
 from holdfast.operators.scoring import RESULTS, Scorer, cohort_summary
+from holdfast.schema import FEATURES, PROBABILITY
 from holdfast.session import concurrently, materialize
 from holdfast.sources import files
-from holdfast.sources.csv_files import UploadedFiles, write_lines
+from holdfast.sources.csv_files import write_lines
 from holdfast.sources.folders import DayFolders
-from holdfast.sources.models import load_preparation, load_scorer
+from holdfast.sources.models import load_preparation, load_scorer, saved_categories
 from holdfast.sources.tables import as_columnar
+from holdfast.sources.uploads import UploadedFiles
 from holdfast.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -26,22 +28,31 @@ DAYS_PER_COMMIT = 7
 
 
 def score_raw_files(
-    spark: SparkSession, uploads_path: str, model_path: str, output_path: str, *, frozen: bool = False
+    spark: SparkSession,
+    uploads_path: str,
+    model_path: str,
+    output_path: str,
+    *,
+    frozen: bool = False,
+    single_line: bool = False,
 ) -> DataFrame:
     """Score raw customer CSV files, writing one scored CSV folder and one summary row per upload.
 
-    With ``frozen``, the preparation saved with the model is used instead of each upload's own.
+    With ``frozen``, the preparation saved with the model is used instead of each upload's own. No
+    upload stops the others: one whose files do not agree on a header is listed under ``set_aside``.
     """
     model = load_scorer(spark, model_path)
     preparation = load_preparation(spark, model_path) if frozen else None
-    uploads = UploadedFiles.read(spark, uploads_path)
-    scored = as_columnar(scoring.score_uploads(as_columnar(uploads.rows), model, preparation))
+    uploads = UploadedFiles.read(spark, uploads_path, ["customer_id", *model.feature_names], single_line=single_line)
+    scored = scoring.score_uploads(uploads.rows, model, preparation, saved_categories(spark, model_path))
+    scored = as_columnar(scored.drop(*model.feature_names), folder_per="header_no")
     concurrently(
         spark,
         lambda: uploads.write_extended(scored, RESULTS, f"{output_path}/scored"),
         lambda: _store_summary(scored, "upload_id", output_path),
+        lambda: VersionedTable(spark, f"{output_path}/set_aside").replace(uploads.set_aside),
     )
-    return scored.drop("header_no")
+    return scored.drop("header_no", "cells")
 
 
 def score_rows(uploads: DataFrame, model: Scorer, preparation: Preparation, output_path: str) -> DataFrame:
@@ -84,26 +95,27 @@ def score_typed_entries(lines: DataFrame, model: Scorer, output_path: str) -> Da
 def rescore_log(traffic: DataFrame, bundle: Bundle, output_path: str) -> DataFrame:
     """Score logged traffic anew, into one folder per day.
 
-    Days are committed a few at a time and marked with the bundle that scored them, so a restart
-    redoes only the days that this bundle has not finished.
+    Days are committed a few at a time and marked with the bundle and with the count and checksum of
+    the rows that were scored. Running again redoes only the days that are unfinished or have changed.
     """
     spark = traffic.sparkSession
     output = DayFolders(spark, output_path)
     rescored = scoring.rescore(traffic, bundle)
+    seal = F.concat_ws("_", F.count("*"), F.sum(F.hash("prediction_id", *FEATURES, PROBABILITY).cast("bigint")))
+    seals = dict(traffic.groupBy("log_date").agg(seal).collect())
 
     def marker(day: date) -> str:
-        return f"{output.folder(day)}/_bundle_{bundle.bundle_id}"
+        return f"{output.folder(day)}/_bundle_{bundle.bundle_id}_rows_{seals[day]}"
 
     def commit(days: tuple[date, ...]) -> None:
         output.replace_days(scoring.rescore(traffic.where(F.col("log_date").isin(*days)), bundle))
         for day in days:
             files.touch(spark, marker(day))
 
-    logged_days = sorted(row.log_date for row in traffic.select("log_date").distinct().collect())
-    pending = [day for day in logged_days if not files.exists(spark, marker(day))]
-    log.info("rescoring %d of %d days", len(pending), len(logged_days))
+    pending = [day for day in sorted(seals) if not files.exists(spark, marker(day))]
+    log.info("rescoring %d of %d days", len(pending), len(seals))
     concurrently(spark, *[partial(commit, days) for days in batched(pending, DAYS_PER_COMMIT)])
-    return output.read(dict(rescored.dtypes), logged_days)
+    return output.read(dict(rescored.dtypes), sorted(seals))
 
 
 def _store_summary(scored: DataFrame, key: str, output_path: str) -> None:

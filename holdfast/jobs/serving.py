@@ -1,10 +1,13 @@
 """Answering, validating and logging stored scoring requests in bulk."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.vectors import aligned_vector
 from holdfast.operators import requests as calls
+from holdfast.operators.metrics import REPORT_METRICS
 from holdfast.operators.scoring import Scorer
 from holdfast.schema import FEATURES
 from holdfast.session import concurrently, materialize
@@ -20,6 +23,21 @@ def answer_requests(requests: DataFrame, model: Scorer, output_path: str) -> Dat
     return answered.drop("log_date", "error")
 
 
+def answer_typed_requests(
+    requests: DataFrame, model: Scorer, metrics: Mapping[str, float | None], output_path: str
+) -> DataFrame:
+    """Write one JSON response per call of the typed interface, by day received, and return the answers by vector.
+
+    Fails before any call is read if the model has no feature names or ``metrics`` for its health answer.
+    """
+    if not model.feature_names or metrics.get("accuracy") is None or REPORT_METRICS.keys() - metrics.keys():
+        raise LookupError("the typed interface needs the model's feature names and its seven metrics")
+    answered = materialize(calls.typed_answers(calls.validate(requests, len(model.feature_names)), model, metrics))
+    responses = by_folder(calls.typed_responses(answered), ["log_date"])
+    folder_writer(responses, "log_date").json(f"{output_path}/responses")
+    return answered.drop("log_date")
+
+
 def validate_requests(requests: DataFrame, output_path: str) -> DataFrame:
     """Store the accepted calls for predictions with typed vectors, and quarantine the refused calls."""
     judged = materialize(calls.validate(requests))

@@ -109,19 +109,44 @@ def all_statistics(points: DataFrame, period_seconds: int = HOUR) -> DataFrame:
 
 def rule_statistics(points: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """``point_count`` and ``statistic_value`` for each series and period with points, as its rule asks."""
-    keys, value = [*SERIES, "period_no"], F.col("metric_value")
-    parts = []
+    return statistics_of(point_summaries(points, rules), rules)
+
+
+def point_summaries(points: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each watched point as a summary of one: its period, ``count``, ``min``, ``max`` and ``sum``.
+
+    Summaries that agree in series, period and ``kept_value`` can be combined by ``merged_summaries``. That
+    value is the point's own under a percentile rule, and the same for all points under any other.
+    """
+    watched = watched_points(points, rules)
+    value, number = F.col("metric_value"), period_number(F.col("measured_at"), _period_seconds(rules))
+    return watched.select(
+        *SERIES,
+        number.alias("period_no"),
+        _start_of(number, rules).alias("period_start"),
+        per_rule(rules, lambda rule: 0.0 if rule.quantile is None else value).alias("kept_value"),
+        F.lit(1).alias("count"),
+        *[value.alias(name) for name in ("min", "max", "sum")],
+    )
+
+
+def merged_summaries() -> dict[str, Column]:
+    """The aggregates that combine summaries, under their names."""
+    merges = {"count": F.sum, "min": F.min, "max": F.max, "sum": F.sum}
+    return {name: merge(name).alias(name) for name, merge in merges.items()}
+
+
+def statistics_of(summaries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``rule_statistics`` from summaries of points, whether or not these have been combined."""
+    keys, parts = [*SERIES, "period_no"], []
     for quantile in dict.fromkeys(rule.quantile for rule in rules):
         alike = [rule for rule in rules if rule.quantile == quantile]
-        numbered = watched_points(watched_points(points, rules), alike).withColumn(
-            "period_no", period_number(F.col("measured_at"), _period_seconds(alike))
-        )
+        own = summaries.where(F.col("metric_name").isin([rule.metric_name for rule in alike]))
         if quantile is None:
-            plain = [F.expr(f"{name}(metric_value) as {name}") for name in ("count", "min", "max", "sum")]
-            periods = numbered.groupBy(*keys).agg(*plain).withColumn("mean", _mean())
+            periods = own.groupBy(*keys).agg(*merged_summaries().values()).withColumn("mean", _mean())
             statistic = per_rule(alike, lambda rule: F.col(_PLAIN_STATISTICS[rule.statistic]).cast("double"))
         else:
-            periods, statistic = describe(numbered, keys, value, quantile), F.col("quantile")
+            periods, statistic = describe(own, keys, F.col("kept_value"), quantile, F.col("count")), F.col("quantile")
         parts.append(periods.select(*keys, F.col("count").alias("point_count"), statistic.alias("statistic_value")))
     return reduce(DataFrame.unionByName, parts).withColumn("period_start", _start_of(F.col("period_no"), rules))
 

@@ -14,7 +14,7 @@ from holdfast.functions.risk import predicted_churn
 from holdfast.functions.vectors import aligned_vector
 from holdfast.operators.metrics import evaluate
 from holdfast.operators.tree_walk import Tree, leaf_sum, running_leaf_sums
-from holdfast.schema import FEATURES, LABEL, PROBABILITY
+from holdfast.schema import FEATURES, LABEL, PROBABILITY, require_columns
 from holdfast.session import materialize_and_measure
 
 BUNDLES_PER_SCAN = 16
@@ -67,7 +67,10 @@ class Bundle:
 
     def score(self, rows: DataFrame, vector: Column | None = None, output: str = PROBABILITY) -> DataFrame:
         """Add the probability of ``vector``, by default made of the rows' feature columns."""
-        vector = aligned_vector(self.feature_names) if vector is None else vector
+        if vector is None:
+            standard = [name for name in self.feature_names if name in FEATURES]
+            require_columns(rows.columns, standard, "the table to score")
+            vector = aligned_vector(self.feature_names, rows.columns)
         return rows.withColumn(output, self.probability(vector))
 
 

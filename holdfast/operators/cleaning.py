@@ -1,5 +1,6 @@
 """From raw customer rows to the numbers that the model takes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -10,12 +11,13 @@ from holdfast.functions.numbers import parse_number
 from holdfast.functions.text import strict_label
 from holdfast.operators.encoding import Encoder, fit_dictionary
 from holdfast.operators.ordered import describe
-from holdfast.schema import FEATURES, LABEL, NUMERIC, require_columns
+from holdfast.schema import CATEGORIES, FEATURES, LABEL, NUMERIC, require_columns
 from holdfast.session import concurrently
 
 CHARGES = "total_charges"
 PREVIEW_ROWS = 8
 
+_INDISPENSABLE = ("customer_id", CHARGES, LABEL)
 _NO_CATEGORIES = ("customer_id", *NUMERIC, LABEL)
 
 # The approximate median's rank is off by at most the row count divided by this.
@@ -38,7 +40,7 @@ def fill_charges(export: DataFrame, fill: float | None) -> DataFrame:
 
 def clean_export(export: DataFrame, fill: float | None) -> DataFrame:
     """The export without the customer id, with numeric total charges and a 0/1 label."""
-    require_columns(export.columns, ["customer_id", CHARGES, LABEL], "the export")
+    require_columns(export.columns, _INDISPENSABLE, "the export")
     cleaned = fill_charges(export, fill).drop("customer_id")
     others = [name for name in cleaned.columns if name != LABEL]
     return cleaned.select(*others, strict_label(F.col(LABEL)).alias(LABEL))
@@ -67,6 +69,7 @@ class Preparation:
     @classmethod
     def fit(cls, export: DataFrame) -> "Preparation":
         """Learn the median of the total charges, and codes for the export's other text features."""
+        require_columns(export.columns, _INDISPENSABLE, "the export")
         texts = [name for name, sql_type in export.dtypes if sql_type == "string" and name not in _NO_CATEGORIES]
         fits = partial(fit_dictionary, export, texts), partial(median_charges, export)
         return cls(texts, *concurrently(export.sparkSession, *fits))
@@ -79,24 +82,28 @@ class Preparation:
         """The processed table: ``row_id``, numeric features and the label."""
         return self._encoder.encode(clean_export(export, self.median_charges).drop("charges_filled"))
 
-    def for_scoring(self, uploads: DataFrame, missing: float | None = 0.0) -> DataFrame:
+    def for_scoring(
+        self, uploads: DataFrame, missing: float | None = 0.0, features: Sequence[str] = FEATURES
+    ) -> DataFrame:
         """Uploaded rows with numeric features, unusable numbers as ``missing``. No row depends on another."""
-        encoded = self._encoder.encode(_with_all_features(uploads))
-        return encoded.withColumns(_numeric_features(F.lit(self.median_charges), missing))
+        encoded = self._encoder.encode(_with_columns(uploads, [*features, *self.categories]))
+        return encoded.withColumns(_numbers(features, self.categories, F.lit(self.median_charges), missing))
 
 
-def prepare_each_upload(uploads: DataFrame) -> DataFrame:
+def prepare_each_upload(
+    uploads: DataFrame, features: Sequence[str] = FEATURES, categories: Sequence[str] = CATEGORIES
+) -> DataFrame:
     """Uploaded rows with numeric features, with codes and median learned from each upload alone."""
-    uploads = _with_all_features(uploads)
+    uploads = _with_columns(uploads, [*features, *categories, CHARGES])
     scope = ["upload_id"]
     dictionary, charges = concurrently(
         uploads.sparkSession,
-        lambda: fit_dictionary(uploads, scope=scope),
+        lambda: fit_dictionary(uploads, categories, scope),
         lambda: describe(uploads, scope, parse_number(F.col(CHARGES)), 0.5),
     )
     medians = charges.select(*scope, F.col("quantile").alias("_median"))
-    encoded = Encoder(dictionary, scope=scope, per_scope=medians).encode(uploads)
-    return encoded.withColumns(_numeric_features(F.col("_median"), 0.0)).drop("_median")
+    encoded = Encoder(dictionary, categories, scope, per_scope=medians).encode(uploads)
+    return encoded.withColumns(_numbers(features, categories, F.col("_median"), 0.0)).drop("_median")
 
 
 def preview(uploads: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -109,11 +116,15 @@ def preview(uploads: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return numbered.where(F.col("preview_no") <= rows).join(sizes, "upload_id")
 
 
-def _with_all_features(uploads: DataFrame) -> DataFrame:
-    return uploads.withColumns({name: F.lit(None).cast("string") for name in FEATURES if name not in uploads.columns})
+def _with_columns(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
+    return uploads.withColumns({name: F.lit(None).cast("string") for name in names if name not in uploads.columns})
 
 
-def _numeric_features(median: Column, missing: float | None) -> dict[str, Column]:
-    numbers = {name: parse_number(F.col(name)) for name in NUMERIC}
-    numbers[CHARGES] = F.coalesce(numbers[CHARGES], median)
-    return {name: F.coalesce(number, F.lit(missing)) for name, number in numbers.items()}
+def _numbers(
+    features: Sequence[str], categories: Sequence[str], median: Column, missing: float | None
+) -> dict[str, Column]:
+    def number(name: str) -> Column:
+        fills = [median, F.lit(missing)] if name == CHARGES else [F.lit(missing)]
+        return F.coalesce(parse_number(F.col(name)), *fills)
+
+    return {name: number(name) for name in features if name not in categories}

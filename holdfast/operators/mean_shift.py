@@ -123,7 +123,8 @@ def alert_messages(days: DataFrame, report_path: Column | None = None) -> DataFr
 def stand_in_day(baseline: DataFrame) -> DataFrame:
     """A baseline sample with drift put into it, to exercise monitoring when a day has no log."""
     sample = seeded_sample(baseline, STAND_IN_ROWS)
-    return sample.withColumn("tenure", F.col("tenure") * STAND_IN_TENURE_FACTOR)
+    stretched = {"tenure": F.col("tenure") * STAND_IN_TENURE_FACTOR} if "tenure" in baseline.columns else {}
+    return sample.withColumns(stretched)
 
 
 def _numeric(rows: DataFrame, features: Sequence[str], source: str) -> list[str]:

@@ -62,13 +62,14 @@ def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: st
     return counted.withColumnRenamed("_row_before", name).drop("_row", "_row_total")
 
 
-def describe(df: DataFrame, keys: Sequence[str], value: Column, share: float) -> DataFrame:
+def describe(df: DataFrame, keys: Sequence[str], value: Column, share: float, weight: Column | int = 1) -> DataFrame:
     """Per group, the ``count``, ``min``, ``max``, ``sum`` and exact ``quantile`` of the non-null values.
 
     The quantile is interpolated linearly at position ``share * (count - 1)`` of the sorted values.
+    A row counts as ``weight`` values.
     """
-    values = df.select(*keys, value.alias("value")).where(F.isnotnull("value"))
-    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("rows"))
+    values = df.select(*keys, value.alias("value"), F.lit(weight).alias("rows")).where(F.isnotnull("value"))
+    counts = values.groupBy(*keys, "value").agg(F.sum("rows").alias("rows"))
     position = (F.col("rows_total") - 1) * share
     groups = (
         accumulate(counts, keys, ["value"], sums=["rows"])

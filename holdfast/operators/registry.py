@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.periods import from_epoch_seconds
+from holdfast.functions.text import confined_path
 from holdfast.operators.joins import Lookup
 from holdfast.operators.metrics import PROMOTION_GATE
 from holdfast.operators.ordered import accumulate
 from holdfast.operators.tracking import ARTIFACTS, HEADLINE_METRICS, by_recency, gate_reports, run_facts
 
-PENDING_APPROVAL = "PendingManualApproval"
+PENDING_APPROVAL, APPROVED, REJECTED = "PendingManualApproval", "Approved", "Rejected"
+VERSION = ["model_name", "version_no"]
+DECISIONS = {"model_name": "string", "version_no": "bigint", "decision": "string"}
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:
@@ -42,7 +45,8 @@ def release_folders(promoted: DataFrame) -> DataFrame:
     """Add each run's ``timestamp`` (its end, as yyyyMMdd_HHmmss in UTC) and the ``path`` to publish it under."""
     ended = from_epoch_seconds(F.floor(F.col("end_ms") / 1000))
     stamped = promoted.withColumn("timestamp", F.translate(ended.cast("string"), " -:", "_"))
-    return stamped.withColumn("path", F.format_string("%s/models/%s_%s", "experiment_name", "timestamp", "run_id"))
+    path = F.format_string("%s/models/%s_%s", "experiment_name", "timestamp", "run_id")
+    return stamped.withColumn("path", confined_path(path))
 
 
 def latest_releases(releases: DataFrame) -> DataFrame:
@@ -56,6 +60,7 @@ def release_files(releases: DataFrame, run_files: DataFrame) -> DataFrame:
     """The artifacts of each release, with their ``target_path``, size and whether the release is the latest."""
     latest = latest_releases(releases).select("run_id", F.lit(True).alias("is_latest"))
     artifacts = run_files.where(F.col("file_path").startswith(ARTIFACTS))
+    target = F.concat_ws("/", "path", F.substr("file_path", F.lit(len(ARTIFACTS) + 1)))
     return (
         Lookup(releases.join(latest, "run_id", "left"), ["run_id"])
         .attach(artifacts, "inner")
@@ -63,7 +68,7 @@ def release_files(releases: DataFrame, run_files: DataFrame) -> DataFrame:
             "run_id",
             "file_path",
             "experiment_name",
-            F.concat_ws("/", "path", F.substr("file_path", F.lit(len(ARTIFACTS) + 1))).alias("target_path"),
+            confined_path(target).alias("target_path"),
             F.octet_length("file_text").cast("bigint").alias("byte_count"),
             F.isnotnull("is_latest").alias("is_latest"),
             "file_text",
@@ -94,3 +99,42 @@ def audit_versions(
         .otherwise("ok")
     )
     return evidence.attach(versions).select("model_name", "version_no", "run_id", "accuracy", finding.alias("finding"))
+
+
+def screen_decisions(decisions: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row per version that has manual decisions, with its ``decision`` or the ``reason`` for refusing them."""
+    known = F.col("decision").isin("approve", "reject").eqNullSafe(True)
+    wishes = decisions.groupBy(*VERSION).agg(
+        F.min("decision").alias("decision"), F.max("decision").alias("other"), F.bool_and(known).alias("is_known")
+    )
+    reason = (
+        F.when(F.isnull("is_pending"), "unknown_version")
+        .when(~F.col("is_pending"), "not_pending")
+        .when(~F.col("is_known"), "unknown_decision")
+        .when(F.col("decision") != F.col("other"), "conflicting_decisions")
+    )
+    states = versions.select(*VERSION, F.col("approval_status").eqNullSafe(PENDING_APPROVAL).alias("is_pending"))
+    return wishes.join(states, VERSION, "left").select(*VERSION, "decision", reason.alias("reason"))
+
+
+def decide_versions(versions: DataFrame, findings: DataFrame, screened: DataFrame) -> DataFrame:
+    """All versions with their ``previous_status`` and the status that a manual decision, or else the audit, gives.
+
+    Only pending versions change. One whose manual decisions were refused stays pending in this run.
+    """
+    by_hand = F.when(F.isnotnull("reason"), PENDING_APPROVAL).when(F.col("decision") == "approve", APPROVED)
+    by_hand = by_hand.when(F.col("decision") == "reject", REJECTED)
+    by_audit = F.when(F.col("finding") == "ok", APPROVED).when(F.col("finding") == "below_gate", REJECTED)
+    before = F.col("approval_status")
+    after = F.coalesce(F.when(before == PENDING_APPROVAL, F.coalesce(by_hand, by_audit)), before)
+    judged = versions.join(findings.select(*VERSION, "finding"), VERSION, "left").join(screened, VERSION, "left")
+    statuses = before.alias("previous_status"), after.alias("approval_status")
+    return judged.select(*VERSION, "run_id", "created_ms", *statuses)
+
+
+def mark_deployments(versions: DataFrame) -> DataFrame:
+    """Add ``to_deploy``, which is true for each model's highest approved version."""
+    approved = versions.where(F.col("approval_status") == APPROVED)
+    highest = Lookup(approved.groupBy("model_name").agg(F.max("version_no").alias("highest")), ["model_name"])
+    marked = highest.attach(versions).withColumn("to_deploy", F.col("version_no").eqNullSafe(F.col("highest")))
+    return marked.drop("highest")

@@ -4,6 +4,7 @@ There are two interfaces. The gateway looks only at method and payload. The type
 by route, and tells malformed requests from well-formed ones that the model cannot take.
 """
 
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,23 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.documents import elements, json_numbers, members, parse_json
 from holdfast.functions.vectors import all_finite
+from holdfast.operators.metrics import REPORT_METRICS
 from holdfast.operators.scoring import Scorer, with_verdict
 from holdfast.schema import FEATURES, PROBABILITY
+from holdfast.session import allow_repeated_json_members
 
 OK, BAD_REQUEST, NOT_FOUND, WRONG_METHOD, MALFORMED, FAILED = 200, 400, 404, 405, 422, 500
 
 # The routes of the typed interface and the method that each takes.
 ROUTES = {"/health": "GET", "/features": "GET", "/predict": "POST", "/predict/batch": "POST"}
 
+_TYPED_ERRORS = {
+    BAD_REQUEST: "expected one or more vectors of the model's width",
+    NOT_FOUND: "there is no such route",
+    WRONG_METHOD: "the route does not take this method",
+    MALFORMED: "the payload does not hold the numbers that the route asks for",
+}
+
 ANSWER = ("predicted_churn", PROBABILITY, "decision_label")
 _OUTCOME = ("log_date", "request_kind", "status_code", "error")
 
@@ -128,9 +138,63 @@ def responses(answered: DataFrame, model: Scorer) -> DataFrame:
     return requests.select("request_id", "log_date", "status_code", body.alias("body"))
 
 
+def typed_answers(judged: DataFrame, model: Scorer, metrics: Mapping[str, float | None]) -> DataFrame:
+    """For calls that went through ``validate``: one row per scored vector, or one with ``instance_no`` 0.
+
+    Calls for the feature names or the model's health carry those. Fields that do not apply are null.
+    """
+    accepted = F.col("status_code") == OK
+    exploded = judged.select(
+        "request_id",
+        F.col("received_at").cast("date").alias("log_date"),
+        "route",
+        "status_code",
+        F.posexplode_outer(F.when(accepted, F.col("vectors"))).alias("index", "vector"),
+    )
+
+    def only_on(route: str, value: Any) -> Column:
+        return F.when(accepted & (F.col("route") == route), F.lit(value))
+
+    return with_verdict(exploded, model, F.col("vector")).select(
+        "request_id",
+        F.expr("coalesce(index + 1, 0) as instance_no"),
+        "log_date",
+        "route",
+        "status_code",
+        "predicted_churn",
+        PROBABILITY,
+        only_on("/predict", F.col("decision_label")).alias("decision_label"),
+        only_on("/features", list(model.feature_names)).alias("feature_names"),
+        only_on("/health", True).alias("model_loaded"),
+        *[only_on("/health", metrics[name]).cast("double").alias(column) for name, column in REPORT_METRICS.items()],
+    )
+
+
+def typed_responses(answered: DataFrame) -> DataFrame:
+    """The ``body`` that goes back for each call in ``typed_answers``, with its predictions in input order."""
+    prediction = F.expr(f"struct(predicted_churn as churn, {PROBABILITY}, decision_label as label)")
+    in_order = F.sort_array(F.collect_list(F.struct("instance_no", prediction.alias("prediction"))))
+    about_call = [name for name in answered.columns if name not in ("instance_no", *ANSWER)]
+    calls = answered.groupBy(*about_call).agg(in_order["prediction"].alias("predictions"))
+    status, route, healthy = F.col("status_code"), F.col("route"), F.col("model_loaded")
+    single = F.when(route == "/predict", F.col("predictions")[0])
+    metrics = F.struct(*[F.col(column).alias(name) for name, column in REPORT_METRICS.items()])
+    body = F.struct(
+        F.when(healthy, "ok").alias("status"),
+        healthy,
+        F.when(healthy, metrics).alias("metrics"),
+        "feature_names",
+        *[single[name].alias(name) for name in ("churn", PROBABILITY, "label")],
+        F.when((status == OK) & (route == "/predict/batch"), F.col("predictions")).alias("predictions"),
+        F.coalesce(*[F.when(status == code, message) for code, message in _TYPED_ERRORS.items()]).alias("error"),
+    )
+    return calls.select("request_id", "log_date", status, body.alias("body"))
+
+
 def _with_body(requests: DataFrame) -> DataFrame:
     """Drop redelivered copies, then parse: ``document`` is any JSON value, ``body`` only an object."""
-    document = parse_json(requests.sparkSession, F.col("payload"))
+    allow_repeated_json_members(requests.sparkSession)
+    document = parse_json(F.col("payload"))
     return requests.distinct().withColumn("document", document).withColumn("body", members(F.col("document")))
 
 

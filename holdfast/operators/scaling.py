@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
-from holdfast.operators.features import COUNT, MEAN, POPULATION_STD, feature_statistics
+from holdfast.operators.features import COUNT, MEAN, POPULATION_STD, ROWS, feature_statistics
 from holdfast.schema import FEATURES
 
 
-def scaler_table(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def scaler_table(rows: DataFrame, features: Sequence[str] = FEATURES, **further: str) -> DataFrame:
     """Mean and population deviation of each feature. A constant or empty feature is scaled by 1."""
-    moments = feature_statistics(rows, features, value_count=COUNT, mean_value=MEAN, std_value=POPULATION_STD)
+    statistics = {"value_count": COUNT, "mean_value": MEAN, "std_value": POPULATION_STD, **further}
+    moments = feature_statistics(rows, features, **statistics)
     return moments.withColumn("scale_value", F.when(F.col("std_value") > 0, F.col("std_value")).otherwise(1.0))
 
 
@@ -28,13 +29,14 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "Scaler":
         """Fit on the finite values of ``rows``."""
-        return cls.from_table(scaler_table(rows, features))
+        return cls.fit_and_count(rows, features)[0]
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Scaler":
-        """From the result of ``scaler_table``, which has one row per feature."""
-        rows = sorted(table.collect(), key=lambda row: row.feature_no)
-        return cls(*([row[column] for row in rows] for column in ("feature_name", "mean_value", "scale_value")))
+    def fit_and_count(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> tuple["Scaler", int]:
+        """Fit, and count the rows in the same pass."""
+        table = sorted(scaler_table(rows, features, row_count=ROWS).collect(), key=lambda row: row.feature_no)
+        columns = ([row[column] for row in table] for column in ("feature_name", "mean_value", "scale_value"))
+        return cls(*columns), table[0].row_count if table else 0
 
     def standardise(self, vector: Column, ceiling: float | None = None) -> Column:
         """The scaled vector, null where the input is missing or the feature had no values to fit.

@@ -13,7 +13,7 @@ from holdfast.operators.cleaning import Preparation, prepare_each_upload
 from holdfast.operators.joins import Lookup
 from holdfast.operators.metrics import CONFUSION, confusion
 from holdfast.operators.splitting import SEED
-from holdfast.schema import FEATURES, LABEL, PROBABILITY, quoted
+from holdfast.schema import CATEGORIES, FEATURES, LABEL, PROBABILITY, quoted
 from holdfast.session import materialize
 
 RESULTS = ("predicted_churn", PROBABILITY, "risk_tier")
@@ -39,15 +39,21 @@ def with_verdict(rows: DataFrame, model: Scorer, vector: Column | None = None) -
     return model.score(rows, vector).withColumns(verdict(F.col(PROBABILITY)))
 
 
-def score_uploads(uploads: DataFrame, model: Scorer, preparation: Preparation | None = None) -> DataFrame:
-    """The raw rows, unchanged, with their results.
+def score_uploads(
+    uploads: DataFrame, model: Scorer, preparation: Preparation | None = None, categories: Sequence[str] = CATEGORIES
+) -> DataFrame:
+    """The raw rows, unchanged, with their results on the model's own features.
 
-    Without a frozen ``preparation``, codes and median are learned from each upload itself.
+    Without a frozen ``preparation``, the median and the codes of the ``categories`` are learned from
+    each upload itself.
     """
     kept = [quoted(name) for name in uploads.columns if name not in RESULTS]
-    features = [name for name in FEATURES if name in uploads.columns]
-    rows = uploads.select("upload_id", *features, F.struct(*kept).alias("_raw"))
-    prepared = preparation.for_scoring(rows, model.missing_number) if preparation else prepare_each_upload(rows)
+    present = [name for name in model.feature_names if name in uploads.columns]
+    rows = uploads.select("upload_id", *present, F.struct(*kept).alias("_raw"))
+    if preparation:
+        prepared = preparation.for_scoring(rows, model.missing_number, model.feature_names)
+    else:
+        prepared = prepare_each_upload(rows, model.feature_names, categories)
     return with_verdict(prepared, model).select("_raw.*", *RESULTS)
 
 
@@ -101,7 +107,7 @@ def score_numeric_files(lines: DataFrame, model: Scorer) -> tuple[DataFrame, Dat
 def score_typed_entries(entries: DataFrame, model: Scorer) -> DataFrame:
     """Add ``outcome`` and ``vector_width`` to hand-typed vectors, and results to those that fit."""
     vector, width = F.col("vector"), F.col("vector_width")
-    parsed = entries.withColumn("vector", typed_numbers(entries.sparkSession, F.col("line_text")))
+    parsed = entries.withColumn("vector", typed_numbers(F.col("line_text")))
     measured = parsed.withColumn("vector_width", F.when(all_finite(vector), F.size(vector)))
     fits = width == len(model.feature_names)
     outcome = F.when(fits, "scored").when(~fits, "wrong_width").otherwise("invalid")

@@ -11,6 +11,7 @@ from holdfast.functions.numbers import parse_number
 from holdfast.functions.text import strip
 from holdfast.operators.metrics import PROMOTION_GATE
 from holdfast.operators.ordered import with_rank
+from holdfast.session import allow_repeated_json_members
 
 # Where things lie among a run's files.
 PARAMS, METRICS, ARTIFACTS = "params/", "metrics/", "artifacts/"
@@ -122,7 +123,8 @@ def by_recency(runs: DataFrame) -> DataFrame:
 
 
 def _reports(run_files: DataFrame) -> DataFrame:
-    report = parse_json(run_files.sparkSession, F.col("file_text"))
+    allow_repeated_json_members(run_files.sparkSession)
+    report = parse_json(F.col("file_text"))
     return run_files.where(F.col("file_path") == REPORT_FILE).select("run_id", report.alias("report"))
 
 

@@ -56,6 +56,23 @@ def register_promoted_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return registration.register_promoted(_runs(spark, sf_dir), _files(spark, sf_dir), _working_registry(spark, sf_dir))
 
 
+def decide_pending_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The registry after the audit has approved or rejected its pending versions, with what to deploy."""
+    store, folder = _working_registry(spark, sf_dir), scratch_folder(spark, "decisions")
+    return registration.decide_pending(_runs(spark, sf_dir), _files(spark, sf_dir), store, folder)
+
+
+def import_run_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The runs of a store of plain files, as read back from the tables that they were loaded into."""
+    return registration.import_runs(read_table(spark, sf_dir, "store_files"), scratch_folder(spark, "imported-runs"))
+
+
+def import_registry_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The model versions of a store of plain files, each linked to its run and experiment."""
+    folder, store_files = scratch_folder(spark, "imported-registry"), read_table(spark, sf_dir, "store_files")
+    return registration.import_versions(store_files, Registry(spark, f"{folder}/registry"), folder)
+
+
 def model_health_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every model's latest version, whether its files are there, and its logged quality."""
     return registry.model_health(read_table(spark, sf_dir, "model_versions"), _files(spark, sf_dir))

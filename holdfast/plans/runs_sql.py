@@ -67,9 +67,11 @@ left join (select run_id, {each("max(file_text) filter (file_path = 'params/{0}'
 left join {_LATEST_METRICS} using (run_id)
 where lifecycle_stage = 'active'"""
 
+_FOLDER = "if(experiment_name = '..', '%2E%2E', experiment_name)"
+
 PUBLISHED_FILES = f"""
 select run_id, file_path, experiment_name,
-       experiment_name || '/models/' || strftime(epoch_ms(end_ms), '%Y%m%d_%H%M%S') || '_' || run_id || file_path[10:]
+       {_FOLDER} || '/models/' || strftime(epoch_ms(end_ms), '%Y%m%d_%H%M%S') || '_' || run_id || file_path[10:]
            as target_path,
        strlen(file_text) as byte_count, is_latest
 from (select *, row_number() over (partition by experiment_name order by end_ms desc, run_id) = 1 as is_latest
@@ -77,7 +79,7 @@ from (select *, row_number() over (partition by experiment_name order by end_ms
 join run_files using (run_id) where starts_with(file_path, 'artifacts/')"""
 
 LATEST_POINTERS = f"""
-select experiment_name, run_id, experiment_name || '/models/' || stamp || '_' || run_id as path, stamp as timestamp
+select experiment_name, run_id, {_FOLDER} || '/models/' || stamp || '_' || run_id as path, stamp as timestamp
 from (select *, strftime(epoch_ms(end_ms), '%Y%m%d_%H%M%S') as stamp from {_PROMOTED_RUNS})
 qualify row_number() over (partition by experiment_name order by end_ms desc, run_id) = 1"""
 
@@ -109,3 +111,59 @@ select model_name, version_no, run_id, accuracy,
        case when run_status is null then 'no_run' when run_status != 'FINISHED' then 'not_finished'
             when accuracy is null then 'no_report' when accuracy < 0.8 then 'below_gate' else 'ok' end as finding
 from model_versions left join training_runs using (run_id) left join ({GATE_RESULTS}) using (run_id)"""
+
+DECIDED_VERSIONS = f"""
+select *, approval_status is distinct from previous_status as decided,
+       version_no is not distinct from
+           max(version_no) filter (approval_status = 'Approved') over (partition by model_name) as to_deploy
+from (
+    select model_name, version_no, model_versions.run_id, approval_status as previous_status,
+           case when approval_status = 'PendingManualApproval' and finding = 'ok' then 'Approved'
+                when approval_status = 'PendingManualApproval' and finding = 'below_gate' then 'Rejected'
+                else approval_status end as approval_status
+    from model_versions join ({VERSION_FINDINGS}) using (model_name, version_no))"""
+
+
+def _field(name: str) -> str:
+    lines = f"list_filter(string_split(file_text, chr(10)), lambda line: starts_with(line, '{name}: '))"
+    value = f"trim({lines}[-1][{len(name) + 3}:], {BLANKS})"
+    return f"""(case when len({value}) > 1 and {value}[1] = chr(39) and {value}[-1] = chr(39)
+                     then replace({value}[2:-2], chr(39) || chr(39), chr(39))
+                     when {value} not in ('', 'null') then {value} end)"""
+
+
+def _integer(name: str) -> str:
+    return f"if(regexp_full_match({_field(name)}, '[0-9]{{1,18}}'), {_field(name)}, null)::bigint"
+
+
+_STORE = "(select string_split(store_path, '/') as names, file_text from store_files)"
+_OF_EXPERIMENTS = f"(select * from {_STORE} where regexp_full_match(names[1], '[0-9]+'))"
+
+IMPORTED_RUNS = f"""
+select * from (
+    select names[2] as run_id, experiment_name, {_field("run_name")} as run_name,
+           {_integer("start_time")} as start_ms, {_integer("end_time")} as end_ms,
+           ['RUNNING', 'SCHEDULED', 'FINISHED', 'FAILED', 'KILLED'][{_integer("status")}] as run_status,
+           {_field("lifecycle_stage")} as lifecycle_stage, files - 1 as file_count,
+           (bytes - strlen(file_text))::bigint as byte_count
+    from (select *, count(*) over folder as files, sum(strlen(file_text)) over folder as bytes
+          from {_OF_EXPERIMENTS} window folder as (partition by names[:2]))
+    join (select names[1] as experiment_id, {_field("name")} as experiment_name
+          from {_OF_EXPERIMENTS} where names[2:] = ['meta.yaml']) on names[1] = experiment_id
+    where regexp_full_match(names[2], '[0-9a-f]{{32}}') and names[3:] = ['meta.yaml'])
+where {each("{0} is not null", ("experiment_name", "start_ms", "run_status", "lifecycle_stage"), " and ")}"""
+
+IMPORTED_VERSIONS = f"""
+with described as (
+    select names[2] as model_name, names[3][9:]::bigint as version_no, {_integer("creation_timestamp")} as created_ms,
+           {_field("current_stage")} as current_stage, {_field("model_id")} as model_id, {_field("run_id")} as run_id
+    from {_STORE}
+    where names[1] = 'models' and regexp_full_match(names[3], 'version-[1-9][0-9]{{0,17}}')
+          and names[4:] = ['meta.yaml']),
+sources as (
+    select names[3] as model_id, min(nullif({_field("source_run_id")}, '')) as source_run_id
+    from {_OF_EXPERIMENTS} where names[2] = 'models' and names[4:] = ['meta.yaml'] group by all),
+linked as (
+    select described.* replace (coalesce(nullif(run_id, ''), source_run_id) as run_id)
+    from described left join sources using (model_id) where created_ms is not null)
+select linked.*, experiment_name from linked left join ({IMPORTED_RUNS}) using (run_id)"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs import scoring as jobs
 from holdfast.jobs import serving
+from holdfast.jobs.training import measure
 from holdfast.operators import scoring, traffic
 from holdfast.operators.cleaning import Preparation
 from holdfast.session import scratch_folder
@@ -52,6 +53,13 @@ def answer_gateway_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return serving.answer_requests(requests, served_bundle(spark, sf_dir), scratch_folder(spark, "gateway"))
 
 
+def answer_typed_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the typed interface answers to each stored call: predictions, feature names, or health with metrics."""
+    model, requests = served_bundle(spark, sf_dir), read_table(spark, sf_dir, "serving_requests")
+    _, metrics = measure(model.score(read_table(spark, sf_dir, "training_features")))
+    return serving.answer_typed_requests(requests, model, metrics, scratch_folder(spark, "typed-interface"))
+
+
 def validate_api_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The status that the typed scoring interface gives each stored call."""
     return serving.validate_requests(read_table(spark, sf_dir, "serving_requests"), scratch_folder(spark, "validation"))

@@ -10,6 +10,8 @@ from holdfast.plans.shared_sql import (
     EXPORT_MEDIAN,
     IS_PROBABILITY,
     LATEST_PREDICTIONS,
+    NEWEST_BUNDLE,
+    ROUNDED_METRICS,
     TIER,
     UPLOAD_FROZEN_CODES,
     UPLOADS_PREPARED_ALONE,
@@ -56,7 +58,7 @@ with recursive {SCORED_REQUESTS}
 select request_id, coalesce(instance_no, 0) as instance_no, request_kind, status_code, {VERDICT}, {DECISION}
 from {_DISPATCHED} left join scored using (request_id)"""
 
-INTERFACE_STATUSES = f"""
+_TYPED_CALLS = f"""(
 with calls as (
     select *, case when route in ('/health', '/features') then 'GET'
                    when route in ('/predict', '/predict/batch') then 'POST' end as expected_method,
@@ -71,8 +73,29 @@ select request_id, route,
        case when expected_method is null then 404 when http_method is distinct from expected_method then 405
             when http_method = 'GET' then 200 when vectors is null then 422
             when vector_count = 0 or bad_vectors > 0 then 400 else 200 end as status_code,
-       vector_count, bad_vectors
-from calls"""
+       vector_count, bad_vectors, vectors
+from calls)"""
+
+INTERFACE_STATUSES = f"select * exclude (vectors) from {_TYPED_CALLS}"
+
+_TYPED_VECTORS = f"""
+    select request_id, generate_subscripts(vectors, 1)::int as instance_no, unnest(vectors)::double[] as vector
+    from {_TYPED_CALLS} where status_code = 200"""
+
+_HEALTH = f"""(
+    with recursive {scored(f"select churn, {VECTOR} as vector from training_features")}
+    select true as model_loaded, {ROUNDED_METRICS} from {evaluated("scored", "bundle_id")})"""
+
+TYPED_ANSWERS = f"""
+select request_id, coalesce(instance_no, 0) as instance_no, route, status_code, predicted_churn, churn_probability,
+       if(route = '/predict', decision_label, null) as decision_label,
+       if(route = '/features' and status_code = 200, (select feature_names from {NEWEST_BUNDLE}), null)
+           as feature_names,
+       health.*
+from {_TYPED_CALLS}
+left join (with recursive {scored(_TYPED_VECTORS)}
+           select request_id, instance_no, {VERDICT}, {DECISION} from scored) using (request_id)
+left join {_HEALTH} as health on model_loaded = (route = '/health' and status_code = 200)"""
 
 _NUMERIC_LINES = f"""
     select *, if(bool_and(line_ok) over (partition by submission_id), cells, null) as vector from (

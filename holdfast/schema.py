@@ -1,5 +1,6 @@
 """The model's features and the declared layout of every table, as column name to SQL type."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 Layout = Mapping[str, str]
@@ -7,7 +8,7 @@ Layout = Mapping[str, str]
 LABEL = "churn"
 PROBABILITY = "churn_probability"
 
-# The model's inputs, in vector order.
+# The standard inputs of a model, in vector order. Jobs that read an export follow its own columns.
 FEATURES = (
     "gender",
     "senior_citizen",
@@ -123,16 +124,29 @@ TABLES: dict[str, Layout] = {
         "created_ms": "bigint",
         "approval_status": "string",
     },
+    "store_files": {"store_path": "string", "file_text": "string"},
 }
 
-# What training and evaluation read: a processed table with features of any numeric type.
-LABELLED: Layout = {"row_id": "bigint", **dict.fromkeys(FEATURES, "double"), LABEL: "int"}
-
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that the work cannot do without."""
 
 
+def features_of(columns: Iterable[str]) -> list[str]:
+    """The features among the columns of an export or a processed table, in their order."""
+    return [name for name in columns if name not in ("row_id", "customer_id", LABEL)]
+
+
+def column_names(header: Iterable[str], declared: Iterable[str]) -> list[str]:
+    """Names that match a declared one but for case and separators take it; others become plain identifiers."""
+
+    def bare(name: str) -> str:
+        return re.sub(r"[\W_]", "", name).lower()
+
+    known = {bare(name): name for name in declared}
+    return [known.get(bare(name), re.sub(r"\W+", "_", name.strip())) for name in header]
+
+
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -34,6 +34,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_repeated_json_members(spark: SparkSession) -> None:
+    """Let the last of repeated member names count in JSON, which Spark offers only as a session setting.
+
+    Work on requests and reports calls this as it begins. It is the one setting that the library changes.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may leave it unset."""
     context = spark.sparkContext

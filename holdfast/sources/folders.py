@@ -6,9 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import Lookup
 from holdfast.schema import Layout, ddl
-from holdfast.session import materialize_and_measure
 from holdfast.sources import files
 
 
@@ -60,25 +58,6 @@ class DayFolders:
         """Replace the days that occur in ``rows``."""
         folder_writer(by_folder(rows, [self.day_column]), self.day_column).parquet(self.path)
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch in a subfolder of each day. A replayed batch replaces its own."""
-        arranged = by_folder(rows, [self.day_column]).withColumn("batch_id", F.lit(batch_id))
-        folder_writer(arranged, self.day_column, "batch_id").parquet(self.path)
-
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> list[date]:
-        """Add the rows whose key is not yet stored under their day, and return the days concerned.
-
-        Only the keys of those days are read, and a small batch is matched against them without
-        shuffling them. Since any row that is already there is skipped, this absorbs both redelivered
-        rows and a write that is repeated after stopping halfway.
-        """
-        rows, days = materialize_and_measure(rows, F.collect_set(self.day_column))
-        if set(days).intersection(self.days()):
-            stored = self.read(dict(rows.dtypes), days).select(*key)
-            rows = rows.join(Lookup(rows.select(*key), key).attach(stored, "inner"), list(key), "left_anti")
-        by_folder(rows, [self.day_column]).write.parquet(self.path, "append", self.day_column)
-        return sorted(days)
-
 
 class BatchFolders:
     """An append-only Parquet table that a stream fills with one folder per batch."""

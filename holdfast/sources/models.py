@@ -1,6 +1,6 @@
 """Saving and loading fitted models. A save holds all that scoring needs and replaces an older one whole."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -14,6 +14,7 @@ from holdfast.operators.cleaning import Preparation
 from holdfast.operators.learners import BOOSTED, FOREST, Model, Settings
 from holdfast.operators.scaling import Scaler
 from holdfast.operators.scoring import Scorer
+from holdfast.schema import CATEGORIES
 from holdfast.session import concurrently
 from holdfast.sources import files
 from holdfast.sources.tables import read_declared, read_table
@@ -75,6 +76,11 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return Model(classifiers, scaler, settings)
 
 
+def load_metrics(spark: SparkSession, path: str) -> dict[str, float | None]:
+    """The metrics that were saved with the model at ``path``."""
+    return files.read_json(spark, f"{_complete_folder(spark, path, METRICS)}/{METRICS}")
+
+
 def load_preparation(spark: SparkSession, path: str) -> Preparation:
     """The category codes and fill value that were saved at ``path``, alone or with a model."""
     folder = _complete_folder(spark, path, DICTIONARY, PREPARATION)
@@ -82,6 +88,12 @@ def load_preparation(spark: SparkSession, path: str) -> Preparation:
     return Preparation(dictionary=spark.read.parquet(f"{folder}/{DICTIONARY}"), **details)
 
 
+def saved_categories(spark: SparkSession, path: str) -> Sequence[str]:
+    """The features that were text when the model at ``path`` was trained; the standard ones if it does not say."""
+    details = f"{model_folder(spark, path)}/{PREPARATION}"
+    return files.read_json(spark, details)["categories"] if files.exists(spark, details) else CATEGORIES
+
+
 def load_scorer(spark: SparkSession, path: str) -> Scorer:
     """What is at ``path``: a saved model, or a table of bundles, of which the newest is taken."""
     if not files.exists(spark, path):

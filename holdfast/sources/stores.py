@@ -68,7 +68,7 @@ class RunStore:
 
 
 class Registry:
-    """Model versions, in the layout of the ``model_versions`` table. Stored versions never change."""
+    """Model versions, in the layout of the ``model_versions`` table. Only a pending status ever changes."""
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         """Open the registry. One that does not exist yet starts with the ``initial`` versions."""
@@ -88,6 +88,14 @@ class Registry:
         self._table.upsert(added.withColumn("created_ms", F.lit(now_ms())).select(*TABLES["model_versions"]))
         return added
 
+    def take_over(self, versions: DataFrame) -> None:
+        """Add versions under the numbers that they already have, except where those are taken."""
+        self._table.insert_new(versions.select(*TABLES["model_versions"]))
+
+    def record_decisions(self, decided: DataFrame) -> None:
+        """Store, all or none, the new status of the given versions."""
+        self._table.upsert(decided.select(*TABLES["model_versions"]))
+
     def version_for(self, run_id: str, model_name: str, approval_status: str | None = None) -> int:
         """The version of one run, which is registered first if it has none."""
         run = {"run_id": run_id, "experiment_name": model_name}

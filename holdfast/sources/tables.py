@@ -7,14 +7,17 @@ from datetime import date
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import parse_number
 from holdfast.functions.periods import within
-from holdfast.schema import FEATURES, TABLES, Layout, ddl, require_columns
+from holdfast.operators.joins import Lookup
+from holdfast.operators.ordered import accumulate
+from holdfast.schema import FEATURES, LABEL, TABLES, Layout, column_names, ddl, features_of, quoted, require_columns
 from holdfast.session import concurrently, scratch_folder
 from holdfast.sources import files
-from holdfast.sources.csv_files import read_csv
+from holdfast.sources.csv_files import read_csv, sample_header
 from holdfast.sources.folders import DayFolders, empty_table
 from holdfast.sources.versioned import VersionedTable, is_versioned
 
@@ -31,27 +34,39 @@ def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[table])).parquet(table_path(tables_dir, table))
 
 
-def read_input(spark: SparkSession, path: str, layout: Layout, optional: Collection[str] = ()) -> DataFrame:
+def input_types(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """The columns of a job's input as they are named there, with their types unless it is CSV."""
+    if _holds_csv(spark, path):
+        return dict.fromkeys(sample_header(spark, path))
+    return dict(_read_columnar(spark, path).dtypes)
+
+
+def read_input(
+    spark: SparkSession, path: str, layout: Layout, optional: Collection[str] = (), *, single_line: bool = False
+) -> DataFrame:
     """The declared columns of a job's input, be it CSV, Parquet or a table that another job wrote.
 
     Fails if there is nothing at ``path``, or if a column that is not ``optional`` is missing.
     """
     if _holds_csv(spark, path):
-        return read_csv(spark, path, layout, optional)
-    rows = VersionedTable(spark, path).read() if is_versioned(spark, path) else spark.read.parquet(path)
-    require_columns(rows.columns, [name for name in layout if name not in optional], path)
-    present = [name for name in layout if name in rows.columns]
-    return rows.selectExpr(*[f"cast({name} as {layout[name]}) as {name}" for name in present])
+        return read_csv(spark, path, layout, optional, single_line=single_line)
+    rows = _read_columnar(spark, path)
+    stored = dict(zip(column_names(rows.columns, layout), rows.columns))
+    require_columns(stored, [name for name in layout if name not in optional], path)
+    present = [name for name in layout if name in stored]
+    return rows.selectExpr(*[f"cast({quoted(stored[name])} as {layout[name]}) as {quoted(name)}" for name in present])
 
 
-def read_numbered(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_numbered(spark: SparkSession, path: str, layout: Layout, *, single_line: bool = False) -> DataFrame:
     """A raw export or a processed table, ready to be read several times.
 
-    CSV is parsed only once, and rows are numbered if they come without a ``row_id``.
+    CSV is parsed only once. Rows that come without a ``row_id`` are numbered from 0 by file name and
+    position, which does not depend on how the files are split between tasks.
     """
-    rows = read_input(spark, path, layout, optional=["row_id"])
+    rows = read_input(spark, path, layout, optional=["row_id"], single_line=single_line)
     if "row_id" not in rows.columns:
-        return as_columnar(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"))
+        numbered = number_by_position(as_columnar(rows.select("*", *file_position())), "row_id")
+        return numbered.select("row_id", *map(quoted, rows.columns))
     return as_columnar(rows) if _holds_csv(spark, path) else rows
 
 
@@ -61,21 +76,77 @@ def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_numbered(spark, path, layout) if "row_id" in layout else read_input(spark, path, layout)
 
 
-def as_columnar(rows: DataFrame) -> DataFrame:
-    """A scratch Parquet copy, for wide rows of which later passes need only a few columns."""
+def read_export(spark: SparkSession, path: str, *, single_line: bool = False) -> DataFrame:
+    """A raw export with whatever feature columns it has, in its own order.
+
+    Standard columns have their declared types. A further one is a number if it is stored as one or,
+    in CSV, holds nothing but numbers and empty cells. Otherwise it is text.
+    """
+    declared, stored = TABLES["subscribers"], input_types(spark, path)
+    types = dict(zip(column_names(stored, declared), stored.values()))
+    layout = {name: declared.get(name, "double" if _is_numeric(kind) else "string") for name, kind in types.items()}
+    export = read_numbered(spark, path, layout, single_line=single_line)
+    untyped = {name: F.col(quoted(name)) for name, kind in types.items() if kind is None and name not in declared}
+    if not untyped:
+        return export
+    words = export.agg(*[F.count_if((cell != "") & parse_number(cell).isNull()) for cell in untyped.values()]).first()
+    return export.withColumns({name: parse_number(untyped[name]) for name, count in zip(untyped, words) if not count})
+
+
+def processed_layout(spark: SparkSession, path: str) -> Layout:
+    """The layout of a processed table: ``row_id``, its own features as numbers, and the label."""
+    names = column_names(input_types(spark, path), TABLES["subscribers"])
+    return {"row_id": "bigint", **dict.fromkeys(features_of(names), "double"), LABEL: "int"}
+
+
+def read_processed(spark: SparkSession, path: str) -> DataFrame:
+    """A processed table with whatever features it has, ready to be read several times."""
+    return read_numbered(spark, path, processed_layout(spark, path))
+
+
+def read_baseline(spark: SparkSession, path: str) -> DataFrame:
+    """Only the features of a processed table, for a single pass."""
+    return read_input(spark, path, dict.fromkeys(features_of(processed_layout(spark, path)), "double"))
+
+
+def file_position() -> list[Column]:
+    """Where a row stands in the files that are being scanned. Store these before calling ``number_by_position``."""
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_position"),
+    ]
+
+
+def number_by_position(rows: DataFrame, name: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each ``scope`` from 0 in file order. Only one row per split of a file is sorted.
+
+    Also adds ``_first``, the position of the first row of the same split.
+    """
+    key = ["_file", "_split"]
+    splits = rows.groupBy(*scope, *key).agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
+    starts = accumulate(splits, scope, key, sums=["_rows"]).select(*key, "_first", "_rows_before")
+    number = F.col("_rows_before") + F.col("_position") - F.col("_first")
+    return Lookup(starts, key).attach(rows, "inner").withColumn(name, number).drop("_rows_before")
+
+
+def as_columnar(rows: DataFrame, folder_per: str | None = None) -> DataFrame:
+    """A scratch Parquet copy, for wide rows of which later passes need only a few columns or one folder."""
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=folder_per)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def read_logged_features(spark: SparkSession, path: str, first: date | None, last: date | None) -> DataFrame:
+def read_logged_features(
+    spark: SparkSession, path: str, first: date | None, last: date | None, names: Sequence[str] = FEATURES
+) -> DataFrame:
     """``log_date`` and the features of the production log for a range of days.
 
     The log is a table with a ``log_date``, or has a folder per day: ``log_date=yyyy-MM-dd`` with
     Parquet files, or ``yyyy-MM-dd`` with CSV files. Only the wanted folders are opened, and each
     must have every feature.
     """
-    features = dict.fromkeys(FEATURES, "double")
+    features = dict.fromkeys(names, "double")
     layout = {"log_date": "date", **features}
 
     def read_day(day: date) -> DataFrame:
@@ -88,7 +159,7 @@ def read_logged_features(spark: SparkSession, path: str, first: date | None, las
     log = DayFolders(spark, path)
     if log.days() or files.first_file(spark, path, (".csv", ".parquet")) is None:
         days = log.days(first, last)
-        concurrently(spark, *[partial(_require_features, spark, log.folder(day)) for day in days])
+        concurrently(spark, *[partial(_require_features, spark, log.folder(day), names) for day in days])
         return log.read(layout, days)
     return read_input(spark, path, layout).where(within(F.col("log_date"), first, last))
 
@@ -105,6 +176,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def _read_columnar(spark: SparkSession, path: str) -> DataFrame:
+    return VersionedTable(spark, path).read() if is_versioned(spark, path) else spark.read.parquet(path)
+
+
+def _is_numeric(sql_type: str | None) -> bool:
+    return (sql_type or "").partition("(")[0] in ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+
+
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     sample = files.first_file(spark, path, (".csv", ".parquet"))
     if sample is None:
@@ -112,6 +191,6 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return sample.endswith(".csv")
 
 
-def _require_features(spark: SparkSession, folder: str) -> None:
+def _require_features(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
     if sample := files.first_file(spark, folder, (".parquet",)):
-        require_columns(spark.read.parquet(sample).columns, FEATURES, folder)
+        require_columns(spark.read.parquet(sample).columns, names, folder)

@@ -5,22 +5,22 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import unescape_path
-from holdfast.operators.joins import Lookup
+from holdfast.functions.text import confined_path, unescape_path
 from holdfast.sources import files
 
-# The run states that a file-based run store writes as numbers, from 1.
-RUN_STATES = ("RUNNING", "SCHEDULED", "FINISHED", "FAILED", "KILLED")
+# Every file costs a round trip to the store, so tasks are sized by their number of files.
+FILES_PER_TASK = 200
 
 
 def write_text_files(rows: DataFrame, root: str) -> int:
     """Store each ``file_text`` at ``root/target_path`` and return how many files had to be written.
 
     A file that already has its text is left alone, so repeating a task or the whole job is harmless.
-    Paths come from data, so ``..`` and ``%`` in them are escaped: nothing can land outside the root.
+    Paths come from data, so they pass through ``confined_path``: nothing can land outside the root.
+    Executors reach the store through Arrow, which takes its credentials from their environment.
     """
     # Hadoop and Arrow name the same object store differently.
     root_uri = files.absolute(rows.sparkSession, root).replace("s3a://", "s3://", 1)
@@ -41,39 +41,16 @@ def write_text_files(rows: DataFrame, root: str) -> int:
                 written += 1
         yield pa.record_batch({"written": [written]})
 
-    unambiguous = F.replace("target_path", F.lit("%"), F.lit("%25"))
-    path = F.regexp_replace(unambiguous, r"(?<![^/])\.(?=\.?(/|\z))", "%2E")
-    contents = rows.select(path.alias("path"), F.col("file_text").cast("binary").alias("content"))
+    count = rows.count()
+    tasks = max(1, min(count, rows.sparkSession.sparkContext.defaultParallelism), count // FILES_PER_TASK)
+    path, content = confined_path(F.col("target_path")), F.col("file_text").cast("binary")
+    contents = rows.select(path.alias("path"), content.alias("content")).repartition(tasks, "path")
     return contents.mapInArrow(write_missing, "written bigint").agg(F.sum("written")).first()[0] or 0
 
 
-def read_run_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The ``training_runs`` and ``run_files`` tables of a store laid out as ``root/experiment/run/file``.
-
-    Experiments and runs describe themselves in a flat ``meta.yaml``; run folders are named by 32 hex digits.
-    """
+def read_text_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` that is not empty, with its ``store_path`` from there and its ``file_text``."""
     texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
     depth = len([step for step in urlsplit(files.absolute(spark, root)).path.split("/") if step])
     relative = F.regexp_replace("_metadata.file_path", f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    steps = F.split(unescape_path(relative), "/", 3)
-    entries = texts.select(
-        *[F.get(steps, index).alias(name) for index, name in enumerate(("experiment_id", "run_id", "file_path"))],
-        F.col("value").alias("file_text"),
-    )
-
-    def field(name: str) -> Column:
-        return F.nullif(F.regexp_extract("file_text", f"""(?m)^{name}: (['"]?)(.*)\\1$""", 2), F.lit(""))
-
-    of_runs = entries.where(F.col("run_id").rlike("^[0-9a-f]{32}$") & F.isnotnull("file_path"))
-    experiments = entries.where("run_id = 'meta.yaml'").select("experiment_id", field("name").alias("experiment_name"))
-    described = Lookup(experiments, ["experiment_id"]).attach(of_runs.where("file_path = 'meta.yaml'"))
-    runs = described.select(
-        "run_id",
-        F.coalesce("experiment_name", "experiment_id").alias("experiment_name"),
-        field("run_name").alias("run_name"),
-        field("start_time").try_cast("bigint").alias("start_ms"),
-        field("end_time").try_cast("bigint").alias("end_ms"),
-        F.get(F.lit(list(RUN_STATES)), field("status").try_cast("int") - 1).alias("run_status"),
-        field("lifecycle_stage").alias("lifecycle_stage"),
-    )
-    return runs, of_runs.where("file_path != 'meta.yaml'").drop("experiment_id")
+    return texts.select(unescape_path(relative).alias("store_path"), F.col("value").alias("file_text"))

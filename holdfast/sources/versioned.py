@@ -2,7 +2,7 @@
 
 Every write goes to a new folder. It counts only once a numbered manifest names it, so a stopped
 job leaves the previous version in place and readers never meet a half-written one. Nothing is
-deleted: folders that the newest manifest does not name can be expired at leisure.
+deleted: older manifests, and folders that the newest does not name, can be expired at leisure.
 """
 
 import uuid
@@ -21,6 +21,8 @@ _WITHDRAWN = "_withdrawn"
 
 # Upserts are kept as separate folders until there are this many. The newer ones are then merged.
 MAX_LIVE_FOLDERS = 16
+# Manifests are filed in folders of this many, so that opening a table never lists its whole history.
+MANIFESTS_PER_FOLDER = 256
 
 
 def is_versioned(spark: SparkSession, path: str) -> bool:
@@ -34,9 +36,8 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        names = files.children(spark, f"{path}/{_MANIFESTS}")
-        self._number = int(names[-1].removesuffix(".json")) if names else 0
-        self.manifest = files.read_json(spark, self._manifest_path(self._number)) if names else {"folders": []}
+        self._number = self._newest_number()
+        self.manifest = files.read_json(spark, self._manifest_path(self._number)) if self._number else {"folders": []}
 
     @property
     def folders(self) -> list[str]:
@@ -55,7 +56,13 @@ class Versions:
         self.manifest = manifest
 
     def _manifest_path(self, number: int) -> str:
-        return f"{self.path}/{_MANIFESTS}/{number:010d}.json"
+        return f"{self.path}/{_MANIFESTS}/{number // MANIFESTS_PER_FOLDER:07d}/{number:010d}.json"
+
+    def _newest_number(self) -> int:
+        for folder in reversed(files.children(self.spark, f"{self.path}/{_MANIFESTS}")):
+            if names := files.children(self.spark, f"{self.path}/{_MANIFESTS}/{folder}"):
+                return int(names[-1].removesuffix(".json"))
+        return 0
 
 
 class VersionedTable:
@@ -132,7 +139,7 @@ class VersionedTable:
         while kept and sizes[kept - 1] <= sum(sizes[kept:]):
             kept -= 1
         merged = self._newest_per_key(folders[kept:]) if kept else self.read()
-        self._commit(merged, self._schema, keep=folders[:kept], notes={})
+        self._commit(merged.sortWithinPartitions(*self.key), self._schema, keep=folders[:kept], notes={})
 
     def _commit(self, changes: DataFrame, schema: StructType, keep: Sequence[str], notes: dict) -> "VersionedTable":
         folder = self._versions.new_folder()

@@ -6,8 +6,7 @@ in tables and revised there, rather than in streaming state that could never be
 """
 
 import operator
-from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -18,9 +17,10 @@ from holdfast.functions.periods import FIVE_MINUTES, epoch_seconds, period_start
 from holdfast.operators import alarms
 from holdfast.operators.alarms import LATENCY_RULE, STANDARD_RULES, Rule
 from holdfast.schema import SERIES
-from holdfast.session import concurrently, materialize_and_measure
-from holdfast.sources.folders import BatchFolders, DayFolders
+from holdfast.session import concurrently
+from holdfast.sources.folders import BatchFolders
 from holdfast.sources.versioned import VersionedTable
+from holdfast.streaming.folding import START, PeriodTable
 from holdfast.streaming.runner import run_stream
 
 ALLOWED_DELAY = "1 hour"
@@ -28,20 +28,17 @@ ALLOWED_DELAY = "1 hour"
 # A sketch of this size is exact up to as many points, and beyond that within about 0.1% in rank.
 SKETCH_SIZE = 2_048
 
-_PERIOD = [*SERIES, "period_start"]
-_EPOCH = datetime(1970, 1, 1)
-
 
 def aggregate_periods(
     points: DataFrame, output_path: str, every: str | None = None, period_seconds: int = FIVE_MINUTES
 ) -> DataFrame:
     """Keep count, maximum and mean per series and period. Late points go to a side table instead."""
     spark = points.sparkSession
-    periods = VersionedTable(spark, f"{output_path}/periods", _PERIOD)
     late_points = BatchFolders(spark, f"{output_path}/late_points")
     value = F.col("metric_value")
     merge = {"point_count": F.sum("point_count"), "max_value": F.max("max_value"), "sum_value": F.sum("sum_value")}
     derived = {"mean_value": F.col("sum_value") / F.col("point_count")}
+    periods = PeriodTable(spark, f"{output_path}/periods", "period_start", SERIES, merge, derived)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
         parts = _by_period(batch.where(~_is_late()), period_seconds).agg(
@@ -49,7 +46,7 @@ def aggregate_periods(
         )
         concurrently(
             spark,
-            lambda: _fold_into(periods, parts, batch_id, merge, derived),
+            lambda: periods.fold(parts, batch_id),
             lambda: late_points.append(batch.where(_is_late()), batch_id),
         )
 
@@ -61,16 +58,16 @@ def track_latency(
     points: DataFrame, output_path: str, every: str | None = None, rule: Rule = LATENCY_RULE
 ) -> DataFrame:
     """Keep each endpoint's 99th percentile per period, beside a sketch into which later points are merged."""
-    periods = VersionedTable(points.sparkSession, f"{output_path}/latency", _PERIOD)
     merge = {"point_count": F.sum("point_count"), "sketch": F.kll_merge_agg_double("sketch", SKETCH_SIZE)}
     percentile = F.kll_sketch_get_quantile_double("sketch", F.lit(0.99))
     derived = {"p99_latency": percentile, "breaching": rule.breached_by(percentile)}
+    periods = PeriodTable(points.sparkSession, f"{output_path}/latency", "period_start", SERIES, merge, derived)
 
     def sketch(batch: DataFrame, batch_id: int) -> None:
         parts = _by_period(batch, rule.period_seconds).agg(
             F.count("*").alias("point_count"), F.kll_sketch_agg_double("metric_value", SKETCH_SIZE).alias("sketch")
         )
-        _fold_into(periods, parts, batch_id, merge, derived)
+        periods.fold(parts, batch_id)
 
     run_stream(alarms.watched_points(points, [rule]), sketch, output_path, every)
     return periods.read().drop("metric_name", "sketch")
@@ -81,71 +78,48 @@ def track_alarms(
 ) -> DataFrame:
     """Keep the table of all changes of alarm state, and return it.
 
-    A change depends only on its own period and the few before it. Each batch therefore judges again
-    from the first period that it touches, or from the one the clock stood at, which is how a silent
-    series returns to OK. A change that further points undo is withdrawn.
+    Points are not kept, only their summaries per period. A change depends on its own period and the
+    few before it. Each batch therefore judges again from the first period that it touches, or from the
+    one the clock stood at, which is how a silent series returns to OK. A change that further points
+    undo is withdrawn.
     """
     spark = points.sparkSession
-    changes = VersionedTable(spark, f"{output_path}/state_changes", _PERIOD)
-    kept = DayFolders(spark, f"{output_path}/points", "period_day")
+    key, merge = [*SERIES, "period_no", "kept_value"], alarms.merged_summaries()
+    summaries = PeriodTable(spark, f"{output_path}/summaries", "period_start", key, merge)
+    changes = VersionedTable(spark, f"{output_path}/state_changes", [START, *SERIES])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         if changes.has_batch(batch_id):
             return
-        on_time = alarms.watched_points(batch, rules).where(~_is_late()).drop("ingested_at")
-        on_time = on_time.withColumn("period_day", F.col("measured_at").cast("date"))
-        _, earliest, latest = concurrently(
-            spark,
-            lambda: kept.append_batch(on_time, batch_id),
-            lambda: on_time.agg(epoch_seconds(F.min("measured_at"))).first()[0],
-            lambda: alarms.latest_second(batch),
-        )
-        seconds = [second for second in (changes.notes.get("clock"), earliest, latest) if second is not None]
+        times = F.min(F.when(~_is_late(), F.col("measured_at"))), F.max("measured_at")
+        known = changes.notes.get("clock"), *batch.agg(*map(epoch_seconds, times)).first()
+        seconds = [second for second in known if second is not None]
         since, clock = min(seconds, default=0), max(seconds, default=None)
+        revised, needed = _since(since, rules), _since(since, rules, with_run_up=True)
 
-        first_day = min(_period_before(since, rule, rule.periods) for rule in rules).date()
-        needed = _from(F.col("measured_at"), {rule: _period_before(since, rule, rule.periods) for rule in rules})
-        revised = _from(F.col("period_start"), {rule: _period_before(since, rule, 0) for rule in rules})
-        recent = kept.read(dict(on_time.dtypes), kept.days(first=first_day)).where(needed)
-        states = alarms.alarm_states(alarms.rule_statistics(recent, rules), rules)
-        found = alarms.state_changes(states, clock, rules).where(revised).drop("statistic_value")
-        changes.upsert(found, replacing=revised, batch_id=batch_id, clock=clock)
+        parts = alarms.point_summaries(batch.where(~_is_late()), rules).groupBy("period_start", *key)
+        summaries.fold(parts.agg(*merge.values()), batch_id, touched=revised)
+        states = alarms.alarm_states(alarms.statistics_of(summaries.read(needed), rules), rules)
+        found = alarms.state_changes(states, clock, rules).withColumn(START, epoch_seconds(F.col("period_start")))
+        changes.upsert(found.where(revised).drop("statistic_value"), replacing=revised, batch_id=batch_id, clock=clock)
 
     run_stream(points, revise, output_path, every)
-    return changes.read()
+    return changes.read().drop(START)
 
 
 def _is_late() -> Column:
     return F.col("ingested_at") > F.col("measured_at") + F.expr(f"interval {ALLOWED_DELAY}")
 
 
-def _period_before(second: int, rule: Rule, periods: int) -> datetime:
-    """The start of the rule's period that lies this many periods before the one holding ``second``."""
-    return _EPOCH + timedelta(seconds=(second // rule.period_seconds - periods) * rule.period_seconds)
+def _since(second: int, rules: Sequence[Rule], *, with_run_up: bool = False) -> Column:
+    """Whether a period holds ``second``, is a later one or, on request, is among those that its state depends on."""
 
+    def reached(rule: Rule) -> Column:
+        first = second // rule.period_seconds - (rule.periods if with_run_up else 0)
+        return (F.col("metric_name") == rule.metric_name) & (F.col(START) >= first * rule.period_seconds)
 
-def _from(time: Column, starts: Mapping[Rule, datetime]) -> Column:
-    """Whether a row's time has reached the start given for its metric, in a form that Parquet scans can use."""
-    reached = [
-        (F.col("metric_name") == rule.metric_name) & (time >= F.lit(start.isoformat()).cast("timestamp_ntz"))
-        for rule, start in starts.items()
-    ]
-    return reduce(operator.or_, reached)
+    return reduce(operator.or_, map(reached, rules))
 
 
 def _by_period(points: DataFrame, seconds: int) -> GroupedData:
     return points.groupBy(*SERIES, period_start(F.col("measured_at"), seconds).alias("period_start"))
-
-
-def _fold_into(
-    table: VersionedTable, parts: DataFrame, batch_id: int, merge: Mapping[str, Column], derived: dict[str, Column]
-) -> None:
-    """Merge a batch's partial aggregates into the stored periods, unless the batch is already in them."""
-    if table.has_batch(batch_id):
-        return
-    if table.exists:
-        parts, earliest = materialize_and_measure(parts, F.min("period_start").cast("string"))
-        recent = table.read().where(F.col("period_start") >= F.lit(earliest).cast("timestamp_ntz"))
-        both = parts.unionByName(recent.drop(*derived).join(parts, _PERIOD, "left_semi"))
-        parts = both.groupBy(*_PERIOD).agg(*[aggregate.alias(name) for name, aggregate in merge.items()])
-    table.upsert(parts.withColumns(derived), batch_id=batch_id)

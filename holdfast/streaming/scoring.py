@@ -8,7 +8,8 @@ from holdfast.operators.cleaning import Preparation
 from holdfast.operators.scoring import Scorer, with_verdict
 from holdfast.schema import PROBABILITY
 from holdfast.session import concurrently, materialize
-from holdfast.sources.folders import BatchFolders, DayFolders
+from holdfast.sources.folders import BatchFolders
+from holdfast.streaming.ledger import Ledger
 from holdfast.streaming.runner import run_stream
 
 PREDICTIONS = {
@@ -35,16 +36,16 @@ def score_requests(requests: DataFrame, model: Scorer, output_path: str, every:
     is no limit to how late a copy may come and no state that grows with the stream.
     """
     spark = requests.sparkSession
-    predictions = DayFolders(spark, f"{output_path}/predictions")
-    quarantine = DayFolders(spark, f"{output_path}/refused")
+    predictions = Ledger(spark, f"{output_path}/predictions", ["request_id", "instance_no"])
+    quarantine = Ledger(spark, f"{output_path}/refused", ["request_id"])
 
-    def answer(batch: DataFrame, _: int) -> None:
+    def answer(batch: DataFrame, batch_id: int) -> None:
         dispatched = materialize(calls.dispatch(batch, len(model.feature_names)))
         scored = with_verdict(calls.instances(dispatched), model, F.col("features")).select(*PREDICTIONS)
         concurrently(
             spark,
-            lambda: predictions.append_new(scored, ["request_id", "instance_no"]),
-            lambda: quarantine.append_new(calls.refused(dispatched), ["request_id"]),
+            lambda: predictions.append_new(scored, batch_id),
+            lambda: quarantine.append_new(calls.refused(dispatched), batch_id),
         )
 
     run_stream(requests, answer, output_path, every)
@@ -58,7 +59,7 @@ def score_customer_rows(
     scored = BatchFolders(rows.sparkSession, f"{output_path}/scored")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        prepared = preparation.for_scoring(batch, model.missing_number)
+        prepared = preparation.for_scoring(batch, model.missing_number, model.feature_names)
         scored.append(with_verdict(prepared, model).select(*SCORED_ROWS), batch_id)
 
     run_stream(rows, score, output_path, every)

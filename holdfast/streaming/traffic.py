@@ -7,21 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import is_finite
+from holdfast.functions.periods import epoch_seconds
 from holdfast.operators import mean_shift, traffic
 from holdfast.operators.alarms import ACCURACY_RULE
-from holdfast.schema import FEATURES
-from holdfast.session import concurrently, materialize
-from holdfast.sources.folders import DayFolders
+from holdfast.schema import FEATURES, features_of
+from holdfast.session import materialize, materialize_and_measure
 from holdfast.sources.stores import MonitoringStore
 from holdfast.sources.versioned import VersionedTable
+from holdfast.streaming.folding import START, PeriodTable
+from holdfast.streaming.ledger import Ledger
 from holdfast.streaming.runner import run_stream
 
 
 def ingest_log(log: DataFrame, output_path: str, every: str | None = None) -> DataFrame:
     """Store each prediction once under the day it was scored, and return a summary of the stored days."""
     dated = _with_scored_day(log)
-    stored = DayFolders(log.sparkSession, f"{output_path}/log", "scored_day")
-    run_stream(dated, lambda batch, _: stored.append_new(batch.distinct(), ["prediction_id"]), output_path, every)
+    stored = Ledger(log.sparkSession, f"{output_path}/log", ["prediction_id"], "scored_day")
+    run_stream(dated, lambda batch, batch_id: stored.append_new(batch.distinct(), batch_id), output_path, every)
     complete = reduce(operator.and_, [is_finite(F.col(name)) for name in FEATURES])
     return (
         stored.read(dict(dated.dtypes))
@@ -45,38 +47,39 @@ def track_customer_risk(log: DataFrame, output_path: str, every: str | None = No
 
 def track_daily_drift(log: DataFrame, baseline: DataFrame, output_path: str, every: str | None = None) -> DataFrame:
     """Keep each day's drift share current. The stream's state is one row of running sums per day."""
-    moments = materialize(mean_shift.baseline_moments(baseline))
+    features = features_of(baseline.columns)
+    moments = materialize(mean_shift.baseline_moments(baseline, features))
     table = VersionedTable(log.sparkSession, f"{output_path}/daily_drift", ["log_date"])
 
     def revise(means: DataFrame, _: int) -> None:
-        days = mean_shift.summarise_shifts(mean_shift.compare_means(moments, means))
+        days = mean_shift.summarise_shifts(mean_shift.compare_means(moments, means), total_columns=len(features))
         table.upsert(days.select("log_date", "row_count", "drifted_columns", "drift_share", "drift_detected"))
 
-    run_stream(mean_shift.current_means(log), revise, output_path, every, "update")
+    run_stream(mean_shift.current_means(log, features=features), revise, output_path, every, "update")
     return table.read()
 
 
 def track_live_accuracy(log: DataFrame, export: DataFrame, output_path: str, every: str | None = None) -> DataFrame:
     """Keep the hourly accuracy of each served model current, and publish it as metric points.
 
-    Labelled predictions are kept once each by day. The days that a batch touches are counted again
-    from there, so that neither a copy nor a replayed batch can count twice.
+    Labelled predictions are kept once each by day. Only those that are new are counted, and their
+    counts are added to the hours once, so that neither a copy nor a replayed batch can count twice.
     """
     spark = log.sparkSession
     outcomes = traffic.known_outcomes(export)
     store = MonitoringStore(spark, output_path)
-    ledger = DayFolders(spark, f"{output_path}/labelled", "scored_day")
-    table = store.table("hourly_accuracy", "served_model", "hour_start")
+    ledger = Ledger(spark, f"{output_path}/labelled", ["prediction_id"], "scored_day")
+    merge = {name: F.sum(name) for name in ("labelled_rows", "correct_rows")}
+    derived = {"accuracy": F.col("correct_rows") / F.col("labelled_rows")}
+    table = PeriodTable(spark, f"{output_path}/hourly_accuracy", "hour_start", ["served_model"], merge, derived)
 
-    def revise(batch: DataFrame, _: int) -> None:
+    def revise(batch: DataFrame, batch_id: int) -> None:
         labelled = _with_scored_day(traffic.labelled_predictions(batch, outcomes.narrowed_to(batch)))
-        days = ledger.append_new(labelled, ["prediction_id"])
-        hours = materialize(traffic.hourly_accuracy(ledger.read(dict(labelled.dtypes), days), ["served_model"]))
-        concurrently(
-            spark,
-            lambda: table.upsert(hours),
-            lambda: store.publish(hours, ACCURACY_RULE.metric_name, "hour_start", "accuracy", F.col("served_model")),
-        )
+        counts = traffic.hourly_accuracy(ledger.append_new(labelled, batch_id), ["served_model"]).drop(*derived)
+        counts, starts = materialize_and_measure(counts, F.collect_set(epoch_seconds(F.col("hour_start"))))
+        touched = F.col(START).isin(list(starts))
+        table.fold(counts, batch_id, touched)
+        store.publish(table.read(touched), ACCURACY_RULE.metric_name, "hour_start", "accuracy", F.col("served_model"))
 
     run_stream(log, revise, output_path, every)
     return table.read()

@@ -1,5 +1,6 @@
 """Fixtures that all tests share."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
@@ -70,3 +71,18 @@ def either_size(request):
     """Run a test on the plans for small and for very large tables."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def small_splits(spark):
+    """A context in which files of a few kilobytes are split between tasks like very large ones."""
+
+    @contextmanager
+    def context():
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    return context

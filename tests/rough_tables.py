@@ -38,6 +38,7 @@ KEYS = {
     "training_runs": ["run_id"],
     "run_files": ["run_id", "file_path"],
     "model_versions": ["model_name", "version_no"],
+    "store_files": ["store_path"],
 }
 NEVER_NULL = {
     "training_features": CATEGORIES,
@@ -46,6 +47,7 @@ NEVER_NULL = {
     "training_runs": ["lifecycle_stage", "run_status", "start_ms"],
     "run_files": ["file_text"],
     "model_versions": ["created_ms"],
+    "store_files": ["file_text"],
 }
 
 

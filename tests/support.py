@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,6 +111,17 @@ def records(df: DataFrame) -> list[dict]:
     return sorted(df.toArrow().to_pylist(), key=_sort_key)
 
 
+def accuracy(rows: list[dict], column: str = "churn_probability") -> float:
+    """The share of scored rows whose label is predicted."""
+    return float(np.mean([(row[column] > 0.5) == row["churn"] for row in rows]))
+
+
+def roc_auc(rows: list[dict]) -> float:
+    """The share of pairs of a churner and another customer in which the churner scores higher, ties counting half."""
+    stayers, churners = ([row["churn_probability"] for row in rows if row["churn"] == label] for label in (0, 1))
+    return float(np.sign(np.subtract.outer(churners, stayers)).mean() + 1) / 2
+
+
 def run_sql(tables_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:

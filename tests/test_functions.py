@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.functions import documents, numbers, periods, risk, tails, text, vectors
+from holdfast.session import allow_repeated_json_members
 from tests.support import INF, NAN, apply
 
 
@@ -42,13 +43,14 @@ def test_json_must_be_exactly_one_value(spark):
     # The broken documents are made up for the test.
     broken = [None, "", "{} junk", "{}{}", "1, 2", "1]", "{'a': 1}", "[1,]", "[NaN]", "[01]", '{"a": ', '1, "x"] ']
     expected = dict.fromkeys(valid, True) | dict.fromkeys(broken, False)
-    check(spark, lambda x: documents.parse_json(spark, x).isNotNull(), "string", expected)
+    check(spark, lambda x: documents.parse_json(x).isNotNull(), "string", expected)
 
 
 def test_json_numbers_are_told_from_text_and_the_last_repeated_member_counts(spark):
     def value_of_a(x):
-        return documents.json_number(documents.member(documents.parse_json(spark, x), "$.a"))
+        return documents.json_number(documents.member(documents.parse_json(x), "$.a"))
 
+    allow_repeated_json_members(spark)
     expected = {'{"a": 1, "a": 0.25}': 0.25, '{"a": 2}': 2.0, '{"a": 8e-1}': 0.8}
     others = ['{"a": "2"}', '{"a": true}', '{"a": null}', '{"a": 1e999}', '{"A": 1}', "[1]"]
     check(spark, value_of_a, "string", expected | dict.fromkeys(others))
@@ -63,12 +65,12 @@ def test_json_arrays_count_as_vectors_only_if_they_hold_nothing_but_numbers(spar
     }
     others = ['[1, "2"]', "[1, null]", "[true]", "[[1]]", '["Infinity"]', '"[1]"', "{}", "1"]
     expected |= dict.fromkeys(others)
-    check(spark, lambda x: documents.json_numbers(documents.parse_json(spark, x)), "string", expected)
+    check(spark, lambda x: documents.json_numbers(documents.parse_json(x)), "string", expected)
 
 
 def test_both_notations_of_a_typed_vector_agree(spark):
     expected = {" [1, 2.5] ": [1.0, 2.5], "1, ,2.5,": [1.0, 2.5], ",,": [], "[]": [], "1,two": [1.0, None]}
-    check(spark, lambda x: vectors.typed_numbers(spark, x), "string", expected | dict.fromkeys([None, " ", "[1,"]))
+    check(spark, vectors.typed_numbers, "string", expected | dict.fromkeys([None, " ", "[1,"]))
 
 
 def test_periods_follow_utc_whatever_the_session_zone(spark):

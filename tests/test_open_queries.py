@@ -9,7 +9,7 @@ import pytest
 
 from holdfast.plans import drift, evaluation, preparation, streams, training
 from holdfast.schema import FEATURES
-from tests.support import INF, NAN, by_key, customers, raw_export, records, tenure_bundle, write_parquet
+from tests.support import INF, NAN, accuracy, by_key, customers, raw_export, records, tenure_bundle, write_parquet
 
 CUSTOMERS = customers()
 LATENCIES = [float(value) for value in random.Random(9).sample(range(10**6), 20_000)]
@@ -49,10 +49,6 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def accuracy(rows, column="churn_probability"):
-    return np.mean([(row[column] > 0.5) == row["churn"] for row in rows])
-
-
 def test_only_unusable_charges_take_the_approximate_median(spark, folder):
     found = by_key(preparation.approx_median_fill(spark, folder), "row_id", "total_charges", "charges_filled")
     assert found == {number: (number, False) if number <= 300 else (150, True) for number in range(400)}

@@ -128,6 +128,14 @@ def test_the_export_is_profiled_and_preprocessed_from_csv(spark, export, tmp_pat
     assert load_preparation(spark, codes).median_charges == 30.0
 
 
+def test_a_further_column_is_refused_by_the_typed_load_and_kept_by_preprocessing(spark, export, tmp_path):
+    write_csv(export.withColumn("region", F.col("contract")), f"{tmp_path}/export")
+    with pytest.raises(ValueError, match="region"):
+        load_export(spark, f"{tmp_path}/export", f"{tmp_path}/typed")
+    processed = preprocess(spark, f"{tmp_path}/export", f"{tmp_path}/processed")
+    assert by_key(processed.table, "row_id", "region") == CONTRACT_CODES
+
+
 @pytest.mark.parametrize("column", ["customer_id", "total_charges", "churn"])
 def test_preprocessing_names_a_missing_column(spark, export, tmp_path, column):
     write_csv(export.drop(column), str(tmp_path / "export"))
@@ -136,14 +144,15 @@ def test_preprocessing_names_a_missing_column(spark, export, tmp_path, column):
 
 
 def test_the_scaler_uses_the_population_deviation_and_leaves_constants_alone(spark):
-    rows = [(1.0, 0.1, None), (3.0, 0.1, NAN), (INF, 0.1, None), (None, 0.1, None)]
-    table = scaler_table(tuples(spark, "varied double, flat double, empty double", rows), ["varied", "flat", "empty"])
+    cells = [(1.0, 0.1, None), (3.0, 0.1, NAN), (INF, 0.1, None), (None, 0.1, None)]
+    rows = tuples(spark, "varied double, flat double, empty double", cells)
+    table = scaler_table(rows, rows.columns)
     assert by_key(table, "feature_name", "value_count", "mean_value", "std_value", "scale_value") == {
         "varied": (2, 2.0, 1.0, 1.0),
         "flat": (4, pytest.approx(0.1), 0.0, 1.0),
         "empty": (0, None, None, 1.0),
     }
-    scaled = Scaler.from_table(table).standardise(F.col("x"))
+    scaled = Scaler.fit(rows, rows.columns).standardise(F.col("x"))
     assert apply(spark, scaled, "array<double>", [[5.0, NAN, 1.0]]) == [[3.0, None, None]]
 
 

@@ -48,6 +48,7 @@ STATEMENTS = {
     scoring.encoding_skew_impact: scoring_sql.ENCODING_IMPACT,
     scoring.rescore_prediction_log: scoring_sql.RESCORED_PREDICTIONS,
     scoring.answer_gateway_requests: scoring_sql.GATEWAY_ANSWERS,
+    scoring.answer_typed_requests: scoring_sql.TYPED_ANSWERS,
     scoring.validate_api_requests: scoring_sql.INTERFACE_STATUSES,
     scoring.requests_to_daily_log: scoring_sql.ACCEPTED_VECTORS,
     scoring.retention_action_list: scoring_sql.RETENTION_ACTIONS,
@@ -81,6 +82,9 @@ STATEMENTS = {
     runs.latest_model_pointers: runs_sql.LATEST_POINTERS,
     runs.register_latest_run: runs_sql.REGISTRY_WITH_LATEST_RUNS,
     runs.register_promoted_runs: runs_sql.PENDING_VERSIONS,
+    runs.decide_pending_versions: runs_sql.DECIDED_VERSIONS,
+    runs.import_run_folders: runs_sql.IMPORTED_RUNS,
+    runs.import_registry_folders: runs_sql.IMPORTED_VERSIONS,
     runs.model_health_summary: runs_sql.MODEL_HEALTH,
     runs.registry_gate_audit: runs_sql.VERSION_FINDINGS,
     streams.stream_score_requests: streams_sql.REQUEST_PREDICTIONS,

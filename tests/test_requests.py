@@ -3,8 +3,11 @@
 import json
 from datetime import date, datetime
 
+import pytest
+
 from holdfast.jobs import serving
 from holdfast.operators import requests
+from holdfast.operators.metrics import REPORT_METRICS
 from holdfast.sources.versioned import VersionedTable
 from tests.support import by_key, frame
 
@@ -91,3 +94,24 @@ def test_rewriting_a_day_of_the_log_leaves_the_others_alone(spark, tmp_path):
     for day, vector in ((1, NEW), (2, NEW), (2, LOYAL)):
         log = serving.build_daily_log(calls(spark, [("POST", None, {"features": vector})], day), str(tmp_path))
     assert by_key(log, "log_date", "features") == {date(2025, 3, 1): NEW, date(2025, 3, 2): LOYAL}
+
+
+def test_every_typed_call_gets_one_response(spark, tmp_path, bundle):
+    metrics = dict.fromkeys(REPORT_METRICS, 0.5)
+    churns, stays = {"churn": 1, "churn_probability": 0.8808}, {"churn": 0, "churn_probability": 0.1192}
+    cases = [
+        ("GET", "/health", None, {"status": "ok", "model_loaded": True, "metrics": metrics}),
+        ("GET", "/features", None, {"feature_names": bundle.feature_names}),
+        ("POST", "/predict", {"features": NEW, "action": "health"}, churns | {"label": "Will Churn"}),
+        ("POST", "/predict/batch", {"instances": [LOYAL, NEW, LOYAL]}, {"predictions": [stays, churns, stays]}),
+        ("POST", "/health", "{broken", {"error": "the route does not take this method"}),
+    ]
+    stored = calls(spark, [case[:3] for case in cases])
+
+    with pytest.raises(LookupError, match="metrics"):
+        serving.answer_typed_requests(stored, bundle, {}, str(tmp_path))
+    serving.answer_typed_requests(stored, bundle, metrics, str(tmp_path))
+
+    lines = [line for path in tmp_path.glob("responses/*/*.json") for line in path.read_text().splitlines()]
+    responses = sorted(map(json.loads, lines), key=lambda response: response["request_id"])
+    assert [response["body"] for response in responses] == [case[3] for case in cases]

@@ -7,7 +7,10 @@ import pytest
 from holdfast.jobs import registration
 from holdfast.jobs.evaluation import evaluate_runs
 from holdfast.operators import tracking
+from holdfast.operators.registry import DECISIONS, PENDING_APPROVAL
+from holdfast.schema import ddl
 from holdfast.sources.stores import Registry, RunStore
+from holdfast.sources.text_files import read_text_files
 from holdfast.sources.versioned import VersionedTable
 from tests.support import by_key, frame, records, tuples, write_text
 
@@ -105,16 +108,70 @@ def test_publishing_copies_artifacts_and_points_at_the_latest(spark, tmp_path):
     assert (tmp_path / pointer["path"] / "deep" / "model.hex").read_text() == "c0ffee"
 
 
-def test_runs_kept_as_plain_files_are_imported(spark, tmp_path):
-    run_id, root = "ab" * 16, tmp_path / "old runs"
-    description = "end_time: null\nlifecycle_stage: active\nrun_name: 'first try'\nstart_time: 12\nstatus: 1\n"
-    write_text(root / "7" / "meta.yaml", "experiment_id: '7'\nname: churn trial\n")
-    write_text(root / "7" / run_id / "meta.yaml", description)
-    write_text(root / "7" / run_id / "metrics" / "test" / "accuracy", "12 0.8 0\n")
-    write_text(root / "models" / "some-model" / "meta.yaml", "name: some-model\n")
+def test_every_published_path_and_pointer_opens(spark, tmp_path):
+    names = ["top 10% risk", "%41", "..", "a/../..", "plain"]
+    runs = frame(spark, "training_runs", [run(f"r{number}", 0, name) for number, name in enumerate(names)])
+    files = run_files(spark, [(f"r{number}", tracking.REPORT_FILE, report(0.9)) for number in range(len(names))])
+    root = tmp_path / "100% released"
+
+    published = registration.publish_artifacts(runs, files, str(root)).collect()
+
+    assert [(root / row.target_path).read_text() for row in published] == [report(0.9)] * len(names)
+    pointers = by_key(registration.latest_pointers(spark, str(root)).read(), "experiment_name", "path")
+    assert all((root / path).is_dir() for path in pointers.values()) and pointers[names[0]].startswith(names[0])
+    assert list(tmp_path.iterdir()) == [root]
+
+
+def test_a_pending_version_is_decided_once_and_by_hand_first(spark, tmp_path):
+    pending = {"model_name": "main", "created_ms": 0, "approval_status": PENDING_APPROVAL}
+    rows = [pending | {"version_no": n, "run_id": own} for n, own in enumerate(["good", "bad", "lost", "good", "good"])]
+    initial = frame(spark, "model_versions", [*rows, pending | {"version_no": 5, "approval_status": None}])
+    runs = frame(spark, "training_runs", [run("good", 1), run("bad", 2)])
+    files = run_files(spark, [("good", tracking.REPORT_FILE, report(0.8)), ("bad", tracking.REPORT_FILE, report(0.7))])
 
-    (imported,) = registration.import_runs(spark, str(root), f"{tmp_path}/store").collect()
+    def decide(*wishes):
+        decisions = tuples(spark, ddl(DECISIONS), [("main", *wish) for wish in wishes])
+        store = Registry(spark, f"{tmp_path}/registry", initial)
+        result = registration.decide_pending(runs, files, store, str(tmp_path), decisions)
+        refused = VersionedTable(spark, f"{tmp_path}/refused_decisions").read()
+        stored, returned = (by_key(table, "version_no", "approval_status") for table in (store.versions(), result))
+        assert stored == returned
+        highest = max(number for number, status in stored.items() if status == "Approved")
+        assert [row.version_no for row in result.where("to_deploy").collect()] == [highest]
+        return by_key(result.where("decided"), "version_no", "approval_status"), by_key(refused, "version_no", "reason")
 
-    assert tuple(imported) == (run_id, "churn trial", "first try", 12, None, "RUNNING", "active")
-    files = RunStore(spark, f"{tmp_path}/store").files.read()
+    decided, refused = decide((2, "maybe"), (3, "reject"), (4, "approve"), (4, "reject"), (5, "approve"), (9, "reject"))
+    assert decided == {0: "Approved", 1: "Rejected", 3: "Rejected"}
+    assert refused == {2: "unknown_decision", 4: "conflicting_decisions", 5: "not_pending", 9: "unknown_version"}
+    assert decide((3, "approve")) == ({4: "Approved"}, {3: "not_pending"})
+    assert decide() == ({}, {})
+
+
+def test_a_store_of_plain_files_is_imported_once_and_damaged_folders_are_set_aside(spark, tmp_path):
+    run_id, root = "ab" * 16, tmp_path / "old runs"
+    description = "end_time: null\r\nlifecycle_stage: active\nrun_name: 'it''s new'\nstart_time: 12\n  status: 4\n"
+    contents = {
+        "7/meta.yaml": "name: old\nexperiment_id: '7'\nname: churn trial\n",
+        f"7/{run_id}/metrics/test/accuracy": "12 0.8 0\n",
+        f"7/{'cd' * 16}/params/depth": "3",
+        "7/models/m-1/meta.yaml": f"source_run_id: {run_id}",
+        "models/best/meta.yaml": "name: best\n",
+        "models/best/version-3/meta.yaml": "creation_timestamp: 20\nmodel_id: m-1\nrun_id: ''\ncurrent_stage: None",
+        "models/best/version-4/meta.yaml": "creation_timestamp: soon",
+    }
+    for path, text in contents.items():
+        write_text(root / path, text)
+
+    for code, status in [(1, "RUNNING"), (3, "FINISHED")]:
+        write_text(root / "7" / run_id / "meta.yaml", f"{description}status: {code}")
+        store_files, registry = read_text_files(spark, str(root)), Registry(spark, f"{tmp_path}/registry")
+        (imported,) = registration.import_runs(store_files, str(tmp_path)).collect()
+        (version,) = registration.import_versions(store_files, registry, str(tmp_path)).collect()
+        assert tuple(imported) == (run_id, "churn trial", "it's new", 12, None, status, "active", 1, 9)
+        assert tuple(version) == ("best", 3, 20, "None", "m-1", run_id, "churn trial")
+
+    assert list(map(tuple, registry.versions().collect())) == [("best", 3, run_id, 20, None)]
+    files = RunStore(spark, str(tmp_path)).files.read()
     assert by_key(files, "file_path", "file_text") == {"metrics/test/accuracy": "12 0.8 0\n"}
+    assert VersionedTable(spark, f"{tmp_path}/refused_runs").read().first().reason.startswith("no start_ms")
+    assert tuple(VersionedTable(spark, f"{tmp_path}/refused_versions").read().first()) == ("best", 4, "no created_ms")

@@ -6,10 +6,12 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.jobs import scoring as jobs
 from holdfast.operators import scoring
-from holdfast.sources.csv_files import UploadedFiles, read_data_lines
+from holdfast.sources.csv_files import read_data_lines
+from holdfast.sources.uploads import UploadedFiles
 from holdfast.sources.versioned import VersionedTable
 from tests.support import NAN, by_key, frame, records, tenure_bundle, write_parquet, write_text
 
@@ -42,11 +44,32 @@ def test_each_upload_comes_back_in_its_own_columns_and_order(spark, tmp_path):
     assert by_key(summary, "upload_id", "predicted_churners") == {"north + east": 1, "south": 11}
 
 
-def test_the_files_of_one_upload_must_share_a_header(spark, tmp_path):
-    write_text(tmp_path / "upload_id=1" / "a.csv", "tenure\n1\n")
-    write_text(tmp_path / "upload_id=1" / "b.csv", "gender\nMale\n")
-    with pytest.raises(ValueError, match="upload_id=1"):
-        UploadedFiles.read(spark, str(tmp_path))
+def test_no_upload_stops_the_others(spark, tmp_path):
+    contents = {
+        "upload_id=1/ragged.csv": "customer_id,gender,tenure\nA,Male,30\nB\nC,Male,40,surplus\n",
+        "upload_id=2/a.csv": "tenure\n1\n",
+        "upload_id=2/b.csv": "gender\nMale\n",
+        "upload_id=3/empty.csv": "",
+        "upload_id=4/wide.csv": f"\ufeffcustomer_id,{'x,' * 90}tenure\nD,{',' * 90}50",
+        "upload_id=5/open quote.csv": 'tenure,customer_id\n60,"E',
+    }
+    for name, content in contents.items():
+        write_text(tmp_path / "in" / name, content)
+    model = write_parquet(tmp_path / "bundles.parquet", "model_bundles", [tenure_bundle()])
+
+    scored = jobs.score_raw_files(spark, str(tmp_path / "in"), model, str(tmp_path))
+
+    assert by_key(scored, "customer_id", "predicted_churn") == {"A": 0, "B": 1, "C": 0, "D": 0, "E": 0}
+    assert written_cells(tmp_path / "scored" / "upload_id=1")[2] == ["B", "", "", *CHURNS]
+    assert [row.upload_id for row in VersionedTable(spark, f"{tmp_path}/set_aside").read().collect()] == [2]
+
+
+def test_a_large_upload_is_shared_between_tasks_and_keeps_its_order(spark, tmp_path, small_splits):
+    write_text(tmp_path / "large.csv", "\n".join(["note,tenure", *[f"text,{number}" for number in range(1, 5_000)]]))
+    with small_splits():
+        uploads = UploadedFiles.read(spark, str(tmp_path), ["tenure"], single_line=True)
+    assert len(uploads.rows.inputFiles()) > 1
+    assert by_key(uploads.rows, "row_no", "tenure") == {number: str(number) for number in range(1, 5_000)}
 
 
 def test_one_bad_line_rejects_its_numeric_file(spark, tmp_path, bundle):
@@ -89,7 +112,7 @@ def test_synthetic_vectors_have_the_models_width_and_the_stated_distribution(spa
     assert {row["risk_tier"] for row in scored} == {"HIGH"}
 
 
-def test_a_backfill_redoes_only_the_days_that_its_bundle_has_not_finished(spark, tmp_path, bundle):
+def test_a_backfill_redoes_only_the_days_that_are_unfinished_or_have_changed(spark, tmp_path, bundle):
     def log(*tenures):
         shared = {"scored_at": datetime(2025, 3, 1), "churn_probability": 0.9}
         rows = [
@@ -98,8 +121,13 @@ def test_a_backfill_redoes_only_the_days_that_its_bundle_has_not_finished(spark,
         ]
         return frame(spark, "prediction_log", rows * 2)
 
-    jobs.rescore_log(log(1.0), bundle, str(tmp_path))
-    resumed = jobs.rescore_log(log(NAN, NAN), bundle, str(tmp_path))
+    finished = set(jobs.rescore_log(log(1.0), bundle, str(tmp_path)).inputFiles())
+    resumed = jobs.rescore_log(log(1.0, NAN), bundle, str(tmp_path))
     assert by_key(resumed, "prediction_id", "new_tier", "tier_changed") == {1: ("HIGH", False), 2: ("LOW", True)}
-    redone = jobs.rescore_log(log(NAN, NAN), replace(bundle, bundle_id=2), str(tmp_path))
-    assert by_key(redone, "prediction_id", "new_tier") == {1: "LOW", 2: "LOW"}
+    assert finished < set(resumed.inputFiles())
+
+    grown = log(NAN, NAN).union(log(1.0, 1.0).where("prediction_id = 2").withColumn("prediction_id", F.lit(3)))
+    revised = jobs.rescore_log(grown, bundle, str(tmp_path))
+    assert by_key(revised, "prediction_id", "new_tier") == {1: "LOW", 2: "LOW", 3: "HIGH"}
+    redone = jobs.rescore_log(grown, replace(bundle, bundle_id=2, base_margin=9.0), str(tmp_path))
+    assert set(by_key(redone, "prediction_id", "new_tier").values()) == {"HIGH"}

@@ -3,17 +3,19 @@
 from datetime import date
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.schema import MissingColumnsError
 from holdfast.session import shared_folder
-from holdfast.sources import versioned
+from holdfast.sources import files, versioned
 from holdfast.sources.csv_files import read_csv, write_csv
 from holdfast.sources.folders import DayFolders
 from holdfast.sources.tables import read_numbered
 from holdfast.sources.text_files import write_text_files
-from holdfast.sources.versioned import VersionedTable
+from holdfast.sources.versioned import VersionedTable, Versions
 from tests.support import by_key, tuples, write_text
 
 LAYOUT = {"row_id": "bigint", "agent_note": "string"}
@@ -28,7 +30,7 @@ def stored_notes(spark, path):
 
 
 def test_text_survives_a_trip_through_csv(spark, tmp_path):
-    odd = [None, "", " ", " padded\t", "a,b", '"', 'say "hi"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "😀"]
+    odd = [None, "", " ", "\0", " pad\t", "a,b", '"', 'say "hi"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "😀"]
     write_csv(notes(spark, dict(enumerate(odd))).coalesce(1), str(tmp_path / "notes"))
     assert by_key(read_csv(spark, str(tmp_path / "notes"), LAYOUT), "row_id", "agent_note") == dict(enumerate(odd))
 
@@ -38,6 +40,30 @@ def test_headers_match_loosely_and_rows_without_an_id_are_numbered(spark, tmp_pa
     assert by_key(read_numbered(spark, str(tmp_path), LAYOUT), "agent_note", "row_id") == {"first": 0, "second": 1}
 
 
+@pytest.mark.parametrize("kind", ["csv", "parquet"])
+def test_row_ids_do_not_depend_on_how_files_are_split(spark, tmp_path, small_splits, kind):
+    for name, numbers in {"a": range(1_000), "b": range(1_000, 4_000)}.items():
+        texts = [f"note {number}" for number in numbers]
+        if kind == "csv":
+            write_text(tmp_path / f"{name}.csv", "\n".join(["agent_note", *texts]))
+        else:
+            pq.write_table(pa.table({"agent_note": texts}), tmp_path / f"{name}.parquet", row_group_size=300)
+
+    def numbered():
+        return by_key(read_numbered(spark, str(tmp_path), LAYOUT, single_line=True), "row_id", "agent_note")
+
+    whole = numbered()
+    with small_splits():
+        assert numbered() == whole == {number: f"note {number}" for number in range(4_000)}
+
+
+def test_a_file_without_line_breaks_in_its_values_is_shared_between_tasks(spark, tmp_path, small_splits):
+    write_text(tmp_path / "large.csv", "row_id,agent_note\n" + "1,some text\n" * 5_000)
+    with small_splits():
+        whole, shared = (read_csv(spark, str(tmp_path), LAYOUT, single_line=flag) for flag in (False, True))
+        assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+
+
 def test_an_empty_folder_or_a_wrong_header_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, str(tmp_path), LAYOUT)
@@ -80,6 +106,16 @@ def test_small_upserts_leave_a_large_folder_alone_and_keep_their_withdrawals(spa
     assert stored_notes(spark, tmp_path) == remaining | dict.fromkeys(range(3), "new")
 
 
+def test_opening_a_table_does_not_list_its_whole_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MANIFESTS_PER_FOLDER", 4)
+    for number in range(18):
+        Versions(spark, str(tmp_path)).commit([], number=number)
+    children, listing = files.children, Mock(wraps=files.children)
+    monkeypatch.setattr(files, "children", listing)
+    assert Versions(spark, str(tmp_path)).manifest["number"] == 17
+    assert sum(len(children(*call.args)) for call in listing.call_args_list) < 10
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path)).replace(notes(spark, {1: "kept"}))
     with pytest.raises(Exception, match="stopped"):
