@@ -4,11 +4,14 @@ Every stage takes the session, what its predecessor kept, and the folder with th
 return the columns that they were given, extra ones included, and an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm import decontamination, jaccard_join, queries, secret_scan, sentence_pieces
 from holdfast.llm.corpus import read_corpus
+from holdfast.session import build_session
 from holdfast.sources.tables import as_columnar, spread
 
 
@@ -49,6 +52,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each reads its predecessor's Parquet files in the shared folder."""
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = as_columnar(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, as_columnar(docs) if number else docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write its result to a new folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
