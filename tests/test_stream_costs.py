@@ -1,86 +1,103 @@
 """What a batch reads must follow the batch, not what earlier batches have stored.
 
-Twenty equal batches go into one day, and then a copy of the very first row. Rows read come from Spark's stage metrics.
+Twenty equal batches go into one day, and then a copy of the very first row. All rows of the Parquet files that a
+batch opens count as read.
 """
 
 import json
 from datetime import datetime, timedelta
-from statistics import median
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from holdfast.operators.alarms import DRIFT_RULE, LATENCY_RULE
+from holdfast.session import concurrently
 from holdfast.streaming import metrics, scoring, traffic
+from holdfast.streaming.folding import START, PeriodTable
 from tests.support import frame
 
-BATCHES, ROWS = 20, 200
+BATCHES, ROWS = 20, 300
 MIDNIGHT = datetime(2025, 3, 1)
+TIMES = [MIDNIGHT + timedelta(seconds=number) for number in range(BATCHES * ROWS + 1)]
 
 
-def time_of(number):
-    return MIDNIGHT + timedelta(hours=number / ROWS)
+def prediction(number, time):
+    return {"prediction_id": number, "log_date": time.date(), "scored_at": time, "customer_id": "C"}
 
 
-@pytest.fixture
-def fed(spark, monkeypatch, tmp_path):
-    """Runs a stream job on the batches, checks that its reads stay level, and returns its result."""
-    context = spark.sparkContext
-    store = context._jsc.sc().statusStore()
+def request(number, time):
+    return {"request_id": number, "received_at": time, "payload": json.dumps({"features": [1] * 19})}
 
-    def rows_read(group):
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-        return sum(store.lastStageAttempt(stage).inputRecords() for job in jobs for stage in job.stageIds)
 
-    def run(module, job, table, make_row, *arguments):
-        reads = []
+def point(number, time):
+    series = {"metric_namespace": "Test", "metric_name": (DRIFT_RULE, LATENCY_RULE)[number % 2].metric_name}
+    return series | {"dimension": "", "measured_at": time, "ingested_at": time, "metric_value": 3_000.0}
 
-        def feed(stream, handle_batch, *_):
-            for batch_id in range(BATCHES):
-                context.setLocalProperty("spark.jobGroup.id", group := f"{tmp_path}/{batch_id}")
-                handle_batch(frame(spark, table, [make_row(batch_id * ROWS + n) for n in range(ROWS)]), batch_id)
-                context.setLocalProperty("spark.jobGroup.id", None)
-                reads.append(rows_read(group))
-            handle_batch(frame(spark, table, [make_row(0), make_row(BATCHES * ROWS)]), BATCHES)
 
-        monkeypatch.setattr(module, "run_stream", feed)
-        result = job(frame(spark, table, []), *arguments, str(tmp_path))
-        assert median(reads[-5:]) < median(reads[:5]) + ROWS, reads
-        return result
-
-    return run
-
-
-def prediction(number):
-    when = {"log_date": MIDNIGHT.date(), "scored_at": time_of(number)}
-    return when | {"prediction_id": number, "customer_id": "C", "churn_probability": 0.9}
-
-
-def test_landing_predictions(fed):
-    assert fed(traffic, traffic.ingest_log, "prediction_log", prediction).first().stored_rows == BATCHES * ROWS + 1
-
-
-def test_live_accuracy(spark, fed):
+@pytest.fixture(scope="module")
+def streamed(spark, bundle, tmp_path_factory):
+    """For each stream its result, and the stored rows that each of its batches opened."""
+    root, read_parquet = tmp_path_factory.mktemp("streams"), DataFrameReader.parquet
+    log, requests, points = (
+        frame(spark, table, [row(*numbered) for numbered in enumerate(TIMES)])
+        for table, row in {"prediction_log": prediction, "serving_requests": request, "metric_points": point}.items()
+    )
+    log = log.withColumn("churn_probability", F.lit(0.9))
     export = frame(spark, "subscribers", [{"row_id": 1, "customer_id": "C", "churn": "Yes"}])
-    hours = fed(traffic, traffic.track_live_accuracy, "prediction_log", prediction, export)
-    assert [row.correct_rows for row in hours.orderBy("hour_start").collect()] == [ROWS] * BATCHES + [1]
-
-
-def test_scoring_requests(fed, bundle):
-    def request(number):
-        return {"request_id": number, "received_at": time_of(number), "payload": json.dumps({"features": [1] * 19})}
-
-    assert fed(scoring, scoring.score_requests, "serving_requests", request, bundle).count() == BATCHES * ROWS + 1
-
-
-def test_alarms(fed):
-    def point(number):
-        rule = (DRIFT_RULE, LATENCY_RULE)[number % 2]
-        series = {"metric_namespace": "Test", "metric_name": rule.metric_name, "dimension": ""}
-        return series | dict.fromkeys(("measured_at", "ingested_at"), time_of(number)) | {"metric_value": 3_000.0}
-
-    changes = fed(metrics, metrics.track_alarms, "metric_points", point)
-    assert [row.period_start for row in changes.where("new_state = 'ALARM'").orderBy("metric_name").collect()] == [
-        MIDNIGHT,
-        MIDNIGHT + timedelta(minutes=10),
-    ]
+    jobs = {
+        "log": partial(traffic.ingest_log, log),
+        "accuracy": partial(traffic.track_live_accuracy, log, export),
+        "requests": partial(scoring.score_requests, requests, bundle),
+        "alarms": partial(metrics.track_alarms, points),
+    }
+    opened = {name: [] for name in jobs}
+
+    def counting(reader, *paths):
+        for path in map(Path, paths):
+            stored = sum(pq.read_metadata(file).num_rows for file in path.rglob("*.parquet"))
+            opened[path.relative_to(root).parts[0]][-1] += stored
+        return read_parquet(reader, *paths)
+
+    def feed(stream, handle_batch, output_path, _):
+        (time,) = (F.col(name) for name in ("scored_at", "received_at", "measured_at") if name in stream.columns)
+        number = F.hour(time) * 3_600 + F.minute(time) * 60 + F.second(time)
+        for batch_id in range(BATCHES + 1):
+            opened[Path(output_path).name].append(0)
+            is_due = F.floor(number / ROWS) == batch_id
+            handle_batch(stream.where(is_due | (number == 0) if batch_id == BATCHES else is_due), batch_id)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", counting)
+        for module in (traffic, scoring, metrics):
+            patch.setattr(module, "run_stream", feed)
+        results = concurrently(spark, *[partial(job, str(root / name)) for name, job in jobs.items()])
+    return dict(zip(jobs, results)), opened
+
+
+def test_no_batch_opens_as_many_rows_as_one_batch_brings(streamed):
+    _, opened = streamed
+    assert all(max(rows[:BATCHES]) < ROWS for rows in opened.values()), opened
+
+
+def test_a_very_late_copy_is_still_dropped(streamed):
+    results, _ = streamed
+    counted = results["accuracy"].agg(F.sum("correct_rows")).first()[0]
+    assert results["log"].first().stored_rows == results["requests"].count() == counted == len(TIMES)
+
+
+def test_alarms_are_raised_from_summaries_alone(streamed):
+    changes = streamed[0]["alarms"].where("new_state = 'ALARM'").orderBy("metric_name").collect()
+    assert [row.period_start for row in changes] == [MIDNIGHT, MIDNIGHT + timedelta(minutes=10)]
+
+
+def test_old_periods_are_skipped_by_the_scan(spark, tmp_path, capsys):
+    table = PeriodTable(spark, str(tmp_path), "hour", [], {"rows": F.sum("rows")})
+    for batch_id in range(2):
+        table.fold(spark.sql("select timestamp_ntz '1970-01-01 01:00:00' as hour, 1L as rows"), batch_id)
+    recent = table.read(F.col(START) >= 3_600)
+    recent.explain("formatted")
+    assert f"GreaterThanOrEqual({START},3600)" in capsys.readouterr().out and recent.first().rows == 2
