@@ -36,6 +36,27 @@ def running_totals(values: Column) -> Column:
     return F.flatten(let(values, blocks))
 
 
+def count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
+    """By binary search, the length of the prefix of an array on which a condition holds."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(holds(F.get(values, count + step - 1)), count + step).otherwise(count)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(30))]), F.lit(0), advance)
+
+
+def chunked(text: Column) -> Column:
+    """A text in chunks for ``excerpt``. Spark's own substring walks from the start of a text every time."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+
+
+def excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    """The code points of a chunked text from ``start`` up to ``end``, at a cost that follows their number."""
+    numbers = F.sequence(*[(place / _BLOCK).cast("int") for place in (start, end)])
+    covering = F.array_join(F.transform(numbers, lambda number: F.get(chunks, number)), "")
+    return F.substring(covering, start % _BLOCK + 1, end - start)
+
+
 def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
     """``start``, ``end`` and ``value`` of the leftmost non-overlapping matches, in code points.
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.expressions import let, located_matches
+from holdfast.llm.expressions import chunked, count_leading, excerpt, let, located_matches
 from holdfast.llm.randomness import battery, discovery_cutoff, distance_from_random, infer_encoding
 
 # Kinds of secrets with a known form: the pattern, the group that is the secret, and its least length.
@@ -71,7 +71,7 @@ def _spans(docs: DataFrame, sensitivity: Sensitivity) -> Column:
             _candidates(text, known, sensitivity),
             lambda token: token["score"] <= F.try_element_at(cutoffs, token["stratum"]),
         )
-        return F.concat(known, F.transform(discovered, lambda token: _span(token, RANDOM)))
+        return F.concat(F.flatten(known), F.transform(discovered, lambda token: _span(token, RANDOM)))
 
     return F.transform(F.sort_array(let(_known_spans(text), with_discoveries)), lambda span: span.dropFields("rank"))
 
@@ -82,11 +82,13 @@ def _span(match: Column, kind: str) -> Column:
 
 
 def _known_spans(text: Column) -> Column:
+    """One array of ascending, disjoint spans for each pattern."""
+
     def of_kind(kind: str, pattern: str, group: int, least: int) -> Column:
         long_enough = F.filter(located_matches(text, pattern, group), lambda match: F.length(match["value"]) >= least)
         return F.transform(long_enough, lambda match: _span(match, kind))
 
-    return F.concat(*[of_kind(kind, *rule) for kind, rule in PATTERNS.items()])
+    return F.array(*[of_kind(kind, *rule) for kind, rule in PATTERNS.items()])
 
 
 def _token_pattern(sensitivity: Sensitivity) -> str:
@@ -97,8 +99,11 @@ def _candidates(text: Column, known: Column, sensitivity: Sensitivity) -> Column
     """The tokens outside the known spans, each with its stratum and a score that is standard normal if ordinary."""
 
     def is_open(token: Column) -> Column:
-        is_known = F.exists(known, lambda span: (span["start"] <= token["start"]) & (token["end"] <= span["end"]))
-        return token["value"].rlike(_MIXED) & infer_encoding(token["value"]).isNotNull() & ~is_known
+        def cover(spans: Column) -> Column:
+            begun = count_leading(spans, lambda span: span["start"] <= token["start"])
+            return F.coalesce(F.get(spans, begun - 1)["end"] >= token["end"], F.lit(False))
+
+        return token["value"].rlike(_MIXED) & infer_encoding(token["value"]).isNotNull() & ~F.exists(known, cover)
 
     def tested(token: Column, encoding: Column) -> Column:
         length = token["end"] - token["start"]
@@ -133,16 +138,17 @@ def _cutoffs(docs: DataFrame, text: Column, sensitivity: Sensitivity) -> Column:
 def _replaced(text: Column, spans: Column, placeholder: str) -> Column:
     """With starts and ends sorted apart, text survives between one end and the next start wherever that is later."""
 
-    def between(starts: Column, ends: Column) -> Column:
-        kept = F.transform(
-            starts,
-            lambda start, i: F.when((i == 0) | (start > ends[i]), F.substring(text, ends[i] + 1, start - ends[i])),
-        )
-        tail = F.substr(text, F.element_at(ends, -1) + 1)
-        return F.concat(F.array_join(kept, placeholder), F.lit(placeholder), tail)
+    def between(chunks: Column, found: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.sort_array(found["end"])).alias("start")
+        ends = F.concat(found["start"], F.array(F.length(text))).alias("end")
+
+        def survivor(gap: Column, place: Column) -> Column:
+            is_outermost = (place == 0) | (place == F.size(found))
+            return F.when(is_outermost | (gap["start"] < gap["end"]), excerpt(chunks, gap["start"], gap["end"]))
+
+        return F.array_join(F.transform(F.arrays_zip(starts, ends), survivor), placeholder)
 
     def around(found: Column) -> Column:
-        ends = F.concat(F.array(F.lit(0)), F.sort_array(found["end"]))
-        return F.when(F.size(found) > 0, let(ends, lambda bound: between(found["start"], bound))).otherwise(text)
+        return F.when(F.size(found) > 0, let(chunked(text), lambda chunks: between(chunks, found))).otherwise(text)
 
     return let(spans, around)

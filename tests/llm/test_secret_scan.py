@@ -98,6 +98,11 @@ def test_overlapping_secrets_are_redacted_as_one_and_other_text_is_untouched(spa
     assert redacted.dtypes == docs.dtypes and [row.text for row in redacted.collect()] == expected
 
 
+def test_a_long_list_of_checksums_is_redacted_whole(spark):
+    listing = "".join(f"😀 {number:032x}\n" for number in range(30_000))
+    assert redact_secrets(documents(spark, {1: listing})).first().text == "😀 [SECRET]\n" * 30_000
+
+
 def test_an_empty_table_and_a_plan_without_python(spark, capsys):
     assert spans(spark, []) == [] and spans(spark, [None, ""]) == [[], []]
     find_secrets(spark.range(3).selectExpr("id as doc_id", "string(id) as text")).explain()
