@@ -1,11 +1,12 @@
 """Which words of a page are its own, given on how many pages of its host each of them is repeated."""
 
+import re
 from collections import Counter
 
 import numpy as np
 
 from holdfast.llm.arrays import offsets_of
-from holdfast.llm.markup import SLOT_STEP, Page
+from holdfast.llm.markup import Page
 
 # Text on this share of a host's pages is site-wide. Inside a marked article it must also be on this many.
 SITE_WIDE_SHARE = 0.6
@@ -15,6 +16,10 @@ REPEATED_SHARE = 0.5
 # The first slot after the headline holds the article if it has this much of the heaviest slot's weight.
 RIVAL_SHARE = 0.3
 
+# The part of a slot that leads to its innermost box of the layout, and the ending of a headline's slot.
+_BOX = re.compile(r"(?:.*\b(?:(?:div|main|td)\.|section\.[^/])[^/]*/)?")
+_HEADLINE = re.compile(r"\bh1\.[^/]*/$")
+
 
 def own_words(page: Page, on_pages: np.ndarray, host_pages: int) -> np.ndarray:
     """Whether each word stays.
@@ -40,27 +45,24 @@ def own_words(page: Page, on_pages: np.ndarray, host_pages: int) -> np.ndarray:
 
 
 def _article_blocks(slots: list[str], weights: list[float]) -> tuple[np.ndarray, np.ndarray]:
-    """Which blocks are the article's paragraphs, and which stand in their element or lead there from the headline."""
+    """Which blocks are the article's paragraphs, and which belong with them.
+
+    Those are their siblings, all in their box, and all from the headline to the last paragraph.
+    """
     totals = Counter()
     for slot, weight in zip(slots, weights):
         totals[slot] += weight
     main, heaviest = totals.most_common(1)[0]
-    headlines = [at for at, slot in enumerate(slots[: slots.index(main)]) if _tag(slot) == "h1" and weights[at] >= 1]
-    headline = max(headlines, default=None)
-    if headline is not None:
-        main = next((slot for slot in slots[headline + 1 :] if totals[slot] >= RIVAL_SHARE * heaviest), main)
-    container = main if _tag(main) in ("div", "main", "section", "td") else _parent(main)
-    if _tag(container) in ("blockquote", "dl", "ol", "ul"):
-        container = _parent(container)
-    inside = np.array([slot.startswith(container) for slot in slots])
-    if headline is not None:
-        inside[headline : slots.index(main)] = True
-    return np.array([slot == main for slot in slots]), inside
+    first = slots.index(main)
+    if headlines := [at for at in range(first) if _HEADLINE.search(slots[at]) and weights[at] >= 1]:
+        first = headlines[-1]
+        main = next(slot for slot in slots[first + 1 :] if totals[slot] >= RIVAL_SHARE * heaviest)
+    box, parent = _BOX.match(main)[0], _parent(main)
+    is_main = np.array([slot == main for slot in slots])
+    inside = np.array([slot.startswith(box) or _parent(slot) == parent for slot in slots])
+    inside[first : np.flatnonzero(is_main)[-1]] = True
+    return is_main, inside
 
 
 def _parent(slot: str) -> str:
-    return slot[: slot.rfind(SLOT_STEP, 0, -1) + 1]
-
-
-def _tag(slot: str) -> str:
-    return slot[len(_parent(slot)) :].partition(".")[0]
+    return slot[: slot.rfind("/", 0, -1) + 1]

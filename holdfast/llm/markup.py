@@ -51,8 +51,7 @@ _FURNITURE_NAMES = frozenset(
 )
 _LAYOUT_PREFIXES = frozenset("category has no tag with without".split())
 
-# A slot is a place in a page's layout: the block elements that lead to it, each as tag and class.
-SLOT_STEP = "/"
+# A slot is a place in a page's layout: the block elements that lead to it, each as "tag.class/".
 _LONGEST_SLOT = 1_000
 
 
@@ -101,7 +100,7 @@ class PageReader:
                 words += own
                 sizes.append(len(own))
                 slots.append(runs[0].inside.slot)
-        return Page(" ".join(words), sizes, slots, any(run.inside.article for run in content))
+        return Page(" ".join(words), sizes, slots, all(run.inside.article for run in content))
 
     def _runs(self, page: str) -> tuple[list[_Run], dict[int, int]]:
         """The page's text, and for each article the furniture element that it stands in."""
@@ -150,7 +149,7 @@ class PageReader:
         elif tag == "h1" and article and parent.tag == "header":
             furniture = -1
         if tag in _BLOCK:
-            slot += f"{tag}.{name}{SLOT_STEP}" if len(slot) < _LONGEST_SLOT else ""
+            slot += f"{tag}.{name}/" if len(slot) < _LONGEST_SLOT else ""
             heading = tag if tag in _HEADINGS else ""
         return _Element(tag, slot, furniture, article, in_main, in_link or tag == "a", heading)
 
@@ -175,7 +174,8 @@ def _content(runs: list[_Run], wrappers: dict[int, int]) -> list[_Run]:
     """The text of the page's article, else of its main area, else all of it, but never of furniture in them.
 
     Of several articles the one with a headline counts, then the longest. A headline also shows that furniture
-    around the article is only a wrapper, and it is kept even inside the article's own header.
+    around the article is only a wrapper, and it is kept even inside the article's own header. Without one, an
+    article that holds under a third of the text may be a teaser, and is not trusted.
     """
     headlined = {run.inside.article for run in runs if run.inside.heading == "h1"}
     articles: dict[int, list[_Run]] = {}
@@ -183,11 +183,12 @@ def _content(runs: list[_Run], wrappers: dict[int, int]) -> list[_Run]:
         if (article := run.inside.article) and run.inside.furniture in (wrappers[article], -1):
             if article in headlined or not wrappers[article]:
                 articles.setdefault(article, []).append(run)
-    if articles:
-        return articles[max(articles, key=lambda key: (key in headlined, _length(articles[key])))]
-    has_main = any(run.inside.in_main for run in runs)
-    harmless = {0, _wrapper_of_page(runs)}
-    return [run for run in runs if run.inside.furniture in harmless and run.inside.in_main == has_main]
+    best = max(articles, key=lambda key: (key in headlined, _length(articles[key])), default=None)
+    if best in headlined:
+        return articles[best]
+    has_main, harmless = any(run.inside.in_main for run in runs), {0, _wrapper_of_page(runs)}
+    area = [run for run in runs if run.inside.furniture in harmless and run.inside.in_main == has_main]
+    return articles[best] if best and 3 * _length(articles[best]) >= _length(area) else area
 
 
 def _wrapper_of_page(runs: list[_Run]) -> int:

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm import html_extraction
+from holdfast.llm.boilerplate import own_words
 from holdfast.llm.html_extraction import extract_main_text
 from holdfast.llm.markup import PageReader
 from holdfast.llm.suffix_array import owners_of_repeats, suffix_array
@@ -77,6 +78,23 @@ def test_repeats_are_counted_over_the_whole_host(spark):
     assert [insert in found for insert, found in zip(inserts, extract(spark, site))] == [False] * 120 + [True] * 120
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class=a>{other}</div><div class=b><section><p>{0}<p>{1}</section><blockquote>{2}</blockquote></div>",
+        "<div><div class=a>{0}</div><div class=b>{1}</div><div class=c>{2}</div><div><p>{other}</div></div>",
+        "<table><tr><td class=a>{other}<td class=b><h2>{0}</h2><p>{1}<ul><li>{2}</ul></table>",
+        "<div><article>{other}</article></div><div class=a><p>{0}<p>{1}<p>{2}</div>",
+        "<h1>{0}</h1><div class=a><p>{1}<p>{2}</div><div class=b>" + "<p>{other}" * 9,
+    ],
+)
+def test_the_article_of_a_lone_page_is_found_by_its_layout(page):
+    parts = text(1, 8), text(2, 60), text(3, 12)
+    read = PageReader().read(page.format(*parts, other=text(4, 15)))
+    kept = own_words(read, np.ones(sum(read.sizes), int), host_pages=1)
+    assert " ".join(np.array(read.text.split())[kept]) == " ".join(parts)
+
+
 def test_a_site_wide_notice_is_cut_out_of_an_article_but_two_articles_may_agree(spark):
     site = [f"<article><p>{text(n, 30)} end{n} {text(99, 10)} on{n} {text(50 + n, 9)}</article>" for n in range(10)]
     assert extract(spark, site) == [f"{text(n, 30)} end{n} on{n} {text(50 + n, 9)}" for n in range(10)]
