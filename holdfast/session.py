@@ -37,7 +37,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def allow_repeated_json_members(spark: SparkSession) -> None:
     """Let the last of repeated member names count in JSON, which Spark offers only as a session setting.
 
-    Work on requests and reports calls this as it begins. It is the one setting that the library changes.
+    Work on requests and reports calls this as it begins.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 

@@ -41,13 +41,17 @@ def write_text_files(rows: DataFrame, root: str) -> int:
                 written += 1
         yield pa.record_batch({"written": [written]})
 
-    count = rows.count()
-    tasks = max(1, min(count, rows.sparkSession.sparkContext.defaultParallelism), count // FILES_PER_TASK)
     path, content = confined_path(F.col("target_path")), F.col("file_text").cast("binary")
-    contents = rows.select(path.alias("path"), content.alias("content")).repartition(tasks, "path")
+    contents = dealt_by_file_count(rows).select(path.alias("path"), content.alias("content"))
     return contents.mapInArrow(write_missing, "written bigint").agg(F.sum("written")).first()[0] or 0
 
 
+def dealt_by_file_count(rows: DataFrame) -> DataFrame:
+    """Rows that each stand for a file, in enough tasks to occupy all cores and to keep each near ``FILES_PER_TASK``."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(1, min(count, cores), count // FILES_PER_TASK), "target_path")
+
+
 def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` that is not empty, with its ``store_path`` from there and its ``file_text``."""
     texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.jobs import scoring as jobs
 from holdfast.operators import scoring
 from holdfast.sources.csv_files import read_data_lines
+from holdfast.sources.tables import read_table
 from holdfast.sources.uploads import UploadedFiles
 from holdfast.sources.versioned import VersionedTable
 from tests.support import NAN, by_key, frame, records, tenure_bundle, write_parquet, write_text
@@ -131,3 +132,9 @@ def test_a_backfill_redoes_only_the_days_that_are_unfinished_or_have_changed(spa
     assert by_key(revised, "prediction_id", "new_tier") == {1: "LOW", 2: "LOW", 3: "HIGH"}
     redone = jobs.rescore_log(grown, replace(bundle, bundle_id=2, base_margin=9.0), str(tmp_path))
     assert set(by_key(redone, "prediction_id", "new_tier").values()) == {"HIGH"}
+
+
+def test_a_day_that_was_rescored_at_noon_is_completed_later(spark, tables, tmp_path, bundle):
+    log = read_table(spark, tables, "prediction_log").where("log_date = '2025-03-01'")
+    morning = jobs.rescore_log(log.where("hour(scored_at) < 12"), bundle, str(tmp_path)).count()
+    assert 0 < morning < jobs.rescore_log(log, bundle, str(tmp_path)).count() == log.distinct().count()

@@ -14,7 +14,7 @@ from holdfast.sources import files, versioned
 from holdfast.sources.csv_files import read_csv, write_csv
 from holdfast.sources.folders import DayFolders
 from holdfast.sources.tables import read_numbered
-from holdfast.sources.text_files import write_text_files
+from holdfast.sources.text_files import FILES_PER_TASK, dealt_by_file_count, write_text_files
 from holdfast.sources.versioned import VersionedTable, Versions
 from tests.support import by_key, tuples, write_text
 
@@ -151,6 +151,11 @@ def test_text_files_are_written_once_and_stay_below_their_root(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [root]
 
 
+def test_many_small_files_are_written_by_many_tasks(spark):
+    rows = spark.range(100 * FILES_PER_TASK, numPartitions=1).selectExpr("string(id) as target_path")
+    assert dealt_by_file_count(rows).rdd.getNumPartitions() >= 100
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
