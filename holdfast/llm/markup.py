@@ -19,6 +19,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SELF_CLOSED = ("/", " /", '"/', "'/")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Kinds of HTML elements.
@@ -73,7 +74,7 @@ class _Element(NamedTuple):
     article: int
     in_main: bool
     in_link: bool
-    heading: str
+    block_tag: str
 
 
 class _Run(NamedTuple):
@@ -104,7 +105,8 @@ class PageReader:
 
     def _runs(self, page: str) -> tuple[list[_Run], dict[int, int]]:
         """The page's text, and for each article the furniture element that it stands in."""
-        parts = iter([None, None, None, None, *_MARKUP.split(page.removeprefix("\ufeff"))])
+        page = _ENDLESS_REFERENCE.sub("\ufffd", page.removeprefix("\ufeff"))
+        parts = iter([None, None, None, None, *_MARKUP.split(page)])
         stack, open_tags = [_Element("", "", 0, 0, False, False, "")], Counter()
         block_depths, runs, wrappers, block = [0], [], {}, 0
 
@@ -139,7 +141,7 @@ class PageReader:
         if (tag, attributes) not in self._kinds:
             self._kinds[tag, attributes] = _describe(tag, attributes)
         kind, name = self._kinds[tag, attributes]
-        _, slot, furniture, article, in_main, in_link, heading = parent
+        _, slot, furniture, article, in_main, in_link, block_tag = parent
         if kind == "main":
             furniture, in_main = 0, True
         elif kind == "article" and not article:
@@ -150,8 +152,8 @@ class PageReader:
             furniture = -1
         if tag in _BLOCK:
             slot += f"{tag}.{name}/" if len(slot) < _LONGEST_SLOT else ""
-            heading = tag if tag in _HEADINGS else ""
-        return _Element(tag, slot, furniture, article, in_main, in_link or tag == "a", heading)
+            block_tag = tag
+        return _Element(tag, slot, furniture, article, in_main, in_link or tag == "a", block_tag)
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, str]:
@@ -177,7 +179,7 @@ def _content(runs: list[_Run], wrappers: dict[int, int]) -> list[_Run]:
     around the article is only a wrapper, and it is kept even inside the article's own header. Without one, an
     article that holds under a third of the text may be a teaser, and is not trusted.
     """
-    headlined = {run.inside.article for run in runs if run.inside.heading == "h1"}
+    headlined = {run.inside.article for run in runs if run.inside.block_tag == "h1"}
     articles: dict[int, list[_Run]] = {}
     for run in runs:
         if (article := run.inside.article) and run.inside.furniture in (wrappers[article], -1):
@@ -193,8 +195,8 @@ def _content(runs: list[_Run], wrappers: dict[int, int]) -> list[_Run]:
 
 def _wrapper_of_page(runs: list[_Run]) -> int:
     """The furniture element, such as a form around everything, that holds the headline and most of the text."""
-    around = next((run.inside.furniture for run in runs if run.inside.heading == "h1"), 0)
-    prose = [run for run in runs if not run.inside.heading and not run.inside.in_link]
+    around = next((run.inside.furniture for run in runs if run.inside.block_tag == "h1"), 0)
+    prose = [run for run in runs if run.inside.block_tag not in _HEADINGS and not run.inside.in_link]
     return around if 2 * _length(run for run in prose if run.inside.furniture == around) > _length(runs) else 0
 
 
@@ -203,9 +205,10 @@ def _length(runs: Iterable[_Run]) -> int:
 
 
 def _without_link_lists(runs: list[_Run]) -> list[_Run]:
-    """Leave out the slots whose text is mostly links, headings excepted."""
+    """Leave out the slots whose text is mostly links, except for headings and an article's paragraphs."""
     balance = Counter()
     for run in runs:
-        is_link = run.inside.in_link and not run.inside.heading
+        is_prose = run.inside.block_tag in _HEADINGS or (run.inside.article and run.inside.block_tag == "p")
+        is_link = run.inside.in_link and not is_prose
         balance[run.inside.slot] += len(run.text.strip()) * (1 if is_link else -1)
     return [run for run in runs if balance[run.inside.slot] <= 0]

@@ -46,6 +46,7 @@ def unlabelled(number, paragraphs):
         ("<p>out<article><header><h1>Title</h1>By me</header>Body<article>reply</article></article>", "Title Body"),
         ("<article>a long teaser text</article><form><article><h1><a>Title</a></h1>b</article></form>", "Title b"),
         ("<form><nav>n</nav><h1>Title</h1><p>The whole page</form>", "Title The whole page"),
+        pytest.param(f"<article><p>a <a>long link</a>&#{'9' * 9_000};", "a long link\ufffd", id="endless reference"),
         ("<div class=comments><article>reply</article></div><table><tr><td>a<td>b<tr><td>c</table>", "a b c"),
         ("<pre><code>x <span class=comment># why</span></code></pre></b></div>cut <a href='", "x # why cut"),
         pytest.param("<div>" * 20_000 + "deep" + "</i>" * 20_000 + "<" * 20_000, "deep" + "<" * 20_000, id="deep"),
