@@ -1,5 +1,7 @@
 """The ready-made queries against the DuckDB statements that say what they return."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from holdfast.plans import (
@@ -98,9 +100,22 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_tables):
+    """The comparisons of all selected queries. They mostly wait for small Spark jobs, so several run at a time."""
+    selected = [item.callspec.params["query"] for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(query):
+        assert_matches_sql(query(spark, rough_tables), rough_tables, STATEMENTS[query])
+
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_a_query_returns_what_its_statement_says(spark, rough_tables, query):
-    assert_matches_sql(query(spark, rough_tables), rough_tables, STATEMENTS[query])
+def test_a_query_returns_what_its_statement_says(comparisons, query):
+    comparisons[query].result()
 
 
 def test_an_empty_log_still_has_a_grand_total(spark, tmp_path):
