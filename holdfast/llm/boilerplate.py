@@ -11,6 +11,8 @@ from holdfast.llm.markup import Page
 # Text on this share of a host's pages is site-wide. Inside a marked article it must also be on this many.
 SITE_WIDE_SHARE = 0.6
 SITE_WIDE_ARTICLES = 8
+# Repeated text is on this many times as many pages as the article beside it.
+REPRINT_MARGIN = 1.5
 # A block counts as repeated if repeats cover this share of it.
 REPEATED_SHARE = 0.5
 # The first slot after the headline holds the article if it has this much of the heaviest slot's weight.
@@ -26,22 +28,24 @@ def own_words(page: Page, on_pages: np.ndarray, host_pages: int) -> np.ndarray:
 
     Site-wide text goes from everywhere. Where markup names no article, that is the part of the layout with the most
     unique text; what lies outside goes, and so do repeated blocks set into it, such as rotating adverts. Text counts
-    as repeated only if it is on more pages than the article itself, so a reprinted article stays whole.
+    as repeated only if it is on clearly more pages than the article itself, so a reprinted article stays whole.
     """
     if not page.sizes:
         return np.zeros(0, bool)
-    starts = offsets_of(page.sizes)[:-1]
+    starts, sizes = offsets_of(page.sizes)[:-1], np.array(page.sizes)
+
+    def covers(words: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(words, starts, dtype=np.int64) >= REPEATED_SHARE * sizes
+
     is_main, inside = _article_blocks(page.slots, np.add.reduceat(1 / on_pages, starts).tolist())
-    in_main = np.sort(on_pages[is_main.repeat(page.sizes)])
-    repeated = on_pages > in_main[len(in_main) // 4]
+    # An unmarked article may share its slot with a longer frame, so one paragraph of its own shows it to be original.
+    is_original = not page.is_article and not covers(on_pages > 1)[is_main].all()
+    in_main = np.sort(on_pages[is_main.repeat(sizes)])
+    repeated = on_pages >= REPRINT_MARGIN * (1 if is_original else in_main[len(in_main) // 4])
     site_wide = repeated & (on_pages >= max(SITE_WIDE_SHARE * host_pages, SITE_WIDE_ARTICLES * page.is_article))
     if page.is_article:
         return ~site_wide
-
-    def covers(words: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(words, starts, dtype=np.int64) >= REPEATED_SHARE * np.array(page.sizes)
-
-    return (inside & ~covers(site_wide) & (is_main | ~covers(repeated))).repeat(page.sizes) & ~site_wide
+    return (inside & ~covers(site_wide) & (is_main | ~covers(repeated))).repeat(sizes) & ~site_wide
 
 
 def _article_blocks(slots: list[str], weights: list[float]) -> tuple[np.ndarray, np.ndarray]:

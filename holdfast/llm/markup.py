@@ -42,15 +42,16 @@ _IMPLIED_ENDS = dict.fromkeys(_BLOCK, {"p"}) | {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
-# Words in a class, id or role by which pages name their furniture, and words that merely say what stands beside.
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr "
-    "header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar trending widget".split()
+# What pages call their furniture in a class, id or role: stems that may stand anywhere in a name, then whole words.
+_FURNITURE_NAME = re.compile(
+    r"advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|disqus|footer|masthead|menu|navbar|navigation"
+    r"|newsletter|pagination|popup|promo|sidebar|sponsor|subscribe|widget|nav\b"
+    r"|\b(ads?(box|bygoogle|slot|unit)?|alert|aside|complementary|contentinfo|dialog|discussion|foot|gdpr|header|login"
+    r"|modal|notice|pager|recommended|related|replies|reply|respond|search|share|sharing|side|signup|social|toolbar"
+    r"|topbar)\b"
 )
-_LAYOUT_PREFIXES = frozenset("category has no tag with without".split())
+# Names that merely say what stands beside an element, or what it is about.
+_LAYOUT_NAME = re.compile(r"\b(category|has|no|tag|with|without)\b")
 
 # A slot is a place in a page's layout: the block elements that lead to it, each as "tag.class/".
 _LONGEST_SLOT = 1_000
@@ -160,8 +161,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
     """Whether an element is "furniture", an "article", the "main" area or none of them, and its class."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    parts = [[part.lower() for part in _NAME_PART.findall(name)] for name in names]
-    is_named = any(_FURNITURE_NAMES.intersection(name) and not _LAYOUT_PREFIXES.intersection(name) for name in parts)
+    spaced = [" ".join(_NAME_PART.findall(name)).lower() for name in names]
+    is_named = any(_FURNITURE_NAME.search(name) and not _LAYOUT_NAME.search(name) for name in spaced)
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     if tag == "main" or values.get("role") == "main":
         kind = "main"

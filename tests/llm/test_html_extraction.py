@@ -10,7 +10,7 @@ from holdfast.llm.boilerplate import own_words
 from holdfast.llm.html_extraction import extract_main_text
 from holdfast.llm.markup import PageReader
 from holdfast.llm.suffix_array import owners_of_repeats, suffix_array
-from tests.llm.support import text, with_clashes
+from tests.llm.support import prose, text, with_clashes
 from tests.support import by_key, tuples
 
 
@@ -40,7 +40,7 @@ def unlabelled(number, paragraphs):
         ("<p>a &amp; b&#33; &lt;i&gt;&nbsp;\n c</p><P>un<b>broken</B><br>d", "a & b! <i> c unbroken d"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>no -->1 < 2<img alt="a>b">', "1 < 2"),
         ("<header>h</header><nav>n</nav><p>kept<aside>s</aside><form><p>f</form><footer>f", "kept"),
-        ("<div class='cookie-bar'><p>c</div><div id=userComments>r</div><div class=has-sidebar>kept</div>", "kept"),
+        ("<div class='cookie-bar'><p>c</div><div id=commentlist>r</div><div class=has-sidebar>kept</div>", "kept"),
         ("<p hidden>h<p style='display: none'>s<p>one <span class=ad>buy</span>two", "one two"),
         ("<p>out<main><p>in<ul><li><a href=/>Home</a><li><a href=/>About</a></ul></main>", "in"),
         ("<p>out<article><header><h1>Title</h1>By me</header>Body<article>reply</article></article>", "Title Body"),
@@ -102,6 +102,13 @@ def test_a_site_wide_notice_is_cut_out_of_an_article_but_two_articles_may_agree(
     assert all(text(99, 10) in found for found in extract(spark, site[:2]))
 
 
+def test_a_host_of_near_copies_loses_nothing_and_a_short_text_loses_its_long_frame(spark):
+    copies = [" ".join([*prose(1, 200)[: 10 * n], f"edit{n}", *prose(1, 200)[10 * n :]]) for n in range(20)]
+    assert extract(spark, [f"<article><p>{copy}</article>" for copy in copies]) == copies
+    notes = [text(number, 10) for number in range(4)]
+    assert extract(spark, [f"<p>{text(98, 90)}<p>{note}<p>{text(99, 90)}" for note in notes]) == notes
+
+
 def test_odd_rows_and_an_empty_table(spark):
     same = f"<p>{text(1, 20)}</p><p>😀</p>"
     rows = [(1, "http://a.example/", same)] * 2 + [(2, "http://b.example/", same + "more"), (None, None, same + "x")]
