@@ -1,3 +1,3 @@
 """Holdfast: the life cycle of a customer-churn model as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
