@@ -89,6 +89,9 @@ def balanced(batches: Iterator[pa.RecordBatch], limit: int = BATCH_BYTES) -> Ite
     for batch in batches:
         for part in slices(byte_lengths(batch["text"]), limit):
             yield batch[part]
+    # A worker outlives its task, and its allocators would hold on to their peak while it idles.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from holdfast.sources.tables import spread, table_path
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python a few megabytes at a time, unless the session has a size of its own for that.
+
+    Both sides of Spark's default of 64 MB keep buffers that a small executor needs elsewhere. This changes the session,
+    so it is for jobs to call; operators never do.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
 
 def read_corpus(spark: SparkSession, tables_dir: str, table: str = "documents") -> DataFrame:
     """One table of a corpus: ``documents``, ``pages``, ``labels`` or ``benchmark``."""

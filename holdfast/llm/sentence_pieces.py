@@ -78,25 +78,31 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=content)
     for batch in balanced(batches, _LATTICE_BYTES):
-        texts, seeds = batch["text"].fill_null(""), batch["seed"].to_numpy()
-        normalised = [processor.normalize(text).replace(SPACE_SIGN, " ") for text in texts.to_pylist()]
-        lattice = Lattice(vocabulary, pa.array(normalised, pa.string()), alpha)
-        draws = [lattice.draw(mix(seeds + number)) for number in range(samples)]
-        found = [PathSearch(lattice, row, seed).best(draws) for row, seed in enumerate(seeds.tolist())]
-
-        counts = np.array([len(paths) for paths in found])
-        rows = np.repeat(np.arange(len(batch)), counts)
-        paths, log_probabilities, log_inclusions = zip(*[sample for paths in found for sample in paths])
-        sizes = np.array([len(edges) for edges in paths])
-        ids = lists(offsets_of(sizes), lattice.piece.take(np.concatenate(paths)))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "sample_no": ranges(np.ones_like(counts), counts),
-                "ids": ids,
-                "n_tokens": sizes,
-                "log_probability": np.array(log_probabilities),
-                "log_inclusion": np.array(log_inclusions),
-                "round_trip": pc.equal(_decoded_bytes(vocabulary, ids), texts.take(rows).cast(pa.binary())),
-            }
-        )
+        yield _encode_batch(processor, vocabulary, samples, alpha, batch)
+
+
+def _encode_batch(
+    processor: SentencePieceProcessor, vocabulary: Vocabulary, samples: int, alpha: float, batch: pa.RecordBatch
+) -> pa.RecordBatch:
+    texts, seeds = batch["text"].fill_null(""), batch["seed"].to_numpy()
+    normalised = [processor.normalize(text).replace(SPACE_SIGN, " ") for text in texts.to_pylist()]
+    lattice = Lattice(vocabulary, pa.array(normalised, pa.string()), alpha)
+    draws = [lattice.draw(mix(seeds + number)) for number in range(samples)]
+    found = [PathSearch(lattice, row, seed).best(draws) for row, seed in enumerate(seeds.tolist())]
+
+    counts = np.array([len(paths) for paths in found])
+    rows = np.repeat(np.arange(len(batch)), counts)
+    paths, log_probabilities, log_inclusions = zip(*[sample for paths in found for sample in paths])
+    sizes = np.array([len(edges) for edges in paths])
+    ids = lists(offsets_of(sizes), lattice.piece.take(np.concatenate(paths)))
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(rows),
+            "sample_no": ranges(np.ones_like(counts), counts),
+            "ids": ids,
+            "n_tokens": sizes,
+            "log_probability": np.array(log_probabilities),
+            "log_inclusion": np.array(log_inclusions),
+            "round_trip": pc.equal(_decoded_bytes(vocabulary, ids), texts.take(rows).cast(pa.binary())),
+        }
+    )
