@@ -10,23 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm import decontamination, jaccard_join, queries, secret_scan, sentence_pieces
-from holdfast.llm.corpus import read_corpus
+from holdfast.llm.corpus import read_corpus, use_small_batches
 from holdfast.session import build_session
 from holdfast.sources.tables import as_columnar, spread
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the corpus's quality model rejects. Rows are judged one by one, and a null text as an empty one."""
+    use_small_batches(spark)
     return queries.quality_model(spark, sf_dir).keep_good(spread(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and all blank texts. An id stays once, null never."""
+    use_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold a passage of the benchmark. Rows are judged one by one, and a null text stays."""
+    use_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
@@ -37,6 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample distinct encodings of every row, each checked by decoding. A null or empty text has one empty encoding."""
+    use_small_batches(spark)
     return sentence_pieces.encode_samples(spread(docs))
 
 
