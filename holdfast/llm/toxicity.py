@@ -5,7 +5,7 @@ that stands in toxic documents only, far more often than chance allows, marks it
 its word, stems and ending, so the field also tags forms that it has not seen.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import balanced, covered, mix, offsets_of, ranges, runs, struct_fields, struct_lists
+from holdfast.llm.arrays import balanced, covered, mix, offsets_of, ranges, rows_of, runs, struct_fields, struct_lists
 from holdfast.llm.chain_crf import pair_marginals
 from holdfast.llm.corpus import id_and_text
 from holdfast.llm.learning import AdaGrad, SampleBound, labelled_sample
@@ -33,6 +33,7 @@ CHANCE_CUES = 0.1
 
 _STEM_BYTES = (4, 5, 6, 7)
 _ENDING_BYTES = 4
+_SHINGLE_WORDS = 5
 _MIN_HASHES = 3
 _TELLING_SHARE = 0.1
 _TEMPLATE_FACTORS = mix(np.arange(len(_STEM_BYTES) + 2)) | 1
@@ -55,10 +56,9 @@ class ToxicityModel:
         Null labels and labels of absent documents are skipped. Without toxic examples nothing is ever tagged.
         """
         sample = _without_near_copies(labelled_sample(docs, labels, F.col("toxic") == 1, bound))
-        words = Words.folded(sample["text"])
-        features = token_features(words)
-        is_toxic = sample["label"].to_numpy(zero_copy_only=False)
-        return cls._trained(features, _tags_from_cues(words, features, is_toxic), words.offsets, seed)
+        features, counts = _in_parts(sample, lambda words: (token_features(words), words.counts))
+        offsets, is_toxic = offsets_of(counts), sample["label"].to_numpy(zero_copy_only=False)
+        return cls._trained(features, _tags_from_cues(features, rows_of(offsets), is_toxic), offsets, seed)
 
     @classmethod
     def fit_spans(
@@ -156,32 +156,42 @@ def _suspects(features: np.ndarray, tags: np.ndarray, offsets: np.ndarray) -> np
     return suspects[np.unique(rows << HASH_BITS | features[0, suspects], return_index=True)[1]]
 
 
+def _in_parts(sample: pa.RecordBatch, measure: Callable[[Words], Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Arrays about the words of a sample, worked out a part at a time and joined along their last axis."""
+    parts = [measure(Words.folded(part["text"])) for part in [sample[:0], *balanced([sample])]]
+    return [np.concatenate(arrays, axis=-1) for arrays in zip(*parts)]
+
+
 def _without_near_copies(sample: pa.RecordBatch) -> pa.RecordBatch:
     """Thin out texts that share a min-hash, or every rare word of a much copied toxic text would pass for a cue."""
-    words = Words.folded(sample["text"])
-    windows, is_copy = words.windows(5), np.zeros(len(sample), bool)
-    starts, shingles = runs(words.rows[windows])[:-1], words.span_hashes(windows, 5)
-    for _ in range(_MIN_HASHES):
-        _, originals = np.unique(np.minimum.reduceat(shingles := mix(shingles), starts), return_index=True)
-        is_copy[np.delete(words.rows[windows[starts]], originals)] = True
+
+    def min_hashes(words: Words) -> list[np.ndarray]:
+        windows = words.windows(_SHINGLE_WORDS)
+        starts, shingles = runs(words.rows[windows])[:-1], words.span_hashes(windows, _SHINGLE_WORDS)
+        lowest = [np.minimum.reduceat(mix(shingles + number), starts) for number in range(_MIN_HASHES)]
+        return [words.counts >= _SHINGLE_WORDS, *lowest]
+
+    (has_shingles, *signatures), is_copy = _in_parts(sample, min_hashes), np.zeros(len(sample), bool)
+    for signature in signatures:
+        is_copy[np.delete(np.flatnonzero(has_shingles), np.unique(signature, return_index=True)[1])] = True
     return sample.filter(~is_copy)
 
 
-def _tags_from_cues(words: Words, features: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+def _tags_from_cues(features: np.ndarray, token_rows: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Tag the tokens that bear a cue in toxic documents. Those left unexplained are searched again for rarer cues."""
     holders = []
     for template in features[:-1]:
-        pairs = np.sort(template.astype(np.int64) << 32 | words.rows)
+        pairs = np.sort(template.astype(np.int64) << 32 | token_rows)
         pairs = pairs[runs(pairs)[:-1]]
         holders.append(((pairs >> 32).astype(np.int32), pairs.astype(np.int32)))
-    tags, unexplained = np.zeros(len(words), bool), is_toxic.copy()
+    tags, unexplained = np.zeros(len(token_rows), bool), is_toxic.copy()
     while unexplained.any():
         for template, (cues, rows) in zip(features, holders):
             is_cue = _significant(cues[unexplained[rows]], cues[~is_toxic[rows]])
-            tags |= is_cue[template] & is_toxic[words.rows]
-        if not unexplained[words.rows[tags]].any():
+            tags |= is_cue[template] & is_toxic[token_rows]
+        if not unexplained[token_rows[tags]].any():
             break
-        unexplained[words.rows[tags]] = False
+        unexplained[token_rows[tags]] = False
     return tags
 
 
