@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import balanced, mix, offsets_of, ranges, row_sums, runs, slices
+from holdfast.llm.arrays import balanced, mix, ranges, rows_of, runs, slices
 from holdfast.llm.corpus import id_and_text, total
 from holdfast.llm.words import Words
 from holdfast.operators.joins import Lookup
@@ -51,9 +51,9 @@ class Tolerance:
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per maximal overlap of a document with a benchmark row of ``item_id`` and ``text``.
 
-    The columns are ``doc_id``, ``item_id``, ``start`` and ``end`` in code points of the document, ``n_words`` and
-    ``n_substituted``. Case and punctuation are ignored. An item with fewer words than must agree in a window has
-    to stand there in full, and one shorter than every mask cannot be told from ordinary prose and is not found.
+    The columns are ``doc_id``, ``item_id``, ``start`` and ``end`` in code points of the document, and ``n_words``.
+    Case and punctuation are ignored. An item with fewer words than must agree in a window has to stand there in
+    full, and one shorter than every mask cannot be told from ordinary prose and is not found.
 
     Null texts overlap with nothing, ids may be null, and a repeated row on either side counts once. Other columns
     are ignored, and if either table is empty there are no overlaps.
@@ -91,10 +91,8 @@ def _summaries(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> L
 def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
     blocks = total(items, F.octet_length(F.concat_ws(" ", "item_id", "text"))) // BLOCK_BYTES + 1
-    schema = (
-        f"doc_id long, id_hash long, text_hash long, item_id {dict(items.dtypes)['item_id']}, "
-        "start long, end long, n_words long, n_substituted long"
-    )
+    item_type = dict(items.dtypes)["item_id"]
+    schema = f"doc_id long, id_hash long, text_hash long, item_id {item_type}, start long, end long, n_words long"
     found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
@@ -113,14 +111,24 @@ def _seeds(words: Words, masks: tuple[str, ...]) -> Iterator[np.ndarray]:
         yield seeds
 
 
+def _has_new_context(words: Words, window: int) -> np.ndarray:
+    """Whether each word is the first of its text with these surroundings. Later ones would only verify alike."""
+    places = np.arange(len(words))
+    firsts = np.maximum(places - window + 1, words.offsets[words.rows])
+    stops = np.minimum(places + window, words.offsets[words.rows + 1])
+    contexts = words.span_hashes(firsts, stops - firsts) ^ mix(words.rows * window + places - firsts)
+    return np.bincount(np.unique(contexts, return_index=True)[1], minlength=len(words)) > 0
+
+
 class _SeedIndex:
     """The sorted seeds of a block of items, behind a bitmap that turns most other seeds away unsearched."""
 
     def __init__(self, items: pa.Table, tolerance: Tolerance):
         words = Words.folded(items["text"].combine_chunks())
         self.tolerance, self.item_ids = tolerance, items["item_id"].combine_chunks()
-        self.hashes, self.items, self._offsets = words.hashes, words.rows, words.offsets
-        places = [words.windows(len(mask)) for mask in tolerance.masks]
+        self._hashes, self._items, self._offsets = words.hashes, words.rows, words.offsets
+        is_new = _has_new_context(words, tolerance.window)
+        places = [at[is_new[at]] for at in (words.windows(len(mask)) for mask in tolerance.masks)]
         seeds = np.concatenate([seeds[at] for at, seeds in zip(places, _seeds(words, tolerance.masks))])
         order = np.argsort(seeds)
         self._seeds, self._places = seeds[order], np.concatenate(places)[order].astype(np.int32)
@@ -138,11 +146,11 @@ class _SeedIndex:
                 yield np.repeat(here[part], counts[part]), self._places[ranges(firsts[part], counts[part])]
 
     def verify(self, words: Words, here: np.ndarray, there: np.ndarray) -> np.ndarray:
-        """For hits that lie in an overlap: document, item, shift between their places, first word and stop."""
-        window, rows, items = self.tolerance.window, words.rows[here], self.items[there]
+        """For hits that lie in an overlap: document, item, first word and stop."""
+        window, rows, items = self.tolerance.window, words.rows[here], self._items[there]
         around = np.arange(1 - window, window)
         ours, theirs = here[:, None] + around, there[:, None] + around
-        agrees = words.hashes.take(ours, mode="clip") == self.hashes.take(theirs, mode="clip")
+        agrees = words.hashes.take(ours, mode="clip") == self._hashes.take(theirs, mode="clip")
         agrees &= (words.offsets[rows, None] <= ours) & (ours < words.offsets[rows + 1, None])
         agrees &= (self._offsets[items, None] <= theirs) & (theirs < self._offsets[items + 1, None])
         needed = np.minimum(window - self.tolerance.substitutions, self._offsets[items + 1] - self._offsets[items])
@@ -153,31 +161,27 @@ class _SeedIndex:
         agrees &= columns >= passes.argmax(axis=1)[:, None]
         agrees &= columns[::-1] >= passes[:, ::-1].argmax(axis=1)[:, None]
         firsts, stops = here + around[agrees.argmax(axis=1)], here + window - agrees[:, ::-1].argmax(axis=1)
-        return np.stack([rows, items, here - there, firsts, stops])[:, passes.any(axis=1)]
+        return np.stack([rows, items, firsts, stops])[:, passes.any(axis=1)]
 
 
 def _merged(overlaps: np.ndarray) -> np.ndarray:
-    """Join the overlaps of a document with an item that touch each other at the same shift."""
-    rows, items, shifts, firsts, stops = overlaps = overlaps[:, np.lexsort(overlaps[::-1])]
-    diagonals = runs(rows, items, shifts)
-    lift = np.repeat(np.arange(len(diagonals) - 1) << 32, np.diff(diagonals))
+    """Join the overlaps of a document with an item that touch each other."""
+    rows, items, firsts, stops = overlaps = overlaps[:, np.lexsort(overlaps[2::-1])]
+    lift = rows_of(runs(rows, items)) << 32
     reached = np.maximum.accumulate(stops + lift)
     begins = np.flatnonzero(firsts + lift > np.concatenate([[-1], reached])[:-1])
-    return np.vstack([overlaps[:4, begins], np.maximum.reduceat(stops, begins)])
+    return np.vstack([overlaps[:3, begins], np.maximum.reduceat(stops, begins)])
 
 
 def _scan(index: _SeedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in balanced(batches):
-        words, overlaps = Words.folded(batch["text"]), np.zeros((5, 0), np.int64)
+        words, overlaps = Words.folded(batch["text"]), np.zeros((4, 0), np.int64)
         for here, there in index.hits(words):
             if len(here):
                 overlaps = _merged(np.hstack([overlaps, index.verify(words, here, there)]))
-        rows, items, shifts, firsts, stops = overlaps
-        sizes = stops - firsts
-        differs = words.hashes[ranges(firsts, sizes)] != index.hashes[ranges(firsts - shifts, sizes)]
+        rows, items, firsts, stops = overlaps
         starts, ends = words.code_points(firsts, stops)
         yield pa.record_batch(
             {name: batch[name].take(rows) for name in ("doc_id", *_ROW_KEY)}
-            | {"item_id": index.item_ids.take(items), "start": starts, "end": ends, "n_words": sizes}
-            | {"n_substituted": row_sums(differs, offsets_of(sizes))}
+            | {"item_id": index.item_ids.take(items), "start": starts, "end": ends, "n_words": stops - firsts}
         )

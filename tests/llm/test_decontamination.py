@@ -51,11 +51,11 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
     leak = ", ".join([*words[:10], "changed", *words[11:20]]).upper() + " — “" + "\n".join(words[20:])
     content = f"😀 {text(2, 100_000)}: «{leak}» {text(3, 9)}"
     (found,) = find_overlaps(documents(spark, {1: content}), benchmark(spark, [(7, text(1, 30))] * 2)).collect()
-    assert (content[found.start : found.end], found.item_id, found.n_words, found.n_substituted) == (leak, 7, 30, 1)
+    assert (content[found.start : found.end], found.item_id, found.n_words) == (leak, 7, 30)
 
 
 def test_odd_rows_are_judged_one_by_one(spark):
-    items = benchmark(spark, [(1, text(1, 20)), (None, "ha " * 50), (3, None), (4, ""), (5, "too short")])
+    items = benchmark(spark, [(1, text(1, 20)), (None, "ha " * 100_000), (3, None), (4, ""), (5, "too short")])
     halves = [(5, text(1, 10)), (6, " ".join(prose(1, 20)[10:]))]
     clean = [*halves, (1, "too short"), (2, None), (3, ""), (None, text(9, 20))]
     leaks = [(1, text(1, 20)), (None, text(1, 20)), (4, "ha " * 5_000), (4, "ha " * 5_000)]
@@ -64,7 +64,7 @@ def test_odd_rows_are_judged_one_by_one(spark):
     flagged = flag_contaminated(docs, items).where("contaminated").orderBy("doc_id").collect()
     kept = drop_contaminated(docs, items)
 
-    assert list(map(tuple, flagged)) == [(None, True, 1, 20), (1, True, 1, 20), (4, True, 1, 50), (4, True, 1, 50)]
+    assert list(map(tuple, flagged)) == [(None, True, 1, 20), (1, True, 1, 20), *[(4, True, 1, 5_000)] * 2]
     assert kept.dtypes == docs.dtypes and {(row.doc_id, row.text) for row in kept.collect()} == set(clean)
 
 
