@@ -13,6 +13,7 @@ HOT_KEYS = 200
 SALTS = 512
 
 _FIELD_BYTES = 16
+_VARIABLE_WIDTH = ("string", "binary", "variant", "array", "map", "struct")
 # Hot keys are spotted in a sample, which affects the balance of the join but never its result.
 _SAMPLED_SHARE = 0.01
 
@@ -57,6 +58,6 @@ class Lookup:
 def _row_bytes(table: DataFrame) -> Column:
     size = F.lit(_FIELD_BYTES * len(table.columns)).cast("bigint")
     for name, sql_type in table.dtypes:
-        if sql_type.startswith(("string", "array", "map", "struct")):
-            size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+        if sql_type.startswith(_VARIABLE_WIDTH):
+            size += F.coalesce(F.octet_length(F.col(quoted(name)).cast("string")), F.lit(0))
     return size

@@ -27,6 +27,14 @@ def test_a_small_table_is_broadcast(spark, capsys):
     assert "BroadcastHashJoin" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("payload", ["wide", "binary(wide)", "array(wide)", "cast(wide as variant)"])
+def test_a_few_wide_values_keep_a_table_from_being_broadcast(spark, monkeypatch, capsys, payload):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    table = spark.range(2).selectExpr("id", "repeat('x', 600) as wide").selectExpr("id", f"{payload} as `a.b`")
+    Lookup(table, ["id"]).attach(spark.range(5)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_table_is_shuffled_with_salt(spark, capsys):
     attached(spark, "left").explain()
