@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import ratio_or_zero
 from holdfast.functions.tails import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
-from holdfast.operators.features import COUNT, ROWS, feature_statistics
+from holdfast.operators.features import COUNT, feature_statistics, value_counts
 from holdfast.operators.mean_shift import DRIFT_SHARE_THRESHOLD, drifted_features
 from holdfast.operators.ordered import accumulate
 from holdfast.schema import FEATURES, require_columns
@@ -57,11 +57,11 @@ class Histograms:
         require_columns(baseline.columns, features, "the baseline")
         require_columns(log.columns, features, "the log")
         usable = F.isnotnull("value")
-        expected = feature_statistics(baseline, features, ["value"], baseline_rows=ROWS).where(usable)
+        expected = value_counts(baseline, features, "baseline_rows").where(usable)
         # Unusable values are counted under null for now, so that a day which has no others is not lost.
-        observed = feature_statistics(log, features, ["log_date", "value"], current_rows=ROWS)
+        observed = value_counts(log, features, "current_rows", ["log_date"])
         expected, observed = concurrently(
-            log.sparkSession, *[partial(materialize, side.drop("feature_no")) for side in (expected, observed)]
+            log.sparkSession, *[partial(materialize, side) for side in (expected, observed)]
         )
         day_sizes = observed.groupBy(*DAY_AND_FEATURE).agg(
             F.sum(F.when(usable, F.col("current_rows"))).alias("current_count"), F.count("*").alias("day_entries")
@@ -137,7 +137,7 @@ def wasserstein(histograms: Histograms) -> DataFrame:
 
 def proportion_test(baseline: DataFrame, log: DataFrame, features: Sequence[str]) -> DataFrame:
     """The pooled two-sided z-test on the share of values equal to 1."""
-    ones = "count_if(value = 1)"
+    ones = "count_if({value} = 1)"
     expected = feature_statistics(baseline, features, baseline_count=COUNT, baseline_ones=ones)
     observed = feature_statistics(log, features, ["log_date"], current_count=COUNT, current_ones=ones)
     n, m = F.col("baseline_count"), F.col("current_count")

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
 from holdfast.functions.vectors import aligned_vector
+from holdfast.schema import quoted
 
-# Aggregates for ``feature_statistics``. Merging partial sums can leave a constant column with a
+# Aggregates of a feature's values. Merging partial sums can leave a constant column with a
 # tiny deviation, which must not be divided by, so constants are recognised by their range.
 ROWS = "count(*)"
-COUNT = "count(value)"
-MEAN = "avg(value)"
-POPULATION_STD = "if(min(value) = max(value), 0D, stddev_pop(value))"
-SAMPLE_STD = "if(min(value) = max(value) and count(value) > 1, 0D, stddev_samp(value))"
+COUNT = "count({value})"
+MEAN = "avg({value})"
+POPULATION_STD = "if(min({value}) = max({value}), 0D, stddev_pop({value}))"
+SAMPLE_STD = "if(min({value}) = max({value}) and count({value}) > 1, 0D, stddev_samp({value}))"
 
 
 def feature_statistics(
@@ -22,16 +23,43 @@ def feature_statistics(
 ) -> DataFrame:
     """One row per group and feature, with ``feature_name``, ``feature_no`` and the named statistics.
 
-    Each statistic is a SQL aggregate of ``value``, which is null where the feature is not finite.
-    ``value`` may also be grouped by, which gives a histogram. Works on a stream too.
+    Each statistic is a SQL aggregate of ``{value}``, which is null where the feature is not finite. A group is
+    summed up in one wide row, and only that row is unpivoted. No rows give no statistics. Works on a stream too.
     """
-    keys = [name for name in by if name != "value"]
-    cells = rows.select(*keys, F.posexplode(aligned_vector(features, features)).alias("feature_no", "cell"))
-    groups = cells.withColumn("value", finite(F.col("cell"))).groupBy(*by, "feature_no")
-    summaries = groups.agg(*[F.expr(aggregate).alias(name) for name, aggregate in statistics.items()])
-    return summaries.select(*by, feature_name(features), "feature_no", *statistics)
+    values = {f"_value_{number}": finite(F.col(quoted(name)).cast("double")) for number, name in enumerate(features)}
+
+    def of_value(value: str) -> str:
+        return f"struct({', '.join(f'{sql.format(value=value)} as {name}' for name, sql in statistics.items())})"
+
+    # Without features, a null stands in to give the empty list its type.
+    listed = ", ".join(map(of_value, values or ["double(null)"]))
+    summaries = F.expr(f"slice(array({listed}), 1, if(count(*) > 0, {len(features)}, 0))").alias("_summaries")
+    wide = rows.withColumns(values).groupBy(*by).agg(summaries)
+    unpivoted = wide.select(*by, F.posexplode("_summaries").alias("feature_no", "_summary"))
+    return unpivoted.select(*by, feature_name(features), "feature_no", "_summary.*")
+
+
+def feature_moments(rows: DataFrame, features: Sequence[str], **statistics: str) -> DataFrame:
+    """The same over all rows, for statistics that include a deviation.
+
+    Those keep more running figures than Spark compiles into one loop, so here it is faster to unpivot first.
+    """
+    aggregates = [F.expr(sql.format(value="value")).alias(name) for name, sql in statistics.items()]
+    summaries = _cells(rows, features).groupBy("feature_no").agg(*aggregates)
+    return summaries.select(feature_name(features), "feature_no", *statistics)
+
+
+def value_counts(rows: DataFrame, features: Sequence[str], count_name: str, by: Sequence[str] = ()) -> DataFrame:
+    """The number of rows per group, ``feature_name`` and ``value``. Values that are not finite count as null."""
+    groups = _cells(rows, features, by).groupBy(*by, "value", "feature_no")
+    return groups.agg(F.count("*").alias(count_name)).select(*by, "value", feature_name(features), count_name)
 
 
 def feature_name(features: Sequence[str]) -> Column:
     """The name that goes with ``feature_no``. Grouping by the number is cheaper than by the name."""
     return F.get(F.lit(list(features)), F.col("feature_no")).alias("feature_name")
+
+
+def _cells(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    cells = rows.select(*by, F.posexplode(aligned_vector(features, features)).alias("feature_no", "value"))
+    return cells.withColumn("value", finite(F.col("value")))

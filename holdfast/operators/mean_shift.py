@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdfast.functions.numbers import parse_number, reported
-from holdfast.operators.features import COUNT, MEAN, ROWS, SAMPLE_STD, feature_statistics
+from holdfast.operators.features import COUNT, MEAN, ROWS, SAMPLE_STD, feature_moments, feature_statistics
 from holdfast.operators.splitting import seeded_sample
 from holdfast.schema import FEATURES, NUMERIC, require_columns
 
@@ -24,7 +24,7 @@ STAND_IN_TENURE_FACTOR = 1.5
 def baseline_moments(baseline: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per numeric feature of the baseline, with its count, mean and sample deviation."""
     numeric = _numeric(baseline, features, "the baseline")
-    moments = feature_statistics(baseline, numeric, baseline_count=COUNT, baseline_mean=MEAN, baseline_std=SAMPLE_STD)
+    moments = feature_moments(baseline, numeric, baseline_count=COUNT, baseline_mean=MEAN, baseline_std=SAMPLE_STD)
     return moments.drop("feature_no")
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
-from holdfast.operators.features import COUNT, MEAN, POPULATION_STD, ROWS, feature_statistics
+from holdfast.operators.features import COUNT, MEAN, POPULATION_STD, ROWS, feature_moments
 from holdfast.schema import FEATURES
 
 
 def scaler_table(rows: DataFrame, features: Sequence[str] = FEATURES, **further: str) -> DataFrame:
     """Mean and population deviation of each feature. A constant or empty feature is scaled by 1."""
     statistics = {"value_count": COUNT, "mean_value": MEAN, "std_value": POPULATION_STD, **further}
-    moments = feature_statistics(rows, features, **statistics)
+    moments = feature_moments(rows, features, **statistics)
     return moments.withColumn("scale_value", F.when(F.col("std_value") > 0, F.col("std_value")).otherwise(1.0))
 
 

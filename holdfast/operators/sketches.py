@@ -20,7 +20,7 @@ SKETCH_ACCURACY = 2_000
 def quantile_summaries(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature, the exact ``value_count`` and the ``quantiles``, in one pass."""
     shares = ", ".join(f"{(point + 0.5) / SUMMARY_POINTS}D" for point in range(SUMMARY_POINTS))
-    quantiles = f"percentile_approx(value, array({shares}), {SKETCH_ACCURACY})"
+    quantiles = f"percentile_approx({{value}}, array({shares}), {SKETCH_ACCURACY})"
     return feature_statistics(rows, features, by, value_count=COUNT, quantiles=quantiles).drop("feature_no")
 
 
