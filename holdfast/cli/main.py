@@ -19,8 +19,13 @@ COMMANDS = [command for group in (model, scoring, monitoring, runs, streams, tab
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command of the life cycle."""
+    return run_command(build_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> int:
     """Run one command and show the start of its result. The exit status is 1 if a quality gate failed."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(parser.parse_args(arguments))
     command, master = options.pop("command"), options.pop("master")
     if "settings" in inspect.signature(command).parameters:
         options["settings"] = Settings(**{field.name: options.pop(field.name) for field in fields(Settings)})
@@ -36,12 +41,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per function in ``COMMANDS``, described by its docstring."""
-    parser = argparse.ArgumentParser("holdfast", description="The life cycle of a customer-churn model as Spark jobs.")
+def build_parser(
+    commands: Sequence[Callable[..., Any]] = COMMANDS,
+    program: str = "holdfast",
+    purpose: str = "The life cycle of a customer-churn model as Spark jobs.",
+) -> argparse.ArgumentParser:
+    """One subcommand per function, described by its docstring."""
+    parser = argparse.ArgumentParser(program, description=purpose)
     parser.add_argument("--master", help="the Spark master, unless spark-submit supplies it")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in commands:
         description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
             command.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
