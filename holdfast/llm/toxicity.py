@@ -1,7 +1,7 @@
 """A linear-chain conditional random field that tags toxic spans, and the document scores that follow from them.
 
 The field learns from labelled tokens. These come from annotated spans, or else from document labels: a word or stem
-that stands in toxic documents only, far more often than chance allows, marks its tokens there. A token is described by
+that stands mostly in toxic documents, far more so than chance allows, marks its tokens there. A token is described by
 its word, stems and ending, so the field also tags forms that it has not seen.
 """
 
@@ -27,25 +27,34 @@ STEPS = 240
 STEP_SEQUENCES = 256
 SEQUENCE_TOKENS = 24
 
-# A cue needs this share of its documents to be toxic, and this few cues may be expected to do as well by chance.
-CUE_PURITY = 0.9
-CHANCE_CUES = 0.1
+# A cue stands in this many toxic documents or more, which hold this share of its sightings.
+CUE_DOCUMENTS = 2
+CUE_PURITY = 0.7
+# This few cues may be expected to do as well by chance.
+CHANCE_CUES = 0.01
+# However rare lone spans were in training, one that is 99% sure makes its document toxic.
+LEAST_LONE_SHARE = 0.01
 
 _STEM_BYTES = (4, 5, 6, 7)
 _ENDING_BYTES = 4
 _SHINGLE_WORDS = 5
 _MIN_HASHES = 3
 _TELLING_SHARE = 0.1
+_NEAR_CERTAIN = 1 - 1e-12
 _TEMPLATE_FACTORS = mix(np.arange(len(_STEM_BYTES) + 2)) | 1
 _RESULT = "doc_id long, score double, spans array<struct<start: long, end: long, probability: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted field. Its size is fixed by ``HASH_BITS``, whatever the corpus."""
+    """A fitted field. Its size is fixed by ``HASH_BITS``, whatever the corpus.
+
+    ``lone_share`` is the share of the spans that it learned from which were the only one in their document.
+    """
 
     weights: np.ndarray
     transitions: np.ndarray
+    lone_share: float
 
     @classmethod
     def fit(
@@ -78,8 +87,8 @@ class ToxicityModel:
         """For every row: ``doc_id``, its ``score`` from 0 to 1, ``predicted`` and the offending ``spans``.
 
         A span is a run of tokens with marginals of ``toxic_from`` or more, given in code points with its highest
-        marginal. The score is the chance that at least one span is right, or without spans the highest marginal,
-        so that mere length does not raise it.
+        marginal. The score is the chance that at least one span is right, or without spans the likeliest token,
+        so that mere length does not raise it. Where offences seldom come alone, one doubtful span is not enough.
 
         A null text or one without words scores 0. Rows are scored one by one, so null and repeated ids come back
         as they are. Other columns are ignored, and an empty table gives an empty result.
@@ -90,7 +99,7 @@ class ToxicityModel:
     @classmethod
     def _trained(cls, features: np.ndarray, tags: np.ndarray, offsets: np.ndarray, seed: int) -> "ToxicityModel":
         """Maximise the likelihood of the tags on random stretches, half of them around tokens that look toxic."""
-        model = cls(np.zeros(2**HASH_BITS, np.float32), np.array([[0.0, -6.0], [0.0, -6.0]]))
+        model = cls(np.zeros(2**HASH_BITS, np.float32), np.array([[0.0, -6.0]] * 2), _lone_share(tags, offsets))
         suspects, generator = _suspects(features, tags, offsets), np.random.default_rng(seed)
         weights, transitions = AdaGrad(model.weights, 0.5, decay=0.001), AdaGrad(model.transitions, 0.2)
         begins_text = np.bincount(offsets, minlength=len(tags) + 1) > 0
@@ -123,13 +132,20 @@ class ToxicityModel:
             peaks, rows = np.maximum.reduceat(marginals, offsets[:-1]), words.rows[offsets[:-1]]
             is_span = peaks >= toxic_from
             counted = is_span | (np.diff(offsets) == words.counts[rows])
-            with np.errstate(divide="ignore"):
-                scores = 0.0 - np.expm1(np.bincount(rows[counted], np.log1p(-peaks[counted]), len(batch)))
+            scores = document_scores(peaks[counted], rows[counted], len(batch), self.lone_share)
             starts, ends = words.code_points(offsets[:-1][is_span], offsets[1:][is_span])
             spans = struct_lists(rows[is_span], len(batch), start=starts, end=ends, probability=peaks[is_span])
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "spans": spans})
 
 
+def document_scores(chances: np.ndarray, rows: np.ndarray, row_count: int, lone_share: float) -> np.ndarray:
+    """The chance that any span of each document is right, if just one being right is weighted by ``lone_share``."""
+    chances = np.minimum(chances, _NEAR_CERTAIN)
+    none_right = np.exp(np.bincount(rows, np.log1p(-chances), row_count))
+    one_right = none_right * np.bincount(rows, chances / (1 - chances), row_count)
+    return np.maximum(1 - none_right / (1 - (1 - lone_share) * one_right), 0.0)
+
+
 def token_features(words: Words) -> np.ndarray:
     """The hashed features of every token, one row per template: its word, its stems and its ending."""
     head = words.read(words.starts, words.lengths)
@@ -146,6 +162,13 @@ def token_features(words: Words) -> np.ndarray:
     return features
 
 
+def _lone_share(tags: np.ndarray, offsets: np.ndarray) -> float:
+    tagged = np.flatnonzero(tags)
+    rows = np.searchsorted(offsets, tagged, "right")
+    spans = np.bincount(rows[runs(rows, tagged - np.arange(len(tagged)))[:-1]])
+    return max(float((np.count_nonzero(spans == 1) + 1) / (spans.sum() + 1)), LEAST_LONE_SHARE)
+
+
 def _suspects(features: np.ndarray, tags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Toxic tokens and those that share a telling feature with them, each word once per document."""
     is_suspect = tags.copy()
@@ -178,16 +201,19 @@ def _without_near_copies(sample: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _tags_from_cues(features: np.ndarray, token_rows: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Tag the tokens that bear a cue in toxic documents. Those left unexplained are searched again for rarer cues."""
-    holders = []
-    for template in features[:-1]:
-        pairs = np.sort(template.astype(np.int64) << 32 | token_rows)
-        pairs = pairs[runs(pairs)[:-1]]
-        holders.append(((pairs >> 32).astype(np.int32), pairs.astype(np.int32)))
+    """Tag the tokens that bear a cue in toxic documents. Those left unexplained are searched again for rarer cues.
+
+    Each distinct word of a document is one sighting, so a stem in many forms stands out even among few examples.
+    """
+    sightings = np.unique(token_rows << HASH_BITS | features[0], return_index=True)[1]
+    in_clean = sightings[~is_toxic[token_rows[sightings]]]
     tags, unexplained = np.zeros(len(token_rows), bool), is_toxic.copy()
     while unexplained.any():
-        for template, (cues, rows) in zip(features, holders):
-            is_cue = _significant(cues[unexplained[rows]], cues[~is_toxic[rows]])
+        sightings = sightings[unexplained[token_rows[sightings]]]
+        for template in features[:-1]:
+            is_cue = _significant(template[sightings], template[in_clean])
+            per_document = np.unique(token_rows[sightings] << HASH_BITS | template[sightings])
+            is_cue &= np.bincount(per_document % 2**HASH_BITS, minlength=2**HASH_BITS) >= CUE_DOCUMENTS
             tags |= is_cue[template] & is_toxic[token_rows]
         if not unexplained[token_rows[tags]].any():
             break
@@ -196,16 +222,16 @@ def _tags_from_cues(features: np.ndarray, token_rows: np.ndarray, is_toxic: np.n
 
 
 def _significant(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """Which features are cues, given each once per toxic and once per clean document that holds it."""
+    """Which features are cues, given each once per sighting in toxic and in clean documents."""
     candidates, toxic = np.unique(in_toxic, return_counts=True)
     everywhere = np.bincount(np.concatenate([in_toxic, in_clean]), minlength=1)
-    documents, chance = everywhere[candidates], (len(in_toxic) + 1) / (len(in_toxic) + len(in_clean) + 2)
-    clean = documents - toxic
+    seen, chance = everywhere[candidates], (len(in_toxic) + 1) / (len(in_toxic) + len(in_clean) + 2)
+    clean = seen - toxic
     # Chernoff's bound on the binomial tail, against the number of features that are as frequent or more.
-    surprise = toxic * np.log(toxic / documents / chance)
-    surprise += clean * np.log(np.maximum(clean, 1) / documents / (1 - chance))
-    rivals = np.cumsum(np.bincount(everywhere)[::-1])[::-1][documents]
-    passes = (toxic >= max(CUE_PURITY, chance) * documents) & (rivals * np.exp(-surprise) <= CHANCE_CUES)
+    surprise = toxic * np.log(toxic / seen / chance)
+    surprise += clean * np.log(np.maximum(clean, 1) / seen / (1 - chance))
+    rivals = np.cumsum(np.bincount(everywhere)[::-1])[::-1][seen]
+    passes = (toxic >= max(CUE_PURITY, chance) * seen) & (rivals * np.exp(-surprise) <= CHANCE_CUES)
     is_cue = np.zeros(2**HASH_BITS, bool)
     is_cue[candidates[passes]] = True
     return is_cue

@@ -71,3 +71,11 @@ def test_tokens_are_counted_as_by_the_library(spark, tables):
 def test_every_document_survives_encoding(spark, tables):
     trips = queries.sampled_segmentations(spark, tables).groupBy("doc_id").agg({"round_trip": "min"})
     assert by_key(trips, "doc_id", "min(round_trip)") == dict.fromkeys(column(tables, "documents", "text"), True)
+
+
+def test_most_toxic_held_out_documents_are_caught_with_few_false_alarms(spark):
+    folder = sample_tables("sf0.1")
+    found = by_key(queries.toxicity_scores(spark, folder).where("held_out"), "doc_id", "predicted")
+    known = column(folder, "labels", "toxic")
+    predicted, toxic = np.array([(found[key], known[key]) for key in found.keys() & known.keys()], bool).T
+    assert predicted[toxic].mean() >= 0.9 and toxic[predicted].mean() >= 0.95

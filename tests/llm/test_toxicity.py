@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from holdfast.llm.chain_crf import pair_marginals
-from holdfast.llm.toxicity import ToxicityModel
+from holdfast.llm.toxicity import LEAST_LONE_SHARE, ToxicityModel, document_scores
 from tests.llm.support import documents, prose, text, with_clashes
 from tests.support import by_key, tuples
 
@@ -60,6 +60,26 @@ def test_extreme_scores_over_a_long_sequence_stay_finite():
     assert np.allclose(marginals[:, 1].sum(axis=0), emissions > 0)
 
 
+@pytest.mark.parametrize("lone_share", [1.0, 0.2, LEAST_LONE_SHARE])
+@pytest.mark.parametrize("chances", [[], [0.9], [1.0], [0.6, 0.7], [0.5, 1.0, 0.8]])
+def test_a_score_sums_all_ways_in_which_spans_can_be_right(chances, lone_share):
+    chances = np.array(chances)
+    weights = [
+        np.where(right, chances, 1 - chances).prod() * (lone_share if sum(right) == 1 else 1)
+        for right in product([0, 1], repeat=len(chances))
+    ]
+    scores = document_scores(chances, np.ones(len(chances), np.int64), 3, lone_share)
+    assert scores == pytest.approx([0, sum(weights[1:]) / sum(weights), 0])
+
+
+def test_a_stem_in_many_forms_is_learned_from_three_documents(spark):
+    texts = {number: text(number, 120) for number in range(30)}
+    for number in range(3):
+        texts[number] += "".join(f" snark{word} {word}" for word in prose(50 + number, 5))
+    fitted = ToxicityModel.fit(documents(spark, texts), labels(spark, [(number, int(number < 3)) for number in texts]))
+    assert offending(fitted, spark, f"{text(98, 20)} snarkresula {text(99, 20)}") == ["snarkresula"]
+
+
 def test_held_out_documents_are_judged_rightly(spark, model):
     found = by_key(model.score(documents(spark, TEXTS).where("doc_id >= 600")), "doc_id", "predicted")
     assert found == {number: int(number % 6 == 0) for number in range(600, 900)}
