@@ -11,6 +11,7 @@ the windows that picked it, and these are matched by hash, which gives the same
 Words and windows are compared by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,7 +28,6 @@ from holdfast.llm.words import Words
 from holdfast.sources.tables import as_columnar
 
 MIN_WORDS = 35
-ANCHOR_WORDS = 12
 CROWD = 8
 
 # Prose has an anchor in about 80 bytes. This only sizes the buckets, and leaves room for denser text.
@@ -54,16 +54,19 @@ class _Shape:
         return Packing(key=np.uint64, doc_id=np.int64, start=np.int32, room=sides, flanks=flanks)
 
 
-def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int | None = None) -> DataFrame:
     """Cut every passage of ``min_words`` or more that also stands elsewhere, in the same document or another.
 
     All occurrences go, the first one too. Words stand between ASCII white space and are compared unchanged.
     One row per document: ``doc_id``, ``n_words``, ``n_removed``, the maximal ``repeats`` as word numbers from 0
-    with the end excluded, and ``text``, the kept words joined by one space. ``anchor_words`` affects only speed.
+    with the end excluded, and ``text``, the kept words joined by one space. ``anchor_words``, by default a third
+    of a passage, affects only speed.
 
     A null or blank text has no words and comes back empty. Rows without an id are left out, and rows that share
     one count once, with the greatest text. Other columns are ignored, and an empty table gives an empty result.
     """
+    if anchor_words is None:
+        anchor_words = math.ceil(min_words / 3)
     if not 1 <= anchor_words < min_words < 2**15:
         raise ValueError("anchor_words must be positive and less than min_words, and that less than 32,768")
     shape = _Shape(min_words, anchor_words)
