@@ -1,11 +1,13 @@
-"""What the text classifiers share: the held-out fold, a bounded sample of labelled rows, and the optimiser."""
+"""What the text classifiers share: the held-out fold, a bounded sample of labelled rows, the optimiser and storage."""
 
+import io
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import id_and_text
@@ -21,6 +23,27 @@ class SampleBound:
     text_bytes: int = 32 * 2**20
 
 
+class Storable:
+    """Saving and loading for a dataclass of arrays and plain values, so that a model is fitted once and used often."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one Parquet row. Nothing is pickled, and nothing is overwritten."""
+        archive = io.BytesIO()
+        np.savez_compressed(archive, **vars(self))
+        row = pa.table({"kind": [type(self).__name__], "archive": [archive.getvalue()]})
+        spark.createDataFrame(row).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that ``save`` wrote. One of another kind is refused."""
+        row = spark.read.parquet(path).first()
+        if row.kind != cls.__name__:
+            raise ValueError(f"{path} holds a {row.kind}, not a {cls.__name__}")
+        with np.load(io.BytesIO(row.archive)) as archive:
+            stored = [(field.type, archive[field.name]) for field in fields(cls)]
+        return cls(*[value if kind is np.ndarray else kind(value.tolist()) for kind, value in stored])
+
+
 def is_held_out() -> Column:
     """Whether a row's ``doc_id`` puts it in the fifth that is kept for measuring accuracy."""
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0

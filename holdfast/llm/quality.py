@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdfast.llm.arrays import balanced, offsets_of, ranges, row_sums, rows_of, runs
-from holdfast.llm.learning import AdaGrad, SampleBound, labelled_sample
+from holdfast.llm.learning import AdaGrad, SampleBound, Storable, labelled_sample
 from holdfast.llm.words import Words
 
 KEEP_FROM = 0.3
@@ -59,7 +59,7 @@ class Inputs(NamedTuple):
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Storable):
     """A fitted machine. Its size is fixed by ``HASH_BITS`` and ``RANK``, whatever the corpus."""
 
     weights: np.ndarray

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import balanced, covered, mix, offsets_of, ranges, rows_of, runs, struct_fields, struct_lists
 from holdfast.llm.chain_crf import pair_marginals
 from holdfast.llm.corpus import id_and_text
-from holdfast.llm.learning import AdaGrad, SampleBound, labelled_sample
+from holdfast.llm.learning import AdaGrad, SampleBound, Storable, labelled_sample
 from holdfast.llm.words import Words
 
 TOXIC_FROM = 0.5
@@ -46,7 +46,7 @@ _RESULT = "doc_id long, score double, spans array<struct<start: long, end: long,
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Storable):
     """A fitted field. Its size is fixed by ``HASH_BITS``, whatever the corpus.
 
     ``lone_share`` is the share of the spans that it learned from which were the only one in their document.

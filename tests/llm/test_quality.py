@@ -1,5 +1,6 @@
 """The factorisation machine against its definition, and on held-out documents. The junk is made up for the test."""
 
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -73,3 +74,11 @@ def test_the_sample_keeps_both_bounds_and_takes_copies_once(spark):
     known = labels(spark, [(number, 1) for number in range(300)])
     bounds = [SampleBound(), SampleBound(rows=20), SampleBound(text_bytes=75)]
     assert [len(labelled_sample(docs, known, F.col("quality"), bound)) for bound in bounds] == [50, 20, 7]
+
+
+@pytest.mark.parametrize("metadata", [(), ("host", "label")])
+def test_a_saved_model_scores_as_before(spark, model, tmp_path, metadata):
+    docs, saved, path = documents(spark, TEXTS), replace(model, metadata=metadata), str(tmp_path / "model")
+    saved.save(spark, path)
+    loaded = QualityModel.load(spark, path)
+    assert loaded.metadata == metadata and loaded.score(docs).collect() == saved.score(docs).collect()

@@ -8,8 +8,10 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from holdfast.llm.chain_crf import pair_marginals
+from holdfast.llm.quality import QualityModel
 from holdfast.llm.toxicity import LEAST_LONE_SHARE, ToxicityModel, document_scores
 from tests.llm.support import documents, prose, text, with_clashes
 from tests.support import by_key, tuples
@@ -110,3 +112,13 @@ def test_odd_rows_and_length_alone_are_not_toxic(spark, model):
 def test_without_both_kinds_of_examples_nothing_is_tagged(spark, known):
     untaught = ToxicityModel.fit(documents(spark, TEXTS), labels(spark, known))
     assert offending(untaught, spark, TEXTS[0]) == []
+
+
+def test_a_saved_model_scores_as_before_and_is_neither_overwritten_nor_mistaken(spark, model, tmp_path):
+    docs, path = documents(spark, TEXTS), str(tmp_path / "model")
+    model.save(spark, path)
+    assert ToxicityModel.load(spark, path).score(docs).collect() == model.score(docs).collect()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        model.save(spark, path)
+    with pytest.raises(ValueError, match="not a QualityModel"):
+        QualityModel.load(spark, path)
