@@ -1,7 +1,9 @@
 """Fixtures that all tests share."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
+from threading import Event
 
 import pytest
 
@@ -86,3 +88,29 @@ def small_splits(spark):
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
     return context
+
+
+@pytest.fixture
+def losing_shuffles(spark):
+    """A context in which all shuffle output is lost as each job begins, just as when its executors die."""
+    tracker, environment = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env()
+
+    def disturb(finished: Event) -> set[int]:
+        disturbed = set()
+        while not finished.wait(0.002):
+            if begun := set(tracker.getActiveJobsIds()) - disturbed:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                disturbed |= begun
+        return disturbed
+
+    @contextmanager
+    def context():
+        with ThreadPoolExecutor(1) as pool:
+            disturbed = pool.submit(disturb, finished := Event())
+            try:
+                yield
+            finally:
+                finished.set()
+        assert disturbed.result()
+
+    return context
