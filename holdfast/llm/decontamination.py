@@ -58,7 +58,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance =
     Null texts overlap with nothing, ids may be null, and a repeated row on either side counts once. Other columns
     are ignored, and if either table is empty there are no overlaps.
     """
-    return _overlaps(docs, benchmark, tolerance).drop(*_ROW_KEY)
+    return _overlaps(docs, _blocks(benchmark), tolerance).drop(*_ROW_KEY)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -67,14 +67,28 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
     Rows that share an id are judged one by one. Otherwise odd input fares as in ``find_overlaps``.
     """
     figures = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_items", "overlap_words")]
-    judged = _summaries(docs, benchmark, tolerance).attach(_keyed(docs).drop("text", "row"))
+    judged = _summaries(docs, _blocks(benchmark), tolerance).attach(_keyed(docs).drop("text", "row"))
     return judged.select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), *figures)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows that ``flag_contaminated`` finds clean, with all their columns."""
-    judged = _summaries(docs, benchmark, tolerance).attach(_keyed(docs).select(*_ROW_KEY, "row"))
-    return judged.where(F.col("n_items").isNull()).select("row.*")
+    """The rows that ``flag_contaminated`` finds clean, with all their columns.
+
+    The last block filters the rows as they pass. With one block nothing is joined back, however many rows leak.
+    """
+    *earlier, last = _blocks(benchmark)
+    if earlier:
+        judged = _summaries(docs, earlier, tolerance).attach(_keyed(docs).select(*_ROW_KEY, "row"))
+        docs = judged.where(F.col("n_items").isNull()).select("row.*")
+    index = _SeedIndex(last.toArrow(), tolerance)
+
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        parts = (Words.folded(part["text"]) for part in balanced([pa.record_batch({"text": texts})]))
+        counts = [np.bincount(_search(index, words)[0], minlength=len(words.counts)) for words in parts]
+        return pa.array(np.concatenate([[], *counts]) == 0)
+
+    return docs.where(is_clean(F.col("text").cast("string")))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -83,20 +97,23 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return rows.withColumns({"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")})
 
 
-def _summaries(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> Lookup:
+def _summaries(docs: DataFrame, blocks: list[DataFrame], tolerance: Tolerance) -> Lookup:
     figures = F.count_distinct(F.struct("item_id")).alias("n_items"), F.max("n_words").alias("overlap_words")
-    return Lookup(_overlaps(docs, benchmark, tolerance).groupBy(_ROW_KEY).agg(*figures), _ROW_KEY)
+    return Lookup(_overlaps(docs, blocks, tolerance).groupBy(_ROW_KEY).agg(*figures), _ROW_KEY)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
-    blocks = total(items, F.octet_length(F.concat_ws(" ", "item_id", "text"))) // BLOCK_BYTES + 1
-    item_type = dict(items.dtypes)["item_id"]
+    count = total(items, F.octet_length(F.concat_ws(" ", "item_id", "text"))) // BLOCK_BYTES + 1
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
+
+
+def _overlaps(docs: DataFrame, blocks: list[DataFrame], tolerance: Tolerance) -> DataFrame:
+    item_type = dict(blocks[0].dtypes)["item_id"]
     schema = f"doc_id long, id_hash long, text_hash long, item_id {item_type}, start long, end long, n_words long"
     found = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = _SeedIndex(part.toArrow(), tolerance)
+    for block in blocks:
+        index = _SeedIndex(block.toArrow(), tolerance)
         found.append(as_columnar(_keyed(docs).drop("row").mapInArrow(partial(_scan, index), schema)))
     return reduce(DataFrame.union, found).distinct()
 
@@ -173,13 +190,19 @@ def _merged(overlaps: np.ndarray) -> np.ndarray:
     return np.vstack([overlaps[:3, begins], np.maximum.reduceat(stops, begins)])
 
 
+def _search(index: _SeedIndex, words: Words) -> np.ndarray:
+    """The maximal overlaps of some texts with a block: document, item, first word and stop."""
+    overlaps = np.zeros((4, 0), np.int64)
+    for here, there in index.hits(words):
+        if len(here):
+            overlaps = _merged(np.hstack([overlaps, index.verify(words, here, there)]))
+    return overlaps
+
+
 def _scan(index: _SeedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in balanced(batches):
-        words, overlaps = Words.folded(batch["text"]), np.zeros((4, 0), np.int64)
-        for here, there in index.hits(words):
-            if len(here):
-                overlaps = _merged(np.hstack([overlaps, index.verify(words, here, there)]))
-        rows, items, firsts, stops = overlaps
+        words = Words.folded(batch["text"])
+        rows, items, firsts, stops = _search(index, words)
         starts, ends = words.code_points(firsts, stops)
         yield pa.record_batch(
             {name: batch[name].take(rows) for name in ("doc_id", *_ROW_KEY)}

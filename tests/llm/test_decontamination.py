@@ -39,11 +39,20 @@ def test_exactly_the_overlaps_within_the_tolerance_are_found(spark, monkeypatch,
         altered = [word if generator.random() > number % 4 / 8 else "other" for word in excerpt]
         texts.append([*prose(100 + number, number % 3), *altered, *prose(500 + number, number % 5)])
     docs = documents(spark, dict(enumerate(map(" ".join, texts))))
+    known = benchmark(spark, enumerate(map(" ".join, items)))
 
-    found = find_overlaps(docs, benchmark(spark, enumerate(map(" ".join, items)))).collect()
+    found, kept = find_overlaps(docs, known).collect(), drop_contaminated(docs, known)
 
     expected = {(a, b) for a, b in product(range(len(texts)), range(len(items))) if overlap(texts[a], items[b])}
     assert {(row.doc_id, row.item_id) for row in found} == expected and 80 < len(expected) < 220
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(set(range(300)) - {a for a, _ in expected})
+    assert kept.dtypes == docs.dtypes
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_leaks_of_one_block_are_dropped_without_moving_the_documents(spark, capsys):
+    drop_contaminated(documents(spark, {1: text(1, 20)}), benchmark(spark, [(1, text(1, 20))])).explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
