@@ -68,7 +68,7 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFra
 def _parsed(pages: DataFrame) -> DataFrame:
     """The pages' blocks, brought together by shard. Markup stays behind, so it is not shuffled."""
     parsed = pages.select(*_ABOUT_HOST, "page_id", "url", "text").mapInArrow(_parse, _PARSED)
-    dealt = parsed.withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.col("shards")))
+    dealt = parsed.withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "text"), F.col("shards")))
     return dealt.repartition(shuffle_partitions(pages.sparkSession), "host", "shard")
 
 

@@ -109,6 +109,13 @@ def test_a_host_of_near_copies_loses_nothing_and_a_short_text_loses_its_long_fra
     assert extract(spark, [f"<p>{text(98, 90)}<p>{note}<p>{text(99, 90)}" for note in notes]) == notes
 
 
+def test_pages_without_id_or_address_are_dealt_to_all_shards(spark):
+    layout = "host string, host_pages long, shards long, page_id long, url string, text string"
+    rows = tuples(spark, layout, [("", 200, 4, None, None, f"<p>{text(number, 9)}") for number in range(200)])
+    sizes = by_key(html_extraction._parsed(rows).groupBy("shard").count(), "shard", "count")
+    assert len(sizes) == 4 and max(sizes.values()) < 80
+
+
 def test_odd_rows_and_an_empty_table(spark):
     same = f"<p>{text(1, 20)}</p><p>😀</p>"
     rows = [(1, "http://a.example/", same)] * 2 + [(2, "http://b.example/", same + "more"), (None, None, same + "x")]
