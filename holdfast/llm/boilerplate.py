@@ -45,7 +45,10 @@ def own_words(page: Page, on_pages: np.ndarray, host_pages: int) -> np.ndarray:
     site_wide = repeated & (on_pages >= max(SITE_WIDE_SHARE * host_pages, SITE_WIDE_ARTICLES * page.is_article))
     if page.is_article:
         return ~site_wide
-    return (inside & ~covers(site_wide) & (is_main | ~covers(repeated))).repeat(sizes) & ~site_wide
+    # A reprint that gained a paragraph keeps its headings and quotes, which are on just as many pages as its body.
+    body = np.sort(on_pages[is_main.repeat(sizes) & ~site_wide])
+    inserted = repeated & (on_pages != body[len(body) // 4])
+    return (inside & ~covers(site_wide) & (is_main | ~covers(inserted))).repeat(sizes) & ~site_wide
 
 
 def _article_blocks(slots: list[str], weights: list[float]) -> tuple[np.ndarray, np.ndarray]:

@@ -4,32 +4,34 @@ Markup rules out what it labels as furniture. The rest is judged by repetition:
 are concatenated, and a suffix array finds the long substrings that stand on distinct pages. Covered boilerplate is
 removed, and unique runs stay.
 
-A host too large for one task is dealt into shards. Their suffix arrays nominate repeats, which every shard then counts,
-so each page is judged by the exact counts of its whole host and the result does not depend on the sharding.
+A host too large for one task is dealt into shards. Each reports every window of tokens that it holds, even on a single
+page, and gets back the host's totals for those of them that repeat. So each page is judged by the exact counts of its
+whole host, and the result does not depend on the sharding. Marked articles lose nothing but site-wide text, so a host
+with only such pages and no such text is spared the exchange.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import balanced, locate, mix, offsets_of, ranges, rows_of, struct_fields, struct_lists
-from holdfast.llm.boilerplate import own_words
+from holdfast.llm.arrays import balanced, byte_lengths, locate, mix, offsets_of, ranges, rows_of
+from holdfast.llm.boilerplate import SITE_WIDE_SHARE, own_words
 from holdfast.llm.markup import Page, PageReader
-from holdfast.llm.packs import shuffle_partitions
+from holdfast.llm.packs import Packing, shuffle_partitions
 from holdfast.llm.suffix_array import owners_of_repeats
 from holdfast.llm.words import Words
 from holdfast.operators.joins import Lookup
 
 MIN_TOKENS = 6
-# A substring is a repeat if it stands on two pages or more, and on at least this share of its host's.
-REPEAT_SHARE = 0.02
 
-# A shard has about this much markup, but no fewer pages than this, which must exceed one over ``REPEAT_SHARE``.
+# A shard has about this much markup, but no fewer pages than this.
 SHARD_BYTES = 2**20
 SHARD_PAGES = 200
+# A host's windows are added up in buckets, each about as large as this many of its shards.
+BUCKET_SHARDS = 4
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _ABOUT_HOST = ["host", "host_pages", "shards"]
@@ -38,7 +40,9 @@ _PARSED = (
     "host string, host_pages long, shards long, page_id long, url string, "
     "text string, sizes array<int>, slots array<string>, is_article boolean"
 )
-_COUNTS = "host string, host_pages long, shards long, repeats array<struct<repeat: long, pages: long>>"
+_COUNTS = Packing(windows=np.uint64, pages=np.uint32)
+_SIGHTINGS = f"{_COUNTS.schema}, host string, shard long"
+_TOTALS = f"{_COUNTS.schema}, host string"
 _RESULT = "page_id long, url string, text string"
 
 
@@ -74,23 +78,39 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 def _extract_in_shards(parsed: DataFrame, min_tokens: int) -> DataFrame:
     shards = parsed.groupBy("host", "shard")
-    sightings = shards.applyInArrow(lambda rows: _Stream(rows, min_tokens).nominate(), _COUNTS)
-    # A shard is silent on what it holds once, so a sum may fall short by one page for each shard.
-    recounts = shards.cogroup(_frequent(sightings, allowance=F.col("shards"))).applyInArrow(
-        lambda rows, nominated: _Stream(rows, min_tokens).recount(nominated), _COUNTS
+    hosts = shards.applyInArrow(lambda rows: _Stream(rows, min_tokens).host_to_count(), "host string, shards long")
+    asked = hosts.distinct().select("host", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+    sightings = shards.cogroup(asked.groupBy("host", "shard")).applyInArrow(
+        lambda rows, request: _sightings(rows if len(request) else rows[:0], min_tokens), _SIGHTINGS
     )
-    return shards.cogroup(_frequent(recounts, allowance=F.lit(0))).applyInArrow(
+    totals = sightings.groupBy("host", "bucket").applyInArrow(_add_up, _TOTALS).withColumnRenamed("bucket", "shard")
+    return shards.cogroup(totals.groupBy("host", "shard")).applyInArrow(
         lambda rows, counted: _Stream(rows, min_tokens).extract_by(counted), _RESULT
     )
 
 
-def _frequent(counts: DataFrame, allowance: Column) -> GroupedData:
-    """For every shard, its host's frequent repeats. They are at most some seventy times the tokens of a mean page."""
-    cells = counts.select(*_ABOUT_HOST, F.inline("repeats"))
-    summed = cells.groupBy(*_ABOUT_HOST, "repeat").agg(F.sum("pages").alias("pages"))
-    frequent = summed.where(F.col("pages") + allowance >= F.col("host_pages") * REPEAT_SHARE).groupBy(_ABOUT_HOST)
-    listed = frequent.agg(F.sort_array(F.collect_list(F.struct("repeat", "pages"))).alias("repeats"))
-    return listed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).groupBy("host", "shard")
+def _sightings(rows: pa.Table, min_tokens: int) -> pa.Table:
+    """The windows of a shard with their numbers of pages, packed by the bucket that adds them up."""
+    windows, pages = _Stream(rows, min_tokens).count() if len(rows) else np.zeros((2, 0), np.uint64)
+    buckets = sum(rows["shards"][:1].to_pylist()) // BUCKET_SHARDS + 1
+    return _labelled(_COUNTS.pack(windows, buckets, windows, pages), rows.select(["host", "shard"]))
+
+
+def _add_up(sightings: pa.Table) -> pa.Table:
+    """The windows of a bucket that stand on two pages or more, with their totals, packed by the shard holding them."""
+    windows, pages = _COUNTS.unpack(sightings)
+    shards = sightings["shard"].to_numpy().repeat(byte_lengths(sightings["windows"]) // windows.itemsize)
+    _, numbers = np.unique(windows, return_inverse=True)
+    totals = np.bincount(numbers, pages)[numbers]
+    repeats = totals > 1
+    packed = _COUNTS.pack(shards[repeats].view(np.uint64), shards.max() + 1, windows[repeats], totals[repeats])
+    return _labelled(packed, sightings.select(["host"]))
+
+
+def _labelled(packed: pa.RecordBatch, group: pa.Table) -> pa.Table:
+    """Packed rows with the key of the group that they come from."""
+    keys = group.take(np.zeros(len(packed), np.int64))
+    return pa.table(packed.columns + keys.columns, packed.column_names + keys.column_names)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,22 +140,23 @@ class _Stream:
         """The main texts of a whole host."""
         return self._extract(self._on_pages(), len(self._rows))
 
-    def nominate(self) -> pa.Table:
-        """What a shard holds on more than one page."""
-        on_pages = self._on_pages()
-        repeats, firsts = np.unique(self._hashes(self._starts[on_pages > 1]), return_index=True)
-        return self._report(repeats, on_pages[on_pages > 1][firsts])
+    def host_to_count(self) -> pa.Table:
+        """The host, if this shard shows that counts may matter. Site-wide text has its share in one shard at least."""
+        is_marked = all(self._rows["is_article"].to_pylist())
+        matters = not is_marked or self._on_pages().max(initial=0) >= SITE_WIDE_SHARE * len(self._rows)
+        host = self._rows.select(["host", "shards"])[:1]
+        return host if matters and host["host"][0].as_py() else host[:0]
 
-    def recount(self, nominated: pa.Table) -> pa.Table:
-        """On how many of a shard's pages each of its host's nominated repeats stands."""
-        repeats, _ = _repeats_in(nominated)
-        found, numbers = locate(repeats, self._hashes(self._starts))
-        sightings = np.unique(numbers[found] << 32 | self._pages[self._starts[found]])
-        return self._report(repeats, np.bincount(sightings >> 32, minlength=len(repeats)))
+    def count(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of a shard's distinct windows, and on how many of its pages each stands."""
+        windows, firsts = np.unique(self._hashes(self._starts), return_index=True)
+        return windows, self._on_pages()[firsts]
 
     def extract_by(self, counted: pa.Table) -> pa.Table:
         """The main texts of a shard, by the counts of its host."""
-        repeats, pages = _repeats_in(counted)
+        repeats, pages = _COUNTS.unpack(counted)
+        order = np.argsort(repeats)
+        repeats, pages = repeats[order], pages[order]
         found, numbers = locate(repeats, self._hashes(self._starts))
         on_pages = np.ones(len(self._starts), np.int64)
         on_pages[found] = pages[numbers[found]]
@@ -148,7 +169,7 @@ class _Stream:
 
     def _hashes(self, starts: np.ndarray) -> np.ndarray:
         factors = mix(np.arange(self._length)) | 1
-        return sum(self._tokens[starts + step] * factor for step, factor in enumerate(factors)).view(np.int64)
+        return sum(self._tokens[starts + step] * factor for step, factor in enumerate(factors))
 
     def _report(self, repeats: np.ndarray, pages: np.ndarray) -> pa.Table:
         host = self._rows.select(_ABOUT_HOST)[:1]
@@ -157,7 +178,7 @@ class _Stream:
 
     def _extract(self, on_pages: np.ndarray, host_pages: int) -> pa.Table:
         """A word is on as many pages as the most frequent repeat that covers it."""
-        is_repeat, most = on_pages >= max(2, REPEAT_SHARE * host_pages), np.ones(len(self._tokens), np.int64)
+        is_repeat, most = on_pages > 1, np.ones(len(self._tokens), np.int64)
         for step in range(self._length):
             np.maximum.at(most, self._starts[is_repeat] + step, on_pages[is_repeat])
         by_page = np.split(most[self._word_places], self._words.offsets[1:-1])
@@ -165,7 +186,3 @@ class _Stream:
         kept = [own_words(page, counts, host_pages) for page, counts in zip(pages, by_page)]
         texts = self._words.joined(np.concatenate([np.zeros(0, bool), *kept]))
         return self._rows.select(["page_id", "url"]).append_column("text", texts)
-
-
-def _repeats_in(listed: pa.Table) -> list[np.ndarray]:
-    return struct_fields(listed["repeats"].combine_chunks())[1:]

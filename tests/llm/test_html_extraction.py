@@ -75,8 +75,44 @@ def test_repeats_reveal_the_frame_but_shared_passages_and_reprints_stay(spark):
 @pytest.mark.usefixtures("either_way")
 def test_repeats_are_counted_over_the_whole_host(spark):
     inserts = [text(500 + number // 5, 9) if number < 120 else text(600 + number // 4, 9) for number in range(240)]
+    inserts += [text(1_000 + number, 9) for number in range(20)]
     site = [f"<div><p>{text(number, 40)}</p><div>{insert}</div></div>" for number, insert in enumerate(inserts)]
-    assert [insert in found for insert, found in zip(inserts, extract(spark, site))] == [False] * 120 + [True] * 120
+    assert [insert in found for insert, found in zip(inserts, extract(spark, site))] == [False] * 240 + [True] * 20
+
+
+@pytest.mark.usefixtures("either_way")
+@pytest.mark.parametrize("size", [20, 600])
+def test_an_advert_on_two_pages_goes_whatever_the_size_of_the_host(spark, size):
+    site = [f"<div><p>{text(n, 40)}</p><div>{text(1_000 + n // 2, 9)}</div></div>" for n in range(size)]
+    assert extract(spark, site) == [text(n, 40) for n in range(size)]
+
+
+@pytest.mark.usefixtures("either_way")
+def test_nothing_is_counted_across_hosts_or_among_pages_without_one(spark):
+    urls = ["https://a.example/"] * 120 + ["https://b.example/"] * 120 + [None] * 240
+    parts = [(text(n, 40), text(1_000 + n % 120, 9)) for n in range(len(urls))]
+    rows = [(n, url, "<div><p>{}</p><div>{}</div></div>".format(*parts[n])) for n, url in enumerate(urls)]
+    assert by_key(extract_main_text(pages(spark, rows)), "page_id", "text") == dict(enumerate(map(" ".join, parts)))
+
+
+@pytest.mark.usefixtures("either_way")
+@pytest.mark.parametrize(("carriers", "staying"), [(143, 143), (144, 0)])
+def test_a_notice_leaves_marked_articles_once_it_is_site_wide(spark, carriers, staying):
+    site = [f"<article><p>{text(n, 40)}<p>{text(999, 9) * (n < carriers)}</article>" for n in range(240)]
+    assert sum(text(999, 9) in found for found in extract(spark, site)) == staying
+
+
+@pytest.mark.usefixtures("either_way")
+def test_a_single_unlabelled_page_is_judged_against_all_marked_articles(spark):
+    site = [f"<article><p>{text(n, 40)}<p>{text(1_000 + n, 9)}</article>" for n in range(240)]
+    site.append(f"<div><p>{text(999, 90)}</p>{''.join(f'<div>{text(1_000 + n, 9)}</div>' for n in range(8))}</div>")
+    assert extract(spark, site) == [*[f"{text(n, 40)} {text(1_000 + n, 9)}" for n in range(240)], text(999, 90)]
+
+
+@pytest.mark.usefixtures("either_way")
+def test_exact_copies_may_leave_shards_empty(spark):
+    found = extract_main_text(pages(spark, [(1, "https://one.example/", f"<p>{text(1, 20)}")] * 240))
+    assert [row.text for row in found.collect()] == [text(1, 20)] * 240
 
 
 @pytest.mark.parametrize(
