@@ -35,6 +35,8 @@ class Tolerance:
 
     However 3 substitutions fall among 14 words, one of the standard masks fits between them, so no such overlap is
     missed. Other numbers need masks of their own for that guarantee.
+
+    An item shorter than the window may differ in the same share of its words, rounded down.
     """
 
     window: int = 14
@@ -47,13 +49,31 @@ class Tolerance:
         if any(mask.strip("01") or mask != mask.strip("0") or not 0 < len(mask) <= self.window for mask in self.masks):
             raise ValueError("a mask consists of 0s and 1s, begins and ends with 1, and fits into the window")
 
+    def agreeing(self, lengths: np.ndarray) -> np.ndarray:
+        """How many words of a window must agree with items of these lengths."""
+        compared = np.minimum(lengths, self.window)
+        return compared - compared * self.substitutions // self.window
+
+    def masks_for(self, lengths: np.ndarray) -> dict[str, np.ndarray]:
+        """The masks for items of these lengths, each with the items that it serves.
+
+        Substitutions part the agreeing words of a short item into runs, of which one has at least the mean length.
+        """
+        is_short, agreeing = lengths < self.window, self.agreeing(lengths)
+        sure_runs = is_short * -(-agreeing // (lengths - agreeing + 1))
+        served = dict.fromkeys(self.masks, ~is_short)
+        for run in np.unique(sure_runs[sure_runs > 0]).tolist():
+            served["1" * run] = served.get("1" * run, False) | (sure_runs == run)
+        return served
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per maximal overlap of a document with a benchmark row of ``item_id`` and ``text``.
 
     The columns are ``doc_id``, ``item_id``, ``start`` and ``end`` in code points of the document, and ``n_words``.
-    Case and punctuation are ignored. An item with fewer words than must agree in a window has to stand there in
-    full, and one shorter than every mask cannot be told from ordinary prose and is not found.
+    Case and punctuation are ignored. Items of every length are looked for. By default one of 10 to 13 words may
+    differ in two, one of 5 to 9 in one, and a shorter one has to stand there in full. An item that is only a common
+    word or phrase therefore overlaps with every document that uses it.
 
     Null texts overlap with nothing, ids may be null, and a repeated row on either side counts once. Other columns
     are ignored, and if either table is empty there are no overlaps.
@@ -145,8 +165,11 @@ class _SeedIndex:
         self.tolerance, self.item_ids = tolerance, items["item_id"].combine_chunks()
         self._hashes, self._items, self._offsets = words.hashes, words.rows, words.offsets
         is_new = _has_new_context(words, tolerance.window)
-        places = [at[is_new[at]] for at in (words.windows(len(mask)) for mask in tolerance.masks)]
-        seeds = np.concatenate([seeds[at] for at, seeds in zip(places, _seeds(words, tolerance.masks))])
+        served = tolerance.masks_for(words.counts)
+        self._masks, self._needed = tuple(served), tolerance.agreeing(words.counts)
+        windows = ((words.windows(len(mask)), is_served) for mask, is_served in served.items())
+        places = [at[is_new[at] & is_served[words.rows[at]]] for at, is_served in windows]
+        seeds = np.concatenate([seeds[at] for at, seeds in zip(places, _seeds(words, self._masks))])
         order = np.argsort(seeds)
         self._seeds, self._places = seeds[order], np.concatenate(places)[order].astype(np.int32)
         bits = min(len(seeds).bit_length() + 6, 25)
@@ -155,7 +178,7 @@ class _SeedIndex:
 
     def hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in the documents and places in the items that have a seed in common, a bounded number at a time."""
-        for seeds in _seeds(words, self.tolerance.masks):
+        for seeds in _seeds(words, self._masks):
             here = np.flatnonzero(self._bitmap[(seeds >> self._shift).view(np.int64)])
             firsts = np.searchsorted(self._seeds, seeds[here], "left")
             counts = np.searchsorted(self._seeds, seeds[here], "right") - firsts
@@ -170,8 +193,7 @@ class _SeedIndex:
         agrees = words.hashes.take(ours, mode="clip") == self._hashes.take(theirs, mode="clip")
         agrees &= (words.offsets[rows, None] <= ours) & (ours < words.offsets[rows + 1, None])
         agrees &= (self._offsets[items, None] <= theirs) & (theirs < self._offsets[items + 1, None])
-        needed = np.minimum(window - self.tolerance.substitutions, self._offsets[items + 1] - self._offsets[items])
-        passes = sliding_window_view(agrees, window, axis=1).sum(axis=2) >= needed[:, None]
+        passes = sliding_window_view(agrees, window, axis=1).sum(axis=2) >= self._needed[items, None]
 
         # The passing windows all hold the hit, so they cover one stretch, which is trimmed to words that agree.
         columns = np.arange(len(around))

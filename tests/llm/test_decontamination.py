@@ -10,15 +10,19 @@ from holdfast.llm.decontamination import Tolerance, drop_contaminated, find_over
 from tests.llm.support import documents, prose, text, with_clashes
 from tests.support import tuples
 
+# How many words must agree, by the length of the item.
+AGREEING = dict(enumerate([1, 2, 3, 4, 4, 5, 6, 7, 8, 8, 9, 10, 11, 11], start=1))
+
 
 def benchmark(spark, rows):
     return with_clashes(tuples(spark, "item_id long, text string", rows))
 
 
 def overlap(words, item):
+    needed = AGREEING[min(len(item), 14)]
     for shift in range(-len(item), len(words)):
         agrees = [0 <= shift + at < len(words) and words[shift + at] == word for at, word in enumerate(item)]
-        if any(sum(agrees[at : at + 14]) >= min(11, len(item)) for at in range(len(item))):
+        if any(sum(agrees[at : at + 14]) >= needed for at in range(len(item))):
             return True
     return False
 
@@ -49,6 +53,22 @@ def test_exactly_the_overlaps_within_the_tolerance_are_found(spark, monkeypatch,
     assert kept.dtypes == docs.dtypes
 
 
+def test_short_items_are_found_wherever_their_share_of_substitutions_falls(spark):
+    items, texts, expected = {size: [f"i{size}w{at}" for at in range(size)] for size in AGREEING}, [], set()
+    for size, item in items.items():
+        allowed = size - AGREEING[size]
+        for changed in (places for count in range(allowed + 2) for places in combinations(range(size), count)):
+            if len(changed) <= allowed:
+                expected.add((len(texts), size))
+            texts.append(" ".join(["so", *["other" if at in changed else word for at, word in enumerate(item)], "on"]))
+    docs = documents(spark, dict(enumerate(texts)))
+    known = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
+
+    assert {(row.doc_id, row.item_id) for row in find_overlaps(docs, known).collect()} == expected
+    kept = {row.doc_id for row in drop_contaminated(docs, known).collect()}
+    assert kept == set(range(len(texts))) - {number for number, _ in expected}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_leaks_of_one_block_are_dropped_without_moving_the_documents(spark, capsys):
     drop_contaminated(documents(spark, {1: text(1, 20)}), benchmark(spark, [(1, text(1, 20))])).explain()
@@ -66,14 +86,15 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
 def test_odd_rows_are_judged_one_by_one(spark):
     items = benchmark(spark, [(1, text(1, 20)), (None, "ha " * 100_000), (3, None), (4, ""), (5, "too short")])
     halves = [(5, text(1, 10)), (6, " ".join(prose(1, 20)[10:]))]
-    clean = [*halves, (1, "too short"), (2, None), (3, ""), (None, text(9, 20))]
-    leaks = [(1, text(1, 20)), (None, text(1, 20)), (4, "ha " * 5_000), (4, "ha " * 5_000)]
+    clean = [*halves, (1, "too long"), (7, "too"), (8, "short"), (2, None), (3, ""), (None, text(9, 20))]
+    leaks = [(1, text(1, 20)), (None, text(1, 20)), (4, "ha " * 5_000), (4, "ha " * 5_000), (9, "too short")]
     docs = documents(spark, clean + leaks)
 
     flagged = flag_contaminated(docs, items).where("contaminated").orderBy("doc_id").collect()
     kept = drop_contaminated(docs, items)
 
-    assert list(map(tuple, flagged)) == [(None, True, 1, 20), (1, True, 1, 20), *[(4, True, 1, 5_000)] * 2]
+    expected = [(None, True, 1, 20), (1, True, 1, 20), *[(4, True, 1, 5_000)] * 2, (9, True, 1, 2)]
+    assert list(map(tuple, flagged)) == expected
     assert kept.dtypes == docs.dtypes and {(row.doc_id, row.text) for row in kept.collect()} == set(clean)
 
 
