@@ -61,18 +61,16 @@ def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
     """``start``, ``end`` and ``value`` of the leftmost non-overlapping matches, in code points.
 
     Spark's functions give no positions, so they are summed from the lengths of the matches and the gaps between.
-    If a ``group`` is to stand for the match, it must end where the match ends.
+    The offsets are those of the whole match, and the value is its ``group``.
     """
 
+    def placed(end: Column, match: Column) -> Column:
+        value = F.regexp_extract(match, pattern, group) if group else match
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"), value.alias("value"))
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        values = F.transform(matches, lambda match: F.regexp_extract(match, pattern, group)) if group else matches
-        located = F.zip_with(
-            ends,
-            values,
-            lambda end, value: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")),
-        )
-        return F.when(F.size(matches) > 0, located).otherwise(F.array())
+        return F.when(F.size(matches) > 0, F.zip_with(ends, matches, placed)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

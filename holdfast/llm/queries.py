@@ -54,7 +54,7 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return secret_scan.find_secrets(read_corpus(spark, sf_dir)).select(
+    return secret_scan.find_secrets(read_corpus(spark, sf_dir), with_names=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.expressions import chunked, count_leading, excerpt, let, located_matches
 from holdfast.llm.randomness import battery, discovery_cutoff, distance_from_random, infer_encoding
 
-# Kinds of secrets with a known form: the pattern, the group that is the secret, and its least length.
+# Kinds of secrets with a known form: the pattern, the group at its end that is the secret, and its least length.
 PATTERNS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
@@ -43,16 +43,17 @@ class Sensitivity:
     drift: float = 0.9
 
 
-def find_secrets(docs: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
+def find_secrets(docs: DataFrame, sensitivity: Sensitivity = Sensitivity(), *, with_names: bool = False) -> DataFrame:
     """For every row: ``doc_id`` and its ``spans``, each with ``start``, ``end`` and ``kind``.
 
     Offsets count code points and exclude the end. Spans are ordered by start and then as in ``PATTERNS``, with the
     battery's ``RANDOM`` last. Those of different patterns may overlap; the battery skips tokens that a pattern covers.
+    The span of an assignment is its value or, ``with_names``, the whole match from the name on.
 
     A null text counts as empty. Every row is scanned and counted, so null and repeated ids come back as they are.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    return docs.select("doc_id", _spans(docs, sensitivity).alias("spans"))
+    return docs.select("doc_id", _spans(docs, sensitivity, with_names).alias("spans"))
 
 
 def redact_secrets(
@@ -62,7 +63,7 @@ def redact_secrets(
     return docs.withColumn("text", _replaced(F.col("text").cast("string"), _spans(docs, sensitivity), placeholder))
 
 
-def _spans(docs: DataFrame, sensitivity: Sensitivity) -> Column:
+def _spans(docs: DataFrame, sensitivity: Sensitivity, with_names: bool = False) -> Column:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     cutoffs = _cutoffs(docs, text, sensitivity)
 
@@ -73,7 +74,8 @@ def _spans(docs: DataFrame, sensitivity: Sensitivity) -> Column:
         )
         return F.concat(F.flatten(known), F.transform(discovered, lambda token: _span(token, RANDOM)))
 
-    return F.transform(F.sort_array(let(_known_spans(text), with_discoveries)), lambda span: span.dropFields("rank"))
+    spans = F.sort_array(let(_known_spans(text, with_names), with_discoveries))
+    return F.transform(spans, lambda span: span.dropFields("rank"))
 
 
 def _span(match: Column, kind: str) -> Column:
@@ -81,12 +83,15 @@ def _span(match: Column, kind: str) -> Column:
     return F.struct(match["start"].alias("start"), rank, match["end"].alias("end"), F.lit(kind).alias("kind"))
 
 
-def _known_spans(text: Column) -> Column:
+def _known_spans(text: Column, with_names: bool = False) -> Column:
     """One array of ascending, disjoint spans for each pattern."""
 
+    def extent(match: Column) -> Column:
+        return match if with_names else match.withField("start", match["end"] - F.length(match["value"]))
+
     def of_kind(kind: str, pattern: str, group: int, least: int) -> Column:
         long_enough = F.filter(located_matches(text, pattern, group), lambda match: F.length(match["value"]) >= least)
-        return F.transform(long_enough, lambda match: _span(match, kind))
+        return F.transform(long_enough, lambda match: _span(extent(match), kind))
 
     return F.array(*[of_kind(kind, *rule) for kind, rule in PATTERNS.items()])
 

@@ -1,5 +1,6 @@
 """The ready-made corpus queries on the sample tables."""
 
+import hashlib
 import html
 import re
 
@@ -12,7 +13,7 @@ from holdfast.llm import queries, queries_sql
 from holdfast.llm.token_counts import TOKENIZER
 from holdfast.llm.vocabularies import read_vocabulary
 from holdfast.sources.tables import table_path
-from tests.llm.support import assert_matches_corpus_sql
+from tests.llm.support import assert_matches_corpus_sql, documents
 from tests.support import by_key, sample_tables
 
 
@@ -62,6 +63,17 @@ def test_secrets_are_counted_and_listed(spark, tables):
         assert (found[key][0], re.findall("hex:[0-9:]+", found[key][1])) == (len(expected), expected)
 
 
+def test_an_assignment_is_listed_and_digested_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = {1: f"😀 Token = '{'ab12' * 6}' AKIA{'Q7' * 8}", 2: "password=short api_key:abcdef", 3: None}
+    documents(spark, texts).write.parquet(table_path(str(tmp_path), "documents"))
+    listed = {1: "assign:2:35,hex:11:35,access:37:57", 2: "assign:15:29", 3: ""}
+
+    found = by_key(queries.secret_findings(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+
+    assert found == {key: (spans, hashlib.sha256(spans.encode()).hexdigest()) for key, spans in listed.items()}
+
+
 def test_tokens_are_counted_as_by_the_library(spark, tables):
     tokenizer = Tokenizer.from_buffer(read_vocabulary(TOKENIZER))
     expected = {key: len(tokenizer.encode(text)) for key, text in column(tables, "documents", "text").items()}
