@@ -13,7 +13,7 @@ from holdfast.operators.bundles import Bundle
 from holdfast.operators.cleaning import Preparation
 from holdfast.operators.scoring import RESULTS, Scorer, cohort_summary
 from holdfast.schema import FEATURES, PROBABILITY
-from holdfast.session import concurrently, materialize
+from holdfast.session import concurrently, list_folders_in_few_tasks, materialize
 from holdfast.sources import files
 from holdfast.sources.csv_files import write_lines
 from holdfast.sources.folders import DayFolders
@@ -41,6 +41,7 @@ def score_raw_files(
     With ``frozen``, the preparation saved with the model is used instead of each upload's own. No
     upload stops the others: one whose files do not agree on a header is listed under ``set_aside``.
     """
+    list_folders_in_few_tasks(spark)
     model = load_scorer(spark, model_path)
     preparation = load_preparation(spark, model_path) if frozen else None
     uploads = UploadedFiles.read(spark, uploads_path, ["customer_id", *model.feature_names], single_line=single_line)

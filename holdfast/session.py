@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _MAX_CONCURRENT_ACTIONS = 8
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 4
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,6 +44,15 @@ def allow_repeated_json_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def list_folders_in_few_tasks(spark: SparkSession) -> None:
+    """List many folders per task, unless the session has a number of tasks of its own for that.
+
+    Spark starts a task per folder, up to 10,000, and starting one costs more than listing a small folder.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may leave it unset."""
     context = spark.sparkContext

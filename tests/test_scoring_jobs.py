@@ -26,6 +26,23 @@ def written_cells(folder):
         return list(csv.reader(lines))
 
 
+def test_many_uploads_are_scored_without_a_task_for_each(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    uploads = 40 + 4 * context.defaultParallelism
+    for number in range(uploads):
+        write_text(tmp_path / "in" / f"upload_id={number}" / "rows.csv", f"tenure\n{number}")
+    model = write_parquet(tmp_path / "bundles.parquet", "model_bundles", [tenure_bundle()])
+
+    context.setLocalProperty("spark.jobGroup.id", "many uploads")
+    try:
+        scored = jobs.score_raw_files(spark, str(tmp_path / "in"), model, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    stage_ids = [each for job in tracker.getJobIdsForGroup("many uploads") for each in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stage_ids) if stage) < uploads == scored.count()
+
+
 def test_each_upload_comes_back_in_its_own_columns_and_order(spark, tmp_path):
     many = [[str(months)] for months in range(40, 0, -1)]
     write_text(tmp_path / "in" / "north + east.csv", 'CustomerID,Tenure,Note.1\nA, 30 ,"says ""hi"",\nbye"\nB,junk,\n')
