@@ -1,4 +1,4 @@
-"""Evaluates a bundle's trees on Arrow batches. This is the only model code that runs in Python.
+"""Evaluates a bundle's trees on Arrow batches. This is the only scoring code that runs in Python.
 
 Written as one SQL expression, a hundred trees compile to a method too large for the JVM to
 optimise and score several times slower. The module travels with the query, so executors need not
